@@ -87,8 +87,10 @@ def busiest_stations(daily: DataFrame, share: float = 0.001, error: float = 0.00
             F.expr("count(*) AS num_rows"),
         )
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(num_rows) AS total_rows"
+    # Spark fails to combine zero sketches. A constant key makes no group of an empty archive.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.expr("sum(num_rows) AS total_rows"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_stations}))", "total_rows")
