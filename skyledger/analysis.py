@@ -10,9 +10,7 @@ from skyledger.operators import census, enrichment, rainfall, temperature
 from skyledger.operators.columns import stacked
 from skyledger.sources.exports import count_export, write_csv, write_single_csv
 from skyledger.sources.files import SUCCESS_MARKER, Folder
-from skyledger.sources.fixed_width import one_line_per_key, parse_fixed_width, read_lines
-from skyledger.sources.source_tree import DAILY, METADATA_LAYOUTS
-from skyledger.sources.year_files import read_daily
+from skyledger.sources.source_tree import parse_source, source_lines
 from skyledger.spatial import distances
 from skyledger.workspace import snapshot
 
@@ -87,26 +85,26 @@ class _Exports:
 
     @cached_property
     def stations(self) -> DataFrame:
-        return self._keyed_table("stations")
+        return snapshot(self._source("stations"))
 
     @cached_property
     def countries(self) -> DataFrame:
-        return self._keyed_table("countries")
+        return snapshot(self._source("countries"))
 
     @cached_property
     def states(self) -> DataFrame:
-        return self._keyed_table("states")
+        return snapshot(self._source("states"))
 
     @cached_property
     def daily(self) -> DataFrame:
-        return read_daily(self.spark, f"{self.source_dir}/{DAILY}")
+        return self._source("daily")
 
     @cached_property
     def yearly_rainfall(self) -> DataFrame:
         return snapshot(rainfall.yearly_country_rainfall(self.daily, self.stations))
 
     def write_stations(self, path: str) -> None:
-        inventory = parse_fixed_width(self._lines("inventory"), METADATA_LAYOUTS["inventory"])
+        inventory = self._source("inventory")
         enriched = enrichment.enrich_stations(self.stations, self.countries, self.states, inventory)
         write_csv(enriched, path)
 
@@ -131,9 +129,5 @@ class _Exports:
     def write_trimmed_rainfall(self, path: str) -> None:
         export_trimmed_rainfall(self.yearly_rainfall, self.countries, path)
 
-    def _lines(self, name: str) -> DataFrame:
-        return read_lines(self.spark, f"{self.source_dir}/{name}")
-
-    def _keyed_table(self, name: str) -> DataFrame:
-        layout = METADATA_LAYOUTS[name]
-        return snapshot(parse_fixed_width(one_line_per_key(self._lines(name), layout), layout))
+    def _source(self, name: str) -> DataFrame:
+        return parse_source(source_lines(self.spark, self.source_dir, name), name)

@@ -7,7 +7,7 @@ from skyledger.operators.columns import with_year
 from skyledger.operators.validation import ACCEPTED, with_outcome
 from skyledger.schemas import OBSERVATION_SCHEMA
 from skyledger.sources.stored_table import StoredTable
-from skyledger.sources.year_files import parse_observations, read_year_lines, year_file_name
+from skyledger.sources.year_files import parse_observations
 from skyledger.workspace import snapshot
 
 
@@ -22,13 +22,10 @@ def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def validate_and_store(
-    year_files: str, stations: DataFrame, accepted: StoredTable, quarantine: StoredTable
+    lines: DataFrame, stations: DataFrame, accepted: StoredTable, quarantine: StoredTable
 ) -> DataFrame:
-    """Replace both tables with the lines of a folder of year files, and count their outcomes."""
-    lines = read_year_lines(stations.sparkSession, year_files)
-    checked = snapshot(
-        with_outcome(lines.select(year_file_name().alias("file_name"), "line"), stations)
-    )
+    """Replace both tables with the ``file_name`` and ``line`` rows, and count their outcomes."""
+    checked = snapshot(with_outcome(lines, stations))
     passed = F.col("outcome") == ACCEPTED
     accepted.replace(with_year(parse_observations(checked.where(passed))))
     quarantine.replace(checked.where(~passed).hint("rebalance"))

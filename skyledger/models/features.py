@@ -13,7 +13,7 @@ FIRST_HELD_OUT_YEAR = 2017
 # The air temperatures ever measured on Earth lie between these, in tenths of a degree.
 COLDEST, HOTTEST = -900, 600
 
-# Where the station stands, and the season there: latitude turns it round south of the equator.
+# Where the station stands, and the season there: latitude reverses it south of the equator.
 PLACE_AND_SEASON = (
     "abs(latitude)",
     "latitude IS NULL",

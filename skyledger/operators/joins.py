@@ -14,7 +14,7 @@ from skyledger.workspace import measured_snapshot
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 25_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds less than one in this
 # many rows, and is joined without salt.

@@ -92,7 +92,7 @@ def validate_and_store_archive(
     """Store the good lines of the year files by year, quarantine the rest, and count both."""
     output_dir = output_dir or new_folder(spark, "validated")
     return intake.validate_and_store(
-        f"{unpack_sources(spark, data_dir, 'daily')}/daily",
+        read_table(spark, data_dir, "daily_lines"),
         read_table(spark, data_dir, "stations"),
         intake.accepted_table(spark, f"{output_dir}/accepted"),
         intake.quarantine_table(spark, f"{output_dir}/quarantine"),

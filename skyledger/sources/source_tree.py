@@ -14,9 +14,14 @@ from skyledger.schemas import (
     STATION_LAYOUT,
 )
 from skyledger.sources.files import Folder
-from skyledger.sources.fixed_width import read_lines
-from skyledger.sources.tables import read_table
-from skyledger.sources.year_files import read_year_lines, write_year_files, year_file_name
+from skyledger.sources.fixed_width import one_line_per_key, parse_fixed_width, read_lines
+from skyledger.sources.tables import read_table, write_table
+from skyledger.sources.year_files import (
+    parse_observations,
+    read_year_lines,
+    write_year_files,
+    year_file_name,
+)
 from skyledger.workspace import new_folder
 
 DAILY = "daily"
@@ -37,6 +42,36 @@ LINE_TABLES = {
 }
 
 
+def source_lines(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The ``line`` rows of one source; those of the year files also have a ``file_name``."""
+    path = f"{source_dir}/{name}"
+    if name == DAILY:
+        return read_year_lines(spark, path).select(year_file_name().alias("file_name"), "line")
+    return read_lines(spark, path)
+
+
+def parse_source(lines: DataFrame, name: str) -> DataFrame:
+    """The lines of a source as a table that is safe to join.
+
+    Metadata lines without an id or code are skipped. Of several lines for one station or code,
+    the smallest is used.
+    """
+    if name == DAILY:
+        return parse_observations(lines)
+    layout = METADATA_LAYOUTS[name]
+    if name == "inventory":
+        return parse_fixed_width(lines, layout).where("station_id IS NOT NULL")
+    return parse_fixed_width(one_line_per_key(lines, layout), layout)
+
+
+def import_sources(spark: SparkSession, source_dir: str, data_dir: str) -> None:
+    """Turn a download into a new data folder, with each source as raw lines and as a table."""
+    for name, line_table in LINE_TABLES.items():
+        write_table(source_lines(spark, source_dir, name), data_dir, line_table)
+        # Unlike a gzip file, the stored lines can be parsed by many tasks at once.
+        write_table(parse_source(read_table(spark, data_dir, line_table), name), data_dir, name)
+
+
 def unpack_sources(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Store line tables as the files they hold, all or only the named ones.
 

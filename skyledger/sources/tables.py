@@ -30,6 +30,11 @@ def stream_table(
     )
 
 
+def write_table(df: DataFrame, folder: str, name: str) -> None:
+    """Write one table; fails if it exists."""
+    df.write.parquet(f"{folder}/{name}.parquet")
+
+
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write a new Parquet table with one directory per value of ``column``.
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from skyledger.session import build_session
+from skyledger.sources.files import Folder
 from tests import made_up
 
 
@@ -33,7 +34,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -91,3 +91,29 @@ def sample_dir():
 def training_dir():
     """A sample that is large enough to judge a model by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def download(tmp_path):
+    """A tiny folder of source files."""
+    return made_up.write_download(tmp_path / "download")
+
+
+@pytest.fixture
+def power_cut(monkeypatch):
+    """Within a ``with`` block, stops a job just before or just after it commits to a table."""
+
+    @contextmanager
+    def cut(moment):
+        publish = Folder.publish_text
+
+        def publish_and_stop(folder, name, text):
+            if moment == "after":
+                publish(folder, name, text)
+            raise OSError("power cut")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(Folder, "publish_text", publish_and_stop)
+            yield
+
+    return cut

@@ -1,6 +1,7 @@
 """Small tables for tests. All stations, readings and corrupted lines here are made up."""
 
 import datetime as dt
+import gzip
 import math
 import random
 from pathlib import Path
@@ -49,10 +50,12 @@ def write_tables(folder, tables):
 
 
 def deliver(folder, name, rows):
-    """Add one file to a table."""
+    """Add one file to a table. It appears whole, because a stream may be watching."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    draft = table / "_draft"
+    pq.write_table(arrow_table(name, rows), draft)
+    draft.rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def dates(first, count):
@@ -70,6 +73,42 @@ def station_line(*fields):
     return "{:<11} {:>8} {:>9} {:>6} {:<2} {:<30} {:<3} {:<3} {:<5}".format(*texts)
 
 
+def write_download(folder):
+    """Source files for three stations and two years."""
+    name = 'Ōtaki, "Beach" 678901234567890'
+    files = {
+        "stations": [
+            station_line("NZ000000001", -41.0, 175.0, 1234.5, None, name, "GSN", None, "00123"),
+            station_line("NZ000000001", -49.0, 175.0),
+            station_line("NZ000000002", -42.0, 175.0).rstrip(),
+            station_line("US000000003", 60.0, -150.0, 5.0, "AK", "FAR NORTH"),
+            "",
+        ],
+        "inventory": [
+            "NZ000000001 -41.0000  175.0000 PRCP 2010 2011",
+            "NZ000000001 -41.0000  175.0000 TMIN 19?? 2010",
+        ],
+        "countries": ["NZ New Zealand\r", "US United States\r"],
+        "states": ["AK ALASKA", "HI HAWAII"],
+        "daily/2010.csv.gz": [
+            "NZ000000001,20100101,PRCP,10,,,A,",
+            "NZ000000001,20100101,TMIN,-5,,,A,",
+            "US000000003,20100101,PRCP,500,,,A,",
+        ],
+        "daily/2011.csv.gz": [
+            "NZ000000001,20110101,TMAX,oops,,,A,0700,extra",
+            "NZ000000001,20110102,PRCP,30",
+            "junk",
+            "  ",
+        ],
+    }
+    (folder / "daily").mkdir(parents=True)
+    for path, lines in files.items():
+        content = "".join(f"{line}\n" for line in lines).encode()
+        (folder / path).write_bytes(gzip.compress(content) if path.endswith(".gz") else content)
+    return folder
+
+
 def hostile_tables():
     """All tables, with every kind of odd row that the jobs promise to survive."""
     rng = random.Random(7)

@@ -4,8 +4,14 @@ import pytest
 
 from skyledger.plans.catalog import JOBS, statement_of
 from tests.comparison import assert_matches_sql
+from tests.plans import physical_plan
+
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
 def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
+    result = JOBS[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_matches_sql(result, statement_of(name), data_dir)
