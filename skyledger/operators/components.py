@@ -5,17 +5,18 @@ component is a star around its smallest node. The number of passes grows with th
 the longest chain, and the number of edges never grows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import ROWS_PER_SLICE, spread_join
-from skyledger.workspace import measured_snapshot, snapshot
+from skyledger.workspace import measured_snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its component's smallest node, for all but those smallest.
 
-    ``edges`` has two columns, the ends of an undirected edge.
+    ``edges`` has two columns, the ends of an undirected edge. Components may be of any size, but
+    a node should start with few enough neighbours for one task, as the cells of a grid do.
     """
     edges = (
         edges.toDF("a", "b")
@@ -30,12 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not seen["moved"]:
             return edges.selectExpr("high AS node", "low AS component")
-        edges = _small_star(snapshot(_large_star(edges, seen["edges"])))
+        edges = _small_star(_large_star(edges, seen["edges"]))
 
 
 def _large_star(edges: DataFrame, num_edges: int) -> DataFrame:
     """Move each edge's low end on to that node's own smallest neighbour."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
+    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
     # The centre of a large component is the low end of most edges.
     join = spread_join if num_edges > ROWS_PER_SLICE else DataFrame.join
     return join(edges, smallest, ["low"], "left").selectExpr(
@@ -45,12 +46,8 @@ def _large_star(edges: DataFrame, num_edges: int) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node one smaller neighbour, the smallest, and tie the others to that one."""
-    return edges.join(_smallest_neighbours(edges), "high").selectExpr(
+    return edges.withColumn("smallest", F.min("low").over(Window.partitionBy("high"))).selectExpr(
         "if(low = smallest, high, low) AS high",
         "smallest AS low",
         "moved OR low != smallest AS moved",
     )
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))

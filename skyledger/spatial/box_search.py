@@ -15,12 +15,13 @@ Ordinary station lists need one split. A dense cluster needs a few more.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.sphere import AXES, chord_sql, chord_to_km
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, shuffle_partitions
 from skyledger.spatial.grid import CELL, with_cell, with_cells_in_reach
 from skyledger.workspace import measured_snapshot, snapshot
 
@@ -40,6 +41,9 @@ _GAP = _length("greatest(a.low.{0} - b.high.{0}, b.low.{0} - a.high.{0}, 0)")
 _SPAN = _length("greatest(a.high.{0} - b.low.{0}, b.high.{0} - a.low.{0})")
 _LEADS = chord_sql("a.lead.{}", "b.lead.{}")
 
+# Whether the boxes hold any pair besides that of their leads.
+_IS_COARSE = "a.size > 1 OR b.size > 1"
+
 
 def distinct_sites(points: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per place, under the smallest id of the stations there."""
@@ -57,10 +61,14 @@ def neighbouring_boxes(sites: DataFrame, within: Sequence[str] = ()) -> DataFram
     A box pairs with itself too. Its partners are few, because they are cubes and not points.
     """
     boxes = _boxes(sites, [*within, "reach", "side", *CELL])
-    probes = boxes.drop(*CELL).withColumnRenamed("summary", "a")
-    members = boxes.selectExpr(*within, *CELL, "summary AS b")
-    pairs = with_cells_in_reach(probes, "a.low.{}", "a.high.{}").join(members, [*within, *CELL])
-    return pairs.where("a.box <= b.box").select(*within, "reach", "a", "b")
+    cell = f"struct({', '.join(CELL)})"
+    probes = boxes.selectExpr(*within, "reach", "side", f"{cell} AS home", "summary AS a")
+    return (
+        with_cells_in_reach(probes, "a.low.{}", "a.high.{}")
+        .where(f"{cell} >= home")
+        .join(boxes.selectExpr(*within, *CELL, "summary AS b"), [*within, *CELL])
+        .select(*within, "reach", "a", "b")
+    )
 
 
 def best_pairs(
@@ -70,29 +78,35 @@ def best_pairs(
 
     ``sites`` comes from :func:`with_box`, and ``box_pairs`` from :func:`neighbouring_boxes`. Any
     further columns of ``box_pairs`` name the question that it helps to answer. Pairs count if
-    their chord is above ``longer_than`` and at most ``reach``. The best is the first by ``metres``,
+    their chord is above ``longer_than`` and at most ``reach``. The best comes first by ``metres``,
     ``station_id1`` and ``station_id2``; with ``any_pair``, whichever turns up first will do.
     """
     question = [name for name in box_pairs.columns if name not in ("reach", "a", "b")]
-    found = None
+    lead_pair = F.struct(*_sort_key(_LEADS), chord_to_km(_LEADS).alias("distance")).alias("pair")
+    may_improve = F.isnull("metres")
+    if not any_pair:
+        best_possible = F.struct(*_sort_key(f"greatest({_GAP}, {longer_than}D)"))
+        may_improve |= best_possible < F.struct("metres", "station_id1", "station_id2")
+
+    found = []
     while True:
         box_pairs, coarse = measured_snapshot(
             box_pairs.where(f"{_GAP} <= reach AND {_SPAN} > {longer_than}D"),
-            count=F.expr("count_if(a.size > 1 OR b.size > 1)"),
+            count=F.count_if(F.expr(_IS_COARSE)),
         )
-        leads = box_pairs.where(f"{_LEADS} <= reach AND {_LEADS} > {longer_than}D").select(
-            *question, F.struct(*_order(_LEADS), chord_to_km(_LEADS).alias("distance")).alias("pair")
+        counted = box_pairs.where(f"{_LEADS} <= reach AND {_LEADS} > {longer_than}D")
+        found.append(counted.select(*question, lead_pair))
+        best = (
+            reduce(DataFrame.union, found)
+            .groupBy(*question)
+            .agg(F.min("pair").alias("best"))
+            .select(*question, "best.*")
         )
-        found = leads if found is None else found.unionByName(leads)
-        best = found.groupBy(*question).agg(F.min("pair").alias("best")).select(*question, "best.*")
         if not coarse["count"]:
             return best
 
-        may_improve = F.isnull("metres")
-        if not any_pair:
-            may_improve |= F.struct(*_order(_GAP)) < F.struct("metres", "station_id1", "station_id2")
         undecided, remaining = measured_snapshot(
-            join_lookup(box_pairs.where("a.size > 1 OR b.size > 1"), best, question)
+            join_lookup(box_pairs.where(_IS_COARSE), best, question)
             .where(may_improve)
             .selectExpr(*question, f"least(reach, distance + {TIE_KM}D) AS reach", "a", "b"),
             count=F.count("*"),
@@ -103,7 +117,7 @@ def best_pairs(
         box_pairs = _pairs_of_parts(undecided, _boxes(sites, ["parent"]))
 
 
-def _order(chord: str) -> list[Column]:
+def _sort_key(chord: str) -> list[Column]:
     """The sort key of the two leads if they lay ``chord`` apart."""
     return [
         F.floor(chord_to_km(chord) * 1000 + 0.5).alias("metres"),
@@ -147,9 +161,13 @@ def _split_boxes(sites: DataFrame, box_pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_of_parts(box_pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each box pair as the pairs of its parts. That multiplies rows, so all tasks take a share."""
     return (
-        box_pairs.selectExpr("* EXCEPT (a, b)", "a.box AS parent_a", "b.box AS parent_b")
+        box_pairs.selectExpr("* EXCEPT (a)", "a.box AS parent_a", "b.box AS parent_b")
         .join(parts.toDF("parent_a", "a"), "parent_a")
+        .where(f"{_GAP} <= reach")
+        .drop("b")
+        .repartition(shuffle_partitions(parts.sparkSession), "parent_b")
         .join(parts.toDF("parent_b", "b"), "parent_b")
         .where("parent_a != parent_b OR a.box <= b.box")
         .select(*box_pairs.columns)

@@ -106,15 +106,18 @@ def nearest_stations(stations: DataFrame, k: int = 5, within: Sequence[str] = ()
     # A station is nearest to itself, so searches return k + 1, and no site can supply more.
     candidates = _first_per_group(points, site, ["station_id"], k + 1)
     probes, grids = measured_snapshot(
-        with_curve_chords(points.select(*site).distinct(), each_way=k, within=within)
-        .selectExpr(*site, f"coalesce(get(chords, {k}) + {TIE_KM}D, {WHOLE_GLOBE}D) AS reach")
-        .selectExpr("*", "pow(4, ceil(log(4, reach))) AS side"),
-        sides=F.collect_set("side"),
+        with_curve_chords(points.select(*site).distinct(), each_way=k, within=within).selectExpr(
+            *within,
+            *[f"{axis} AS {axis}1" for axis in AXES],
+            f"coalesce(get(chords, {k}) + {TIE_KM}D, {WHOLE_GLOBE}D) AS reach",
+            "int(ceil(log(4, reach))) AS level",
+        ),
+        levels=F.collect_set("level"),
     )
-    members = suffixed(candidates.drop("place"), "2", within).withColumn(
-        "side", F.explode(F.lit(list(grids["sides"])).cast("array<double>"))
-    )
-    pairs = grid_join(suffixed(probes, "1", [*within, "reach", "side"]), members, within).selectExpr(
+    every_level = F.explode(F.lit(list(grids["levels"])).cast("array<int>"))
+    members = suffixed(candidates.drop("place"), "2", within).withColumn("level", every_level)
+    probes, members = (df.withColumn("side", F.expr("pow(4, level)")) for df in (probes, members))
+    pairs = grid_join(probes, members, [*within, "level"]).selectExpr(
         *within,
         *[f"{axis}1 AS {axis}" for axis in AXES],
         "station_id2 AS neighbour_id",

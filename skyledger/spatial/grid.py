@@ -44,26 +44,31 @@ def with_cell(df: DataFrame, point: str = "{}") -> DataFrame:
 
 
 def with_cells_in_reach(df: DataFrame, low: str, high: str) -> DataFrame:
-    """One row per :data:`CELL` within column ``reach`` of the box between two corner points."""
+    """One row per :data:`CELL` within column ``reach`` of the box between two corner points.
+
+    Cubes that lie wholly above or below the Earth's surface hold nothing and are left out.
+    """
     for axis, cell in zip(AXES, CELL):
         first = f"floor(({low.format(axis)} - reach - {SLACK_KM}) / side)"
         last = f"floor(({high.format(axis)} + reach + {SLACK_KM}) / side)"
         df = df.selectExpr("*", f"explode(sequence({first}, {last})) AS {cell}")
-    return df
+    centre = f"side * sqrt({' + '.join(f'pow({cell} + 0.5D, 2)' for cell in CELL)})"
+    return df.where(f"abs({centre} - {EARTH_RADIUS_KM}D) <= side * sqrt(3) / 2 + {SLACK_KM}")
 
 
 def grid_join(probes: DataFrame, members: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Pair each probe (``x1``, ...) with the members (``x2``, ...) within its chord ``reach``.
 
-    A probe sees the members that have its ``side`` and its values of ``on``. Adds ``distance`` in
-    great-circle km. Crowded cells are shared among tasks.
+    A probe sees the members that have its values of ``on``; they must all have the same ``side``.
+    Adds ``distance`` in great-circle km. Crowded cells are shared among tasks.
     """
-    probes = with_cells_in_reach(probes, "{}1", "{}1")
-    pairs = many_to_many_join(probes, with_cell(members, "{}2"), [*on, "side", *CELL])
+    probes = with_cells_in_reach(probes, "{}1", "{}1").drop("side")
+    members = with_cell(members, "{}2").drop("side")
     return (
-        pairs.where(f"{chord_sql()} <= reach")
+        many_to_many_join(probes, members, [*CELL, *on])
+        .where(f"{chord_sql()} <= reach")
         .withColumn("distance", chord_to_km(chord_sql()))
-        .drop("reach", "side", *CELL)
+        .drop("reach", *CELL)
     )
 
 

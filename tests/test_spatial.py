@@ -6,7 +6,8 @@ import pytest
 
 from skyledger.operators.components import connected_components
 from skyledger.plans.catalog import JOBS, statement_of
-from skyledger.spatial import distances
+from skyledger.spatial import box_search, distances
+from skyledger.workspace import measured_snapshot
 from tests.comparison import assert_matches_sql
 from tests.made_up import frame, rows_of, write_tables
 
@@ -61,6 +62,22 @@ def test_search_equals_brute_force(spark, many_tasks, layout_dir, name):
     assert_matches_sql(JOBS[name](spark, layout_dir), statement_of(name), layout_dir)
 
 
+def test_a_dense_cluster_costs_a_few_box_pairs_per_station(spark, monkeypatch):
+    examined = []
+
+    def counting_snapshot(df, **measures):
+        rows, measured = measured_snapshot(df, **measures)
+        examined.append(rows.count())
+        return rows, measured
+
+    monkeypatch.setattr(box_search, "measured_snapshot", counting_snapshot)
+    places = cloud(random.Random(2), 20_000, 10, 10, km=2)
+    stations = frame(spark, "stations", [(f"AA{n:09d}", *place) for n, place in enumerate(places)])
+    [pair] = distances.closest_pair_per_country(stations).collect()
+    assert 1 < pair.distance < 1.0005
+    assert sum(examined) < 20 * len(places)
+
+
 def on_the_equator(spark, *longitudes):
     rows = [(f"NZ{number}", 0.0, longitude) for number, longitude in enumerate(longitudes)]
     return frame(spark, "stations", rows)
