@@ -1,5 +1,7 @@
 """Temperature over the seasons and the years, in tenths of a degree."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,38 +72,39 @@ def station_trends(anomalies: DataFrame, min_months: int = 12) -> DataFrame:
 
 
 def seasonal_cycles(daily: DataFrame, min_months: int = 9) -> DataFrame:
-    """Fit ``base_level + cos_term * cos(t) + sin_term * sin(t)`` per station and element.
+    """The :func:`fit_yearly_wave` of each station's daily minima, and of its daily maxima."""
+    days = station_days(daily, TEMPERATURE_ELEMENTS).selectExpr(
+        "station_id",
+        "month(obs_date) AS month",
+        f"{SEASON_ANGLE} AS angle",
+        "stack(2, 'TMIN', tmin, 'TMAX', tmax) AS (element, value)",
+    )
+    fits = fit_yearly_wave(days.where("value IS NOT NULL"), ["station_id", "element"], min_months)
+    return fits.withColumnRenamed("num_values", "num_days")
+
+
+def fit_yearly_wave(points: DataFrame, series: Sequence[str], min_months: int = 9) -> DataFrame:
+    """Fit ``value = base_level + cos_term * cos(angle) + sin_term * sin(angle)`` to each series.
 
-    The days must cover ``min_months`` calendar months. One aggregation gathers the means and
-    covariances, from which the least-squares solution follows in closed form.
+    Its points must cover ``min_months`` values of ``month``. One aggregation gathers the means and
+    covariances, from which the least-squares solution and its ``rmse`` follow in closed form.
     """
-    days = (
-        station_days(daily, TEMPERATURE_ELEMENTS)
-        .selectExpr(
-            "station_id",
-            f"cos({SEASON_ANGLE}) AS c",
-            f"sin({SEASON_ANGLE}) AS s",
-            "stack(2, 'TMIN', tmin, 'TMAX', tmax) AS (element, v)",
-            "shiftleft(1, month(obs_date)) AS month_bit",
-        )
-        .where("v IS NOT NULL")
-    )
-    moments = days.groupBy("station_id", "element").agg(
-        F.expr("count(*) AS num_days"),
-        F.expr("bit_count(bit_or(month_bit)) AS months"),
+    terms = points.selectExpr(*series, "month", "cos(angle) AS c", "sin(angle) AS s", "value AS v")
+    moments = terms.groupBy(*series).agg(
+        F.expr("count(*) AS num_values"),
+        F.expr("bit_count(bit_or(shiftleft(1, month))) AS months"),
         *[F.expr(f"avg({name}) AS mean_{name}") for name in ("c", "s", "v")],
         *[F.expr(f"var_pop({name}) AS {name}{name}") for name in ("c", "s", "v")],
         *[F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("cs", "cv", "sv")],
     )
     fitted = moments.where(F.col("months") >= min_months).selectExpr(
         "*",
-        "(cv * ss - sv * cs) / (cc * ss - cs * cs) AS cos_term",
-        "(sv * cc - cv * cs) / (cc * ss - cs * cs) AS sin_term",
+        "try_divide(cv * ss - sv * cs, cc * ss - cs * cs) AS cos_term",
+        "try_divide(sv * cc - cv * cs, cc * ss - cs * cs) AS sin_term",
     )
     return fitted.selectExpr(
-        "station_id",
-        "element",
-        "num_days",
+        *series,
+        "num_values",
         "mean_v - cos_term * mean_c - sin_term * mean_s AS base_level",
         "cos_term",
         "sin_term",

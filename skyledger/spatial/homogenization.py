@@ -1,14 +1,15 @@
 """Finding and removing the steps that a new instrument or site puts into a temperature series.
 
 Neighbours share their weather, so the difference between two neighbours' monthly means is flat
-unless something changed at one of them. As in the pairwise method of Menne and Williams (2009):
+unless something changed at one of them. After the pairwise method of Menne and Williams (2009):
 
-1. Each station is compared with its nearest neighbours among those that reported in the same year.
-2. The seasonal cycle is removed from each difference series, and a moving two-sample t-test
-   measures the step at every month.
-3. A step is blamed on the station only if most of its neighbours see it, in the same direction.
-   A change at one neighbour shows in just one of the comparisons, and is outvoted.
-4. The strongest such month of its surroundings is the break, and the median step its size.
+1. Each station's own seasonal cycle is taken out of its series.
+2. The series is compared with its nearest neighbours among the stations of the same year. A moving
+   two-sample t-test measures the step in each difference series at every month.
+3. A change at a neighbour shows in one comparison only. So a step is blamed on the station if two
+   comparisons find it significant, and the typical neighbour sees at least half of it. The series
+   by itself counts as one comparison, which settles the blame where there is a single neighbour.
+4. The strongest such month of its surroundings is the break.
 
 Earlier months are then shifted to the level of the current instrument. Temperatures are in
 tenths of a degree.
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.climate import fit_yearly_wave
 from skyledger.operators.joins import many_to_many_join
 from skyledger.spatial.distances import nearest_stations
 from skyledger.workspace import snapshot
@@ -32,18 +34,16 @@ class BreakTest:
 
     neighbours: int = 8
     """The size of a station's neighbourhood in each year."""
-    max_km: float = 500.0
-    """Stations further apart do not share their weather."""
-    min_days: int = 15
+    max_km: float = 1200.0
+    """Monthly anomalies are no longer alike beyond this distance."""
+    min_days: int = 3
     """Months with fewer days are too noisy to compare, though they are adjusted."""
     window_months: int = 36
-    """The test looks this far to each side, so breaks are found if they are further apart."""
+    """The test looks this far to each side, so it tells breaks apart that are further apart."""
     min_months: int = 6
     """The common months that a comparison needs on each side."""
     min_t: float = 4.0
-    """How many standard errors a step must measure for a neighbour to vote for it."""
-    min_votes: int = 2
-    """With a single neighbour there is no telling whose instrument changed."""
+    """How many standard errors make a step significant."""
     min_shift: float = 3.0
     """Smaller steps are left alone."""
 
@@ -93,23 +93,29 @@ def homogenize(monthly: DataFrame, stations: DataFrame, test: BreakTest = BreakT
 
 
 def _tested_months(monthly: DataFrame, stations: DataFrame, test: BreakTest) -> DataFrame:
-    """The neighbours' verdict on each month that can be tested; ``shift`` is set at breaks."""
+    """The verdict on each month that can be tested; ``shift`` is set at breaks."""
+    anomalies = snapshot(_anomalies(monthly, test))
+    alone = anomalies.selectExpr("station_id", "time", "anomaly AS difference")
+    comparisons = _differences(anomalies, _neighbours(anomalies, stations, test)).unionByName(
+        alone, allowMissingColumns=True
+    )
+    month = Window.partitionBy("station_id", "time")
     votes = (
-        _steps(_differences(monthly, stations, test), test)
+        _steps(comparisons, test)
+        .withColumn("agrees", F.col("t") * F.signum(F.sum("t").over(month)) >= test.min_t)
+        .withColumn("step", F.expr("if(neighbour_id IS NULL, NULL, step)"))
         .groupBy("station_id", "time")
         .agg(
-            F.expr("count(*) AS num_neighbours"),
-            F.expr(
-                f"greatest(count_if(t >= {test.min_t}), count_if(t <= -{test.min_t}))"
-                " AS num_agreeing"
-            ),
-            F.expr("median(step) AS step"),
-            F.expr("abs(median(t)) AS strength"),
+            F.expr("count(step) AS num_neighbours"),
+            F.expr("count_if(agrees) AS num_agreeing"),
+            F.expr("median(step) FILTER (WHERE agrees) AS step"),
+            F.expr("median(step) AS typical_step"),
+            F.expr("abs(sum(t)) / sqrt(count(*)) AS strength"),
         )
     )
     is_carried = (
-        f"num_agreeing >= {test.min_votes} AND 2 * num_agreeing > num_neighbours"
-        f" AND abs(step) >= {test.min_shift}"
+        f"num_agreeing >= 2 AND abs(step) >= {test.min_shift}"
+        " AND try_divide(typical_step, step) > 0.5"
     )
     surroundings = (
         Window.partitionBy("station_id")
@@ -124,57 +130,56 @@ def _tested_months(monthly: DataFrame, stations: DataFrame, test: BreakTest) ->
     )
 
 
-def _differences(monthly: DataFrame, stations: DataFrame, test: BreakTest) -> DataFrame:
-    """Each station's monthly means minus those of each neighbour."""
-    full = monthly.where(F.col("num_days") >= test.min_days).selectExpr("*", _MONTH_NUMBER)
-    series = snapshot(
-        full.groupBy("station_id")
-        .agg(
-            F.expr("collect_set(year) AS years"),
-            F.expr("collect_list(struct(time, mean_temp)) AS series"),
-        )
-        .where(F.size("series") >= 2 * test.min_months)
+def _anomalies(monthly: DataFrame, test: BreakTest) -> DataFrame:
+    """The departures of the comparable months from their station's seasonal cycle."""
+    points = monthly.where(F.col("num_days") >= test.min_days).selectExpr(
+        "*", "2 * pi() * month / 12 AS angle", "mean_temp AS value"
     )
-    reporting = series.selectExpr("station_id", "explode(years) AS year").join(
-        stations.select("station_id", "latitude", "longitude"), "station_id"
+    return points.join(fit_yearly_wave(points, ["station_id"]), "station_id").selectExpr(
+        "station_id",
+        "year",
+        _MONTH_NUMBER,
+        "value - base_level - cos_term * cos(angle) - sin_term * sin(angle) AS anomaly",
     )
-    pairs = snapshot(
+
+
+def _neighbours(anomalies: DataFrame, stations: DataFrame, test: BreakTest) -> DataFrame:
+    """Each station with every ``neighbour_id`` that is in its neighbourhood in some year."""
+    positions = stations.select("station_id", "latitude", "longitude")
+    reporting = anomalies.select("station_id", "year").distinct().join(positions, "station_id")
+    return snapshot(
         nearest_stations(reporting, test.neighbours, within=["year"])
         .where(F.col("distance") <= test.max_km)
         .select("station_id", "neighbour_id")
         .distinct()
     )
-    theirs = series.selectExpr("station_id AS neighbour_id", "map_from_entries(series) AS theirs")
+
+
+def _differences(anomalies: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each station's anomalies minus those of each neighbour. Many may share one neighbour."""
+    theirs = anomalies.selectExpr("station_id AS neighbour_id", "time", "anomaly AS theirs")
     return (
-        many_to_many_join(theirs, pairs, ["neighbour_id"])
-        .join(series, "station_id")
-        .selectExpr("station_id", "neighbour_id", "theirs", "inline(series)")
-        .selectExpr("station_id", "neighbour_id", "time", "mean_temp - theirs[time] AS difference")
-        .dropna()
+        many_to_many_join(theirs, neighbours, ["neighbour_id"])
+        .join(anomalies, ["station_id", "time"])
+        .selectExpr("station_id", "neighbour_id", "time", "anomaly - theirs AS difference")
     )
 
 
-def _steps(differences: DataFrame, test: BreakTest) -> DataFrame:
+def _steps(comparisons: DataFrame, test: BreakTest) -> DataFrame:
     """The ``step`` in each difference series at each month, and its t statistic ``t``."""
     pair = ["station_id", "neighbour_id"]
-    same_month = Window.partitionBy(*pair, F.col("time") % 12)
-    # A calendar month that occurs once would always have a residual of zero.
-    residuals = (
-        differences.withColumn("residual", F.col("difference") - F.avg("difference").over(same_month))
-        .withColumn("repeats", F.count("*").over(same_month))
-        .where("repeats > 1")
-    )
     in_time = Window.partitionBy(*pair).orderBy("time")
     sides = {
         "before": in_time.rangeBetween(-test.window_months, -1),
         "after": in_time.rangeBetween(0, test.window_months - 1),
     }
     measures = {"n": F.count, "mean": F.avg, "var": F.var_pop}
-    around = residuals.select(
+    # Every later window and grouping is by station too, so this one shuffle serves them all.
+    around = comparisons.repartition("station_id").select(
         *pair,
         "time",
         *[
-            measure("residual").over(window).alias(f"{name}_{side}")
+            measure("difference").over(window).alias(f"{name}_{side}")
             for side, window in sides.items()
             for name, measure in measures.items()
         ],
@@ -183,7 +188,7 @@ def _steps(differences: DataFrame, test: BreakTest) -> DataFrame:
     # The floor keeps the statistic finite when one station is a copy of the other.
     error = f"sqrt(greatest({pooled}, 0.01D) * (1 / n_before + 1 / n_after))"
     return around.where(f"least(n_before, n_after) >= {test.min_months}").selectExpr(
-        "station_id",
+        *pair,
         "time",
         "mean_after - mean_before AS step",
         f"(mean_after - mean_before) / {error} AS t",

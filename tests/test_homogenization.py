@@ -12,8 +12,13 @@ from tests.comparison import assert_matches_sql
 from tests.made_up import frame, rows_of
 
 # Station: the first month at each new level, and the size of the step.
-PLANTED = {"town1": {(2004, 7): 15}, "town4": {(2002, 3): -20, (2008, 10): 12}}
-UNPROVABLE = {"island0": {(2005, 1): 30}, "lonely0": {(2005, 1): 30}}
+PLANTED = {
+    "island0": {(2005, 1): 30},
+    "town1": {(2004, 7): 15},
+    "town4": {(2002, 3): -20, (2008, 10): 12},
+}
+# Without any neighbour, a step cannot be told from a change of climate.
+UNPROVABLE = {"lonely0": {(2005, 1): 30}}
 
 
 @pytest.fixture(scope="module")
