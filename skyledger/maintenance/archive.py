@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.changes import apply_updates, as_unrevised, latest_updates, newer_than
+from skyledger.operators.changes import as_unrevised, latest_updates, newer_than, updated_keys
 from skyledger.operators.columns import with_year
 from skyledger.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from skyledger.sources.stored_table import StoredTable, snapshot_with_years
+from skyledger.sources.tables import gathered_by
 
 
 def archive_table(spark: SparkSession, path: str) -> StoredTable:
-    """The archive at ``path``: observations, and a marker row for each deleted key."""
+    """The archive at ``path``: observations, and a marker row for each deleted key.
+
+    The markers keep an older update that arrives later from bringing an observation back.
+    """
     schema = f"{OBSERVATION_SCHEMA}, update_id bigint, is_deleted boolean, year int"
     return StoredTable(spark, path, schema, by_year=True)
 
 
 def store_archive(archive: StoredTable, daily: DataFrame) -> None:
-    """Make ``daily`` the whole content of the archive."""
+    """Make ``daily`` the whole content of the archive.
+
+    Observations lie roughly in order of arrival, so they are written without a shuffle.
+    """
     archive.replace(with_year(as_unrevised(daily)))
 
 
@@ -28,11 +35,20 @@ def merge_updates(archive: StoredTable, updates: DataFrame, batch_id: int | None
     latest, years = snapshot_with_years(with_year(latest_updates(updates)))
     if archive.current_paths(years):
         latest, years = snapshot_with_years(newer_than(latest, archive.read(years)))
-        latest = apply_updates(archive.read(years), latest)
+    rows = gathered_by(latest, "year")
+    if archive.current_paths(years):
+        rows = rows.unionByName(_untouched(archive.read(years), latest))
     if years:
-        archive.replace(latest, years, batch_id)
+        archive.replace(rows, years, batch_id)
 
 
 def current_observations(archive: StoredTable) -> DataFrame:
     """The observations in force, each with the ``update_id`` that set it, if any."""
     return archive.read().where(~F.col("is_deleted")).select(*OBSERVATION_COLUMNS, "update_id")
+
+
+def _untouched(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored rows that stay, by year. A broadcast join leaves them that way."""
+    superseded = updated_keys(latest)
+    untouched = superseded.join(stored, "left_anti")
+    return untouched if superseded.is_small else gathered_by(untouched, "year")

@@ -7,6 +7,7 @@ from skyledger.operators.columns import with_year
 from skyledger.operators.validation import ACCEPTED, with_outcome
 from skyledger.schemas import OBSERVATION_SCHEMA
 from skyledger.sources.stored_table import StoredTable
+from skyledger.sources.tables import gathered_by
 from skyledger.sources.year_files import parse_observations
 from skyledger.workspace import snapshot
 
@@ -27,6 +28,6 @@ def validate_and_store(
     """Replace both tables with the ``file_name`` and ``line`` rows, and count their outcomes."""
     checked = snapshot(with_outcome(lines, stations))
     passed = F.col("outcome") == ACCEPTED
-    accepted.replace(with_year(parse_observations(checked.where(passed))))
+    accepted.replace(gathered_by(with_year(parse_observations(checked.where(passed))), "year"))
     quarantine.replace(checked.where(~passed).hint("rebalance"))
     return checked.groupBy("file_name", "outcome").agg(F.count("*").alias("num_lines"))

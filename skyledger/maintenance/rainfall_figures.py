@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import year_of
-from skyledger.operators.changes import apply_updates, as_unrevised, latest_updates
+from skyledger.operators.changes import apply_updates, latest_updates
 from skyledger.operators.columns import filter_elements, with_year
 from skyledger.operators.rainfall import yearly_country_rainfall
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.sources.stored_table import StoredTable, snapshot_with_years
+from skyledger.sources.tables import gathered_by
 
 
 def figures_table(spark: SparkSession, path: str) -> StoredTable:
@@ -19,7 +20,7 @@ def figures_table(spark: SparkSession, path: str) -> StoredTable:
 
 def store_figures(figures: StoredTable, daily: DataFrame, stations: DataFrame) -> None:
     """Compute all years afresh."""
-    figures.replace(yearly_country_rainfall(daily, stations))
+    figures.replace(gathered_by(yearly_country_rainfall(daily, stations), "year"))
 
 
 def refresh_figures(
@@ -36,8 +37,8 @@ def refresh_figures(
     known_years = [year for year in years if year is not None]
     is_touched = F.nvl2(year_of(), year_of().isin(known_years), F.lit(None in years))
     readings = _rain(daily).where(is_touched).select(*OBSERVATION_KEY, "element_value")
-    updated = apply_updates(as_unrevised(readings), latest).where("NOT is_deleted")
-    figures.replace(yearly_country_rainfall(updated, stations), years)
+    updated = apply_updates(readings, latest)
+    figures.replace(gathered_by(yearly_country_rainfall(updated, stations), "year"), years)
 
 
 def compare_figures(old: DataFrame, new: DataFrame) -> DataFrame:

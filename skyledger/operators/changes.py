@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import Lookup
 from skyledger.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, STATION_COLUMNS
 
 
@@ -37,14 +37,15 @@ def newer_than(latest: DataFrame, archive: DataFrame) -> DataFrame:
     return compared.where("applied_id IS NULL OR update_id > applied_id").drop("applied_id")
 
 
-def apply_updates(archive: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace all archive rows of each updated key by its one update.
+def updated_keys(latest: DataFrame) -> Lookup:
+    """The keys whose earlier rows the latest updates supersede."""
+    return Lookup(latest.select(*OBSERVATION_KEY), OBSERVATION_KEY)
 
-    A delete stays behind as a row with ``is_deleted``, so that an older update that arrives
-    later cannot bring the observation back.
-    """
-    untouched = join_lookup(archive, latest.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
-    return untouched.unionByName(latest.select(*archive.columns))
+
+def apply_updates(daily: DataFrame, latest: DataFrame) -> DataFrame:
+    """Replace all rows of each updated key by its one update, or by nothing after a delete."""
+    untouched = updated_keys(latest).join(daily, "left_anti")
+    return untouched.unionByName(latest.where("NOT is_deleted").select(*daily.columns))
 
 
 def merge_edition(stations: DataFrame, edition: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.columns import with_country_code
 from skyledger.operators.inventory import summarise_inventory
-from skyledger.operators.joins import join_lookup
-from skyledger.workspace import snapshot
+from skyledger.operators.joins import Lookup, join_lookup
 
 ENRICHED_COLUMNS = (
     "station_id",
@@ -68,10 +67,20 @@ def attach_coverage(stations: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def enrich_stations(
-    stations: DataFrame, countries: DataFrame, states: DataFrame, inventory: DataFrame
+    stations: DataFrame,
+    countries: DataFrame,
+    states: DataFrame,
+    inventory: DataFrame,
+    ids_repeat: bool = False,
 ) -> DataFrame:
-    """Each station with its country, state and coverage, as :data:`ENRICHED_COLUMNS`."""
-    covered = attach_coverage(stations, inventory)
+    """Each station with its country, state and coverage, as :data:`ENRICHED_COLUMNS`.
+
+    Set ``ids_repeat`` for a raw station file, in which one id may fill any number of lines.
+    """
+    if ids_repeat:
+        covered = join_lookup(stations, summarise_inventory(inventory), ["station_id"])
+    else:
+        covered = attach_coverage(stations, inventory)
     return attach_state(attach_country(covered, countries), states).select(*ENRICHED_COLUMNS)
 
 
@@ -91,9 +100,8 @@ def enrich_observations(daily: DataFrame, enriched: DataFrame) -> DataFrame:
 
 def station_elements(enriched: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each enriched station once per inventory row, or once with a null ``element``."""
-    enriched = snapshot(enriched)
-    entries = inventory.select("station_id", "element")
-    with_entries = join_lookup(entries, enriched, ["station_id"], "inner")
-    without_entries = enriched.where("all_elem_count IS NULL")
+    stations = Lookup(enriched, ["station_id"])
+    with_entries = stations.join(inventory.select("station_id", "element"), "inner")
+    without_entries = stations.rows.where("all_elem_count IS NULL")
     both = with_entries.unionByName(without_entries, allowMissingColumns=True)
     return both.select(*enriched.columns, "element")

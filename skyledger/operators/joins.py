@@ -27,27 +27,29 @@ _SAMPLED_PER_SLICE = 50
 _SLICES_PER_TASK = 8
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join a large, skewed table to one with few rows per key, which may itself be large.
+class Lookup:
+    """A table with few rows per key, to be joined to a large and skewed table of facts.
 
-    The lookup is computed once and measured. It is broadcast if it fits the limit; otherwise
-    both sides are shuffled, with the hot keys of ``facts`` spread out.
+    It is computed once and measured. ``is_small`` says whether it may be broadcast.
     """
-    lookup, fits = _measured(lookup)
-    if fits:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return spread_join(facts, lookup, keys, how)
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.rows, size = measured_snapshot(rows, bytes=F.sum(_row_bytes(rows)))
+        self.is_small = (size["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
 
-def prefilter(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the facts that a later inner join with ``wanted`` would drop, if that is cheap.
+    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Join by broadcast, which leaves the facts in place, or else by :func:`spread_join`."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+        return spread_join(facts, self.rows, self.keys, how)
 
-    Use it ahead of an aggregation. If the wanted keys are too many to broadcast, all facts pass.
-    """
-    wanted, fits = _measured(wanted.select(*keys))
-    return facts.join(F.broadcast(wanted), list(keys), "left_semi") if fits else facts
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``facts.join(lookup, keys, how)`` through a :class:`Lookup`."""
+    return Lookup(lookup, keys).join(facts, how)
 
 
 def spread_join(
@@ -84,7 +86,7 @@ def many_to_many_join(
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that :func:`join_lookup` broadcasts; -1 if the session forbids it."""
+    """The most bytes of a :class:`Lookup` to broadcast; -1 if the session forbids it."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -95,12 +97,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """A snapshot of the lookup, and whether it may be broadcast."""
-    lookup, size = measured_snapshot(lookup, bytes=F.sum(_row_bytes(lookup)))
-    return lookup, (size["bytes"] or 0) <= broadcast_limit(lookup.sparkSession)
-
-
 def _row_bytes(df: DataFrame) -> Column:
     """An upper estimate of the memory that a row takes in a hash table."""
     if nested := [name for name, kind in df.dtypes if "<" in kind]:

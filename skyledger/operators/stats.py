@@ -1,7 +1,6 @@
 """Descriptive statistics and the quartile rule for outliers, on any numeric column."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +10,9 @@ from skyledger.workspace import measured_snapshot
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_TRIMMING_SCHEMA = (
-    "round_number int, num_values bigint, mean_value double, q1 double, q3 double,"
-    " upper_fence double, num_removed bigint"
+_TRIMMING_REPORT = (
+    "array<struct<round_number int, num_values bigint, mean_value double, q1 double, q3 double,"
+    " upper_fence double, num_removed bigint>>"
 )
 
 
@@ -110,7 +109,7 @@ def repeated_trimming(df: DataFrame, column: str, k: float = 1.0) -> DataFrame:
     values = with_position(df.select(F.col(column).alias("value")).dropna(), [], ["value"])
     values, size = measured_snapshot(values, rows=F.count("*"))
     passes, remaining = [], size["rows"]
-    for number in count(1) if remaining else ():
+    while remaining:
         entering = values.where(F.col("rows_before") < remaining)
         summary = (
             entering.withColumn("rows_in_group", F.lit(remaining))
@@ -123,11 +122,11 @@ def repeated_trimming(df: DataFrame, column: str, k: float = 1.0) -> DataFrame:
             .first()
         )
         removed = entering.where(F.col("value") > summary.upper_fence).count()
-        passes.append((number, remaining, *summary, removed))
+        passes.append(F.struct(*map(F.lit, (len(passes) + 1, remaining, *summary, removed))))
         if not removed:
             break
         remaining -= removed
-    return df.sparkSession.createDataFrame(passes, _TRIMMING_SCHEMA)
+    return df.sparkSession.tvf.inline(F.array(*passes).cast(_TRIMMING_REPORT))
 
 
 def _moments(column: str) -> list[Column]:

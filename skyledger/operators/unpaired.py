@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.census import NETWORK_FLAGS, stations_in_any_network
 from skyledger.operators.columns import filter_elements
-from skyledger.operators.joins import prefilter
+from skyledger.operators.joins import Lookup
 from skyledger.schemas import TEMPERATURE_ELEMENTS
 
 
@@ -46,9 +46,11 @@ def one_row_per_station(days: DataFrame) -> DataFrame:
 
 def network_stations_missing_tmax(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """The network stations with an unpaired day: their flags, first such day and count."""
-    members = stations_in_any_network(stations)
-    unpaired = one_row_per_station(tmin_without_tmax(prefilter(daily, members, ["station_id"])))
-    return members.join(unpaired, "station_id")
+    members = Lookup(stations_in_any_network(stations), ["station_id"])
+    # Dropping the other stations early saves most of the shuffle, unless it takes one itself.
+    if members.is_small:
+        daily = members.join(daily, "left_semi")
+    return members.rows.join(one_row_per_station(tmin_without_tmax(daily)), "station_id")
 
 
 def missing_tmax_by_network(daily: DataFrame, stations: DataFrame) -> DataFrame:

@@ -72,6 +72,7 @@ def build_enriched_stations(
             one_name_per_code(read_countries(spark, f"{sources}/countries")),
             one_name_per_code(read_states(spark, f"{sources}/states")),
             read_inventory(spark, f"{sources}/inventory"),
+            ids_repeat=True,
         )
     )
     write_single_csv(enriched, output_dir or new_folder(spark, "enriched-stations"))

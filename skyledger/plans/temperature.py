@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import climate, extremes, station_days, temperature
 from skyledger.operators.year_offsets import year_offsets
 from skyledger.sources import exports
-from skyledger.sources.tables import read_table, read_tables, write_partitioned
+from skyledger.sources.tables import gathered_by, read_table, read_tables
 from skyledger.workspace import measured_snapshot, new_folder
 
 
@@ -49,8 +49,8 @@ def station_day_table(
     """Store the five core elements side by side, per station and day, as Parquet by year."""
     output_dir = output_dir or new_folder(spark, "station-days")
     days = station_days.station_day_table(read_table(spark, data_dir, "daily"))
-    by_year = days.withColumn("year", F.year("obs_date"))
-    write_partitioned(by_year, output_dir, "year")
+    by_year = gathered_by(days.withColumn("year", F.year("obs_date")), "year")
+    by_year.write.partitionBy("year").parquet(output_dir)
     return spark.read.schema(by_year.schema).parquet(output_dir).drop("year")
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Folder
-from skyledger.sources.tables import write_partitioned
 from skyledger.workspace import measured_snapshot
 
 # How Spark names the directory of a null partition value.
@@ -61,6 +60,7 @@ class StoredTable:
     ) -> None:
         """Make ``rows`` the content of the given years, or of the whole table.
 
+        Each task writes one file per year that it holds, so gather scattered rows by year first.
         ``batch_id`` is recorded in the same step, for :meth:`has_batch`.
         """
         index = self._index()
@@ -94,7 +94,7 @@ class StoredTable:
         if not self.by_year:
             rows.write.parquet(path)
             return [""]
-        write_partitioned(rows, path, "year")
+        rows.write.partitionBy("year").parquet(path)
         return Folder(self.spark, path).names("year=*")
 
     def _partitions(self, years: Iterable[int | None]) -> set[str]:

@@ -35,9 +35,9 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
     df.write.parquet(f"{folder}/{name}.parquet")
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write a new Parquet table with one directory per value of ``column``.
+def gathered_by(df: DataFrame, column: str) -> DataFrame:
+    """Shuffle scattered rows so that a write partitioned by ``column`` makes well-sized files.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    A small partition ends up in one task, and a large one is split over as many as it needs.
     """
-    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    return df.hint("rebalance", column)

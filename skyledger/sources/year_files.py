@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import is_blank, parse_as
 from skyledger.schemas import OBSERVATION_TYPES
 from skyledger.sources.files import Folder
-from skyledger.sources.tables import FILES_PER_BATCH
+from skyledger.sources.tables import FILES_PER_BATCH, gathered_by
 
 
 def write_year_files(lines: DataFrame, path: str) -> None:
     """Store ``file_name`` and ``line`` rows as gzip parts, in one directory per year file."""
-    balanced = lines.select("file_name", "line").hint("rebalance", "file_name")
-    balanced.write.partitionBy("file_name").text(path, compression="gzip")
+    by_file = gathered_by(lines.select("file_name", "line"), "file_name")
+    by_file.write.partitionBy("file_name").text(path, compression="gzip")
 
 
 def read_year_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

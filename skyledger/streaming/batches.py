@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.sources.stored_table import StoredTable, snapshot_with_years
+from skyledger.sources.tables import gathered_by
 
 
 def writer_for(stream: DataFrame, table_path: str, interval: str | None) -> DataStreamWriter:
@@ -41,27 +42,29 @@ def keep_current(
         else:
             apply_batch(batch, batch_id)
 
-    return writer_for(stream, table.path, interval).foreachBatch(apply_once).start()
+    writer = writer_for(stream, table.path, interval)
+    return writer.outputMode("update").foreachBatch(apply_once).start()
 
 
 def fold_into(
     stream: DataFrame,
     table: StoredTable,
-    summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep an aggregate of the stream in the table.
 
-    ``summarise`` reduces a batch to partial results, and ``combine`` merges those with the stored
-    rows of the same keys. In a table by year, only the years in the batch are read and rewritten.
+    ``combine`` merges partial results, stored and new, into the table's rows. ``summarise`` turns a
+    batch into such results, unless its rows are some already. In a table by year, only the years
+    in the batch are read and rewritten.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         partial, years = summarise(batch), None
         if table.by_year:
             partial, years = snapshot_with_years(partial)
-        stored = table.read(years).select(*partial.columns)
-        table.replace(combine(stored.unionByName(partial)), years, batch_id)
+        rows = combine(table.read(years).select(*partial.columns).unionByName(partial))
+        table.replace(gathered_by(rows, "year") if table.by_year else rows, years, batch_id)
 
     return keep_current(stream, table, fold, interval)

@@ -68,7 +68,7 @@ def start_overdue_watch(
         "if(element = 'TMAX', received_at, NULL) AS tmax_received_at",
         "false AS has_archived_tmax",
     )
-    return fold_into(single_arrivals, table, summarise, combine, interval)
+    return fold_into(single_arrivals, table, combine, summarise, interval)
 
 
 def overdue_days(table: StoredTable) -> DataFrame:
@@ -88,22 +88,34 @@ def counts_table(spark: SparkSession, path: str) -> StoredTable:
 def start_feed_counts(
     updates: DataFrame, table: StoredTable, late_after_days: int = 2, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a :func:`counts_table` current.
-
-    A second delivery can come at any time, so the state store remembers every ``update_id``.
-    """
+    """Keep a :func:`counts_table` current."""
     received_day = utc_day("received_at")
     is_late = F.datediff(received_day, calendar_date()) > late_after_days
-    first_deliveries = updates.select(
+    deliveries = updates.select(
         "update_id",
         received_day.alias("received_day"),
         country_code_of().alias("country_code"),
         F.expr("1L AS num_updates"),
         F.expr("bigint(change_kind = 'delete') AS num_deletes"),
         is_late.eqNullSafe(True).cast("bigint").alias("num_late"),
-    ).dropDuplicates(["update_id"])
-    return fold_into(
-        first_deliveries, table, lambda batch: batch.drop("update_id"), _add_up_counts, interval
+    )
+    single_updates = _first_deliveries(deliveries).drop("update_id")
+    return fold_into(single_updates, table, _add_up_counts, interval=interval)
+
+
+def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first delivers it.
+
+    A repeat can come at any time, so the state store remembers every row. ``dropDuplicates`` would
+    send all copies of a row to one task; an aggregation folds them before the shuffle.
+    """
+    batch_time = F.col("batch_time")
+    return (
+        deliveries.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*deliveries.columns)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
 
 

@@ -61,7 +61,7 @@ def start_station_records(
         "obs_date AS low_date",
         "obs_date AS last_date",
     )
-    return fold_into(single_readings, table, lambda batch: batch, _merge_records, interval)
+    return fold_into(single_readings, table, _merge_records, interval=interval)
 
 
 def _merge_records(records: DataFrame) -> DataFrame:

@@ -67,10 +67,13 @@ def test_the_pairs_of_a_hot_key_are_shared_among_tasks(spark, settings):
     assert pairs.count() == pairs.distinct().count() == left.join(right, "key").count()
 
 
-def test_prefilter_passes_everything_if_it_cannot_broadcast(settings, facts, lookup):
-    assert joins.prefilter(facts, lookup, ["key"]).count() == 208_000
-    with settings(NO_BROADCAST):
-        assert joins.prefilter(facts, lookup, ["key"]).count() == 400_000
+def test_a_lookup_is_measured_in_bytes_and_not_in_rows(spark, settings):
+    def is_small(text):
+        return joins.Lookup(frame(spark, "key string", [(text,)]), ["key"]).is_small
+
+    with settings({joins.BROADCAST_LIMIT_SETTING: "1000"}):
+        assert is_small("short")
+        assert not is_small("long" * 300)
 
 
 def test_salting_refuses_joins_that_it_would_falsify(facts, lookup):
