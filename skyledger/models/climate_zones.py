@@ -44,8 +44,8 @@ def climate_zones(daily: DataFrame, zones: int = 6) -> DataFrame:
     model = _cluster(profiles, zones)
     warmth = [centre.mean() for centre in model.clusterCenters()]
     coldest_first = sorted(range(len(warmth)), key=warmth.__getitem__)
-    zone = F.array_position(F.lit(coldest_first), F.col("prediction")) - 1
-    return model.transform(profiles).select("station_id", "mean_temp", zone.cast("int").alias("zone"))
+    zone = (F.array_position(F.lit(coldest_first), F.col("prediction")) - 1).cast("int")
+    return model.transform(profiles).select("station_id", "mean_temp", zone.alias("zone"))
 
 
 def _cluster(profiles: DataFrame, zones: int) -> KMeansModel:

@@ -1,4 +1,4 @@
-"""Spells of extreme weather at a station: droughts, downpours and heat waves.
+"""Spells of extreme weather at a station: droughts, downpours, heat waves and snow.
 
 All of them run on trusted station-days. An unreported day ends a spell; a new year does not.
 """
@@ -60,6 +60,31 @@ def heat_waves(daily: DataFrame, percentile: int = 90, min_days: int = 3) -> Dat
     return waves.where(F.col("num_days") >= min_days)
 
 
+def snow_seasons(daily: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per station and winter with snow, in millimetres.
+
+    A northern ``winter`` runs from July to June and is named by the year in which it ends. A
+    southern one is a calendar year. Stations without a latitude are taken to be northern.
+    """
+    ends_next_year = "month(obs_date) >= 7 AND coalesce(latitude, 0) >= 0"
+    is_snowy = "snow > 0 OR snwd > 0"
+    return (
+        station_days(daily, ["SNOW", "SNWD"])
+        .join(stations.select("station_id", "latitude"), "station_id", "left")
+        .groupBy("station_id", F.expr(f"year(obs_date) + int({ends_next_year}) AS winter"))
+        .agg(
+            F.expr("count(*) AS days_reported"),
+            F.expr("count_if(snow > 0) AS snowfall_days"),
+            F.expr("count_if(snwd > 0) AS cover_days"),
+            F.expr("sum(snow) FILTER (WHERE snow >= 0) AS total_snowfall"),
+            F.expr("max(snwd) FILTER (WHERE snwd >= 0) AS max_depth"),
+            F.expr(f"min(obs_date) FILTER (WHERE {is_snowy}) AS first_snow_date"),
+            F.expr(f"max(obs_date) FILTER (WHERE {is_snowy}) AS last_snow_date"),
+        )
+        .where("first_snow_date IS NOT NULL")
+    )
+
+
 def _runs(days: DataFrame, *measures: Column) -> DataFrame:
     """Maximal runs of consecutive days. Within one, the date minus its row number is constant."""
     number = F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))

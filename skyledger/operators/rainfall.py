@@ -5,7 +5,7 @@ Readings of unlisted stations form the null country, and those with an unreadabl
 year. A table of country-years is small whatever the size of the archive.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.columns import filter_elements, with_year
@@ -34,15 +34,7 @@ def yearly_country_rainfall(daily: DataFrame, stations: DataFrame) -> DataFrame:
     Readings are summed per station and year before they meet the station list, so the archive is
     never shuffled and a busy station weighs no more on the join than a quiet one.
     """
-    per_station = (
-        _readings(daily)
-        .groupBy("station_id", "year")
-        .agg(
-            F.count("element_value").alias("num_values"),
-            F.sum("element_value").alias("total_rain"),
-        )
-    )
-    return add_up_rainfall(per_station.join(listed_countries(stations), "station_id", "left"))
+    return add_up_rainfall(_station_years(daily, stations))
 
 
 def add_up_rainfall(parts: DataFrame) -> DataFrame:
@@ -108,6 +100,48 @@ def outlier_years(yearly: DataFrame, k: float = 1.0) -> DataFrame:
     )
 
 
+def outlier_causes(daily: DataFrame, stations: DataFrame, k: float = 1.0) -> DataFrame:
+    """Why each of the :func:`outlier_years` that are too high is so.
+
+    ``cause`` is the first remedy that brings the mean below the fence: dropping the
+    ``flagged_readings``, or dropping ``one_station``, the one with the most rain above the fence.
+    Otherwise the excess is ``widespread``, or comes from the country's ``only_station``.
+    """
+    unflagged = F.when(F.isnull("quality_flag"), F.col("element_value"))
+    sums = F.count(unflagged).alias("unflagged_values"), F.sum(unflagged).alias("unflagged_rain")
+    station_years = snapshot(_station_years(daily, stations, *sums))
+    too_high = outlier_years(add_up_rainfall(station_years), k).where("reason = 'high'")
+    # As parts of a struct, null years and countries match each other.
+    group = F.struct("year", "country_code").alias("group")
+    fences = F.broadcast(too_high.select(group, "avg_rain", "upper_fence"))
+    worst = (
+        "min_by(struct(station_id, num_values, total_rain),"
+        " struct(num_values * upper_fence - total_rain, station_id))"
+    )
+    remedies = (
+        station_years.where("num_values > 0")
+        .select(group, "*")
+        .join(fences, "group")
+        .groupBy("year", "country_code", "avg_rain", "upper_fence")
+        .agg(
+            F.expr("try_divide(sum(unflagged_rain), sum(unflagged_values)) AS avg_unflagged"),
+            F.expr(f"{worst}.station_id AS worst_station_id"),
+            F.expr(
+                f"try_divide(sum(total_rain) - {worst}.total_rain,"
+                f" sum(num_values) - {worst}.num_values) AS avg_without_worst"
+            ),
+        )
+    )
+    return remedies.selectExpr(
+        "*",
+        """CASE WHEN avg_unflagged IS NULL OR avg_unflagged < upper_fence THEN 'flagged_readings'
+                WHEN avg_without_worst IS NULL THEN 'only_station'
+                WHEN avg_without_worst < upper_fence THEN 'one_station'
+                ELSE 'widespread'
+           END AS cause""",
+    )
+
+
 def station_weighted_rainfall(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Yearly country rainfall from trusted station-days, with every station weighing the same."""
     group = ["country_code", "year"]
@@ -152,3 +186,17 @@ def station_rainfall_fences(daily: DataFrame, k: float = 1.0) -> DataFrame:
 
 def _readings(daily: DataFrame) -> DataFrame:
     return with_year(filter_elements(daily, ["PRCP"]))
+
+
+def _station_years(daily: DataFrame, stations: DataFrame, *more: Column) -> DataFrame:
+    """The count, sum and any more aggregates of the readings per station and year, with country."""
+    return (
+        _readings(daily)
+        .groupBy("station_id", "year")
+        .agg(
+            F.count("element_value").alias("num_values"),
+            F.sum("element_value").alias("total_rain"),
+            *more,
+        )
+        .join(listed_countries(stations), "station_id", "left")
+    )

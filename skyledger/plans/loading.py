@@ -82,7 +82,7 @@ def build_enriched_stations(
 def run_full_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all eight exports from the source files, keeping finished ones, and count their rows."""
+    """Write the eight standard exports, keeping finished ones, and count their rows."""
     sources = unpack_sources(spark, data_dir)
     return run_analysis(spark, sources, output_dir or new_folder(spark, "analysis"))
 

@@ -29,7 +29,9 @@ def nearest_stations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return distances.nearest_stations(read_table(spark, data_dir, "stations"), k)
 
 
-def station_proximity_groups(spark: SparkSession, data_dir: str, link_km: float = 10.0) -> DataFrame:
+def station_proximity_groups(
+    spark: SparkSession, data_dir: str, link_km: float = 10.0
+) -> DataFrame:
     """Group the stations that chains of short hops connect."""
     return groups.proximity_groups(read_table(spark, data_dir, "stations"), link_km)
 

@@ -1,4 +1,4 @@
-"""Jobs on rainfall: country rankings, their outliers, map tables and station extremes."""
+"""Jobs on precipitation: country rankings, their outliers, map tables and station extremes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,6 +88,11 @@ def rainfall_outlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return rainfall.outlier_years(_yearly(spark, data_dir))
 
 
+def rainfall_outlier_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each implausibly wet country-year to flagged readings, one station or neither."""
+    return rainfall.outlier_causes(*read_tables(spark, data_dir, "daily", "stations"))
+
+
 def repeated_rainfall_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the positive country-year means again and again until their fence holds them all."""
     return stats.repeated_trimming(_yearly(spark, data_dir).where("avg_rain > 0"), "avg_rain")
@@ -113,5 +118,10 @@ def wettest_five_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.wettest_periods(read_table(spark, data_dir, "daily"), days=5)
 
 
+def snow_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each station's winters: snowfall, deepest cover, and the first and last snowy day."""
+    return extremes.snow_seasons(*read_tables(spark, data_dir, "daily", "stations"))
+
+
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rainfall.yearly_country_rainfall(*read_tables(spark, data_dir, "daily", "stations"))

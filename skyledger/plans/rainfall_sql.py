@@ -82,6 +82,28 @@ FROM (SELECT *, quantile_cont(avg_rain, 0.25) OVER () AS q1,
       FROM {_YEARLY})
 WHERE NOT coalesce(avg_rain > 0 AND avg_rain < upper_fence, false)"""
 
+RAINFALL_OUTLIER_CAUSES = f"""
+WITH readings AS (
+    SELECT o.year, o.country_code, avg_rain, upper_fence, station_id, element_value, quality_flag
+    FROM ({RAINFALL_OUTLIER_YEARS}) o JOIN {country_rain()} r
+      ON r.year IS NOT DISTINCT FROM o.year AND r.country_code IS NOT DISTINCT FROM o.country_code
+    WHERE reason = 'high' AND element_value IS NOT NULL),
+weighed AS (
+    SELECT *, sum(element_value) OVER own - count(*) OVER own * upper_fence AS excess
+    FROM readings WINDOW own AS (PARTITION BY year, country_code, station_id)),
+blamed AS (
+    SELECT *, first_value(station_id) OVER (
+        PARTITION BY year, country_code ORDER BY excess DESC, station_id NULLS FIRST) AS worst
+    FROM weighed)
+SELECT year, country_code, avg_rain, upper_fence,
+       avg(element_value) FILTER (quality_flag IS NULL) AS avg_unflagged, worst AS worst_station_id,
+       avg(element_value) FILTER (station_id IS DISTINCT FROM worst) AS avg_without_worst,
+       CASE WHEN coalesce(avg_unflagged < upper_fence, true) THEN 'flagged_readings'
+            WHEN avg_without_worst IS NULL THEN 'only_station'
+            WHEN avg_without_worst < upper_fence THEN 'one_station'
+            ELSE 'widespread' END AS cause
+FROM blamed GROUP BY year, country_code, avg_rain, upper_fence, worst"""
+
 _Q1, _Q3 = (f"list_aggregate(xs, 'quantile_cont', {share})" for share in (0.25, 0.75))
 
 REPEATED_RAINFALL_TRIMMING = f"""
@@ -137,3 +159,14 @@ WITH periods AS (
     QUALIFY count(*) OVER five = 5)
 SELECT * FROM periods
 QUALIFY row_number() OVER (PARTITION BY station_id, year ORDER BY total_rain DESC, end_date) = 1"""
+
+SNOW_SEASONS = f"""
+SELECT station_id,
+       CAST(year(if(latitude < 0, obs_date, obs_date + INTERVAL 6 MONTHS)) AS INT) AS winter,
+       count(*) AS days_reported, count(*) FILTER (snow > 0) AS snowfall_days,
+       count(*) FILTER (snwd > 0) AS cover_days, sum(snow) FILTER (snow >= 0) AS total_snowfall,
+       max(snwd) FILTER (snwd >= 0) AS max_depth,
+       min(obs_date) FILTER (greatest(snow, snwd) > 0) AS first_snow_date,
+       max(obs_date) FILTER (greatest(snow, snwd) > 0) AS last_snow_date
+FROM {STATION_DAYS} LEFT JOIN stations USING (station_id)
+WHERE coalesce(snow, snwd) IS NOT NULL GROUP BY ALL HAVING snowfall_days + cover_days > 0"""

@@ -98,6 +98,7 @@ def enriched(
 def country_rain(daily: str = "daily", stations: str = "stations") -> str:
     """Each precipitation reading with its year, and its country if its station is listed."""
     return f"""(
-    SELECT {YEAR} AS year, substr(s.station_id, 1, 2) AS country_code, element_value
+    SELECT {YEAR} AS year, substr(s.station_id, 1, 2) AS country_code, d.station_id, element_value,
+           quality_flag
     FROM {daily} d LEFT JOIN {stations} s ON s.station_id = d.station_id
     WHERE element = 'PRCP')"""

@@ -49,6 +49,7 @@ def write_single_csv(
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.csv(path, mode="errorifexists")
 
+    # The write above made this folder, so every part in it is its own.
     folder = Folder(df.sparkSession, path)
     parts = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
     if header:

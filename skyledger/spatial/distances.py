@@ -134,7 +134,9 @@ def nearest_stations(stations: DataFrame, k: int = 5, within: Sequence[str] = ()
     )
 
 
-def _first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+def _first_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], n: int
+) -> DataFrame:
     """The first ``n`` rows of each group, with ``place``. Spark prunes before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= n)

@@ -28,7 +28,7 @@ def fill_tmax_from_neighbours(
         .where("tmin IS NOT NULL")
         .join(station_points(stations), "station_id", "left")
     )
-    gaps = suffixed(days.where("tmax IS NULL").drop("tmax"), "1", ["station_id", "obs_date", "tmin"])
+    gaps = days.where("tmax IS NULL").withColumnsRenamed({axis: f"{axis}1" for axis in AXES})
     site_day = ["obs_date", *[f"{axis}1" for axis in AXES]]
     donors = days.selectExpr(
         "obs_date", *[f"{axis} AS {axis}2" for axis in AXES], "tmax - tmin AS temp_range"

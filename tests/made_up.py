@@ -197,16 +197,21 @@ def _hostile_daily(rng, listed):
                 rng.choice(["SNOW", "SNWD", "TAVG", "tmin", "TMAX ", None]): rng.randint(0, 9),
             }
             for element, value in values.items():
-                for _ in range(rng.choices([0, 1, 2], [5, 90, 5])[0]):
-                    reading = rng.choices([value, value + 0.5, None, -9999], [960, 25, 14, 1])[0]
-                    flags = [None, rng.choices([None, "X"], [97, 3])[0], rng.choice([None, "A", "B"])]
-                    rows.append((station, date, element, reading, *flags, rng.choice([None, "0700"])))
+                [reports] = rng.choices([0, 1, 2], [5, 90, 5])
+                rows += [(station, date, element, *_reported(rng, value)) for _ in range(reports)]
     rows += [(listed[0], "20170704", "TMIN", 55, None, None, "A", None)] * (len(rows) // 2)
     rows.append((listed[-1], "19600101", "PRCP", None))
     rng.shuffle(rows)
     return rows
 
 
+def _reported(rng, value):
+    """A value, now and then spoiled, with its flags and time."""
+    [reading] = rng.choices([value, value + 0.5, None, -9999], [960, 25, 14, 1])
+    [quality_flag] = rng.choices([None, "X"], [97, 3])
+    return reading, None, quality_flag, rng.choice([None, "A", "B"]), rng.choice([None, "0700"])
+
+
 def _hostile_updates(rng, daily):
     keys = [row[:3] for row in rng.sample(daily, 60)]
     keys += [
@@ -228,7 +233,8 @@ def _hostile_updates(rng, daily):
 def _hostile_daily_lines(rng, daily):
     lines = [",".join("" if v is None else str(v) for v in row) for row in rng.sample(daily, 900)]
     start = "NZ000000001,20170101,PRCP"
-    lines += [f"{start},{value},,,," for value in ("NaN", "Infinity", "1d", "n/a", "+5", ".5", " 7")]
+    odd_values = ("NaN", "Infinity", "1d", "n/a", "+5", ".5", " 7")
+    lines += [f"{start},{value},,,," for value in odd_values]
     lines += ["", "   ", "\t", "#note", ",,,,,,,", start, f"{start},1,,,,,extra", "," * 30_000]
     years = ["2009.csv.gz", "2010.csv.gz", "2013.csv.gz", "2016.csv.gz"]
     return [(rng.choice(years), line) for line in lines]

@@ -81,7 +81,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
                    count(DISTINCT (station_id, date))
             FROM (SELECT *, {YEAR} AS year FROM daily)
             WHERE station_id IS NOT NULL AND year IS NOT NULL AND element IN {CORE}
-            GROUP BY GROUPING SETS ((element, year), (element)) ORDER BY element, year NULLS LAST""",
+            GROUP BY GROUPING SETS ((element, year), (element))
+            ORDER BY element, year NULLS LAST""",
         data_dir,
     )
     estimated = rows_of(estimates.approx_reporting_stations(spark, data_dir))

@@ -113,7 +113,8 @@ def test_analysis_writes_eight_exports(spark, download, tmp_path):
     assert [row[2:4] for row in exported["temperatures"]] == [["TMIN", "-5.0"], ["TMAX", ""]]
     assert [row[1:] for row in exported["total_rainfall"]] == [["NZ", "40.0"], ["US", "500.0"]]
     assert [row[-1] for row in exported["yearly_rainfall"]] == ["10.0", "500.0", "30.0"]
-    assert exported["trimmed_rainfall"].pop() == ["country_code", "country_name", "mean_yearly_rain"]
+    header = exported["trimmed_rainfall"].pop()
+    assert header == ["country_code", "country_name", "mean_yearly_rain"]
     assert exported["trimmed_rainfall"] == [["NZ", "New Zealand", "20.0"]]
     assert counts == {name: len(rows) for name, rows in exported.items()}
 

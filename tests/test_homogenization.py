@@ -69,7 +69,9 @@ def test_adjusted_series_match_the_current_instrument(network):
 
 def test_every_monthly_mean_comes_back(spark, data_dir):
     series = homogenize_temperature_series(spark, data_dir)
-    restored = series.selectExpr("station_id", "year", "month", "adjusted_temp - adjustment AS mean")
+    restored = series.selectExpr(
+        "station_id", "year", "month", "adjusted_temp - adjustment AS mean"
+    )
     expected = f"""
         SELECT station_id, CAST(year(obs_date) AS INT) AS year,
                CAST(month(obs_date) AS INT) AS month, avg((tmax + tmin) / 2) AS mean

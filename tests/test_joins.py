@@ -1,7 +1,6 @@
 """Skew-safe joins give the rows of a plain join, and no task gets a hot key whole."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.operators import joins
 from tests.made_up import frame, rows_of

@@ -140,7 +140,9 @@ def test_validating_twice_stores_every_line_once(spark, tmp_path):
         loading.validate_and_store_archive(spark, data_dir, f"{tmp_path}/out")
 
     accepted = intake.accepted_table(spark, f"{tmp_path}/out/accepted")
-    assert rows_of(accepted.read()) == [("NZ1", "20161231", "TMIN", -1.5, None, "X", "A", "0700", 2016)]
+    assert rows_of(accepted.read()) == [
+        ("NZ1", "20161231", "TMIN", -1.5, None, "X", "A", "0700", 2016)
+    ]
     quarantine = intake.quarantine_table(spark, f"{tmp_path}/out/quarantine")
     assert rows_of(quarantine.read()) == [("2017.csv.gz", *row) for row in sorted(rejected.items())]
 

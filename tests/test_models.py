@@ -42,8 +42,9 @@ def scores(spark, training_dir):
 def altered(training_dir, tmp_path):
     """A copy of the training data in which one column of ``daily`` is falsified."""
 
-    def copy(replacement):
+    def copy(column, condition, value):
         shutil.copy(f"{training_dir}/stations.parquet", tmp_path)
+        replacement = f"if({condition}, {value}, {column}) AS {column}"
         with connect(training_dir) as connection:
             daily = connection.sql(f"SELECT * REPLACE ({replacement}) FROM daily")
             daily.write_parquet(f"{tmp_path}/daily.parquet")
@@ -68,9 +69,7 @@ def test_predicted_maxima_beat_the_mean_range(maxima, training_dir):
 
 
 def test_held_out_maxima_do_not_leak(spark, maxima, altered):
-    data_dir = altered(
-        "if(element = 'TMAX' AND date >= '2017', element_value + 90, element_value) AS element_value"
-    )
+    data_dir = altered("element_value", "element = 'TMAX' AND date >= '2017'", "element_value + 90")
     again = _sorted(estimates.learn_missing_tmax(spark, data_dir))
     np.testing.assert_allclose(again.predicted_tmax, maxima.predicted_tmax, atol=1e-6)
 
@@ -90,7 +89,7 @@ def test_forecasts_beat_the_share_of_wet_days(forecasts, training_dir):
 
 
 def test_forecasts_do_not_see_their_own_day_or_later_ones(spark, forecasts, altered):
-    data_dir = altered("if(date >= '20170701', element_value + 50, element_value) AS element_value")
+    data_dir = altered("element_value", "date >= '20170701'", "element_value + 50")
     again = _sorted(estimates.learn_next_day_rain(spark, data_dir))
     unaffected = pd.to_datetime(forecasts.obs_date) <= "2017-07-01"
     assert unaffected.any()
@@ -120,7 +119,7 @@ def test_flagged_readings_outscore_the_others(scores):
 
 
 def test_held_out_flags_do_not_leak(spark, scores, altered):
-    data_dir = altered("if(date >= '2017', NULL, quality_flag) AS quality_flag")
+    data_dir = altered("quality_flag", "date >= '2017'", "NULL")
     again = _sorted(estimates.learn_suspect_readings(spark, data_dir))
     np.testing.assert_allclose(again.suspicion, scores.suspicion, atol=1e-9)
 
@@ -146,5 +145,6 @@ def test_zones_are_tight_and_ordered_by_warmth(spark, training_dir):
 
 
 def _sorted(result):
-    key = [name for name in ("station_id", "obs_date", "element", "element_value") if name in result.columns]
+    key_columns = ("station_id", "obs_date", "element", "element_value")
+    key = [name for name in result.columns if name in key_columns]
     return result.toArrow().to_pandas().sort_values(key, ignore_index=True)

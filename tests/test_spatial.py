@@ -37,7 +37,7 @@ def far_flung_places(rng):
     return {
         "AA": [(90.0, rng.uniform(-180, 180)) for _ in range(20)],
         "BB": [(rng.uniform(-90, -89.6), rng.uniform(-180, 180)) for _ in range(60)],
-        "CC": [(rng.uniform(0, 1), rng.choice([-1, 1]) * rng.uniform(179.7, 180)) for _ in range(60)],
+        "CC": [(rng.uniform(0, 1), sign * rng.uniform(179.7, 180)) for sign in (-1, 1) * 30],
         "DD": [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(80)],
         "EE": [(0.0, 9.99 * KM * step) for step in range(200)],
         "FF": [(30 + 0.01 * row, 0.01 * column) for row in range(9) for column in range(9)],

@@ -38,7 +38,7 @@ def test_one_huge_group_of_equal_rows_is_numbered_by_many_tasks(spark, settings,
 
 def test_quantiles_of_tallied_values_equal_numpy(spark, many_tasks):
     rng = random.Random(1)
-    rows = [(size, rng.randrange(40), rng.randint(1, 5)) for size in (1, 2, 300) for _ in range(size)]
+    rows = [(key, rng.randrange(40), rng.randint(1, 5)) for key in [1, 2, 2, *[3] * 300]]
     shares = [0, 0.1, 0.25, 0.5, 0.99, 1]
     tallied = frame(spark, "key int, x double, n bigint", rows)
     result = with_position(tallied, ["key"], ["x"], copies="n").groupBy("key")

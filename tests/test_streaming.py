@@ -62,7 +62,8 @@ def test_a_running_watch_revises_its_list(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", {})
     table = feed.arrivals_table(spark, f"{tmp_path}/arrivals")
     updates = stream_table(spark, data_dir, "daily_updates")
-    watch = feed.start_overdue_watch(updates, frame(spark, "daily", []), table, interval="0 seconds")
+    daily = frame(spark, "daily", [])
+    watch = feed.start_overdue_watch(updates, daily, table, interval="0 seconds")
 
     def overdue_after(update_id, hours, element):
         arrival = update(update_id, hours, "upsert", "NZ1", "20180101", element)
