@@ -8,7 +8,7 @@ element, and turned into rows afterwards.
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.columns import filter_elements, with_year
@@ -16,7 +16,6 @@ from skyledger.schemas import CORE_ELEMENTS
 
 QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
 
-# The sketches of all tasks are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 512
 
 
@@ -29,7 +28,7 @@ def reporting_stations(daily: DataFrame, precision_bits: int = 13) -> DataFrame:
     readings = daily.where("station_id IS NOT NULL").withColumns(
         {"station": F.xxhash64("station_id"), "station_day": F.xxhash64("station_id", "date")}
     )
-    yearly = _per_element_and_year(
+    partial = _per_element_and_year(
         readings,
         {
             "num_rows": "count(*)",
@@ -38,7 +37,7 @@ def reporting_stations(daily: DataFrame, precision_bits: int = 13) -> DataFrame:
         },
     )
     return (
-        yearly.where("num_rows > 0")
+        partial.where("num_rows > 0")
         .groupingSets([["element", "year"], ["element"]], "element", "year")
         .agg(
             F.sum("num_rows").alias("num_rows"),
@@ -48,25 +47,35 @@ def reporting_stations(daily: DataFrame, precision_bits: int = 13) -> DataFrame:
     )
 
 
-def element_quantiles(daily: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The :data:`QUANTILES` of the raw readings per core element and year.
+def element_quantiles(daily: DataFrame, size: int = 4000) -> DataFrame:
+    """The :data:`QUANTILES` of the raw readings per core element and year, from KLL sketches.
 
-    An estimate's rank is off by at most ``rank_error`` of the count. Count and extremes are exact.
+    Count and extremes are exact, and so are the quantiles of up to ``size`` values. Beyond that an
+    estimate's rank is off by less than about ``3 / size`` of the count.
     """
-    shares = ", ".join(f"{share}D" for share in QUANTILES.values())
-    accuracy = math.ceil(1 / rank_error)
-    yearly = _per_element_and_year(
+    partial = _per_element_and_year(
         daily.where("element_value IS NOT NULL"),
         {
             "num_values": "count(*)",
             "min_value": "min(element_value)",
-            "estimates": f"percentile_approx(element_value, array({shares}), {accuracy})",
+            "sketch": f"kll_sketch_agg_double(element_value, {size})",
             "max_value": "max(element_value)",
         },
     )
-    estimates = [f"estimates[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
-    return yearly.where("num_values > 0").selectExpr(
-        "element", "year", "num_values", "min_value", *estimates, "max_value"
+    merged = f"kll_merge_agg_double(sketch, {size})"
+    estimates = [
+        F.expr(f"kll_sketch_get_quantile_double({merged}, {share}D) AS {name}")
+        for name, share in QUANTILES.items()
+    ]
+    return (
+        partial.where("num_values > 0")
+        .groupBy("element", "year")
+        .agg(
+            F.sum("num_values").alias("num_values"),
+            F.min("min_value").alias("min_value"),
+            *estimates,
+            F.max("max_value").alias("max_value"),
+        )
     )
 
 
@@ -81,7 +90,7 @@ def busiest_stations(daily: DataFrame, share: float = 0.001, error: float = 0.00
     most_stations = math.ceil(1 / (share - 2 * error))
     partial = (
         daily.where("station_id IS NOT NULL")
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(_merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(station_id, {counters}) AS sketch"),
             F.expr("count(*) AS num_rows"),
@@ -99,8 +108,13 @@ def busiest_stations(daily: DataFrame, share: float = 0.001, error: float = 0.00
     )
 
 
+def _merge_group() -> Column:
+    """The sketches of all tasks are merged in groups first, so that no task merges them all."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def _per_element_and_year(daily: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    """The named SQL aggregates for every readable year and every core element, present or not."""
+    """The named SQL aggregates per merge group, readable year and core element, present or not."""
 
     def of_element(element: str) -> str:
         only = f"FILTER (WHERE element = '{element}')"
@@ -110,7 +124,7 @@ def _per_element_and_year(daily: DataFrame, aggregates: Mapping[str, str]) -> Da
     return (
         with_year(filter_elements(daily))
         .where("year IS NOT NULL")
-        .groupBy("year")
+        .groupBy("year", _merge_group())
         .agg(F.expr(f"array({', '.join(map(of_element, CORE_ELEMENTS))}) AS elements"))
         .select("year", F.inline("elements"))
     )

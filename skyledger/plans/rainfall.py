@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import analysis
-from skyledger.operators import extremes, rainfall, regions, stats
+from skyledger.operators import enrichment, extremes, rainfall, regions, stats
 from skyledger.operators.columns import stacked
-from skyledger.plans.stations import enriched_stations
 from skyledger.sources.exports import read_export
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import new_folder, snapshot
@@ -13,8 +12,11 @@ from skyledger.workspace import new_folder, snapshot
 
 def rainfall_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every precipitation reading with its year, country and station's first year."""
-    daily = read_table(spark, data_dir, "daily")
-    return rainfall.rainfall_observations(daily, enriched_stations(spark, data_dir))
+    daily, stations, countries, inventory = read_tables(
+        spark, data_dir, "daily", "stations", "countries", "inventory"
+    )
+    enriched = enrichment.attach_country(enrichment.attach_coverage(stations, inventory), countries)
+    return rainfall.rainfall_observations(daily, enriched)
 
 
 def export_yearly_country_rainfall(

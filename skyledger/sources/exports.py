@@ -86,8 +86,9 @@ def has_line_break(df: DataFrame) -> Column:
 
 def count_export(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """One row with ``num_rows``, the data rows in the files of an export, whatever its columns."""
-    reader = spark.read.schema("first_field string").options(**_DIALECT)
-    return reader.csv(path, header=header, multiLine=True).agg(F.count("*").alias("num_rows"))
+    schema = None if header else "first_field string"
+    rows = spark.read.options(**_DIALECT).csv(path, schema, header=header, multiLine=True)
+    return rows.agg(F.count("*").alias("num_rows"))
 
 
 def check_row_count(spark: SparkSession, path: str, expected: int) -> None:

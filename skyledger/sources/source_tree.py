@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import is_blank
@@ -87,46 +87,38 @@ def unpack_sources(spark: SparkSession, data_dir: str, *names: str) -> str:
     return folder
 
 
-def profile_files(spark: SparkSession, path: str) -> DataFrame:
+def profile_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, records, columns, and plain and stored size of each source file that has a line."""
-    present = Folder(spark, path).names()
-    parts = [
-        _profile_parts(read_lines(spark, f"{path}/{name}"), F.lit(name), len(layout))
-        for name, layout in METADATA_LAYOUTS.items()
-        if name in present
-    ]
-    if DAILY in present:
-        lines = read_year_lines(spark, f"{path}/{DAILY}")
-        file_name = F.concat(F.lit(f"{DAILY}/"), year_file_name())
-        parts.append(_profile_parts(lines, file_name, len(OBSERVATION_COLUMNS)))
-    if not parts:
-        raise FileNotFoundError(f"No source files in {path}")
+    names = [name for name in Folder(spark, source_dir).names() if name in LINE_TABLES]
+    if not names:
+        raise FileNotFoundError(f"No source files in {source_dir}")
     return (
-        reduce(DataFrame.unionByName, parts)
+        reduce(DataFrame.union, [_profile_parts(spark, source_dir, name) for name in names])
         .groupBy("file_name")
         .agg(
             F.sum("num_lines").alias("num_lines"),
             F.sum("num_records").alias("num_records"),
             F.max("num_columns").alias("num_columns"),
             F.sum("text_bytes").alias("text_bytes"),
-            F.sum("stored_bytes").alias("stored_bytes"),
+            F.sum("file_size").alias("stored_bytes"),
         )
     )
 
 
-def _profile_parts(lines: DataFrame, file_name: Column, num_columns: int) -> DataFrame:
-    """One row per stored part, so that the size of each counts once."""
-    part = F.struct("_metadata.file_path", "_metadata.file_name", "_metadata.file_size")
-    counted = lines.select(part.alias("part"), "line").groupBy("part").agg(
+def _profile_parts(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One row per stored part of a source, so that the size of each counts once."""
+    if name == DAILY:
+        lines = read_year_lines(spark, f"{source_dir}/{name}")
+        file_name, columns = F.concat(F.lit(f"{name}/"), year_file_name()), OBSERVATION_COLUMNS
+    else:
+        lines = read_lines(spark, f"{source_dir}/{name}")
+        file_name, columns = F.lit(name), METADATA_LAYOUTS[name]
+    located = lines.select(
+        file_name.alias("file_name"), "_metadata.file_path", "_metadata.file_size", "line"
+    )
+    return located.groupBy("file_name", "file_path", "file_size").agg(
         F.count("*").alias("num_lines"),
         F.count_if(~is_blank("line")).alias("num_records"),
+        F.lit(len(columns)).alias("num_columns"),
         F.sum(F.octet_length("line") + 1).alias("text_bytes"),
     )
-    return counted.withColumnRenamed("part", "_metadata").select(
-        file_name.alias("file_name"),
-        "num_lines",
-        "num_records",
-        F.lit(num_columns).alias("num_columns"),
-        "text_bytes",
-        F.col("_metadata.file_size").alias("stored_bytes"),
-    )

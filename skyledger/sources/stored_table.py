@@ -4,10 +4,10 @@ Spark's overwrite mode deletes the old data before the new is in place, so a job
 between loses rows. Here an update is an ordinary Parquet write to a new directory, followed by
 one small index file that says which directory holds each partition now::
 
-    archive/revision=3f2a.../year=2016/     written first
-    archive/revision=3f2a.../year=2017/     superseded, left for the retention policy
-    archive/revision=9c41.../year=2017/     written by the update
-    archive/_index/0000000002.json          2016 -> 3f2a..., 2017 -> 9c41...
+    archive/revision=1_3f2a.../year=2016/     written first
+    archive/revision=1_3f2a.../year=2017/     superseded, left for the retention policy
+    archive/revision=2_9c41.../year=2017/     written by the update
+    archive/_index/0000000002.json            2016 -> 1_3f2a..., 2017 -> 2_9c41...
 
 A run that stops before its index file appears has changed nothing. One job writes at a time.
 """
@@ -64,7 +64,8 @@ class StoredTable:
         ``batch_id`` is recorded in the same step, for :meth:`has_batch`.
         """
         index = self._index()
-        revision = f"revision={uuid.uuid4().hex}"
+        number = index["number"] + 1
+        revision = f"revision={number}_{uuid.uuid4().hex}"
         written = self._write(rows.select(*self.schema.names), f"{self.path}/{revision}")
         kept = {}
         if years is not None:
@@ -72,7 +73,6 @@ class StoredTable:
             if stray := set(written) - replaced:
                 raise ValueError(f"Rows lie outside the years to replace: {sorted(stray)}")
             kept = {name: home for name, home in index["homes"].items() if name not in replaced}
-        number = index["number"] + 1
         update = {
             "number": number,
             "batch_id": index["batch_id"] if batch_id is None else batch_id,
