@@ -33,12 +33,12 @@ def merge_updates(archive: StoredTable, updates: DataFrame, batch_id: int | None
     Only the years that change are rewritten, so merging a feed again writes nothing at all.
     """
     latest, years = snapshot_with_years(with_year(latest_updates(updates)))
-    if archive.current_paths(years):
-        latest, years = snapshot_with_years(newer_than(latest, archive.read(years)))
-    rows = gathered_by(latest, "year")
-    if archive.current_paths(years):
-        rows = rows.unionByName(_untouched(archive.read(years), latest))
+    if not archive.exists():
+        archive.replace(gathered_by(latest, "year"), years, batch_id)
+        return
+    news, years = snapshot_with_years(newer_than(latest, archive.read(years)))
     if years:
+        rows = _untouched(archive.read(years), news).unionByName(gathered_by(news, "year"))
         archive.replace(rows, years, batch_id)
 
 

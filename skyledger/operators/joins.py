@@ -14,7 +14,9 @@ from skyledger.workspace import measured_snapshot
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A key is hot if it has more rows than fit into one slice.
 ROWS_PER_SLICE = 25_000
+ROWS_PER_MANY_TO_MANY_SLICE = 500
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds less than one in this
 # many rows, and is joined without salt.
@@ -53,11 +55,7 @@ def join_lookup(
 
 
 def spread_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` as a shuffle join with salted hot keys.
 
@@ -66,20 +64,18 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A spread join cannot be a {how} join")
-    facts, lookup, keys = _sliced(facts, lookup, keys, rows_per_slice)
+    facts, lookup, keys = _sliced(facts, lookup, keys, ROWS_PER_SLICE)
     return facts.join(lookup.hint("merge"), keys, how).drop("_slice")
 
 
-def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int = 500
-) -> DataFrame:
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join whose output can dwarf its input, with a hot key's work shared among tasks.
 
     The right rows of a hot key are dealt into small slices, and a task holds one slice at a time
     while the left rows stream past it. The number of tasks is fixed, because Spark would size
     them by their small input.
     """
-    right, left, keys = _sliced(right, left, keys, rows_per_slice)
+    right, left, keys = _sliced(right, left, keys, ROWS_PER_MANY_TO_MANY_SLICE)
     tasks = shuffle_partitions(left.sparkSession)
     left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return left.join(right.hint("merge"), keys).drop("_slice")
@@ -114,6 +110,9 @@ def _sliced(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and their join keys, with ``_slice`` added if ``crowded`` has hot keys."""
     keys = list(keys)
+    # Both sides find their hot keys by hash, and equal values of different types hash differently.
+    if crowded.select(keys).dtypes != other.select(keys).dtypes:
+        raise TypeError(f"The keys {keys} must have the same types on both sides")
     hot_keys, hot = measured_snapshot(_hot_keys(crowded, keys, rows_per_slice), count=F.count("*"))
     if not hot["count"]:
         return crowded, other, keys

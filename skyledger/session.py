@@ -9,8 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Snapshots are dropped from the shared folder once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative searches and micro-batches repeat more compiled stages than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The ids that the feed monitor has seen outgrow the heap; RocksDB keeps them on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

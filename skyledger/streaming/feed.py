@@ -8,11 +8,10 @@ from skyledger.functions.dates import calendar_date, utc_day
 from skyledger.functions.text import country_code_of
 from skyledger.maintenance.archive import merge_updates
 from skyledger.operators.columns import filter_elements, with_year
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import Lookup
 from skyledger.schemas import TEMPERATURE_ELEMENTS
 from skyledger.sources.stored_table import StoredTable
 from skyledger.streaming.batches import fold_into, keep_current
-from skyledger.workspace import snapshot
 
 _DAY = ["station_id", "date"]
 
@@ -53,10 +52,10 @@ def start_overdue_watch(
     """)
 
     def summarise(batch: DataFrame) -> DataFrame:
-        arrivals = snapshot(_earliest_arrivals(batch))
+        arrivals = Lookup(_earliest_arrivals(batch), _DAY)
         maxima = filter_elements(daily, ["TMAX"]).selectExpr(*_DAY, "true AS has_archived_tmax")
-        archived = join_lookup(maxima, arrivals.select(*_DAY), _DAY, "left_semi")
-        return _earliest_arrivals(arrivals.unionByName(archived, allowMissingColumns=True))
+        archived = arrivals.join(maxima, "left_semi")
+        return _earliest_arrivals(arrivals.rows.unionByName(archived, allowMissingColumns=True))
 
     def combine(arrivals: DataFrame) -> DataFrame:
         return _earliest_arrivals(arrivals).withColumn("is_overdue", is_overdue)
@@ -107,7 +106,8 @@ def _first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, in the batch that first delivers it.
 
     A repeat can come at any time, so the state store remembers every row. ``dropDuplicates`` would
-    send all copies of a row to one task; an aggregation folds them before the shuffle.
+    send all copies of a row to one task; an aggregation folds them before the shuffle. It passes on
+    each row that a batch holds, and the row is new if no earlier batch has left its time on it.
     """
     batch_time = F.col("batch_time")
     return (

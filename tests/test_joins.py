@@ -78,3 +78,11 @@ def test_a_lookup_is_measured_in_bytes_and_not_in_rows(spark, settings):
 def test_salting_refuses_joins_that_it_would_falsify(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         joins.spread_join(facts, lookup, ["key"], "full")
+    with pytest.raises(TypeError, match="same types"):
+        joins.spread_join(facts, lookup.selectExpr("1L AS value"), ["value"])
+
+
+def test_a_hot_negative_zero_still_meets_zero(spark):
+    facts = spark.range(100_000).selectExpr("-0.0D AS key", "id")
+    lookup = frame(spark, "key double", [(0.0,)])
+    assert joins.spread_join(facts, lookup, ["key"], "inner").count() == 100_000
