@@ -3,14 +3,14 @@
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import census, enrichment, rainfall, temperature
 from skyledger.operators.columns import stacked
 from skyledger.sources.exports import count_export, write_csv, write_single_csv
 from skyledger.sources.files import SUCCESS_MARKER, Folder
-from skyledger.sources.source_tree import parse_source, source_lines
+from skyledger.sources.source_tree import DAILY, parse_source, source_lines
 from skyledger.spatial import distances
 from skyledger.workspace import snapshot
 
@@ -95,13 +95,10 @@ class _Exports:
     def states(self) -> DataFrame:
         return snapshot(self._source("states"))
 
-    @cached_property
-    def daily(self) -> DataFrame:
-        return self._source("daily")
-
     @cached_property
     def yearly_rainfall(self) -> DataFrame:
-        return snapshot(rainfall.yearly_country_rainfall(self.daily, self.stations))
+        daily = self._observations(F.col("line").contains(",PRCP"))
+        return snapshot(rainfall.yearly_country_rainfall(daily, self.stations))
 
     def write_stations(self, path: str) -> None:
         inventory = self._source("inventory")
@@ -118,7 +115,8 @@ class _Exports:
         write_csv(distances.station_pair_distances(self.stations, self.country), path)
 
     def write_temperatures(self, path: str) -> None:
-        write_csv(temperature.country_temperatures(self.daily, self.stations, self.country), path)
+        daily = self._observations(F.col("line").startswith(self.country))
+        write_csv(temperature.country_temperatures(daily, self.stations, self.country), path)
 
     def write_total_rainfall(self, path: str) -> None:
         export_total_rainfall(self.yearly_rainfall, self.countries, path)
@@ -129,5 +127,10 @@ class _Exports:
     def write_trimmed_rainfall(self, path: str) -> None:
         export_trimmed_rainfall(self.yearly_rainfall, self.countries, path)
 
+    def _observations(self, may_matter: Column) -> DataFrame:
+        """The observations of the lines that pass a quick test, which spares splitting the rest."""
+        lines = source_lines(self.spark, self.source_dir, DAILY)
+        return parse_source(lines.where(may_matter), DAILY)
+
     def _source(self, name: str) -> DataFrame:
         return parse_source(source_lines(self.spark, self.source_dir, name), name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.station_days import station_days
 from skyledger.schemas import TEMPERATURE_ELEMENTS
-from skyledger.workspace import measured_snapshot
+from skyledger.workspace import snapshot
 
 # An unlucky start can leave a cluster empty; k-means is then started again from another seed.
 _SEEDS = range(5)
@@ -35,11 +35,10 @@ def station_profiles(daily: DataFrame) -> DataFrame:
 
 def climate_zones(daily: DataFrame, zones: int = 6) -> DataFrame:
     """The k-means ``zone`` of each station with a full profile, numbered from 0, the coldest."""
-    profiles, found = measured_snapshot(
-        station_profiles(daily).withColumn("features", array_to_vector(F.col("profile"))),
-        count=F.count("*"),
-    )
-    if not found["count"]:
+    profiles = snapshot(station_profiles(daily))
+    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    zones = min(zones, profiles.select("profile").distinct().count())
+    if zones < 2:
         return profiles.select("station_id", "mean_temp", F.lit(0).alias("zone"))
     model = _cluster(profiles, zones)
     warmth = [centre.mean() for centre in model.clusterCenters()]
@@ -50,7 +49,8 @@ def climate_zones(daily: DataFrame, zones: int = 6) -> DataFrame:
 
 def _cluster(profiles: DataFrame, zones: int) -> KMeansModel:
     for seed in _SEEDS:
-        model = KMeans(k=zones, seed=seed, maxIter=100).fit(profiles)
+        # Spark's k-means fails if it starts with too few centres; each step finds at least one.
+        model = KMeans(k=zones, seed=seed, initSteps=zones, maxIter=100).fit(profiles)
         if all(model.summary.clusterSizes):
             break
     return model

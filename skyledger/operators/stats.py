@@ -85,16 +85,18 @@ def histogram(df: DataFrame, column: str, bins: int = 15) -> DataFrame:
     number = F.col("id")
     # width_bucket puts the largest value past the last bin, and gives null for a span of zero.
     bin_of_value = F.least(F.width_bucket("value", low, high, bins), F.lit(bins))
-    counts = values.groupBy(bin_of_value.alias("id")).count()
+    every_bin = df.sparkSession.range(1, bins + 1, numPartitions=1)
     upper_edge = F.when(number == bins, high).otherwise(low + (high - low) * number / bins)
     return (
-        df.sparkSession.range(1, bins + 1, numPartitions=1)
-        .join(F.broadcast(counts), "id", "left")
+        values.withColumn("id", bin_of_value)
+        .unionByName(every_bin, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.count("value").alias("num_values"))
         .select(
             number.cast("int").alias("bin"),
             (low + (high - low) * (number - 1) / bins).alias("bin_lower"),
             upper_edge.alias("bin_upper"),
-            F.coalesce("count", F.lit(0)).alias("num_values"),
+            "num_values",
             mean.alias("mean_value"),
         )
     )

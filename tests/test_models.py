@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from skyledger.models.climate_zones import climate_zones
 from skyledger.plans import estimates
 from skyledger.plans.shared_sql import OBS_DATE, STATION_DAYS
 from tests.comparison import assert_matches_sql, connect, fetch
+from tests.made_up import frame, rows_of
 
 RAIN_EXAMPLES = f"""(
     SELECT today.station_id, today.obs_date, today.prcp > 0 AS is_wet
@@ -144,6 +146,19 @@ def test_zones_are_tight_and_ordered_by_warmth(spark, training_dir):
     assert (np.diff(centres.mean(axis=1)) > 0).all()
 
 
+@pytest.mark.parametrize("levels", [[5], [5, 9, 300], [0, 0.01, 0.1, 1, 10, 400]])
+def test_few_distinct_profiles_get_a_zone_each(spark, levels):
+    daily = [
+        (f"{level}-{copy}", f"2016{month:02d}01", element, level)
+        for level in levels
+        for copy in range(3)
+        for month in range(1, 13)
+        for element in ("TMIN", "TMAX")
+    ]
+    zones = climate_zones(frame(spark, "daily", daily)).select("mean_temp", "zone").distinct()
+    assert rows_of(zones) == [(pytest.approx(level), zone) for zone, level in enumerate(levels)]
+
+
 def _sorted(result):
     key_columns = ("station_id", "obs_date", "element", "element_value")
     key = [name for name in result.columns if name in key_columns]
