@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.workspace import measured_snapshot
 
@@ -95,14 +96,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def _row_bytes(df: DataFrame) -> Column:
     """An upper estimate of the memory that a row takes in a hash table."""
-    if nested := [name for name, kind in df.dtypes if "<" in kind]:
-        raise TypeError(f"Cannot measure the nested columns {nested}")
-    texts = [
-        f"coalesce(octet_length(`{name}`) + 8, 0)"
-        for name, kind in df.dtypes
-        if kind in ("string", "binary")
-    ]
-    return F.expr(" + ".join([f"{64 + 8 * len(df.columns)}L", *texts]))
+    return F.expr(f"64L + {_field_bytes(df.schema)}")
+
+
+def _field_bytes(schema: StructType, prefix: str = "") -> str:
+    sizes = [str(8 * len(schema))]
+    for field in schema:
+        name, kind = f"{prefix}`{field.name}`", field.dataType.typeName()
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({name}) + 8, 0)")
+        elif kind == "struct":
+            sizes.append(f"8 + {_field_bytes(field.dataType, f'{name}.')}")
+        elif kind in ("array", "map"):
+            raise TypeError(f"Cannot measure the {kind} column {name}")
+    return " + ".join(sizes)
 
 
 def _sliced(

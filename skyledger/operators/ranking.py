@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_lookup
 from skyledger.workspace import snapshot
 
 
@@ -17,28 +18,37 @@ def with_position(
     size, rows are counted within their range, and the sizes of the group's earlier ranges are
     added. ``copies`` names a column that says how many rows each row stands for.
     """
-    # The source partition breaks ties, so that a long run of equal rows is cut as well.
+    # The source partition breaks ties, so that a long run of equal rows is cut as well. A piece
+    # is the part of one group that lies in one range.
     ranged = snapshot(
         df.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_source")
+        .sortWithinPartitions(*keys, *order)
         .select(
             *df.columns,
-            F.expr(copies or "1").alias("_rows"),
             F.struct(*keys, F.spark_partition_id().alias("_range")).alias("_piece"),
+            F.monotonically_increasing_id().alias("_line"),
         )
     )
+    pieces = ranged.groupBy("_piece").agg(
+        F.sum(copies or F.lit(1)).alias("_size"), F.min("_line").alias("_first_line")
+    )
     group = Window.partitionBy(*[f"_piece.{key}" for key in keys])
-    pieces = ranged.groupBy("_piece").agg(F.sum("_rows").alias("_size"))
     offsets = pieces.select(
         "_piece",
+        "_first_line",
         (F.sum("_size").over(group.orderBy("_piece._range")) - F.col("_size")).alias("_offset"),
         F.sum("_size").over(group).alias("rows_in_group"),
     )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(offsets, "_piece").select(
-        *df.columns,
-        (F.expr("_offset - _rows") + F.sum("_rows").over(so_far)).alias("rows_before"),
-        "rows_in_group",
+    if copies is None:
+        placed = join_lookup(ranged, offsets, ["_piece"], "inner")
+        in_piece = F.col("_line") - F.col("_first_line")
+    else:
+        # The running sum needs a shuffle by piece anyway, which a plain join shares.
+        placed = ranged.join(offsets, "_piece")
+        in_piece = F.sum(copies).over(Window.partitionBy("_piece").orderBy("_line")) - F.col(copies)
+    return placed.select(
+        *df.columns, (F.col("_offset") + in_piece).alias("rows_before"), "rows_in_group"
     )
 
 
