@@ -20,6 +20,7 @@ def listed_ids(stations: DataFrame) -> DataFrame:
 def core_observation_counts(daily: DataFrame) -> DataFrame:
     """The observations of each core element, ranked from the rarest."""
     counts = filter_elements(daily).groupBy("element").agg(F.count("*").alias("num_observations"))
+    # The window sees five rows at most.
     return counts.withColumn("count_rank", F.rank().over(Window.orderBy("num_observations")))
 
 

@@ -111,7 +111,7 @@ def outlier_causes(daily: DataFrame, stations: DataFrame, k: float = 1.0) -> Dat
     sums = F.count(unflagged).alias("unflagged_values"), F.sum(unflagged).alias("unflagged_rain")
     station_years = snapshot(_station_years(daily, stations, *sums))
     too_high = outlier_years(add_up_rainfall(station_years), k).where("reason = 'high'")
-    # As parts of a struct, null years and countries match each other.
+    # In a struct, null years and countries match. The broadcast has a row per country-year.
     group = F.struct("year", "country_code").alias("group")
     fences = F.broadcast(too_high.select(group, "avg_rain", "upper_fence"))
     worst = (

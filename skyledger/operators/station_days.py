@@ -1,6 +1,6 @@
 """From raw readings to one trusted value per station, day and element.
 
-This reduction happens before the first shuffle finishes, and it removes the archive's skew:
+Each task reduces its own readings before the shuffle, and that removes the archive's skew:
 however often a station reports, it has one row per calendar day afterwards. Windows and joins
 on a station's days are therefore bounded by the calendar and not by the size of the archive.
 """

@@ -4,6 +4,6 @@ Every public function of the topic modules is a job. It takes ``(spark, data_dir
 its result as a DataFrame. A job that writes also takes ``output_dir``, which defaults to a new
 folder under ``spark.checkpoint.dir``.
 
-Beside each topic module, ``<topic>_sql`` states the same results in plain DuckDB SQL, under the
-jobs' names in upper case. The tests hold the jobs to these statements.
+Where plain DuckDB SQL can state a job's result, the module ``<topic>_sql`` does so under the job's
+name in upper case. The tests hold the jobs to these statements.
 """
