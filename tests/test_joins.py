@@ -57,6 +57,18 @@ def test_hot_and_null_keys_are_shared_among_tasks(settings, many_tasks, facts, l
         assert largest_task_share(joins.join_lookup(facts, lookup, ["key"])) < 0.2
 
 
+def test_a_repeated_task_salts_its_rows_the_same_way_in_any_order(spark, many_tasks, lookup):
+    facts = spark.range(200_000, numPartitions=2).selectExpr("'hot' AS key", "id")
+
+    def destinations(rows):
+        placed = joins.spread_join(rows, lookup, ["key"]).selectExpr("spark_partition_id() t", "id")
+        return rows_of(placed.groupBy("t").sum("id"))
+
+    forwards = destinations(facts)
+    assert len(forwards) > 1
+    assert destinations(facts.sortWithinPartitions("id", ascending=False)) == forwards
+
+
 def test_the_pairs_of_a_hot_key_are_shared_among_tasks(spark, settings):
     left = spark.range(30).selectExpr("id % 3 AS key", "id AS a")
     right = spark.range(20_000).selectExpr("if(id < 10, 1L, 0L) AS key", "id AS b")
