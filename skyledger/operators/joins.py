@@ -140,7 +140,7 @@ def _hot_keys(df: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
     max_slices = _SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
     return (
         df.select(F.xxhash64(*keys).alias("_key"))
-        .sample(fraction, seed=0)
+        .sample(fraction=fraction, seed=0)
         .groupBy("_key")
         .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias("_slices"))
         .where("_slices > 1")
