@@ -23,6 +23,11 @@ class Folder:
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same outside this session."""
+        return self._fs.makeQualified(self._root).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
@@ -43,10 +48,13 @@ class Folder:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         with closing(self._fs.create(self._child(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
