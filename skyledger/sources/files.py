@@ -31,6 +31,15 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def require_absent(self) -> None:
+        if self.exists():
+            raise FileExistsError(self.path)
+
+    def create(self) -> None:
+        """Make the folder; fails if it exists."""
+        self.require_absent()
+        self._fs.mkdirs(self._root)
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
