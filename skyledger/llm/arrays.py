@@ -71,3 +71,20 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
         lists = lists.combine_chunks()
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
+
+
+def to_byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list as the bytes of its values, without a copy."""
+    starts = pa.array(offsets * values.itemsize, pa.int32())
+    buffers = [None, starts.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_byte_strings(strings: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and the offsets of strings without nulls, read as lists of ``dtype``."""
+    strings, size = strings.cast(pa.binary()), np.dtype(dtype).itemsize
+    if not len(strings):
+        return np.zeros(0, dtype), offsets_of([])
+    _, starts, data = strings.buffers()
+    starts = np.frombuffer(starts, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
+    return np.frombuffer(data[starts[0] : starts[-1]], dtype), (starts - starts[0]) // size

@@ -15,7 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from skyledger.llm.arrays import from_lists, offsets_of, positions_in, run_starts, to_lists
+from skyledger.llm.arrays import (
+    from_byte_strings,
+    from_lists,
+    offsets_of,
+    positions_in,
+    run_starts,
+    to_byte_strings,
+    to_lists,
+)
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -71,8 +79,8 @@ class Codec:
         symbols = self._letter_ids[is_last.view(np.uint8), letters]
 
         cuts = np.append(self.forced_boundaries(letters, is_last), len(letters))
-        fragments = _byte_strings(symbols, cuts * symbols.itemsize).dictionary_encode()
-        merged = self._merge(*_numbers(fragments.dictionary, symbols.dtype))
+        fragments = to_byte_strings(symbols, cuts).dictionary_encode()
+        merged = self._merge(*from_byte_strings(fragments.dictionary, symbols.dtype))
 
         piece_ids = _joined(merged.take(fragments.indices), np.searchsorted(cuts, letter_offsets))
         return _joined(piece_ids.take(pieces.indices), piece_offsets)
@@ -202,14 +210,14 @@ def _library_ids(library: Tokenizer, text: str) -> list[int]:
 
 def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut the texts where a run of white space begins, so that each distinct piece is read once."""
-    data, offsets = _numbers(texts.cast(pa.binary()), np.dtype(np.uint8))
+    data, offsets = from_byte_strings(texts, np.uint8)
     is_space = _IS_SPACE[data]
     gaps = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
     endings = data[gaps - 2].astype(np.int32) << 8 | data[gaps - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps[~np.isin(endings, _WIDE_SPACE_ENDS)]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return _byte_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    return to_byte_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
@@ -219,18 +227,6 @@ def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
     return lefts[(lefts - run_firsts) % 2 == 0]
 
 
-def _byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def _numbers(strings: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of :func:`_byte_strings`, with offsets that count values."""
-    offsets = offsets_of(pc.binary_length(strings).to_numpy()) // dtype.itemsize
-    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), pa.scalar(b""))
-    return np.frombuffer(whole[0].as_buffer(), dtype), offsets
-
-
 def _joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate the lists from each offset up to the next."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)

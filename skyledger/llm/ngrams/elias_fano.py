@@ -10,8 +10,9 @@ import numpy as np
 
 from skyledger.llm.arrays import offsets_of
 
-# So that one unaligned read of eight bytes holds the low bits of any value.
-_MOST_LOW_BITS = 56
+# One unaligned read of eight bytes holds this many bits from any position on.
+_WINDOW = 56
+_BITS_PER_HINT = 32
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 _BYTE_SIGNS = np.uint64(0x8080808080808080)
 # At 8 * byte + n: the position of the n-th set bit of that byte.
@@ -25,15 +26,17 @@ class EliasFano(NamedTuple):
     shape: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
-    # For each word of ``highs``, how many such bits the earlier words have.
+    # For each word of ``highs``, how many ones the earlier words have.
     ones_before: np.ndarray
-    zeros_before: np.ndarray
+    # The word that holds every 32nd one, and every 32nd zero.
+    one_hints: np.ndarray
+    zero_hints: np.ndarray
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
         values = values.astype(np.uint64)
         count, largest = len(values), int(values.max(initial=0))
-        width = min(max((largest // max(count, 1)).bit_length() - 1, 0), _MOST_LOW_BITS)
+        width = min(max((largest // max(count, 1)).bit_length() - 1, 0), _WINDOW)
 
         lows = np.zeros(count * width // 64 + 2, np.uint64)
         starts, low_bits = np.arange(count) * width, values & (1 << width) - 1
@@ -42,13 +45,16 @@ class EliasFano(NamedTuple):
         np.add.at(lows, (starts >> 6) + 1, low_bits >> 1 >> 63 - shifts)
 
         buckets = (largest >> width) + 1
-        unary = np.zeros((count + buckets + 1) // 64 * 64 + 64, bool)
+        unary = np.zeros((count + buckets + 1) // 64 * 64 + 128, bool)
         unary[(values >> width).view(np.int64) + np.arange(1, count + 1)] = True
         highs = np.packbits(unary, bitorder="little").view(np.uint64)
-        ones = offsets_of(np.bitwise_count(highs))[:-1]
-        zeros = 64 * np.arange(len(highs)) - ones
-        shape = np.array([count, width, buckets])
-        return cls(shape, lows, highs, ones.astype(np.int32), zeros.astype(np.int32))
+        ones = offsets_of(np.bitwise_count(highs))
+        hints = [
+            np.searchsorted(bits[1:-1], np.arange(0, bits[-1] + 64, _BITS_PER_HINT), "right")
+            for bits in (ones, 64 * np.arange(len(ones)) - ones)
+        ]
+        index = [array.astype(np.min_scalar_type(array.max())) for array in (ones, *hints)]
+        return cls(np.array([count, width, buckets]), lows, highs, *index)
 
     def at(self, indices: np.ndarray) -> np.ndarray:
         """The values at the indices."""
@@ -59,36 +65,57 @@ class EliasFano(NamedTuple):
         """The index of the first value that is at least each given one, and whether it is equal."""
         _, width, num_buckets = self.shape.tolist()
         buckets = np.minimum(values >> width, num_buckets).view(np.int64)
-        first = self._select(buckets, ones=False) - buckets
-        end = self._select(buckets + 1, ones=False) - buckets - 1
+        opening = self._select(buckets, ones=False)
+        following = _window(self.highs, opening + 1)
+        sizes = np.bitwise_count(following & ~(following + 1))
+        first, end = opening - buckets, opening - buckets + sizes
+        large = np.flatnonzero(sizes >= _WINDOW)
+        if len(large):
+            end[large] = self._select(buckets[large] + 1, ones=False) - buckets[large] - 1
         wanted = values & (1 << width) - 1
 
-        # A binary search within each bucket.
-        searching = np.flatnonzero(first < end)
-        low, high = first[searching], end[searching]
-        while len(searching):
-            middle = (low + high) >> 1
-            is_small = self._low_bits(middle) < wanted[searching]
-            low, high = np.where(is_small, middle + 1, low), np.where(is_small, high, middle)
-            first[searching] = low
-            goes_on = np.flatnonzero(low < high)
-            searching, low, high = searching[goes_on], low[goes_on], high[goes_on]
+        # A binary search within each bucket. The largest come first, so the open ones are a prefix.
+        order = np.argsort(-np.frexp(end - first)[1].astype(np.int8), kind="stable")
+        low, left, sought = first[order], (end - first)[order], wanted[order]
+        while searching := np.count_nonzero(left):
+            half = left[:searching] >> 1
+            is_small = self._low_bits(low[:searching] + half) < sought[:searching]
+            low[:searching] += is_small * (left[:searching] - half)
+            left = half
+        first[order] = low
         return first, (first < end) & (self._low_bits(first) == wanted)
 
     def _low_bits(self, indices: np.ndarray) -> np.ndarray:
         width = int(self.shape[1])
-        from_each_byte = np.ndarray(self.lows.nbytes - 7, np.uint64, self.lows, strides=1)
-        starts = indices * width
-        return from_each_byte[starts >> 3] >> (starts & 7).view(np.uint64) & (1 << width) - 1
+        return _window(self.lows, indices * width) & (1 << width) - 1
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The position in ``highs`` of the one, or the zero, that has ``ranks`` such before it."""
-        before = self.ones_before if ones else self.zeros_before
-        at = np.searchsorted(before, ranks.astype(np.int32), "right") - 1
+
+        def before(at: np.ndarray) -> np.ndarray:
+            return self.ones_before[at] if ones else 64 * at - self.ones_before[at]
+
+        hints, slots = self.one_hints if ones else self.zero_hints, ranks // _BITS_PER_HINT
+        at = hints[slots].astype(np.int64)
+        at += before(at + 1) <= ranks
+        far = np.flatnonzero(before(at + 1) <= ranks)
+        if len(far):
+            # These lie somewhere up to the next hint.
+            low, high, sought = at[far], hints[slots[far] + 1], ranks[far]
+            for bit in reversed(range(int((high - low).max()).bit_length())):
+                tried = np.minimum(low + (1 << bit), high)
+                low = np.where(before(tried) <= sought, tried, low)
+            at[far] = low
         words = self.highs[at] if ones else ~self.highs[at]
-        ranks = (ranks - before[at]).view(np.uint64)
+        ranks = (ranks - before(at)).view(np.uint64)
         # Each byte of ``running`` counts the set bits of the word up to and including that byte.
         running = np.bitwise_count(words.view(np.uint8)).view(np.uint64) * _EVERY_BYTE
         passed = np.bitwise_count((ranks * _EVERY_BYTE | _BYTE_SIGNS) - running & _BYTE_SIGNS) << 3
         in_byte = (words >> passed & 255) << 3 | ranks - (running << 8 >> passed & 255)
         return 64 * at + passed + _SELECT_IN_BYTE[in_byte.view(np.int64)]
+
+
+def _window(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """At least ``_WINDOW`` bits from each position on."""
+    from_each_byte = np.ndarray(words.nbytes - 7, np.uint64, words, strides=1)
+    return from_each_byte[starts >> 3] >> (starts & 7).view(np.uint64)

@@ -1,7 +1,8 @@
 """The n-grams of texts, and the shard that each belongs to.
 
-N-grams are arrays with a row for each of their words and a column for each n-gram. A word is its
-64-bit hash.
+N-grams are arrays with a row for each of their words and a column for each n-gram. The commonest
+words are known by short codes, which makes them cheap to shuffle, store and find. Every other word
+is known by its 64-bit hash.
 """
 
 import numpy as np
@@ -13,11 +14,24 @@ from skyledger.llm.words import split_words
 # The token that ends a text. It is also the context of the first word.
 BOUNDARY = np.uint64(1)
 
+# Codes follow the boundary's and stay below this.
+CODE_LIMIT = 1 << 16
+MAX_COMMON_WORDS = CODE_LIMIT - 2
+
 # The hash of the prefix without words.
 EMPTY_PREFIX = 0
 
 
-def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def word_ids(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The hashes, with codes in place of those in ``common``, which has the commonest first."""
+    order = np.argsort(common)
+    at = positions_in(common[order], hashes)
+    ids = hashes.copy()
+    ids[at >= 0] = order[at[at >= 0]] + int(BOUNDARY) + 1
+    return ids
+
+
+def grams_of(texts: pa.Array, order: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One n-gram for each token of the texts, and the offsets of the texts among them.
 
     A text's first n-gram starts with the boundary, and each further one with its next word. The last
@@ -27,7 +41,7 @@ def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(words.offsets)
     starts = offsets_of(lengths + order)
     framed = np.full(starts[-1], BOUNDARY)
-    framed[ranges(starts[:-1] + 1, lengths)] = words.hashes()
+    framed[ranges(starts[:-1] + 1, lengths)] = word_ids(words.distinct_hashes(), common)[words.indices]
     firsts = ranges(starts[:-1], lengths + 1)
     return np.stack([framed[place:][firsts] for place in range(order)]), offsets_of(lengths + 1)
 
@@ -37,10 +51,29 @@ def grouping_order(grams: np.ndarray) -> np.ndarray:
     bits = 64 // len(grams)
     key = np.zeros(grams.shape[1], np.uint64)
     for words in grams:
-        key = key << bits | words >> 64 - bits
+        key = key << bits | words & (1 << bits) - 1
     return np.argsort(key)
 
 
+def parcel_columns(order: int) -> dict[str, type]:
+    """The layout of :func:`halved` n-grams."""
+    return {
+        f"{half}{place}": dtype
+        for half, dtype in (("low", np.uint16), ("high", np.uint64))
+        for place in range(order)
+    }
+
+
+def halved(grams: np.ndarray) -> list[np.ndarray]:
+    """The low 16 bits of each word, and the others. Those are 0 for codes, and compress well."""
+    return [*grams.astype(np.uint16), *grams >> 16]
+
+
+def rejoined(halves: list[np.ndarray]) -> np.ndarray:
+    order = len(halves) // 2
+    return np.stack(halves[order:]) << 16 | np.stack(halves[:order])
+
+
 def extended(prefixes: np.ndarray | int, words: np.ndarray) -> np.ndarray:
     """The hashes of prefixes with one more word each."""
     return scrambled(prefixes * GOLDEN_GAMMA + words)

@@ -43,6 +43,8 @@ class LanguageModel:
     # Of the training texts: all tokens, and the distinct ones.
     num_tokens: int
     vocabulary_size: int
+    # The hashes of the words that have codes.
+    common: np.ndarray
     hot: HotContexts
 
     @classmethod
@@ -51,13 +53,12 @@ class LanguageModel:
         fields = json.loads(folder.read_text(_DESCRIPTION))
         prefixes, *values = fields.pop("hot")
         hot = HotContexts(np.array(prefixes, np.uint64), *np.array(values, np.int64))
-        return cls(uri=folder.uri, hot=hot, **fields)
+        return cls(folder.uri, common=np.array(fields.pop("common"), np.uint64), hot=hot, **fields)
 
     def publish(self, folder: Folder) -> None:
         """Write the description, which marks the model as complete."""
-        fields = vars(self) | {"hot": [column.tolist() for column in self.hot]}
-        del fields["uri"]
-        folder.publish_text(_DESCRIPTION, json.dumps(fields))
+        fields = {name: value for name, value in vars(self).items() if name != "uri"}
+        folder.publish_text(_DESCRIPTION, json.dumps(fields, default=np.ndarray.tolist))
 
     def open_shard(self, shard: int) -> Trie:
         return Trie.open(shard_uri(self.uri, shard))
@@ -67,11 +68,14 @@ class LanguageModel:
         shards, hot_places = route(grams, self.hot.prefixes, self.num_shards)
         order = grouping_order(grams)
         order = order[np.argsort(shards[order], kind="stable")]
-        found = Findings.unknown(*grams.shape)
-        for members in np.split(order, run_starts(shards[order]))[1:]:
-            answers = open_shard(int(shards[members[0]])).look_up(grams.take(members, axis=1))
-            for whole, part in zip(found, answers):
-                whole[..., members] = part
+        ordered, starts = grams.take(order, axis=1), run_starts(shards[order])
+        answers = [
+            open_shard(shard).look_up(asked)
+            for shard, asked in zip(shards[order[starts]].tolist(), np.hsplit(ordered, starts[1:]))
+        ]
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        found = Findings(*[np.hstack(parts).take(back, axis=-1) for parts in zip(*answers)])
 
         for depth, places in enumerate(hot_places):
             members = np.flatnonzero(places >= 0)

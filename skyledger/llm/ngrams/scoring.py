@@ -16,21 +16,14 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounded_slices, list_sums, ranges, run_starts
 from skyledger.llm.columns import packed, unpacked
-from skyledger.llm.ngrams.grams import grams_of, route
+from skyledger.llm.ngrams.grams import grams_of, halved, parcel_columns, rejoined, route
 from skyledger.llm.ngrams.model import LanguageModel
 from skyledger.llm.ngrams.trie import STEPS_PER_DECADE, Findings
-from skyledger.llm.tasks import (
-    SLICE_BYTES,
-    from_parcels,
-    supply_executors,
-    text_slices,
-    to_parcels,
-)
+from skyledger.llm.tasks import SLICE_BYTES, Parcels, delivered, supply_executors, text_slices
 from skyledger.workspace import measured_snapshot
 
 MAX_MAPPED_BYTES = 4 * 1024**3
 
-_GRAMS_PER_LOOKUP = 1_000_000
 _RESULTS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _RESULT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
 
@@ -56,8 +49,9 @@ def _score_in_place(rows: DataFrame, model: LanguageModel) -> DataFrame:
         open_shard = cache(model.open_shard)
         for texts in batches:
             for part in text_slices(texts):
-                grams, offsets = grams_of(texts[part], model.order)
-                yield _text_scores(model.look_up(grams, open_shard), offsets, model).to_struct_array()
+                grams, offsets = grams_of(texts[part], model.order, model.common)
+                found = model.look_up(grams, open_shard)
+                yield _text_scores(found, offsets, model).to_struct_array()
 
     scores = F.arrow_udf(score, _RESULT_SCHEMA)("row.text")
     return rows.withColumn("scores", scores).select("row", "scores.*")
@@ -69,57 +63,46 @@ def _score_by_shuffle(rows: DataFrame, model: LanguageModel) -> DataFrame:
         size=F.sum(F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1),
     )
     num_returns = max(1, math.ceil((seen["size"] or 0) / SLICE_BYTES))
-    words = [f"word{place}" for place in range(model.order)]
-    steps = [f"{kind}{depth}" for kind in ("direct", "backoff") for depth in range(model.order - 1)]
+    address = {"owners": np.int64, "places": np.int32}
+    steps = {f"steps{row}": np.int16 for row in range(2 * (model.order - 1))}
+    questions = Parcels(address | parcel_columns(model.order))
+    replies = Parcels(address | {"counts": np.int64} | steps)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                grams, offsets = grams_of(batch["text"][part], model.order)
+                grams, offsets = grams_of(batch["text"][part], model.order, model.common)
                 lengths = np.diff(offsets)
-                yield to_parcels(
-                    route(grams, model.hot.prefixes, model.num_shards)[0],
-                    owners=np.repeat(batch["owner"][part].to_numpy(), lengths),
-                    places=ranges(np.zeros_like(lengths), lengths).astype(np.int32),
-                    **dict(zip(words, grams)),
-                )
+                owners = np.repeat(batch["owner"][part].to_numpy(), lengths)
+                places = ranges(np.zeros_like(lengths), lengths)
+                shards, _ = route(grams, model.hot.prefixes, model.num_shards)
+                yield questions.pack(shards, owners, places, *halved(grams))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_shard = lru_cache(maxsize=1)(model.open_shard)
         for batch in batches:
-            sizes = batch["places"].value_lengths().to_numpy()
-            for part in bounded_slices(sizes, _GRAMS_PER_LOOKUP):
-                owners, places, *grams = from_parcels(batch[part], "owners", "places", *words)
-                found = model.look_up(np.stack(grams).view(np.uint64), open_shard)
-                yield to_parcels(
-                    owners % num_returns,
-                    owners=owners,
-                    places=places,
-                    counts=found.counts,
-                    **dict(zip(steps, [*found.direct, *found.backoff])),
-                )
+            for part in text_slices(batch["owners"]):
+                owners, places, *halves = questions.unpack(batch[part])
+                counts, direct, backoff = model.look_up(rejoined(halves), open_shard)
+                yield replies.pack(owners % num_returns, owners, places, counts, *direct, *backoff)
 
     def total(parcels: pa.Table) -> pa.Table:
-        owners, places, counts, *found = from_parcels(parcels, "owners", "places", "counts", *steps)
+        owners, places, counts, *found = replies.unpack(parcels)
         order = np.lexsort([places, owners])
         starts = run_starts(owners[order])
         found = Findings(counts[order], *np.split(np.stack(found)[:, order], 2))
         scores = _text_scores(found, np.append(starts, len(order)), model)
         return pa.table(scores).append_column("owner", [owners[order[starts]]])
 
-    address = "destination int, owners array<long>, places array<int>"
-    question = ", ".join([address, *[f"{name} array<long>" for name in words]])
-    reply = ", ".join([address, "counts array<long>", *[f"{name} array<short>" for name in steps]])
-    scores = (
+    answered = (
         rows.select("owner", "row.text")
-        .mapInArrow(ask, question)
+        .mapInArrow(ask, questions.schema)
         # Any task can read any shard, so the questions to a busy one may be split.
         .hint("rebalance", "destination")
         .sortWithinPartitions("destination")
-        .mapInArrow(answer, reply)
-        .groupBy("destination")
-        .applyInArrow(total, f"{_RESULT_SCHEMA}, owner long")
+        .mapInArrow(answer, replies.schema)
     )
+    scores = delivered(answered, num_returns).applyInArrow(total, f"{_RESULT_SCHEMA}, owner long")
     return rows.join(scores, "owner")
 
 

@@ -8,11 +8,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import positions_in, run_starts
-from skyledger.llm.ngrams.grams import EMPTY_PREFIX, extended, grams_of, grouping_order, route
+from skyledger.llm.arrays import from_lists, positions_in, run_starts, to_lists
+from skyledger.llm.ngrams.grams import (
+    BOUNDARY,
+    EMPTY_PREFIX,
+    MAX_COMMON_WORDS,
+    extended,
+    grams_of,
+    grouping_order,
+    halved,
+    parcel_columns,
+    rejoined,
+    route,
+    word_ids,
+)
 from skyledger.llm.ngrams.model import HotContexts, LanguageModel, shard_uri
 from skyledger.llm.ngrams.trie import PRESUMED_HOT_STEPS, Smoothing, Trie
-from skyledger.llm.tasks import from_parcels, supply_executors, text_slices, to_parcels
+from skyledger.llm.tasks import Parcels, delivered, supply_executors, text_slices
 from skyledger.sources.files import Folder
 from skyledger.workspace import measured_snapshot, new_folder
 
@@ -24,6 +36,8 @@ MAX_HOT_CONTEXTS = 250_000
 # A context is hot if it starts this share of the n-grams that a shard is meant to have.
 _HOT_SHARE = 1 / 8
 _SAMPLED_PER_HOT_CONTEXT = 32
+# A word is a candidate for a code if it occurs this often in one slice of texts.
+_COMMON_PER_SLICE = 3
 
 
 def train_language_model(
@@ -49,69 +63,88 @@ def train_language_model(
     folder.create()
     supply_executors(spark)
     texts, uri = docs.select("text"), folder.uri
-    hot, num_shards = _plan_shards(texts, order, grams_per_shard)
-    names = [f"word{place}" for place in range(order)]
+    common, hot, num_shards = _plan_layout(texts, order, grams_per_shard)
+    layout = Parcels({"counts": np.int32, **parcel_columns(order)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams in _gram_slices(batches, order):
+        for grams in _gram_slices(batches, order, common):
             grams = grams.take(grouping_order(grams), axis=1)
             starts = run_starts(*grams)
-            counts = np.diff(starts, append=grams.shape[1]).astype(np.int32)
+            counts = np.diff(starts, append=grams.shape[1])
             grams = grams.take(starts, axis=1)
-            shards, _ = route(grams, hot, num_shards)
-            yield to_parcels(shards, counts=counts, **dict(zip(names, grams)))
+            yield layout.pack(route(grams, hot, num_shards)[0], counts, *halved(grams))
 
     def build(key: tuple, parcels: pa.Table) -> pa.Table:
-        counts, *words = from_parcels(parcels, "counts", *names)
-        trie, tally = Trie.build(np.stack(words).view(np.uint64), counts, hot, smoothing)
+        counts, *halves = layout.unpack(parcels)
+        trie, tally = Trie.build(rejoined(halves), counts, hot, smoothing)
         num_bytes = trie.save(shard_uri(uri, key[0].as_py())) * (tally[0] == EMPTY_PREFIX)
         return pa.table([*tally, num_bytes], ["prefix", "parent", "count", "cold", "num_bytes"])
 
-    lists = ", ".join(f"{name} array<long>" for name in names)
     # An empty parcel for every shard makes sure that each has a file.
     every_shard = spark.range(num_shards, numPartitions=1).selectExpr("int(id) AS destination")
+    parcels = texts.mapInArrow(count, layout.schema)
     tally = (
-        texts.mapInArrow(count, f"destination int, counts array<int>, {lists}")
-        .unionByName(every_shard, allowMissingColumns=True)
-        .groupBy("destination")
+        delivered(parcels.unionByName(every_shard, allowMissingColumns=True), num_shards)
         .applyInArrow(build, "prefix long, parent long, count long, cold long, num_bytes long")
         .groupBy("prefix", "parent")
         .sum("count", "cold", "num_bytes")
+        .toArrow()
     )
-    model = _described(tally.toArrow(), smoothing, uri=uri, order=order, num_shards=num_shards)
+    model = _described(tally, smoothing, uri=uri, order=order, num_shards=num_shards, common=common)
     model.publish(folder)
     return model
 
 
-def _gram_slices(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
+def _gram_slices(
+    batches: Iterator[pa.RecordBatch], order: int, common: np.ndarray
+) -> Iterator[np.ndarray]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            yield grams_of(batch["text"][rows], order)[0]
+            yield grams_of(batch["text"][rows], order, common)[0]
 
 
-def _plan_shards(texts: DataFrame, order: int, grams_per_shard: int) -> tuple[np.ndarray, int]:
-    """The hot contexts and the number of shards. The sample steers the layout only."""
+def _plan_layout(
+    texts: DataFrame, order: int, grams_per_shard: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The common words, the hot contexts and the number of shards. None of them changes a score."""
     hot_count = grams_per_shard * _HOT_SHARE
     rate = min(1.0, _SAMPLED_PER_HOT_CONTEXT / hot_count)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams in _gram_slices(batches, order - 1):
-            random = np.random.default_rng(grams[0].sum())
-            prefixes = EMPTY_PREFIX
-            for length, words in enumerate(grams[:, random.random(grams.shape[1]) < rate], 1):
-                prefixes = extended(prefixes, words)
-                lengths = np.full(len(words), length)
-                yield pa.record_batch({"prefix": prefixes.view(np.int64), "length": lengths})
+        for grams in _gram_slices(batches, order - 1, np.zeros(0, np.uint64)):
+            words, counts = np.unique(grams[0], return_counts=True)
+            is_frequent = (counts >= _COMMON_PER_SLICE) & (words != BOUNDARY)
+            yield _counted(words[None, is_frequent], counts[is_frequent], is_context=False)
+            grams = grams[:, np.random.default_rng(words.sum()).random(grams.shape[1]) < rate]
+            for length in range(1, order):
+                yield _counted(grams[:length], np.ones(grams.shape[1], np.int64), is_context=True)
 
     sampled, seen = measured_snapshot(
-        texts.mapInArrow(sample, "prefix long, length long").groupBy("prefix", "length").count(),
-        tokens=F.expr("sum(if(length = 1, count, 0))"),
+        texts.mapInArrow(sample, "words array<long>, count long, is_context boolean")
+        .groupBy("words", "is_context")
+        .agg(F.sum("count").alias("count")),
+        tokens=F.expr("sum(if(is_context AND size(words) = 1, count, 0))"),
     )
-    # This order lists a context's own prefixes before it.
-    hot = sampled.where(F.col("count") >= hot_count * rate).orderBy(F.desc("count"), "length")
-    prefixes = hot.limit(MAX_HOT_CONTEXTS).toArrow()["prefix"].to_numpy()
-    num_shards = max(1, math.ceil((seen["tokens"] or 0) / rate / grams_per_shard))
-    return np.sort(prefixes.view(np.uint64)), num_shards
+
+    def commonest(condition: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        # This order lists a context's own prefixes before it.
+        rows = sampled.where(condition).orderBy(F.desc("count"), F.size("words"), "words")
+        hashes, offsets = from_lists(rows.limit(limit).toArrow()["words"])
+        return hashes.view(np.uint64), offsets
+
+    common, _ = commonest("NOT is_context", MAX_COMMON_WORDS)
+    hashes, offsets = commonest(f"is_context AND count >= {hot_count * rate}", MAX_HOT_CONTEXTS)
+    words, hot = word_ids(hashes, common), np.full(len(offsets) - 1, EMPTY_PREFIX, np.uint64)
+    for place in range(order - 1):
+        longer = np.flatnonzero(np.diff(offsets) > place)
+        hot[longer] = extended(hot[longer], words[offsets[longer] + place])
+    return common, np.sort(hot), max(1, math.ceil((seen["tokens"] or 0) / rate / grams_per_shard))
+
+
+def _counted(grams: np.ndarray, counts: np.ndarray, is_context: bool) -> pa.RecordBatch:
+    words = to_lists(grams.T.ravel(), np.arange(len(counts) + 1) * len(grams))
+    flags = np.full(len(counts), is_context)
+    return pa.record_batch({"words": words, "count": counts, "is_context": flags})
 
 
 def _described(tally: pa.Table, smoothing: Smoothing, **layout) -> LanguageModel:

@@ -18,7 +18,7 @@ from pyarrow import fs
 
 from skyledger.llm.arrays import offsets_of, positions_in, run_starts
 from skyledger.llm.ngrams.elias_fano import EliasFano
-from skyledger.llm.ngrams.grams import EMPTY_PREFIX, extended
+from skyledger.llm.ngrams.grams import CODE_LIMIT, EMPTY_PREFIX, extended
 
 STEPS_PER_DECADE = 32
 
@@ -87,17 +87,16 @@ class Trie:
         The tally has a column for each: its hash, its parent's, its count, and its cold successors.
         """
         trie = cls()
-        words, numbers = np.unique(grams, return_inverse=True)
+        words, numbers = trie._put_words(grams)
         nodes, prefixes = numbers[0], extended(EMPTY_PREFIX, words)
         totals = np.bincount(nodes, counts, len(words)).astype(np.int64)
         is_hot, elders = positions_in(hot, prefixes) >= 0, np.zeros_like(prefixes)
-        trie._put_sequence("words", words)
         trie._put_sequence("counts", offsets_of(totals))
         tally = [[[EMPTY_PREFIX], [EMPTY_PREFIX], [totals.sum()], [np.sum(~is_hot & (totals > 0))]]]
 
         for depth, next_numbers in enumerate(numbers[1:]):
             edges, nodes = np.unique(nodes * len(words) + next_numbers, return_inverse=True)
-            parents, labels = np.divmod(edges, max(len(words), 1))
+            parents, labels = np.divmod(edges, len(words))
             successors = np.bincount(parents, minlength=len(totals))
             child_totals = np.bincount(nodes, counts).astype(np.int64)
             whole = np.where(is_hot, PRESUMED_HOT_STEPS, smoothing.whole_steps(totals))
@@ -122,7 +121,7 @@ class Trie:
             words = words[walking]
             leaders = run_starts(nodes, words)
             party = np.repeat(np.arange(len(leaders)), np.diff(leaders, append=len(walking)))
-            reached, exists = self._sequence("words").successor(words[leaders])
+            reached, exists = self._numbers(words[leaders])
             if depth >= 0:
                 reached, is_child = self._child(depth, nodes[leaders], reached)
                 exists &= is_child
@@ -159,6 +158,26 @@ class Trie:
             batch = pa.ipc.open_file(source).get_batch(0)
         return cls({name: batch[name].values.to_numpy() for name in batch.schema.names})
 
+    def _numbers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number in this shard, and whether it has one."""
+        [num_codes] = self.arrays["num_codes"].tolist()
+        exists, rare = words < num_codes, np.flatnonzero(words >= CODE_LIMIT)
+        numbers = (words * exists).view(np.int64)
+        ranks, exists[rare] = self._sequence("rare_words").successor(words[rare])
+        numbers[rare] = num_codes + ranks
+        return numbers, exists
+
+    def _put_words(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard's words, codes first, and the n-grams as numbers of those."""
+        is_rare = grams >= CODE_LIMIT
+        numbers = (grams * ~is_rare).view(np.int64)
+        num_codes = numbers.max(initial=0) + 1
+        rare_words, ranks = np.unique(grams[is_rare], return_inverse=True)
+        numbers[is_rare] = num_codes + ranks
+        self.arrays["num_codes"] = np.array([num_codes])
+        self._put_sequence("rare_words", rare_words)
+        return np.append(np.arange(num_codes, dtype=np.uint64), rare_words), numbers
+
     def _child(self, depth: int, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """The node that each word leads to from its parent, and whether there is one."""
         first, end = self._bounds(f"pointers{depth}", parents)

@@ -28,7 +28,7 @@ from skyledger.llm.similarity.shingles import (
     band_of,
     shingle_sets,
 )
-from skyledger.llm.tasks import from_parcels, text_slices, to_parcels
+from skyledger.llm.tasks import Parcels, delivered, text_slices
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import shuffle_partitions
 from skyledger.workspace import snapshot
@@ -44,6 +44,7 @@ _PARTS_PER_DIFFERENCE = 1.25
 _EXTRA_PARTS = 8
 
 _CROWDED_HOLDERS = np.iinfo(np.int32).max
+_KEY_PARCELS = Parcels({"marks": np.int32, "tickets": np.int64})
 
 
 def issue_tickets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,11 +140,9 @@ def _shared_keys(keys: DataFrame, num_keys: int) -> DataFrame:
             for rows in arrays.bounded_slices(counts, KEYS_PER_TASK):
                 yield _post_keys(batch[rows], num_tasks, crowd)
 
-    return (
-        keys.select("ticket", "keys")
-        .mapInArrow(post, "destination int, marks array<int>, tickets array<long>")
-        .groupBy("destination")
-        .applyInArrow(_count_holders, "ticket long, holders int, meeting long, num_keys int")
+    parcels = keys.select("ticket", "keys").mapInArrow(post, _KEY_PARCELS.schema)
+    return delivered(parcels, num_tasks).applyInArrow(
+        _count_holders, "ticket long, holders int, meeting long, num_keys int"
     )
 
 
@@ -156,13 +155,13 @@ def _post_keys(batch: pa.RecordBatch, num_tasks: int, crowd: int) -> pa.RecordBa
     starts = arrays.run_starts(keys)
     holders = np.diff(starts, append=len(keys))
     is_surplus = arrays.ranges(np.zeros_like(holders), holders) >= crowd
-    marks = (keys >> 33 << 1 | np.repeat(holders > crowd, holders)).astype(np.int32)
+    marks = keys >> 33 << 1 | np.repeat(holders > crowd, holders)
     destinations = ((keys + tickets * is_surplus) & 0xFFFFFFFF) % num_tasks
-    return to_parcels(destinations, marks=marks, tickets=tickets)
+    return _KEY_PARCELS.pack(destinations, marks, tickets)
 
 
 def _count_holders(parcels: pa.Table) -> pa.Table:
-    marks, tickets = from_parcels(parcels, "marks", "tickets")
+    marks, tickets = _KEY_PARCELS.unpack(parcels)
     marks, tickets, _ = _distinct_rows(marks, tickets)
     starts = arrays.run_starts(marks)
     counts = np.diff(starts, append=len(marks))

@@ -2,18 +2,18 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 import skyledger
-from skyledger.llm.arrays import bounded_slices, from_lists, run_starts, to_lists
+from skyledger.llm.arrays import bounded_slices, from_byte_strings, run_starts, to_byte_strings
 from skyledger.sources.files import Folder
 from skyledger.workspace import new_folder
 
@@ -58,20 +58,39 @@ def text_function(
     return F.arrow_udf(apply, returns)
 
 
-def to_parcels(destinations: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Pack entries into one row per ``destination``, with a list of values for each column.
+class Parcels:
+    """A layout for shuffling many small entries as one row per ``destination``.
 
-    A shuffle pays per row. Where every word of a corpus makes an entry, parcels cost a fraction
-    of the time and space of single rows. Entries keep their order within a parcel.
+    A shuffle pays per row and per value. Where every word of a corpus makes an entry, parcels with
+    one byte string per column cost a fraction of the time and space of single rows.
     """
-    narrowest = np.min_scalar_type(destinations.max(initial=0))
-    order = np.argsort(destinations.astype(narrowest), kind="stable")
-    starts = run_starts(destinations[order])
-    offsets = np.append(starts, len(order))
-    lists = {name: to_lists(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"destination": destinations[order[starts]].astype(np.int32), **lists})
 
-
-def from_parcels(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    """The entries of all parcels, as one flat array for each named column."""
-    return [from_lists(parcels[name])[0] for name in names]
+    def __init__(self, dtypes: Mapping[str, type]):
+        self.dtypes = dtypes
+        self.schema = ", ".join(["destination int", *[f"{name} binary" for name in dtypes]])
+
+    def pack(self, destinations: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """The parcels of some entries, which keep their order within each."""
+        narrowest = np.min_scalar_type(destinations.max(initial=0))
+        order = np.argsort(destinations.astype(narrowest), kind="stable")
+        starts = run_starts(destinations[order])
+        offsets = np.append(starts, len(order))
+        packed = {
+            name: to_byte_strings(values.astype(dtype, copy=False)[order], offsets)
+            for (name, dtype), values in zip(self.dtypes.items(), columns, strict=True)
+        }
+        addresses = destinations[order[starts]].astype(np.int32)
+        return pa.record_batch({"destination": addresses, **packed})
+
+    def unpack(self, parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        """The entries of all parcels, as one flat array per column. A null parcel is empty."""
+        parcels = pa.table(parcels)
+        return [
+            from_byte_strings(parcels[name].fill_null(b"").combine_chunks(), dtype)[0]
+            for name, dtype in self.dtypes.items()
+        ]
+
+
+def delivered(parcels: DataFrame, num_destinations: int) -> GroupedData:
+    """The parcels by destination, with a task of its own for each."""
+    return parcels.repartitionById(num_destinations, "destination").groupBy("destination")

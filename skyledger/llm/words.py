@@ -17,11 +17,14 @@ class Words(NamedTuple):
     indices: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash for each word, in the order of the texts."""
+    def distinct_hashes(self) -> np.ndarray:
+        """An unsigned 64-bit hash for each distinct word."""
         spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return hashes[self.indices]
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    def hashes(self) -> np.ndarray:
+        """The hash of each word, in the order of the texts."""
+        return self.distinct_hashes()[self.indices]
 
 
 def split_words(texts: pa.Array) -> Words:
