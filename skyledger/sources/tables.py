@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder: ``<folder>/<name>.parquet``, a file or a directory."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import TABLE_SCHEMAS
 
@@ -18,16 +19,22 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes in every new file, however old its modification time.
+
+    By default Spark silently skips a file that is a week older than the newest, as a moved one is.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read one table as a stream: the files it has now, then those that arrive."""
+    reader = file_stream(spark, TABLE_SCHEMAS[name], files_per_batch)
     # The file source refuses the path of a single file, but takes a glob that matches it.
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder}/{{{name}.parquet}}")
-    )
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import is_blank, parse_as
 from skyledger.schemas import OBSERVATION_TYPES
 from skyledger.sources.files import Folder
-from skyledger.sources.tables import FILES_PER_BATCH, gathered_by
+from skyledger.sources.tables import FILES_PER_BATCH, file_stream, gathered_by
 
 
 def write_year_files(lines: DataFrame, path: str) -> None:
@@ -87,5 +87,5 @@ def stream_daily(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The observations of the files in a landing folder, as they arrive."""
-    reader = spark.readStream.schema("line string").option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, "line string", files_per_batch)
     return parse_observations(reader.text(path, recursiveFileLookup=True))

@@ -3,7 +3,9 @@
 import datetime as dt
 import gzip
 import math
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,15 +51,21 @@ def write_tables(folder, tables):
     return str(folder)
 
 
-def deliver(folder, name, rows):
+def deliver(folder, name, rows, days_old=0):
     """Add one file to a table. It appears whole, because a stream may be watching."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     draft = table / "_draft"
     pq.write_table(arrow_table(name, rows), draft)
+    backdate(draft, days_old)
     draft.rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
+def backdate(path, days):
+    """Give a file an earlier modification time, as moving it in from elsewhere would."""
+    os.utime(path, (time.time() - days * 86400,) * 2)
+
+
 def dates(first, count):
     start = dt.datetime.strptime(first, "%Y%m%d")
     return [(start + dt.timedelta(days)).strftime("%Y%m%d") for days in range(count)]
