@@ -87,7 +87,7 @@ def country_rainfall_metrics(yearly: DataFrame) -> DataFrame:
 def outlier_years(yearly: DataFrame, k: float = 1.0) -> DataFrame:
     """The country-years that trimming at the data's own fence drops, each with its reason."""
     yearly = snapshot(yearly.select("year", "country_code", "avg_rain"))
-    fence = iqr_upper_fence(yearly, "avg_rain", k).first().upper_fence
+    fence = iqr_upper_fence(yearly, "avg_rain", k, few_values=True).first().upper_fence
     reason = F.expr("""
         CASE WHEN avg_rain IS NULL THEN 'empty'
              WHEN avg_rain <= 0 THEN 'low'

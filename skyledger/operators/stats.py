@@ -34,12 +34,19 @@ def describe_column(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataF
 
 
 def quartile_summary(
-    df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.0
+    df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.0, few_values: bool = False
 ) -> DataFrame:
-    """:func:`describe_column` with the exact quartiles, their range, and ``q3 + k * iqr``."""
+    """:func:`describe_column` with the exact quartiles, their range, and ``q3 + k * iqr``.
+
+    Set ``few_values`` for a table that cannot grow, such as one of country-years. One aggregate then
+    holds each group in memory, instead of sorting it across the cluster.
+    """
     values = df.select(*by, column).where(F.col(column).isNotNull())
-    quartiles = [quantile(column, share).alias(name) for name, share in QUARTILES.items()]
-    summary = with_position(values, by, [column]).groupBy(*by).agg(*_moments(column), *quartiles)
+    if not few_values:
+        values = with_position(values, by, [column])
+    exact = F.percentile if few_values else quantile
+    quartiles = [exact(column, share).alias(name) for name, share in QUARTILES.items()]
+    summary = values.groupBy(*by).agg(*_moments(column), *quartiles)
     return summary.select(
         *by,
         *("num_values", "mean_value", "stddev_value", "min_value", *QUARTILES, "max_value"),
@@ -53,9 +60,12 @@ def upper_fence(k: float = 1.0) -> Column:
     return F.expr(f"q3 + {float(k)}D * (q3 - q1) AS upper_fence")
 
 
-def iqr_upper_fence(df: DataFrame, column: str, k: float = 1.0) -> DataFrame:
+def iqr_upper_fence(
+    df: DataFrame, column: str, k: float = 1.0, few_values: bool = False
+) -> DataFrame:
     """One row with the outer quartiles, their range and the upper outlier bound."""
-    return quartile_summary(df, column, k=k).select("q1", "q3", "iqr", "upper_fence")
+    summary = quartile_summary(df, column, k=k, few_values=few_values)
+    return summary.select("q1", "q3", "iqr", "upper_fence")
 
 
 def trim_outliers(
@@ -82,20 +92,25 @@ def histogram(df: DataFrame, column: str, bins: int = 15) -> DataFrame:
     if span["low"] == span["high"]:
         bins = 0 if span["low"] is None else 1
     low, high, mean = (F.lit(span[name]).cast("double") for name in ("low", "high", "mean"))
-    number = F.col("id")
-    # width_bucket puts the largest value past the last bin, and gives null for a span of zero.
-    bin_of_value = F.least(F.width_bucket("value", low, high, bins), F.lit(bins))
+    number, value = F.col("id"), F.col("value")
+
+    def edge(after_bin: Column) -> Column:
+        return F.when(after_bin == bins, high).otherwise(low + (high - low) * after_bin / bins)
+
+    # width_bucket rounds in its own way, so next to an edge it can be one bin off. It also puts the
+    # largest value past the last bin, and gives null for a span of zero.
+    guess = F.width_bucket(value, low, high, bins)
+    correction = (value >= edge(guess)).cast("int") - (value < edge(guess - 1)).cast("int")
     every_bin = df.sparkSession.range(1, bins + 1, numPartitions=1)
-    upper_edge = F.when(number == bins, high).otherwise(low + (high - low) * number / bins)
     return (
-        values.withColumn("id", bin_of_value)
+        values.withColumn("id", F.least(guess + correction, F.lit(bins)))
         .unionByName(every_bin, allowMissingColumns=True)
         .groupBy("id")
         .agg(F.count("value").alias("num_values"))
         .select(
             number.cast("int").alias("bin"),
-            (low + (high - low) * (number - 1) / bins).alias("bin_lower"),
-            upper_edge.alias("bin_upper"),
+            edge(number - 1).alias("bin_lower"),
+            edge(number).alias("bin_upper"),
             "num_values",
             mean.alias("mean_value"),
         )

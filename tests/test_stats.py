@@ -64,6 +64,7 @@ def test_summaries_skip_nulls(values):
     assert tuple(stats.describe_column(values, "x").first()) == pytest.approx((*moments, 1, 100))
     summary = tuple(stats.quartile_summary(values, "x").first())
     assert summary == pytest.approx((*moments, 1, 2.5, 6, 14, 100, 11.5, 25.5))
+    assert tuple(stats.quartile_summary(values, "x", few_values=True).first()) == pytest.approx(summary)
     assert stats.iqr_upper_fence(values, "x", k=1.5).first().upper_fence == 31.25
 
 
@@ -86,6 +87,16 @@ def test_histogram(spark, sample, bins):
     assert rows_of(stats.histogram(column_of(spark, sample), "x", bins=3)) == bins
 
 
+@pytest.mark.parametrize(
+    "sample", [[1.0, 1.2, 4.0], [n / 10 for n in range(10, 41)], [n / 7 for n in range(-4, 27)]]
+)
+def test_counts_agree_with_fractional_edges(spark, sample):
+    bins = rows_of(stats.histogram(column_of(spark, sample), "x", bins=15))
+    for number, lower, upper, count, _ in bins:
+        assert count == sum(lower <= x < upper or (number, x) == (15, upper) for x in sample)
+    assert bins[1][3] > 0
+
+
 def test_repeated_trimming_stops_when_nothing_goes(values):
     passes = stats.repeated_trimming(values, "x").select("num_values", "upper_fence", "num_removed")
     assert [tuple(row) for row in passes.collect()] == [(6, 25.5, 1), (5, 14, 1), (4, 8.25, 0)]
