@@ -5,6 +5,7 @@ is not so when one of them is an aggregate. These joins do not depend on it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,18 +66,19 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A spread join cannot be a {how} join")
-    facts, lookup, keys = _sliced(facts, lookup, keys, ROWS_PER_SLICE)
+    facts, lookup, keys = _sliced(facts, lookup, keys, _hot_keys([facts], keys, ROWS_PER_SLICE))
     return facts.join(lookup.hint("merge"), keys, how).drop("_slice")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join whose output can dwarf its input, with a hot key's work shared among tasks.
 
-    The right rows of a hot key are dealt into small slices, and a task holds one slice at a time
-    while the left rows stream past it. The number of tasks is fixed, because Spark would size
-    them by their small input.
+    Whichever side has more rows of a hot key is dealt into small slices, and each slice meets its
+    own copy of the other side's. The number of tasks is fixed, because Spark would size them by
+    their small input.
     """
-    right, left, keys = _sliced(right, left, keys, ROWS_PER_MANY_TO_MANY_SLICE)
+    hot_keys = _hot_keys([left, right], keys, ROWS_PER_MANY_TO_MANY_SLICE)
+    left, right, keys = _sliced(left, right, keys, hot_keys)
     tasks = shuffle_partitions(left.sparkSession)
     left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return left.join(right.hint("merge"), keys).drop("_slice")
@@ -113,47 +115,57 @@ def _field_bytes(schema: StructType, prefix: str = "") -> str:
 
 
 def _sliced(
-    crowded: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_slice: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their join keys, with ``_slice`` added if ``crowded`` has hot keys."""
+    """Both sides and their join keys, with ``_slice`` added if there are hot keys."""
     keys = list(keys)
     # Both sides find their hot keys by hash, and equal values of different types hash differently.
-    if crowded.select(keys).dtypes != other.select(keys).dtypes:
+    if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"The keys {keys} must have the same types on both sides")
-    hot_keys, hot = measured_snapshot(_hot_keys(crowded, keys, rows_per_slice), count=F.count("*"))
+    hot_keys, hot = measured_snapshot(hot_keys, count=F.count("*"))
     if not hot["count"]:
-        return crowded, other, keys
-    # The salt must be the same when a lost task is repeated, so it cannot be random. The
-    # partition id separates copies of one row, which hash alike.
-    salt = F.xxhash64(F.spark_partition_id(), *crowded.columns)
-    every_slice = F.explode(F.expr("sequence(0, _slices - 1)"))
-    return (
-        _with_slice(crowded, hot_keys, keys, F.pmod(salt, "_slices")),
-        _with_slice(other, hot_keys, keys, every_slice),
-        [*keys, "_slice"],
-    )
+        return left, right, keys
+    left, right = (_with_slice(df, side, hot_keys, keys) for side, df in enumerate([left, right]))
+    return left, right, [*keys, "_slice"]
 
 
-def _hot_keys(df: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
-    """Hashes of the keys that need several slices. The sample steers the salting only."""
+def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """Hashes of the keys that need several slices, and the ``_side`` that has most rows of each.
+
+    The sample steers the salting only.
+    """
     fraction = min(1.0, _SAMPLED_PER_SLICE / rows_per_slice)
-    max_slices = _SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
+    max_slices = _SLICES_PER_TASK * shuffle_partitions(sides[0].sparkSession)
+    hashed = [
+        df.select(F.xxhash64(*keys).alias("_key"), F.lit(side).alias("_side"))
+        for side, df in enumerate(sides)
+    ]
+    counts = F.array(*[F.count_if(F.col("_side") == side) for side in range(len(sides))])
     return (
-        df.select(F.xxhash64(*keys).alias("_key"))
+        reduce(DataFrame.union, hashed)
         .sample(fraction=fraction, seed=0)
         .groupBy("_key")
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias("_slices"))
+        .agg(
+            F.ceil(F.array_max(counts) / (fraction * rows_per_slice)).alias("_slices"),
+            (F.array_position(counts, F.array_max(counts)) - 1).alias("_side"),
+        )
         .where("_slices > 1")
         .orderBy(F.desc("_slices"))
         .limit(MAX_HOT_KEYS)
-        .selectExpr("_key", f"least(_slices, {max_slices}) AS _slices")
+        .selectExpr("_key", "_side", f"least(_slices, {max_slices}) AS _slices")
     )
 
 
-def _with_slice(df: DataFrame, hot_keys: DataFrame, keys: list[str], pick: Column) -> DataFrame:
+def _with_slice(df: DataFrame, side: int, hot_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the rows of a key that is hot on this side into slices, and copy others to them all."""
+    # The salt must be the same when a lost task is repeated, so it cannot be random. The
+    # partition id separates copies of one row, which hash alike.
+    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), "_slices")
     return (
         df.withColumn("_key", F.xxhash64(*keys))
         .join(F.broadcast(hot_keys), "_key", "left")
         .fillna({"_slices": 1})
-        .select(*df.columns, pick.alias("_slice"))
+        .withColumn("_own", F.when(F.col("_side") == side, own_slice))
+        .withColumn("_slice", F.expr("explode(sequence(nvl(_own, 0), nvl(_own, _slices - 1)))"))
+        .select(*df.columns, "_slice")
     )

@@ -78,6 +78,16 @@ def test_the_pairs_of_a_hot_key_are_shared_among_tasks(spark, settings):
     assert pairs.count() == pairs.distinct().count() == left.join(right, "key").count()
 
 
+def test_a_key_that_is_hot_on_the_left_is_shared_too(spark, settings):
+    left = spark.range(180_000).selectExpr("if(id < 30, 1, 0) AS key", "id AS a")
+    right = spark.range(2020).selectExpr("if(id < 20, 0, 1) AS key", "id AS b")
+    with settings({"spark.sql.shuffle.partitions": "16"}):
+        pairs = joins.many_to_many_join(left, right, ["key"])
+        assert largest_task_share(pairs) < 0.25
+    totals = "count(*)", "sum(hash(a, b))"
+    assert pairs.selectExpr(*totals).first() == left.join(right, "key").selectExpr(*totals).first()
+
+
 def test_a_lookup_is_measured_in_bytes_and_not_in_rows(spark, settings):
     def is_small(text):
         return joins.Lookup(frame(spark, "key string", [(text,)]), ["key"]).is_small
