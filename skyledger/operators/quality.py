@@ -1,6 +1,6 @@
 """What the archive holds, and what is wrong with it: unknown stations, repeats and bad rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import is_calendar_date
@@ -54,20 +54,27 @@ def station_ids_subset(daily: DataFrame, stations: DataFrame) -> DataFrame:
 def repeated_observations(daily: DataFrame) -> DataFrame:
     """The readings reported more than once, and whether their values disagree.
 
-    Two distinct counts triple the rows that they shuffle, so a plain count first narrows the
-    archive down to the few keys that repeat.
+    The archive is read once and tallied by value and source. Distinct values are counted by their
+    ranks, which needs no further shuffle.
     """
-    keyed = daily.select(*OBSERVATION_KEY, "element_value", "source_flag").dropna(
-        subset=OBSERVATION_KEY
+    same_key = Window.partitionBy(*OBSERVATION_KEY)
+
+    def rank(name: str) -> Column:
+        place = F.dense_rank().over(same_key.orderBy(F.asc_nulls_last(name)))
+        return F.nvl2(name, place, F.lit(0)).cast("long")
+
+    tally = daily.dropna(subset=OBSERVATION_KEY).groupBy(
+        *OBSERVATION_KEY, "element_value", "source_flag"
     )
-    repeated = keyed.groupBy(*OBSERVATION_KEY).count().where("count > 1").drop("count")
     return (
-        join_lookup(keyed, repeated, OBSERVATION_KEY, "left_semi")
-        .groupBy(*OBSERVATION_KEY)
+        tally.count()
+        .withColumn("num_rows", F.sum("count").over(same_key))
+        .where("num_rows > 1")
+        .withColumns({"value_rank": rank("element_value"), "source_rank": rank("source_flag")})
+        .groupBy(*OBSERVATION_KEY, "num_rows")
         .agg(
-            F.count("*").alias("num_rows"),
-            F.count_distinct("element_value").alias("num_values"),
-            F.count_distinct("source_flag").alias("num_sources"),
+            F.max("value_rank").alias("num_values"),
+            F.max("source_rank").alias("num_sources"),
             F.min("element_value").alias("min_value"),
             F.max("element_value").alias("max_value"),
         )

@@ -23,6 +23,7 @@ def scans_of(plan, table):
         ("record_completeness", "station_id date element element_value quality_flag", 1),
         ("heat_waves", "station_id date element element_value quality_flag", 2),
         ("longest_dry_spells", "station_id date element element_value quality_flag", 2),
+        ("repeated_observations", "station_id date element element_value source_flag", 2),
         # Sketches are merged in two levels, and only they are shuffled.
         ("approx_reporting_stations", "station_id date element", 2),
         ("approx_element_quartiles", "date element element_value", 2),
