@@ -52,5 +52,5 @@ def _cluster(profiles: DataFrame, zones: int) -> KMeansModel:
         # Spark's k-means fails if it starts with too few centres; each step finds at least one.
         model = KMeans(k=zones, seed=seed, initSteps=zones, maxIter=100).fit(profiles)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left one of {zones} zones empty from {len(_SEEDS)} starts.")
