@@ -8,6 +8,13 @@ import pytest
 from skyledger.session import build_session
 from skyledger.sources.files import Folder
 from tests import made_up
+from tests.plans import physical_plan
+
+
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def pytest_addoption(parser):
@@ -79,19 +86,39 @@ def data_dir(request, tmp_path_factory):
     if request.param in builders:
         folder = tmp_path_factory.mktemp(request.param)
         return made_up.write_tables(folder, builders[request.param]())
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return sample_folder(request.param)
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """A small sample of the archive."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir():
     """A sample that is large enough to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def network_dir():
+    """A sample in which many stations have close neighbours."""
+    return sample_folder("sf0.1")
+
+
+@pytest.fixture
+def snapshot_plans(spark, monkeypatch):
+    """A growing list of the plans of all snapshots, which the plan of a result no longer shows."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def record(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record)
+    return plans
 
 
 @pytest.fixture

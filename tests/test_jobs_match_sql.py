@@ -10,8 +10,8 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_matches_its_statement(spark, data_dir, name):
+def test_job_matches_its_statement(spark, data_dir, snapshot_plans, name):
     result = JOBS[name](spark, data_dir)
-    plan = physical_plan(result)
+    plan = "".join([*snapshot_plans, physical_plan(result)])
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     assert_matches_sql(result, statement_of(name), data_dir)
