@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.changes import as_unrevised, latest_updates, newer_than, updated_keys
+from skyledger.operators.changes import (
+    as_unrevised,
+    latest_updates,
+    latest_versions,
+    newer_than,
+    updated_keys,
+)
 from skyledger.operators.columns import with_year
 from skyledger.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from skyledger.sources.stored_table import StoredTable, snapshot_with_years
@@ -30,25 +36,33 @@ def store_archive(archive: StoredTable, daily: DataFrame) -> None:
 def merge_updates(archive: StoredTable, updates: DataFrame, batch_id: int | None = None) -> None:
     """Apply a feed of upserts and deletes; per key, the highest ``update_id`` ever seen wins.
 
-    Only the years that change are rewritten, so merging a feed again writes nothing at all.
+    What is new is stored as an addition, so the work follows the feed and not the archive, and
+    merging a feed again writes nothing at all. Years are rewritten only when additions have piled up.
     """
     latest, years = snapshot_with_years(with_year(latest_updates(updates)))
-    if not archive.exists():
-        archive.replace(gathered_by(latest, "year"), years, batch_id)
-        return
-    news, years = snapshot_with_years(newer_than(latest, archive.read(years)))
+    # Parquet statistics let this filter skip all that no update has ever touched.
+    applied = archive.read(years).where("update_id IS NOT NULL").union(archive.additions())
+    news, years = snapshot_with_years(newer_than(latest, latest_versions(applied)))
     if years:
-        rows = _untouched(archive.read(years), news).unionByName(gathered_by(news, "year"))
-        archive.replace(rows, years, batch_id)
+        archive.add(news, batch_id)
+    if archive.is_due_for_compaction():
+        compact_archive(archive)
 
 
-def current_observations(archive: StoredTable) -> DataFrame:
-    """The observations in force, each with the ``update_id`` that set it, if any."""
-    return archive.read().where(~F.col("is_deleted")).select(*OBSERVATION_COLUMNS, "update_id")
+def compact_archive(archive: StoredTable) -> None:
+    """Fold the additions into the years that they touch, which changes no observation."""
+    news, years = snapshot_with_years(with_year(latest_versions(archive.additions())))
+    superseded = updated_keys(news)
+    untouched = superseded.join(archive.read(years), "left_anti")
+    # A broadcast join leaves the stored rows by year.
+    untouched = untouched if superseded.is_small else gathered_by(untouched, "year")
+    archive.replace(untouched.unionByName(gathered_by(news, "year")), years)
 
 
-def _untouched(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The stored rows that stay, by year. A broadcast join leaves them that way."""
-    superseded = updated_keys(latest)
-    untouched = superseded.join(stored, "left_anti")
-    return untouched if superseded.is_small else gathered_by(untouched, "year")
+def current_observations(archive: StoredTable) -> DataFrame:
+    """The observations in force, each with the ``update_id`` that set it, if any."""
+    rows = archive.read().drop("year")
+    if archive.addition_paths():
+        news = latest_versions(archive.additions())
+        rows = updated_keys(news).join(rows, "left_anti").unionByName(news)
+    return rows.where(~F.col("is_deleted")).select(*OBSERVATION_COLUMNS, "update_id")

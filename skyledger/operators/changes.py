@@ -13,14 +13,16 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     Returns the observation columns, ``update_id`` and ``is_deleted``. Updates with a null in
     their key are ignored.
     """
+    marked = updates.withColumn("is_deleted", F.col("change_kind") == "delete")
+    return latest_versions(marked.dropna(subset=OBSERVATION_KEY))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Of rows in the shape of :func:`latest_updates`, each key's with the highest ``update_id``."""
     details = [name for name in OBSERVATION_COLUMNS if name not in OBSERVATION_KEY]
-    version = F.struct(*details, "update_id", F.expr("change_kind = 'delete' AS is_deleted"))
-    return (
-        updates.dropna(subset=OBSERVATION_KEY)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max_by(version, "update_id").alias("latest"))
-        .select(*OBSERVATION_KEY, "latest.*")
-    )
+    version = F.struct(*details, "update_id", "is_deleted")
+    latest = versions.groupBy(*OBSERVATION_KEY).agg(F.max_by(version, "update_id").alias("latest"))
+    return latest.select(*OBSERVATION_KEY, "latest.*")
 
 
 def as_unrevised(daily: DataFrame) -> DataFrame:

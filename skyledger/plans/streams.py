@@ -41,7 +41,7 @@ def stream_station_records(
     table = observations.records_table(spark, output_dir or new_folder(spark, "records"))
     daily = stream_table(spark, data_dir, "daily")
     observations.start_station_records(daily, table).awaitTermination()
-    return table.read()
+    return observations.current_records(table)
 
 
 def stream_apply_updates(

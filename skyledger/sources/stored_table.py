@@ -9,6 +9,9 @@ one small index file that says which directory holds each partition now::
     archive/revision=2_9c41.../year=2017/     written by the update
     archive/_index/0000000002.json            2016 -> 1_3f2a..., 2017 -> 2_9c41...
 
+A small change need not rewrite a year. It can be stored as an *addition*, a directory of rows that
+the table's owner merges with the rest when it reads, and folds in for good now and then.
+
 A run that stops before its index file appears has changed nothing. One job writes at a time.
 """
 
@@ -26,6 +29,9 @@ from skyledger.workspace import measured_snapshot
 # How Spark names the directory of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# With this many additions, it is time to fold them in.
+MAX_ADDITIONS = 50
+
 
 class StoredTable:
     """The table at ``path``, organised by its column ``year`` if ``by_year`` is set.
@@ -45,7 +51,7 @@ class StoredTable:
         return self._index()["number"] > 0
 
     def read(self, years: Iterable[int | None] | None = None) -> DataFrame:
-        """The current rows, of all years or some. Later updates do not change the result."""
+        """The rows of all years or some, without additions. Later updates do not change them."""
         paths = self.current_paths(years)
         reader = self.spark.read.schema(self.schema)
         if paths:
@@ -61,11 +67,11 @@ class StoredTable:
         """Make ``rows`` the content of the given years, or of the whole table.
 
         Each task writes one file per year that it holds, so gather scattered rows by year first.
-        ``batch_id`` is recorded in the same step, for :meth:`has_batch`.
+        ``batch_id`` is recorded in the same step, for :meth:`has_batch`. The table's additions end
+        in that step too, so ``rows`` must account for them all.
         """
         index = self._index()
-        number = index["number"] + 1
-        revision = f"revision={number}_{uuid.uuid4().hex}"
+        revision = _next_revision(index)
         written = self._write(rows.select(*self.schema.names), f"{self.path}/{revision}")
         kept = {}
         if years is not None:
@@ -73,19 +79,31 @@ class StoredTable:
             if stray := set(written) - replaced:
                 raise ValueError(f"Rows lie outside the years to replace: {sorted(stray)}")
             kept = {name: home for name, home in index["homes"].items() if name not in replaced}
-        update = {
-            "number": number,
-            "batch_id": index["batch_id"] if batch_id is None else batch_id,
-            "homes": kept | dict.fromkeys(written, revision),
-        }
-        self._index_folder.publish_text(f"{number:010d}.json", json.dumps(update))
+        self._commit(index, batch_id, homes=kept | dict.fromkeys(written, revision), additions=[])
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store ``rows`` as one more addition, and leave everything else as it is."""
+        index = self._index()
+        revision = _next_revision(index)
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/{revision}")
+        self._commit(index, batch_id, additions=[*index["additions"], revision])
+
+    def additions(self) -> DataFrame:
+        """The rows of all additions."""
+        return self.spark.read.schema(self.schema).parquet(*self.addition_paths())
+
+    def addition_paths(self) -> list[str]:
+        return [f"{self.path}/{revision}" for revision in self._index()["additions"]]
+
+    def is_due_for_compaction(self) -> bool:
+        return len(self._index()["additions"]) >= MAX_ADDITIONS
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch of the table's stream has been applied already."""
         return batch_id <= self._index()["batch_id"]
 
     def current_paths(self, years: Iterable[int | None] | None = None) -> list[str]:
-        """The Parquet directories that make up the table, for other readers and for clean-up."""
+        """The Parquet directories that make up the table, beside its :meth:`addition_paths`."""
         homes = self._index()["homes"]
         wanted = homes.keys() if years is None else homes.keys() & self._partitions(years)
         return [f"{self.path}/{homes[name]}/{name}" for name in sorted(wanted)]
@@ -103,10 +121,19 @@ class StoredTable:
         return {f"year={_NULL_PARTITION if year is None else year}" for year in years}
 
     def _index(self) -> dict:
+        empty = {"number": 0, "batch_id": -1, "homes": {}, "additions": []}
         latest = self._index_folder.last_name("[0-9]*.json")
-        if latest is None:
-            return {"number": 0, "batch_id": -1, "homes": {}}
-        return json.loads(self._index_folder.read_text(latest))
+        return empty | json.loads(self._index_folder.read_text(latest)) if latest else empty
+
+    def _commit(self, index: dict, batch_id: int | None, **changes) -> None:
+        index = index | changes | {"number": index["number"] + 1}
+        if batch_id is not None:
+            index["batch_id"] = batch_id
+        self._index_folder.publish_text(f"{index['number']:010d}.json", json.dumps(index))
+
+
+def _next_revision(index: dict) -> str:
+    return f"revision={index['number'] + 1}_{uuid.uuid4().hex}"
 
 
 def snapshot_with_years(changes: DataFrame) -> tuple[DataFrame, list[int | None]]:

@@ -53,18 +53,46 @@ def fold_into(
     summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep an aggregate of the stream in the table.
+    """Keep a small aggregate of the stream in the table, which every batch rewrites.
 
     ``combine`` merges partial results, stored and new, into the table's rows. ``summarise`` turns a
-    batch into such results, unless its rows are some already. In a table by year, only the years
-    in the batch are read and rewritten.
+    batch into such results, unless its rows are some already.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        partial, years = summarise(batch), None
-        if table.by_year:
-            partial, years = snapshot_with_years(partial)
-        rows = combine(table.read(years).select(*partial.columns).unionByName(partial))
-        table.replace(gathered_by(rows, "year") if table.by_year else rows, years, batch_id)
+        partial = summarise(batch)
+        rows = combine(table.read().select(*partial.columns).unionByName(partial))
+        table.replace(rows, batch_id=batch_id)
 
     return keep_current(stream, table, fold, interval)
+
+
+def accumulate_into(
+    stream: DataFrame,
+    table: StoredTable,
+    combine: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`fold_into`, for an aggregate that grows; read it with :func:`accumulated`.
+
+    A batch only stores its own partial results as an addition. When those have piled up they are
+    folded in, which in a table by year rewrites only the years that they touch.
+    """
+
+    def accumulate(batch: DataFrame, batch_id: int) -> None:
+        table.add(combine(summarise(batch)), batch_id)
+        if not table.is_due_for_compaction():
+            return
+        if table.by_year:
+            additions, years = snapshot_with_years(table.additions())
+            table.replace(gathered_by(combine(table.read(years).union(additions)), "year"), years)
+        else:
+            table.replace(accumulated(table, combine))
+
+    return keep_current(stream, table, accumulate, interval)
+
+
+def accumulated(table: StoredTable, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current rows of a table that :func:`accumulate_into` keeps."""
+    return combine(table.read().union(table.additions())) if table.addition_paths() else table.read()

@@ -10,8 +10,8 @@ from skyledger.maintenance.archive import merge_updates
 from skyledger.operators.columns import filter_elements, with_year
 from skyledger.operators.joins import Lookup
 from skyledger.schemas import TEMPERATURE_ELEMENTS
-from skyledger.sources.stored_table import StoredTable
-from skyledger.streaming.batches import fold_into, keep_current
+from skyledger.sources.stored_table import StoredTable, snapshot_with_years
+from skyledger.streaming.batches import accumulate_into, accumulated, fold_into, keep_current
 
 _DAY = ["station_id", "date"]
 
@@ -26,39 +26,37 @@ def start_applying_updates(
 
 
 def arrivals_table(spark: SparkSession, path: str) -> StoredTable:
-    """When each station-day's minimum and maximum first arrived, and whether it is overdue."""
+    """When each station-day's minimum and maximum first arrived."""
     schema = (
         "station_id string, date string, tmin_received_at timestamp, tmax_received_at timestamp,"
-        " has_archived_tmax boolean, is_overdue boolean, year int"
+        " has_archived_tmax boolean, year int"
     )
     return StoredTable(spark, path, schema, by_year=True)
 
 
 def start_overdue_watch(
-    updates: DataFrame,
-    daily: DataFrame,
-    table: StoredTable,
-    hours: int = 48,
-    interval: str | None = None,
+    updates: DataFrame, daily: DataFrame, table: StoredTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep an :func:`arrivals_table` current.
+    """Keep an :func:`arrivals_table` current, from which :func:`overdue_days` are read.
 
-    A day with a minimum is overdue unless its maximum is in ``daily`` or came within ``hours``.
     Settled days stay in the table, because an earlier minimum may still turn up and unsettle them.
+    ``daily`` must stand still. The first start stores its days with a maximum in order of date, and
+    each batch then reads only the dates that it spans.
     """
-    is_overdue = F.expr(f"""
-        tmin_received_at IS NOT NULL AND NOT has_archived_tmax AND (tmax_received_at IS NULL
-        OR unix_micros(tmax_received_at) - unix_micros(tmin_received_at) > {hours * 3600 * 10**6})
-    """)
+    maxima = StoredTable(
+        table.spark, f"{table.path}/maxima", "station_id string, date string, year int", by_year=True
+    )
+    if not maxima.exists():
+        days = with_year(filter_elements(daily, ["TMAX"]).select(*_DAY).dropna().distinct())
+        maxima.replace(days.orderBy("year", "date", "station_id"))
 
     def summarise(batch: DataFrame) -> DataFrame:
-        arrivals = Lookup(_earliest_arrivals(batch), _DAY)
-        maxima = filter_elements(daily, ["TMAX"]).selectExpr(*_DAY, "true AS has_archived_tmax")
-        archived = arrivals.join(maxima, "left_semi")
-        return _earliest_arrivals(arrivals.rows.unionByName(archived, allowMissingColumns=True))
-
-    def combine(arrivals: DataFrame) -> DataFrame:
-        return _earliest_arrivals(arrivals).withColumn("is_overdue", is_overdue)
+        arrivals, years = snapshot_with_years(_earliest_arrivals(batch))
+        first, last = arrivals.agg(F.min("date"), F.max("date")).first()
+        spanned = maxima.read(years).where(F.col("date").between(first, last))
+        archived = Lookup(arrivals.select(*_DAY), _DAY).join(spanned, "left_semi")
+        marked = archived.withColumn("has_archived_tmax", F.lit(True))
+        return arrivals.unionByName(marked, allowMissingColumns=True)
 
     upserts = filter_elements(updates, TEMPERATURE_ELEMENTS).where("change_kind != 'delete'")
     single_arrivals = upserts.dropna(subset=_DAY).selectExpr(
@@ -67,12 +65,16 @@ def start_overdue_watch(
         "if(element = 'TMAX', received_at, NULL) AS tmax_received_at",
         "false AS has_archived_tmax",
     )
-    return fold_into(single_arrivals, table, combine, summarise, interval)
+    return accumulate_into(single_arrivals, table, _earliest_arrivals, summarise, interval)
 
 
-def overdue_days(table: StoredTable) -> DataFrame:
-    """The days of an :func:`arrivals_table` whose maximum came too late or is still awaited."""
-    return table.read().where("is_overdue").select(*_DAY, "tmin_received_at", "tmax_received_at")
+def overdue_days(table: StoredTable, hours: int = 48) -> DataFrame:
+    """The days with a minimum whose maximum is not archived and did not follow within ``hours``."""
+    is_overdue = f"""
+        tmin_received_at IS NOT NULL AND NOT has_archived_tmax AND (tmax_received_at IS NULL
+        OR unix_micros(tmax_received_at) - unix_micros(tmin_received_at) > {hours * 3600 * 10**6})"""
+    days = accumulated(table, _earliest_arrivals).where(is_overdue)
+    return days.select(*_DAY, "tmin_received_at", "tmax_received_at")
 
 
 def counts_table(spark: SparkSession, path: str) -> StoredTable:
@@ -87,7 +89,10 @@ def counts_table(spark: SparkSession, path: str) -> StoredTable:
 def start_feed_counts(
     updates: DataFrame, table: StoredTable, late_after_days: int = 2, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a :func:`counts_table` current."""
+    """Keep a :func:`counts_table` current.
+
+    A repeat can come at any time, so the state store remembers every ``update_id``.
+    """
     received_day = utc_day("received_at")
     is_late = F.datediff(received_day, calendar_date()) > late_after_days
     deliveries = updates.select(
@@ -98,27 +103,10 @@ def start_feed_counts(
         F.expr("bigint(change_kind = 'delete') AS num_deletes"),
         is_late.eqNullSafe(True).cast("bigint").alias("num_late"),
     )
-    single_updates = _first_deliveries(deliveries).drop("update_id")
+    single_updates = deliveries.dropDuplicates(["update_id"]).drop("update_id")
     return fold_into(single_updates, table, _add_up_counts, interval=interval)
 
 
-def _first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch that first delivers it.
-
-    A repeat can come at any time, so the state store remembers every row. ``dropDuplicates`` would
-    send all copies of a row to one task; an aggregation folds them before the shuffle. It passes on
-    each row that a batch holds, and the row is new if no earlier batch has left its time on it.
-    """
-    batch_time = F.col("batch_time")
-    return (
-        deliveries.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*deliveries.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def _earliest_arrivals(arrivals: DataFrame) -> DataFrame:
     earliest = arrivals.groupBy(*_DAY).agg(
         F.min("tmin_received_at").alias("tmin_received_at"),

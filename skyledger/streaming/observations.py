@@ -10,7 +10,7 @@ from skyledger.operators.rainfall import add_up_rainfall, yearly_country_rainfal
 from skyledger.operators.station_days import trusted_readings
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.sources.stored_table import StoredTable
-from skyledger.streaming.batches import fold_into
+from skyledger.streaming.batches import accumulate_into, accumulated, fold_into
 
 
 def rainfall_table(spark: SparkSession, path: str) -> StoredTable:
@@ -61,7 +61,12 @@ def start_station_records(
         "obs_date AS low_date",
         "obs_date AS last_date",
     )
-    return fold_into(single_readings, table, _merge_records, interval=interval)
+    return accumulate_into(single_readings, table, _merge_records, interval=interval)
+
+
+def current_records(table: StoredTable) -> DataFrame:
+    """The rows of a :func:`records_table`, one per station and element."""
+    return accumulated(table, _merge_records)
 
 
 def _merge_records(records: DataFrame) -> DataFrame:

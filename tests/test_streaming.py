@@ -4,11 +4,12 @@ import pytest
 
 from skyledger.plans import streams
 from skyledger.plans.catalog import jobs_of, statement_of
+from skyledger.sources import stored_table
 from skyledger.sources.tables import stream_table
 from skyledger.sources.year_files import read_daily, stream_daily
 from skyledger.streaming import feed, ingest
 from tests.comparison import assert_matches_sql
-from tests.made_up import deliver, frame, hostile_tables, rows_of, update, write_tables
+from tests.made_up import backdate, deliver, frame, hostile_tables, rows_of, update, write_tables
 
 STREAMED_TABLES = {
     "stream_archive_ingest": "daily_lines",
@@ -21,7 +22,10 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("name", jobs_of(streams))
-def test_deliveries_and_stops_do_not_change_the_result(spark, tmp_path, power_cut, name):
+def test_late_deliveries_and_stops_do_not_change_the_result(
+    spark, tmp_path, power_cut, monkeypatch, name
+):
+    monkeypatch.setattr(stored_table, "MAX_ADDITIONS", 2)
     tables, streamed = hostile_tables(), STREAMED_TABLES[name]
     first, second, third = (tables[streamed][start::3] for start in range(3))
     data_dir = write_tables(tmp_path / "data", tables | {streamed: first})
@@ -31,7 +35,7 @@ def test_deliveries_and_stops_do_not_change_the_result(spark, tmp_path, power_cu
 
     run()
     for rows, moment in ((second, "before"), (third, "after")):
-        deliver(data_dir, streamed, rows)
+        deliver(data_dir, streamed, rows, days_old=365)
         if name != "stream_archive_ingest":
             with power_cut(moment):
                 run()
@@ -39,6 +43,35 @@ def test_deliveries_and_stops_do_not_change_the_result(spark, tmp_path, power_cu
     assert_matches_sql(result, statement_of(name), data_dir)
 
 
+@pytest.mark.parametrize(
+    "name, row",
+    [
+        ("stream_station_records", ("NZ1", "20170704", "TMIN", -5)),
+        ("stream_apply_updates", update(999, 0, "upsert", "NZ1", "20170704", "TMIN", -5)),
+        ("stream_overdue_tmax", update(999, 0, "upsert", "NZ1", "20170704", "TMIN", -5)),
+    ],
+)
+def test_a_batch_of_one_key_writes_one_row_and_reads_no_archive(spark, tmp_path, name, row):
+    data_dir, output = write_tables(tmp_path / "data", hostile_tables()), tmp_path / "out"
+    rows_before = jobs_of(streams)[name](spark, data_dir, str(output)).count()
+    files_before = set(output.rglob("*.parquet"))
+    (tmp_path / "data/daily.parquet/1.parquet").write_bytes(b"would fail if it were read")
+
+    deliver(data_dir, STREAMED_TABLES[name], [row])
+    assert jobs_of(streams)[name](spark, data_dir, str(output)).count() == rows_before + 1
+    written = set(output.rglob("*.parquet")) - files_before
+    assert spark.read.parquet(*map(str, written)).count() == 1
+
+
+def test_a_year_file_with_an_old_date_is_still_ingested(spark, download, tmp_path):
+    landing, table = f"{download}/daily", f"{tmp_path}/table"
+    ingest.start_ingest(stream_daily(spark, landing), table).awaitTermination()
+    (download / "daily" / "1950.csv").write_text("NZ000000001,19500101,PRCP,7,,,A,\n")
+    backdate(download / "daily" / "1950.csv", days=365)
+    ingest.start_ingest(stream_daily(spark, landing), table).awaitTermination()
+    assert ingest.read_ingested(spark, table).where("year = 1950").count() == 1
+
+
 def test_ingest_resumes_after_a_batch_that_failed(spark, download, tmp_path):
     landing, table = f"{download}/daily", f"{tmp_path}/table"
 
