@@ -1,6 +1,5 @@
 """The standard analysis: from a folder of source files to eight CSV exports, restartable."""
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import census, enrichment, rainfall, temperature
 from skyledger.operators.columns import stacked
 from skyledger.sources.exports import count_export, write_csv, write_single_csv
-from skyledger.sources.files import SUCCESS_MARKER, Folder
+from skyledger.sources.files import Folder
 from skyledger.sources.source_tree import DAILY, parse_source, source_lines
 from skyledger.spatial import distances
 from skyledger.workspace import snapshot
@@ -41,12 +40,8 @@ def run_analysis(
     output = Folder(spark, output_dir)
     counts = {}
     for name, write in writers.items():
-        path = f"{output.path}/{name}"
-        if not output.contains(f"{name}/{SUCCESS_MARKER}"):
-            if output.contains(name):
-                output.rename(name, f"_unfinished-{name}-{uuid.uuid4().hex}")
-            write(path)
-        counts[name] = count_export(spark, path, header=name == _EXPORT_WITH_HEADER)
+        output.complete_once(name, write)
+        counts[name] = count_export(spark, f"{output.path}/{name}", name == _EXPORT_WITH_HEADER)
     return stacked("export_name", counts)
 
 

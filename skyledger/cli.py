@@ -46,12 +46,14 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Job) -> None:
     parser.set_defaults(function=function, save=None, show=20)
     signature = inspect.signature(function)
     for parameter in list(signature.parameters.values())[1:]:
-        default = parameter.default
+        default, option = parameter.default, f"--{parameter.name.replace('_', '-')}"
         if default is parameter.empty:
             parser.add_argument(parameter.name)
+        elif isinstance(default, bool):
+            parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
         else:
             parser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                option,
                 type=str if default is None else type(default),
                 default=default,
                 help=None if default is None else "default: %(default)s",

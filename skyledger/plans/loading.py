@@ -7,7 +7,7 @@ from skyledger.analysis import run_analysis
 from skyledger.maintenance import intake
 from skyledger.operators.columns import stacked
 from skyledger.operators.enrichment import enrich_stations, one_name_per_code
-from skyledger.sources.exports import write_single_csv
+from skyledger.sources.exports import export_path, write_ordered_csv
 from skyledger.sources.fixed_width import read_countries, read_inventory, read_states, read_stations
 from skyledger.sources.source_tree import profile_files, unpack_sources
 from skyledger.sources.tables import read_table
@@ -62,9 +62,10 @@ def profile_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_enriched_stations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_file: bool = True
 ) -> DataFrame:
-    """Build the enriched station table from the four metadata files, and export it as one file."""
+    """Build the enriched station table from the four metadata files, and export it."""
+    output_dir = export_path(spark, output_dir, "enriched-stations")
     sources = unpack_sources(spark, data_dir, "stations", "countries", "states", "inventory")
     enriched = snapshot(
         enrich_stations(
@@ -75,7 +76,7 @@ def build_enriched_stations(
             ids_repeat=True,
         )
     )
-    write_single_csv(enriched, output_dir or new_folder(spark, "enriched-stations"))
+    write_ordered_csv(enriched, output_dir, one_file=one_file)
     return enriched
 
 
@@ -83,8 +84,9 @@ def run_full_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the eight standard exports, keeping finished ones, and count their rows."""
-    sources = unpack_sources(spark, data_dir)
-    return run_analysis(spark, sources, output_dir or new_folder(spark, "analysis"))
+    output_dir = output_dir or new_folder(spark, "analysis")
+    sources = unpack_sources(spark, data_dir, into=f"{output_dir}/sources")
+    return run_analysis(spark, sources, output_dir)
 
 
 def validate_and_store_archive(

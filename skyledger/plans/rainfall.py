@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import analysis
 from skyledger.operators import enrichment, extremes, rainfall, regions, stats
 from skyledger.operators.columns import stacked
-from skyledger.sources.exports import read_export
+from skyledger.sources.exports import export_path, read_export
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import new_folder, snapshot
 
@@ -26,7 +26,7 @@ def export_yearly_country_rainfall(
     exported = analysis.export_yearly_rainfall(
         _yearly(spark, data_dir),
         read_table(spark, data_dir, "countries"),
-        output_dir or new_folder(spark, "yearly-rainfall"),
+        export_path(spark, output_dir, "yearly-rainfall"),
     )
     return rainfall.wettest_country_years(exported)
 
@@ -38,7 +38,7 @@ def export_total_country_rainfall(
     return analysis.export_total_rainfall(
         _yearly(spark, data_dir),
         read_table(spark, data_dir, "countries"),
-        output_dir or new_folder(spark, "total-rainfall"),
+        export_path(spark, output_dir, "total-rainfall"),
     )
 
 
@@ -71,8 +71,9 @@ def top_rainfall_regions(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 def rainfall_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the country-year means, and the country means that remain after trimming."""
     yearly = snapshot(_yearly(spark, data_dir))
-    before = stats.quartile_summary(yearly, "avg_rain")
-    after = stats.quartile_summary(rainfall.trimmed_country_rainfall(yearly), "mean_yearly_rain")
+    trimmed = rainfall.trimmed_country_rainfall(yearly)
+    before = stats.quartile_summary(yearly, "avg_rain", few_values=True)
+    after = stats.quartile_summary(trimmed, "mean_yearly_rain", few_values=True)
     return stacked("population", {"yearly": before, "trimmed": after})
 
 

@@ -14,7 +14,7 @@ def export_country_temperatures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = "NZ"
 ) -> DataFrame:
     """Export a country's minimum and maximum temperatures, and check that no row got lost."""
-    output_dir = output_dir or new_folder(spark, "temperatures")
+    output_dir = exports.export_path(spark, output_dir, "temperatures")
     temps, size = measured_snapshot(_temperatures(spark, data_dir, country), rows=F.count("*"))
     exports.write_csv(temps, output_dir)
     exports.check_row_count(spark, output_dir, size["rows"])
@@ -22,13 +22,17 @@ def export_country_temperatures(
 
 
 def station_temperature_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = "NZ"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    country: str = "NZ",
+    one_file: bool = True,
 ) -> DataFrame:
-    """Export a country's temperatures as one file, and reload it as numbered series to chart."""
-    output_dir = output_dir or new_folder(spark, "temperature-series")
+    """Export a country's temperatures, and reload the export as numbered series to chart."""
+    output_dir = exports.export_path(spark, output_dir, "temperature-series")
     temps = _temperatures(spark, data_dir, country)
     temps, seen = measured_snapshot(temps, breaks=F.count_if(exports.has_line_break(temps)))
-    exports.write_single_csv(temps, output_dir)
+    exports.write_ordered_csv(temps, output_dir, one_file=one_file)
     reloaded = exports.read_export(spark, output_dir, temps.schema, line_breaks=seen["breaks"] > 0)
     return temperature.station_series(reloaded)
 

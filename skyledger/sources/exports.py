@@ -7,11 +7,13 @@ import csv
 import io
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.files import SUCCESS_MARKER, Folder
+from skyledger.workspace import new_folder
 
 # RFC 4180 quoting, with spaces kept. Null is an empty field and the empty string is "".
 _DIALECT = {
@@ -30,11 +32,32 @@ class IncompleteExportError(RuntimeError):
     """The files of an export do not hold the rows that were written."""
 
 
+def export_path(spark: SparkSession, output_dir: str | None, label: str) -> str:
+    """The given folder, or a new shared one. Fails as a write would, but before any work is done."""
+    if output_dir and Folder(spark, output_dir).exists():
+        raise AnalysisException(f"[PATH_ALREADY_EXISTS] Path {output_dir} already exists.")
+    return output_dir or new_folder(spark, label)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Write a folder of CSV parts, in parallel."""
     df.write.options(**_DIALECT).csv(path, mode="errorifexists", header=header)
 
 
+def write_ordered_csv(
+    df: DataFrame, path: str, order_by: Sequence[Column | str] = (), one_file: bool = True
+) -> None:
+    """Write one file, or else parts that are in order if they are read by their numbers.
+
+    Choose parts for a large result in a store that cannot join files by itself, as HDFS can: all
+    bytes of a single file would pass through one machine.
+    """
+    if one_file:
+        write_single_csv(df, path, order_by)
+    else:
+        write_csv(df.orderBy(*order_by) if order_by else df, path)
+
+
 def write_single_csv(
     df: DataFrame, path: str, order_by: Sequence[Column | str] = (), header: bool = False
 ) -> None:

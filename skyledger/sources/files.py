@@ -4,7 +4,7 @@ They go through Hadoop's file system API, so they work on every path that Spark
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -78,6 +78,17 @@ class Folder:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def complete_once(self, name: str, write: Callable[[str], object]) -> None:
+        """Have Spark ``write`` a folder at the path it is given, unless it has finished that before.
+
+        What a stopped run left half done is renamed to ``_unfinished-...`` for inspection.
+        """
+        if self.contains(f"{name}/{SUCCESS_MARKER}"):
+            return
+        if self.contains(name):
+            self.rename(name, f"_unfinished-{name}-{uuid.uuid4().hex}")
+        write(f"{self.path}/{name}")
+
     def concatenate(self, parts: Sequence[str], name: str) -> None:
         """Turn files that the caller has just written into one new file, in the given order.
 

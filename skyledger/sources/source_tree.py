@@ -1,6 +1,6 @@
 """A complete download: four metadata files, and the year files in the folder ``daily``."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,19 +72,18 @@ def import_sources(spark: SparkSession, source_dir: str, data_dir: str) -> None:
         write_table(parse_source(read_table(spark, data_dir, line_table), name), data_dir, name)
 
 
-def unpack_sources(spark: SparkSession, data_dir: str, *names: str) -> str:
+def unpack_sources(spark: SparkSession, data_dir: str, *names: str, into: str | None = None) -> str:
     """Store line tables as the files they hold, all or only the named ones.
 
-    Returns the new source folder, which lies in the shared workspace.
+    Returns the source folder, by default a new one in the shared workspace. Sources that it has
+    already are not unpacked again.
     """
-    folder = new_folder(spark, "sources")
+    folder = Folder(spark, into or new_folder(spark, "sources"))
     for name in names or LINE_TABLES:
         lines = read_table(spark, data_dir, LINE_TABLES[name])
-        if name == DAILY:
-            write_year_files(lines, f"{folder}/{name}")
-        else:
-            lines.write.text(f"{folder}/{name}")
-    return folder
+        write = partial(write_year_files, lines) if name == DAILY else lines.write.text
+        folder.complete_once(name, write)
+    return folder.path
 
 
 def profile_files(spark: SparkSession, source_dir: str) -> DataFrame:
