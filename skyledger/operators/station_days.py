@@ -7,7 +7,7 @@ on a station's days are therefore bounded by the calendar and not by the size of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import calendar_date, is_calendar_date
@@ -17,6 +17,8 @@ from skyledger.schemas import CORE_ELEMENTS
 # A day is wet from 1 mm of precipitation on.
 WET_DAY_RAIN = 10
 
+DAYS_PER_MONTH = 31
+
 # A year's days are kept as bits, in six words of 61.
 _WORDS, _DAYS_PER_WORD = 6, 61
 
@@ -49,6 +51,12 @@ def station_days(daily: DataFrame, elements: Sequence[str] = CORE_ELEMENTS) -> D
     return trusted_readings(daily, elements).groupBy("station_id", "obs_date").agg(*values)
 
 
+def day_slots(value: str) -> Column:
+    """An aggregate over one month: the array of each day's largest ``value``, or null."""
+    slots = [f"max(if(day(obs_date) = {day + 1}, {value}, NULL))" for day in range(DAYS_PER_MONTH)]
+    return F.expr(f"array({', '.join(slots)})")
+
+
 def station_day_table(daily: DataFrame) -> DataFrame:
     """All core elements per station-day, marking days whose minimum exceeds their maximum."""
     return station_days(daily, ["TMAX", "TMIN", "PRCP", "SNOW", "SNWD"]).selectExpr(

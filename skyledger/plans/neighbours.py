@@ -2,20 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.climate import monthly_mean_temperatures
-from skyledger.sources.exports import write_single_csv
+from skyledger.sources.exports import export_path, write_ordered_csv
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.spatial import distances, groups, homogenization, interpolation, nearby_series
-from skyledger.workspace import new_folder, snapshot
 
 
 def export_station_pair_distances(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, country: str = "NZ"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    country: str = "NZ",
+    one_file: bool = True,
 ) -> DataFrame:
-    """Export the distance table of a country's stations as one file, nearest pair first."""
-    stations = read_table(spark, data_dir, "stations")
-    pairs = snapshot(distances.station_pair_distances(stations, country))
-    write_single_csv(pairs, output_dir or new_folder(spark, "distances"), distances.NEAREST_FIRST)
+    """Export the distance table of a country's stations, nearest pair first."""
+    output_dir = export_path(spark, output_dir, "distances")
+    pairs = distances.station_pair_distances(read_table(spark, data_dir, "stations"), country)
+    write_ordered_csv(pairs, output_dir, distances.NEAREST_FIRST, one_file)
     return pairs
 
 
@@ -53,13 +55,18 @@ def rainfall_grid_interpolation(spark: SparkSession, data_dir: str) -> DataFrame
     return interpolation.rainfall_grid(*read_tables(spark, data_dir, "daily", "stations"))
 
 
-def temperature_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_rain_events(spark: SparkSession, data_dir: str, link_km: float = 100.0) -> DataFrame:
+    """Catalogue the spells of heavy rain that spread over nearby stations and successive days."""
+    return groups.rain_events(*read_tables(spark, data_dir, "daily", "stations"), link_km)
+
+
+def temperature_breakpoints(spark: SparkSession, data_dir: str, table: str = "daily") -> DataFrame:
     """List the months in which a station's temperature stepped away from its neighbours'."""
-    daily, stations = read_tables(spark, data_dir, "daily", "stations")
-    return homogenization.detect_breaks(monthly_mean_temperatures(daily), stations)
+    return homogenization.detect_breaks(*read_tables(spark, data_dir, table, "stations"))
 
 
-def homogenize_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def homogenize_temperature_series(
+    spark: SparkSession, data_dir: str, table: str = "daily"
+) -> DataFrame:
     """Remove the steps that instrument changes put into each station's monthly temperatures."""
-    daily, stations = read_tables(spark, data_dir, "daily", "stations")
-    return homogenization.homogenize(monthly_mean_temperatures(daily), stations)
+    return homogenization.homogenize(*read_tables(spark, data_dir, table, "stations"))

@@ -79,3 +79,21 @@ SELECT cell_lat, cell_lon, year, count(*) AS num_stations,
        sum(rain / pow(greatest(distance, 1), 2)) / sum(1 / pow(greatest(distance, 1), 2))
            AS avg_rain
 FROM near JOIN means USING (station_id) GROUP BY ALL"""
+
+REGIONAL_RAIN_EVENTS = f"""
+WITH RECURSIVE heavy AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY obs_date, station_id) AS id, station_id, obs_date, prcp,
+           latitude, longitude
+    FROM {STATION_DAYS} JOIN {LOCATED} USING (station_id) WHERE prcp >= 100),
+links AS MATERIALIZED (
+    SELECT a.id, b.id AS other
+    FROM heavy a JOIN heavy b ON b.obs_date BETWEEN a.obs_date - 1 AND a.obs_date + 1
+    WHERE {distance_km("a", "b")} <= 100),
+reachable(id, first_id) AS (
+    SELECT id, id FROM links GROUP BY id HAVING id = min(other)
+    UNION SELECT other, first_id FROM reachable JOIN links USING (id) WHERE other > first_id),
+events AS (SELECT id, min(first_id) AS event FROM reachable GROUP BY id)
+SELECT min(obs_date) AS start_date, arg_min(station_id, id) AS first_station,
+       max(obs_date) AS end_date, count(DISTINCT station_id) AS num_stations,
+       count(*) AS num_station_days, sum(prcp) AS total_rain, max(prcp) AS peak_rain
+FROM heavy JOIN events USING (id) GROUP BY event"""

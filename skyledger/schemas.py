@@ -10,6 +10,9 @@ TEMPERATURE_ELEMENTS = ("TMIN", "TMAX")
 # What the station file writes for an elevation that nobody measured.
 UNKNOWN_ELEVATION = -999.9
 
+# What the archive writes for a reading that is missing.
+MISSING_VALUE = -9999
+
 
 class Field(NamedTuple):
     """One field of a fixed-width line; ``start`` counts characters from 1."""
@@ -70,6 +73,7 @@ def layout_schema(layout: Layout) -> str:
 
 TABLE_SCHEMAS = {
     "daily": OBSERVATION_SCHEMA,
+    "daily_backfill": OBSERVATION_SCHEMA,
     "daily_updates": (
         f"update_id bigint, received_at timestamp, change_kind string, {OBSERVATION_SCHEMA}"
     ),

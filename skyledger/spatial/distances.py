@@ -1,14 +1,22 @@
 """Distances between stations: within a country, the closest pair, and each one's neighbours."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.sphere import AXES, EARTH_RADIUS_KM, great_circle_km, km_to_chord
+from skyledger.functions.sphere import (
+    AXES,
+    EARTH_RADIUS_KM,
+    chord_sql,
+    chord_to_km,
+    great_circle_km,
+    km_to_chord,
+)
 from skyledger.operators.census import stations_in_country
 from skyledger.operators.columns import with_country_code
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, shuffle_partitions
 from skyledger.spatial.box_search import (
     TIE_KM,
     best_pairs,
@@ -58,11 +66,12 @@ def station_pair_distances(
     """
     national = stations_in_country(stations, code)
     first, second = station_locations(national, "1"), station_locations(national, "2")
-    return (
-        pairs_within(first, second, max_km)
-        .where((F.col("station_id1") < F.col("station_id2")) & (F.col("distance") > min_km))
-        .drop(*[axis + suffix for axis in AXES for suffix in "12"])
-    )
+    if max_km is None:
+        pairs = _unordered_pairs(first, second).withColumn("distance", chord_to_km(chord_sql()))
+    else:
+        pairs = pairs_within(first, second, max_km).where("station_id1 < station_id2")
+    points = [axis + suffix for axis in AXES for suffix in "12"]
+    return pairs.where(F.col("distance") > min_km).drop(*points)
 
 
 def closest_pairs(pairs: DataFrame, n: int | None = None) -> DataFrame:
@@ -134,6 +143,27 @@ def nearest_stations(stations: DataFrame, k: int = 5, within: Sequence[str] = ()
     )
 
 
+def _unordered_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Every two stations once, the smaller id first.
+
+    Stations are hashed into blocks, and each block meets itself and the later ones.
+    """
+    tasks = shuffle_partitions(first.sparkSession)
+    blocks = math.isqrt(8 * tasks)
+    lower = first.selectExpr("struct(*) AS a", f"pmod(hash(station_id1), {blocks}) AS low")
+    upper = second.selectExpr("struct(*) AS b", f"pmod(hash(station_id2), {blocks}) AS high")
+    lower = lower.selectExpr("*", f"explode(sequence(low, {blocks - 1})) AS high")
+    upper = upper.selectExpr("*", "explode(sequence(0, high)) AS low")
+    tile = ["low", "high"]
+    met = lower.repartition(tasks, *tile).join(upper.repartition(tasks, *tile).hint("merge"), tile)
+    in_order = "a.station_id1 < b.station_id2"
+    sides = list(zip(first.columns, second.columns))
+    return met.where(f"low < high OR {in_order}").selectExpr(
+        *[f"if({in_order}, a.{one}, b.{two}) AS {one}" for one, two in sides],
+        *[f"if({in_order}, b.{two}, a.{one}) AS {two}" for one, two in sides],
+    )
+
+
 def _first_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[str], n: int
 ) -> DataFrame:

@@ -1,6 +1,12 @@
-"""Local networks: stations joined by chains of close neighbours."""
+"""Groups that chains of close neighbours form: local station networks, and rain events.
+
+Links between points are never listed. Space is cut into cubes so small that all points in one are
+linked anyway, and two cubes are joined as soon as a single link between them turns up. The graph
+therefore has a node per occupied cube, however many points crowd in there.
+"""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,39 +14,25 @@ from pyspark.sql import functions as F
 from skyledger.functions.sphere import SLACK_KM, km_to_chord
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.station_days import station_days
 from skyledger.spatial.box_search import best_pairs, distinct_sites, neighbouring_boxes, with_box
 from skyledger.spatial.grid import CELL, station_points
 from skyledger.workspace import snapshot
 
+# A day's rain is heavy from 10 mm on.
+HEAVY_RAIN = 100
+
 
 def proximity_groups(stations: DataFrame, link_km: float = 10.0) -> DataFrame:
     """Each station's ``group_id``, the smallest id in its group, and ``group_size``.
 
     Stations at most ``link_km`` apart share a group. One without coordinates is a group of one.
-
-    Links between stations are never listed. Space is cut into cubes so small that all stations in
-    one are linked anyway, and two cubes are joined as soon as a single link between them turns
-    up. The graph therefore has a node per occupied cube, however many stations crowd in there.
     """
-    reach = km_to_chord(link_km)
-    side = (reach - SLACK_KM) / math.sqrt(3)
-    if side <= 0:
-        raise ValueError(f"link_km must be positive, not {link_km}")
-    grid = {"reach": F.lit(reach), "side": F.lit(side)}
-    points = snapshot(with_box(station_points(stations).withColumns(grid)))
-    sites = distinct_sites(points, ["box", *CELL, *grid])
-
-    cube_pairs = (
-        neighbouring_boxes(sites)
-        .where("a.box != b.box")
-        .selectExpr("a.lead.station_id AS node1", "b.lead.station_id AS node2", "reach", "a", "b")
-    )
-    links = best_pairs(sites, cube_pairs, any_pair=True).select("node1", "node2")
-
+    points = _in_cubes(station_points(stations), link_km)
     cubes = snapshot(
         points.groupBy("box")
         .agg(F.min("station_id").alias("node"), F.count("*").alias("stations"))
-        .join(connected_components(links), "node", "left")
+        .join(connected_components(_cube_links(points, "lead.station_id")), "node", "left")
         .selectExpr("box", "coalesce(component, node) AS group_id", "stations")
     )
     sizes = cubes.groupBy("group_id").agg(F.sum("stations").alias("group_size"))
@@ -50,3 +42,59 @@ def proximity_groups(stations: DataFrame, link_km: float = 10.0) -> DataFrame:
     return grouped.unionByName(
         alone.selectExpr("station_id", "station_id AS group_id", "1L AS group_size")
     )
+
+
+def rain_events(daily: DataFrame, stations: DataFrame, link_km: float = 100.0) -> DataFrame:
+    """One row per event: trusted station-days of heavy rain, chained in space and time.
+
+    Two of them are linked if they are at most a day and ``link_km`` apart. An event is named by its
+    ``start_date`` and the ``first_station`` of that day. Stations without coordinates take no part.
+
+    Each station-day stands in two layers, that of its day and that of the next. All points of a
+    layer are then close enough in time, and a station-day ties its two layers together.
+    """
+    layered = (
+        station_days(daily.where(F.col("element_value") >= HEAVY_RAIN), ["PRCP"])
+        .join(station_points(stations), "station_id")
+        .selectExpr("*", "station_id AS station", "explode(array(obs_date, obs_date + 1)) AS layer")
+        # The search for links tells points apart by this column alone.
+        .withColumn("station_id", F.concat_ws(" ", "layer", "station"))
+    )
+    points = _in_cubes(layered, link_km, ["layer"])
+    overnight = points.groupBy("station", "obs_date").agg(F.min("box"), F.max("box"))
+    links = _cube_links(points, "box", ["layer"]).union(overnight.drop("station", "obs_date"))
+    events = connected_components(links).toDF("box", "event")
+    return (
+        join_lookup(points.where("layer = obs_date"), events, ["box"])
+        .groupBy(F.coalesce("event", "box").alias("event"))
+        .agg(
+            F.expr("min(obs_date) AS start_date"),
+            F.expr("min(struct(obs_date, station)).station AS first_station"),
+            F.expr("max(obs_date) AS end_date"),
+            F.expr("count(DISTINCT station) AS num_stations"),
+            F.expr("count(*) AS num_station_days"),
+            F.expr("sum(prcp) AS total_rain"),
+            F.expr("max(prcp) AS peak_rain"),
+        )
+        .drop("event")
+    )
+
+
+def _in_cubes(points: DataFrame, link_km: float, within: Sequence[str] = ()) -> DataFrame:
+    reach = km_to_chord(link_km)
+    side = (reach - SLACK_KM) / math.sqrt(3)
+    if side <= 0:
+        raise ValueError(f"link_km must be positive, not {link_km}")
+    grid = {"reach": F.lit(reach), "side": F.lit(side)}
+    return snapshot(with_box(points.withColumns(grid), within))
+
+
+def _cube_links(points: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """The pairs of cubes with a link between them, each cube as the field ``name`` of its box."""
+    sites = distinct_sites(points, [*within, "box", *CELL, "reach", "side"])
+    cube_pairs = (
+        neighbouring_boxes(sites, within)
+        .where("a.box != b.box")
+        .selectExpr(f"a.{name} AS node1", f"b.{name} AS node2", "reach", "a", "b")
+    )
+    return best_pairs(sites, cube_pairs, any_pair=True).select("node1", "node2")

@@ -1,18 +1,19 @@
 """Finding and removing the steps that a new instrument or site puts into a temperature series.
 
-Neighbours share their weather, so the difference between two neighbours' monthly means is flat
+Neighbours share their weather, so the difference between their temperatures on the same day is flat
 unless something changed at one of them. After the pairwise method of Menne and Williams (2009):
 
-1. Each station's own seasonal cycle is taken out of its series.
-2. The series is compared with its nearest neighbours among the stations of the same year. A moving
-   two-sample t-test measures the step in each difference series at every month.
-3. A change at a neighbour shows in one comparison only. So a step is blamed on the station if two
-   comparisons find it significant, and the typical neighbour sees at least half of it. The series
-   by itself counts as one comparison, which settles the blame where there is a single neighbour.
+1. A station is compared with all that are among its nearest reporting neighbours in some month, on
+   every day that they have in common. The series by itself counts as one more comparison.
+2. At the start of every month, each comparison is fitted with a step and a yearly wave. Few days, a
+   distant neighbour or a record too short to show its seasons only widen the step's standard error,
+   so no month and no neighbour has to be left out.
+3. A change at a neighbour shows in one comparison only. So a step is blamed on the station if one
+   comparison finds it beyond doubt, a second supports it, and the others see over half of it.
 4. The strongest such month of its surroundings is the break.
 
-Earlier months are then shifted to the level of the current instrument. Temperatures are in
-tenths of a degree.
+Earlier months are then shifted to the level of the current instrument. A day's temperature is the
+midpoint of its trusted minimum and maximum, in tenths of a degree.
 """
 
 from dataclasses import dataclass
@@ -20,12 +21,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.climate import fit_yearly_wave
 from skyledger.operators.joins import many_to_many_join
+from skyledger.operators.station_days import DAYS_PER_MONTH, day_slots, station_days
+from skyledger.schemas import TEMPERATURE_ELEMENTS
 from skyledger.spatial.distances import nearest_stations
 from skyledger.workspace import snapshot
 
-_MONTH_NUMBER = "12 * year + month - 1 AS time"
+_PAIR = ("station_id", "neighbour_id", "is_near")
+
+# What the fit needs to know of some days. d is the difference, and c and s are the yearly wave.
+_PRODUCTS = ("dd", "cc", "ss", "cs", "cd", "sd")
+_SUMS = {
+    "n": "count(*)",
+    **{term: f"sum({term})" for term in "dcs"},
+    **{product: f"sum({product[0]} * {product[1]})" for product in _PRODUCTS},
+    "jumps": "count(jump)",
+    "jj": "coalesce(sum(jump * jump), 0)",
+    "months": "1",
+    "mm": "sum(d) * avg(d)",
+}
 
 
 @dataclass(frozen=True)
@@ -33,51 +47,44 @@ class BreakTest:
     """What counts as a break."""
 
     neighbours: int = 8
-    """The size of a station's neighbourhood in each year."""
+    """The size of a station's neighbourhood in each month."""
     max_km: float = 1200.0
-    """Monthly anomalies are no longer alike beyond this distance."""
-    min_days: int = 3
-    """Months with fewer days are too noisy to compare, though they are adjusted."""
+    """A neighbour further away has another climate. It can support a break, but not show one."""
     window_months: int = 36
     """The test looks this far to each side, so it tells breaks apart that are further apart."""
-    min_months: int = 6
-    """The common months that a comparison needs on each side."""
-    min_t: float = 4.0
-    """How many standard errors make a step significant."""
+    same_season_days: float = 4.0
+    """The belief that two stations have the same seasons weighs as much as this many days."""
+    min_t: float = 4.5
+    """How many standard errors put a step beyond doubt."""
+    min_supporting_t: float = 2.5
+    """How many standard errors make a comparison support a step."""
     min_shift: float = 3.0
     """Smaller steps are left alone."""
 
 
-def detect_breaks(
-    monthly: DataFrame, stations: DataFrame, test: BreakTest = BreakTest()
-) -> DataFrame:
+def detect_breaks(daily: DataFrame, stations: DataFrame, test: BreakTest = BreakTest()) -> DataFrame:
     """One row per break: the first ``year`` and ``month`` at the new level, and the ``shift``."""
-    breaks = _tested_months(snapshot(monthly), stations, test).where("shift IS NOT NULL")
-    return breaks.selectExpr(
-        "station_id",
-        "int(time div 12) AS year",
-        "time % 12 + 1 AS month",
-        "shift",
-        "num_neighbours",
-        "num_agreeing",
+    breaks = _tested_months(_months(daily), stations, test).where("shift IS NOT NULL")
+    return _with_year_and_month(breaks).select(
+        "station_id", "year", "month", "shift", "num_neighbours", "num_agreeing"
     )
 
 
-def homogenize(monthly: DataFrame, stations: DataFrame, test: BreakTest = BreakTest()) -> DataFrame:
+def homogenize(daily: DataFrame, stations: DataFrame, test: BreakTest = BreakTest()) -> DataFrame:
     """Every monthly mean with its ``adjustment`` and ``adjusted_temp``.
 
     ``shift`` is the size of a break in its first month, and null in others. ``num_neighbours``
     counts the comparisons that could test the month; where it is 0, a break would go unseen.
     """
-    monthly = snapshot(monthly)
+    months = _months(daily)
     later = (
         Window.partitionBy("station_id")
         .orderBy(F.desc("time"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        monthly.selectExpr("*", _MONTH_NUMBER)
-        .join(_tested_months(monthly, stations, test), ["station_id", "time"], "left")
+        _with_year_and_month(months)
+        .join(_tested_months(months, stations, test), ["station_id", "time"], "left")
         .withColumn("adjustment", F.coalesce(F.sum("shift").over(later), F.lit(0.0)))
         .selectExpr(
             "station_id",
@@ -92,104 +99,130 @@ def homogenize(monthly: DataFrame, stations: DataFrame, test: BreakTest = BreakT
     )
 
 
-def _tested_months(monthly: DataFrame, stations: DataFrame, test: BreakTest) -> DataFrame:
-    """The verdict on each month that can be tested; ``shift`` is set at breaks."""
-    anomalies = snapshot(_anomalies(monthly, test))
-    alone = anomalies.selectExpr("station_id", "time", "anomaly AS difference")
-    comparisons = _differences(anomalies, _neighbours(anomalies, stations, test)).unionByName(
-        alone, allowMissingColumns=True
+def _months(daily: DataFrame) -> DataFrame:
+    """The array ``temps`` and ``mean_temp`` per station and ``time``, the number of a month."""
+    return snapshot(
+        station_days(daily, TEMPERATURE_ELEMENTS)
+        .selectExpr("station_id", "obs_date", "(tmax + tmin) / 2 AS temp")
+        .dropna()
+        .groupBy("station_id", F.expr("12 * year(obs_date) + month(obs_date) - 1 AS time"))
+        .agg(day_slots("temp").alias("temps"), F.avg("temp").alias("mean_temp"))
     )
+
+
+def _with_year_and_month(months: DataFrame) -> DataFrame:
+    return months.selectExpr("*", "int(time div 12) AS year", "time % 12 + 1 AS month")
+
+
+def _tested_months(months: DataFrame, stations: DataFrame, test: BreakTest) -> DataFrame:
+    """The verdict on each month that can be tested; ``shift`` is set at breaks."""
     month = Window.partitionBy("station_id", "time")
+
+    def mean_step(condition: str) -> str:
+        weight = f"if({condition}, 1 / variance, NULL)"
+        return f"sum({weight} * step) / sum({weight})"
+
     votes = (
-        _steps(comparisons, test)
-        .withColumn("agrees", F.col("t") * F.signum(F.sum("t").over(month)) >= test.min_t)
-        .withColumn("step", F.expr("if(neighbour_id IS NULL, NULL, step)"))
+        _steps(_comparisons(months, _neighbours(months, stations, test)), test)
+        .withColumn("t", F.col("t") * F.signum(F.sum("t").over(month)))
+        .withColumn("best_t", F.max("t").over(month))
         .groupBy("station_id", "time")
         .agg(
-            F.expr("count(step) AS num_neighbours"),
-            F.expr("count_if(agrees) AS num_agreeing"),
-            F.expr("median(step) FILTER (WHERE agrees) AS step"),
-            F.expr("median(step) AS typical_step"),
-            F.expr("abs(sum(t)) / sqrt(count(*)) AS strength"),
+            F.expr("count_if(is_near) AS num_neighbours"),
+            F.expr(f"count_if(t >= {test.min_supporting_t}) AS num_agreeing"),
+            F.expr(f"bool_or(is_near AND t >= {test.min_t}) AS is_clear"),
+            F.expr(f"{mean_step(f't >= {test.min_supporting_t}')} AS step"),
+            F.expr(f"{mean_step('t < best_t')} AS others_step"),
+            F.expr("sum(t / sqrt(variance)) / sqrt(sum(1 / variance)) AS strength"),
         )
     )
-    is_carried = (
-        f"num_agreeing >= 2 AND abs(step) >= {test.min_shift}"
-        " AND try_divide(typical_step, step) > 0.5"
-    )
-    surroundings = (
-        Window.partitionBy("station_id")
-        .orderBy("time")
-        .rangeBetween(-test.window_months, test.window_months)
+    is_carried = F.expr(
+        f"is_clear AND num_agreeing >= 2 AND abs(step) >= {test.min_shift}"
+        " AND try_divide(others_step, step) > 0.5"
     )
+    in_time = Window.partitionBy("station_id").orderBy("time")
+    # The months beside a step see part of it, and must not get a chance of their own to be blamed.
+    is_peak = F.col("strength") == F.max("strength").over(in_time.rowsBetween(-3, 3))
+    surroundings = in_time.rangeBetween(-test.window_months, test.window_months)
     is_strongest = F.col("claim") == F.max("claim").over(surroundings)
     return (
-        votes.withColumn("claim", F.expr(f"if({is_carried}, struct(strength, time), NULL)"))
+        votes.withColumn("claim", F.when(is_carried & is_peak, F.struct("strength", "time")))
         .withColumn("shift", F.when(is_strongest, F.col("step")))
         .select("station_id", "time", "shift", "num_neighbours", "num_agreeing")
     )
 
 
-def _anomalies(monthly: DataFrame, test: BreakTest) -> DataFrame:
-    """The departures of the comparable months from their station's seasonal cycle."""
-    points = monthly.where(F.col("num_days") >= test.min_days).selectExpr(
-        "*", "2 * pi() * month / 12 AS angle", "mean_temp AS value"
-    )
-    return points.join(fit_yearly_wave(points, ["station_id"]), "station_id").selectExpr(
-        "station_id",
-        "year",
-        _MONTH_NUMBER,
-        "value - base_level - cos_term * cos(angle) - sin_term * sin(angle) AS anomaly",
-    )
-
-
-def _neighbours(anomalies: DataFrame, stations: DataFrame, test: BreakTest) -> DataFrame:
-    """Each station with every ``neighbour_id`` that is in its neighbourhood in some year."""
+def _neighbours(months: DataFrame, stations: DataFrame, test: BreakTest) -> DataFrame:
+    """Each station with every ``neighbour_id`` that is in its neighbourhood in some month."""
     positions = stations.select("station_id", "latitude", "longitude")
-    reporting = anomalies.select("station_id", "year").distinct().join(positions, "station_id")
-    return snapshot(
-        nearest_stations(reporting, test.neighbours, within=["year"])
-        .where(F.col("distance") <= test.max_km)
-        .select("station_id", "neighbour_id")
-        .distinct()
-    )
+    reporting = months.select("station_id", "time").join(positions, "station_id")
+    nearest = nearest_stations(reporting, test.neighbours, within=["time"])
+    is_near = (F.col("distance") <= test.max_km).alias("is_near")
+    return snapshot(nearest.select("station_id", "neighbour_id", is_near).distinct())
 
 
-def _differences(anomalies: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each station's anomalies minus those of each neighbour. Many may share one neighbour."""
-    theirs = anomalies.selectExpr("station_id AS neighbour_id", "time", "anomaly AS theirs")
+def _comparisons(months: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The sums over the common days of each station, neighbour and month. Many may share one."""
+    theirs = months.selectExpr("station_id AS neighbour_id", "time", "temps AS theirs")
+    paired = many_to_many_join(theirs, neighbours, ["neighbour_id"]).join(
+        months, ["station_id", "time"]
+    )
+    alone = months.withColumn("theirs", F.array_repeat(F.lit(0.0), DAYS_PER_MONTH))
+    angle = f"2 * pi() * (time % 12 + day / {DAYS_PER_MONTH}) / 12"
     return (
-        many_to_many_join(theirs, neighbours, ["neighbour_id"])
-        .join(anomalies, ["station_id", "time"])
-        .selectExpr("station_id", "neighbour_id", "time", "anomaly - theirs AS difference")
+        paired.unionByName(alone, allowMissingColumns=True)
+        # Every later window and grouping is by station too, so this one shuffle serves them all.
+        .repartition("station_id")
+        .selectExpr("*", f"explode(sequence(0, {DAYS_PER_MONTH - 1})) AS day")
+        .selectExpr(
+            *_PAIR,
+            "time",
+            "temps[day] - theirs[day] AS d",
+            "d - (get(temps, day - 1) - get(theirs, day - 1)) AS jump",
+            f"cos({angle}) AS c",
+            f"sin({angle}) AS s",
+        )
+        .where("d IS NOT NULL")
+        .groupBy(*_PAIR, "time")
+        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in _SUMS.items()])
     )
 
 
 def _steps(comparisons: DataFrame, test: BreakTest) -> DataFrame:
-    """The ``step`` in each difference series at each month, and its t statistic ``t``."""
-    pair = ["station_id", "neighbour_id"]
-    in_time = Window.partitionBy(*pair).orderBy("time")
-    sides = {
-        "before": in_time.rangeBetween(-test.window_months, -1),
-        "after": in_time.rangeBetween(0, test.window_months - 1),
-    }
-    measures = {"n": F.count, "mean": F.avg, "var": F.var_pop}
-    # Every later window and grouping is by station too, so this one shuffle serves them all.
-    around = comparisons.repartition("station_id").select(
-        *pair,
-        "time",
-        *[
-            measure("difference").over(window).alias(f"{name}_{side}")
-            for side, window in sides.items()
-            for name, measure in measures.items()
-        ],
+    """The ``step`` of each comparison at each month, its ``variance`` and its statistic ``t``."""
+    keys = [*_PAIR, "time"]
+    in_time = Window.partitionBy(*_PAIR).orderBy("time")
+    sides = (
+        in_time.rangeBetween(-test.window_months, -1),
+        in_time.rangeBetween(0, test.window_months - 1),
     )
-    pooled = "(n_before * var_before + n_after * var_after) / (n_before + n_after - 2)"
-    # The floor keeps the statistic finite when one station is a copy of the other.
-    error = f"sqrt(greatest({pooled}, 0.01D) * (1 / n_before + 1 / n_after))"
-    return around.where(f"least(n_before, n_after) >= {test.min_months}").selectExpr(
-        *pair,
-        "time",
-        "mean_after - mean_before AS step",
-        f"(mean_after - mean_before) / {error} AS t",
+    sums = [F.sum(name).over(sides[side]).alias(f"{name}{side}") for name in _SUMS for side in (0, 1)]
+    # Two levels and the wave take four days. The noise is measured on the rest.
+    around = comparisons.select(*keys, *sums).where("n0 + n1 > 6")
+    centred = around.selectExpr(
+        *keys,
+        "n0 + n1 - 6 AS spare_days",
+        "greatest(months0 + months1 - 4, 0) AS spare_months",
+        "mm0 - d0 * d0 / n0 + mm1 - d1 * d1 / n1 AS mm",
+        "1 / n0 + 1 / n1 AS scarcity",
+        "try_divide(jj0 + jj1, jumps0 + jumps1) AS jj",
+        *[f"{term}1 / n1 - {term}0 / n0 AS {term}" for term in "dcs"],
+        *[f"{a}{b}0 - {a}0 * {b}0 / n0 + {a}{b}1 - {a}1 * {b}1 / n1 AS {a}{b}" for a, b in _PRODUCTS],
+    ).withColumns({name: F.col(name) + test.same_season_days for name in ("cc", "ss")})
+    return centred.selectExpr(
+        *keys,
+        "cc * ss - cs * cs AS determinant",
+        "(cd * ss - sd * cs) / determinant AS cos_term",
+        "(sd * cc - cd * cs) / determinant AS sin_term",
+        "d - cos_term * c - sin_term * s AS step",
+        "cos_term * cd + sin_term * sd AS seasonal",
+        # The floor keeps the statistic finite when one station is a copy of the other.
+        "greatest((dd - seasonal) / spare_days, 1) AS daily_noise",
+        # Weather that lasts makes several days count as one. It shows in small day-to-day jumps,
+        # or, given a good six months, in means that scatter more than their days explain.
+        "daily_noise * (try_divide(4 * daily_noise, jj) - 1) AS lasting_noise",
+        "(mm - seasonal + 6 * daily_noise) / (spare_months + 6) AS monthly_noise",
+        "(c * c * ss - 2 * c * s * cs + s * s * cc) / determinant AS season_doubt",
+        "greatest(daily_noise, lasting_noise, monthly_noise) * (scarcity + season_doubt) variance",
+        "step / sqrt(variance) AS t",
     )

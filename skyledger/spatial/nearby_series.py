@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sphere import AXES
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.station_days import station_days, trusted_readings
+from skyledger.operators.station_days import DAYS_PER_MONTH, day_slots, station_days, trusted_readings
 from skyledger.schemas import TEMPERATURE_ELEMENTS
 from skyledger.spatial.grid import pairs_within, station_points, suffixed
 from skyledger.workspace import snapshot
 
-_DAYS_PER_MONTH = 31
-
 
 def fill_tmax_from_neighbours(
     daily: DataFrame, stations: DataFrame, radius_km: float = 25.0
@@ -58,37 +56,50 @@ def pair_temperature_correlation(
 
     A pair needs ``min_days`` common days. The correlation is null if either series is constant.
 
-    Series travel as one array per station and month, joined on cube and month. Their days are
-    unpacked only inside the task that sums them, so no pair of days is ever shuffled.
+    A station with enough days travels as one row, which the calendar bounds, so each pair is matched
+    once. Bit masks count its common days, and only a pair with enough of them is unpacked.
     """
-    months = snapshot(_monthly_maxima(daily).join(station_points(stations), "station_id"))
-    first, second = (suffixed(months, suffix, ["month"]) for suffix in "12")
+    series = snapshot(
+        _series_of_maxima(daily, min_days).join(station_points(stations), "station_id")
+    )
+    common_months = """filter(
+        map_values(map_zip_with(
+            map_from_entries(months1), map_from_entries(months2), (month, a, b) -> struct(
+                bit_count(a.mask & b.mask) AS days, a.tmax AS tmax1, b.tmax AS tmax2))),
+        month -> month.days > 0)"""
     common_days = (
-        pairs_within(first, second, radius_km, on=["month"])
+        pairs_within(suffixed(series, "1"), suffixed(series, "2"), radius_km)
         .where("station_id1 < station_id2")
-        .selectExpr("*", f"explode(sequence(0, {_DAYS_PER_MONTH - 1})) AS day")
+        .selectExpr("station_id1", "station_id2", "distance", f"explode(array({common_months})) months")
+        .where(f"reduce(months.days, 0, (sum, days) -> sum + days) >= {min_days}")
+        .selectExpr("* EXCEPT (months)", "inline(months)")
+        .selectExpr("*", f"explode(sequence(0, {DAYS_PER_MONTH - 1})) AS day")
         .selectExpr("station_id1", "station_id2", "distance", "tmax1[day] AS a", "tmax2[day] AS b")
         .dropna()
     )
     pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    return (
-        common_days.groupBy("station_id1", "station_id2")
-        .agg(
-            F.expr("max(distance) AS distance"),
-            F.expr("count(*) AS num_days"),
-            F.expr("avg(a - b) AS mean_difference"),
-            F.expr(f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL) AS correlation"),
-        )
-        .where(F.col("num_days") >= min_days)
+    return common_days.groupBy("station_id1", "station_id2").agg(
+        F.expr("max(distance) AS distance"),
+        F.expr("count(*) AS num_days"),
+        F.expr("avg(a - b) AS mean_difference"),
+        F.expr(f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL) AS correlation"),
     )
 
 
-def _monthly_maxima(daily: DataFrame) -> DataFrame:
-    """The array ``tmax`` per station and month: each day's largest trusted maximum, or null."""
-    slots = [f"max(if(day = {day + 1}, element_value, NULL))" for day in range(_DAYS_PER_MONTH)]
+def _series_of_maxima(daily: DataFrame, min_days: int) -> DataFrame:
+    """The ``months`` of each station with enough days: their trusted maxima, and a mask of those."""
     return (
         trusted_readings(daily, ["TMAX"])
-        .selectExpr("*", "trunc(obs_date, 'month') AS month", "day(obs_date) AS day")
-        .groupBy("station_id", "month")
-        .agg(F.expr(f"array({', '.join(slots)}) AS tmax"))
+        .groupBy("station_id", F.trunc("obs_date", "month").alias("month"))
+        .agg(
+            day_slots("element_value").alias("tmax"),
+            F.expr("bit_or(shiftleft(1L, day(obs_date))) AS mask"),
+        )
+        .groupBy("station_id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(month, struct(mask, tmax)))) AS months"),
+            F.expr("sum(bit_count(mask)) AS num_days"),
+        )
+        .where(F.col("num_days") >= min_days)
+        .drop("num_days")
     )

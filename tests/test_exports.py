@@ -75,22 +75,29 @@ def test_a_short_export_is_noticed(spark, tmp_path):
         ("export_yearly_country_rainfall", True),
     ],
 )
-def test_job_exports_its_result_once(spark, sample_dir, tmp_path, name, single_file):
+def test_job_exports_its_result_once(spark, sample_dir, tmp_path, snapshot_plans, name, single_file):
     output = f"{tmp_path}/out"
     result = JOBS[name](spark, sample_dir, output).drop("rain_rank")
     assert len(csv_rows(output, single_file)) == result.count() > 0
     assert rows_of(exports.read_export(spark, output, result.schema)) == rows_of(result)
 
     before = contents(output)
+    snapshot_plans.clear()
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         JOBS[name](spark, sample_dir, output)
     assert contents(output) == before
+    assert snapshot_plans == []
 
 
-def test_distances_are_exported_nearest_first(spark, sample_dir, tmp_path):
-    JOBS["export_station_pair_distances"](spark, sample_dir, f"{tmp_path}/out")
+@pytest.mark.parametrize("one_file", [True, False])
+def test_distances_are_exported_nearest_first(
+    spark, sample_dir, tmp_path, many_tasks, snapshot_plans, one_file
+):
+    JOBS["export_station_pair_distances"](spark, sample_dir, f"{tmp_path}/out", one_file=one_file)
     distances = [float(row[-1]) for row in csv_rows(tmp_path / "out")]
     assert distances == sorted(distances)
+    assert (len(list(tmp_path.glob("out/*.csv"))) == 1) == one_file
+    assert snapshot_plans == []
 
 
 def test_rainfall_is_exported_wettest_first(spark, sample_dir, tmp_path):

@@ -4,11 +4,13 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.plans.neighbours import homogenize_temperature_series
-from skyledger.plans.shared_sql import STATION_DAYS
+from skyledger.plans.neighbours import homogenize_temperature_series, temperature_breakpoints
+from skyledger.plans.shared_sql import LOCATED, STATION_DAYS, distance_km
+from skyledger.sources.tables import read_table, write_table
 from skyledger.spatial.homogenization import detect_breaks, homogenize
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, fetch
 from tests.made_up import frame, rows_of
 
 # Station: the first month at each new level, and the size of the step.
@@ -21,12 +23,22 @@ PLANTED = {
 UNPROVABLE = {"lonely0": {(2005, 1): 30}}
 
 
+def month_of_readings(station, year, month, mean, num_days):
+    rng = random.Random(f"{station} {year} {month}")
+    noise = [rng.gauss(0, 8) for _ in range(num_days)]
+    return [
+        (station, f"{year}{month:02d}{day:02d}", element, mean + error - sum(noise) / num_days + side)
+        for day, error in enumerate(noise, 1)
+        for element, side in (("TMIN", -40), ("TMAX", 40))
+    ]
+
+
 @pytest.fixture(scope="module")
 def network(spark):
-    """Monthly means, stations, and what the means would be with today's instruments."""
+    """Readings, stations, and what the monthly means would be with today's instruments."""
     rng = random.Random(11)
     months = [(year, month) for year in range(2000, 2012) for month in range(1, 13)]
-    monthly, stations, truth = [], [], {}
+    daily, stations, truth = [], [], {}
     for region, size, latitude in (("town", 7, 45.0), ("island", 2, 0.0), ("lonely", 1, -45.0)):
         # The whole region warms, and has one sudden change of climate. Neither is a break.
         weather = {(y, m): rng.gauss(0, 20) + 2 * (y - 2000) + 25 * (y > 2006) for y, m in months}
@@ -39,16 +51,16 @@ def network(spark):
                 true = 30 * number + season + weather[when] + rng.gauss(0, 2)
                 error = -sum(size for start, size in steps.items() if when < start)
                 if when in steps or rng.random() > 0.05:
-                    monthly.append((station, *when, true + error, 28))
+                    daily += month_of_readings(station, *when, true + error, 28)
                     truth[station, *when] = true
-    monthly += [("unlisted", 2000, 1, 5.0, 28), ("town0", 1999, 12, 900.0, 1)]
-    schema = "station_id string, year int, month int, mean_temp double, num_days bigint"
-    return frame(spark, schema, monthly), frame(spark, "stations", stations), truth
+    daily += month_of_readings("unlisted", 2000, 1, 5, 28)
+    daily += month_of_readings("town0", 1999, 12, 900, 1)
+    return frame(spark, "daily", daily), frame(spark, "stations", stations), truth
 
 
 def test_planted_breaks_are_found_and_no_others(network):
-    monthly, stations, _ = network
-    found = rows_of(detect_breaks(monthly, stations).select("station_id", "year", "month", "shift"))
+    daily, stations, _ = network
+    found = rows_of(detect_breaks(daily, stations).select("station_id", "year", "month", "shift"))
     assert found == [
         (station, *when, pytest.approx(size, abs=1.5))
         for station, steps in PLANTED.items()
@@ -57,9 +69,9 @@ def test_planted_breaks_are_found_and_no_others(network):
 
 
 def test_adjusted_series_match_the_current_instrument(network):
-    monthly, stations, truth = network
-    adjusted = homogenize(monthly, stations).collect()
-    assert len(adjusted) == monthly.count()
+    daily, stations, truth = network
+    adjusted = homogenize(daily, stations).collect()
+    assert len(adjusted) == len(truth) + 2
     for row in adjusted:
         if row.station_id in PLANTED:
             assert row.adjusted_temp == pytest.approx(truth[row[:3]], abs=2)
@@ -67,6 +79,52 @@ def test_adjusted_series_match_the_current_instrument(network):
             assert (row.adjustment, row.adjusted_temp) == (0, row.mean_temp)
 
 
+def test_both_jobs_find_steps_that_are_planted_in_the_sample(spark, network_dir, tmp_path):
+    # Every eighth station reads 2 °C too cold up to the middle of its record. A witness is a close
+    # neighbour with ten common days on either side.
+    planted = fetch(
+        f"""
+        WITH days AS (SELECT * FROM {STATION_DAYS} WHERE tmax + tmin IS NOT NULL),
+        steps AS (
+            SELECT station_id, date_trunc('month', quantile_disc(obs_date, 0.5)) AS start
+            FROM days JOIN {LOCATED} USING (station_id) GROUP BY station_id HAVING count(*) >= 90
+            QUALIFY row_number() OVER (ORDER BY md5(station_id)) % 8 = 0),
+        witnesses AS (
+            SELECT steps.station_id, b.station_id AS witness
+            FROM steps JOIN {LOCATED} a USING (station_id) JOIN days own USING (station_id)
+            JOIN days theirs USING (obs_date) JOIN {LOCATED} b ON b.station_id = theirs.station_id
+            WHERE a.station_id <> b.station_id AND {distance_km("a", "b")} < 100
+            GROUP BY ALL HAVING least(count_if(obs_date < start), count_if(obs_date >= start)) >= 10)
+        SELECT station_id, strftime(start, '%Y%m%d'), count(witness)
+        FROM steps LEFT JOIN witnesses USING (station_id) GROUP BY ALL""",
+        network_dir,
+    )
+    steps = frame(spark, "station_id string, start string, witnesses bigint", planted)
+    daily, data_dir = read_table(spark, network_dir, "daily"), str(tmp_path)
+    error = F.expr("if(date < start AND element IN ('TMIN', 'TMAX'), 20, 0)")
+    spoilt = daily.join(steps, "station_id", "left")
+    write_table(spoilt.withColumn("element_value", daily.element_value - error), data_dir, "daily")
+    write_table(read_table(spark, network_dir, "stations"), data_dir, "stations")
+
+    breaks = temperature_breakpoints(spark, data_dir).collect()
+    shifts = {(row.station_id, f"{row.year}{row.month:02d}01"): row.shift for row in breaks}
+    found = [row for row in planted if 12 < shifts.get(row[:2], 0) < 28]
+    witnessed = [row for row in planted if row[2] >= 2]
+    false_alarms = {row.station_id for row in breaks} - {row[0] for row in planted}
+    series = homogenize_temperature_series(spark, data_dir).collect()
+    assert len(found) >= 0.3 * len(planted)
+    assert len(set(found) & set(witnessed)) >= 0.7 * len(witnessed) > 10
+    assert len(false_alarms) <= 0.01 * len({row.station_id for row in series})
+
+    starts = {station: start for station, start, _ in found}
+    errors = [
+        abs(row.adjustment - 20 * (f"{row.year}{row.month:02d}01" < starts[row.station_id]))
+        for row in series
+        if row.station_id in starts
+    ]
+    assert sum(errors) / len(errors) < 2
+
+
 def test_every_monthly_mean_comes_back(spark, data_dir):
     series = homogenize_temperature_series(spark, data_dir)
     restored = series.selectExpr(
