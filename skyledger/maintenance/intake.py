@@ -1,15 +1,16 @@
-"""Loading year files into a clean table, with a quarantine for the lines that fail a check."""
+"""Storing what passes a check as a clean table, with a quarantine for what fails."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.columns import with_year
+from skyledger.operators.screening import PASSED, screen_observations
 from skyledger.operators.validation import ACCEPTED, with_outcome
 from skyledger.schemas import OBSERVATION_SCHEMA
 from skyledger.sources.stored_table import StoredTable
 from skyledger.sources.tables import gathered_by
 from skyledger.sources.year_files import parse_observations
-from skyledger.workspace import snapshot
+from skyledger.workspace import new_folder
 
 
 def accepted_table(spark: SparkSession, path: str) -> StoredTable:
@@ -26,8 +27,30 @@ def validate_and_store(
     lines: DataFrame, stations: DataFrame, accepted: StoredTable, quarantine: StoredTable
 ) -> DataFrame:
     """Replace both tables with the ``file_name`` and ``line`` rows, and count their outcomes."""
-    checked = snapshot(with_outcome(lines, stations))
+    checked = _staged(with_outcome(lines, stations))
     passed = F.col("outcome") == ACCEPTED
     accepted.replace(gathered_by(with_year(parse_observations(checked.where(passed))), "year"))
     quarantine.replace(checked.where(~passed).hint("rebalance"))
     return checked.groupBy("file_name", "outcome").agg(F.count("*").alias("num_lines"))
+
+
+def screened_table(spark: SparkSession, path: str) -> StoredTable:
+    """Daily values with the outcome of their screening, by year."""
+    schema = "station_id string, obs_date date, element string, element_value double, outcome string"
+    return StoredTable(spark, path, f"{schema}, year int", by_year=True)
+
+
+def screen_and_store(daily: DataFrame, passed: StoredTable, quarantine: StoredTable) -> None:
+    """Replace both tables with the daily values that are plausible, and with those that are not."""
+    checked = _staged(screen_observations(daily)).withColumn("year", F.year("obs_date"))
+    has_passed = F.col("outcome") == PASSED
+    passed.replace(gathered_by(checked.where(has_passed), "year"))
+    quarantine.replace(gathered_by(checked.where(~has_passed), "year"))
+
+
+def _staged(checked: DataFrame) -> DataFrame:
+    """The rows, stored once with a folder per outcome, so that each reader opens only its own."""
+    spark = checked.sparkSession
+    path = new_folder(spark, "checked")
+    checked.write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.maintenance import intake
 from skyledger.operators import enrichment, inventory, quality, station_days, stats, unpaired
 from skyledger.operators.columns import exclude_elements, filter_elements, stacked
 from skyledger.plans.stations import enriched_stations
@@ -100,3 +101,14 @@ def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the days reported and the longest gap per station, core element and year."""
     return station_days.record_completeness(read_table(spark, data_dir, "daily"))
+
+
+def screen_observations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the physically plausible daily values, quarantine the rest, and return them all."""
+    output_dir = output_dir or new_folder(spark, "screened")
+    passed = intake.screened_table(spark, f"{output_dir}/passed")
+    quarantine = intake.screened_table(spark, f"{output_dir}/quarantine")
+    intake.screen_and_store(read_table(spark, data_dir, "daily"), passed, quarantine)
+    return passed.read().union(quarantine.read()).drop("year")

@@ -106,3 +106,39 @@ SELECT station_id, element, year, CAST(count(*) AS INT) AS days_reported,
        count(*) / max(year_days) AS completeness,
        CAST(greatest(max(gap), max(year_days) - max(d)) AS INT) AS longest_gap
 FROM gaps GROUP BY ALL"""
+
+SCREEN_OBSERVATIONS = f"""
+WITH days AS (
+    SELECT station_id, {OBS_DATE} AS obs_date, element,
+           if(element = 'TMIN', min(element_value), max(element_value)) AS element_value
+    FROM daily
+    WHERE station_id IS NOT NULL AND {OBS_DATE} IS NOT NULL AND element IN {CORE}
+      AND element_value <> -9999
+    GROUP BY 1, 2, 3),
+temps AS (FROM days WHERE element IN ('TMIN', 'TMAX') AND element_value BETWEEN -900 AND 600),
+medians AS (
+    SELECT station_id, element, month(obs_date) AS month, median(element_value) AS median
+    FROM temps GROUP BY ALL HAVING count(*) >= 20),
+inverted AS (
+    SELECT station_id, obs_date, true AS is_inverted FROM temps GROUP BY 1, 2
+    HAVING max(element_value) FILTER (element = 'TMIN') > max(element_value) FILTER (element = 'TMAX')),
+spikes AS (
+    SELECT t.station_id, t.obs_date, t.element, true AS is_spike
+    FROM temps t JOIN temps n USING (station_id, element)
+    WHERE abs(t.obs_date - n.obs_date) = 1
+    GROUP BY 1, 2, 3
+    HAVING count(*) = 2 AND (min(t.element_value - n.element_value) >= 250
+                             OR max(t.element_value - n.element_value) <= -250))
+SELECT d.*,
+       CASE WHEN d.element NOT IN ('TMIN', 'TMAX')
+                 THEN if(element_value < 0, 'impossible', 'passed')
+            WHEN element_value NOT BETWEEN -900 AND 600 THEN 'impossible'
+            WHEN is_spike THEN 'spike'
+            WHEN is_inverted THEN 'inverted'
+            WHEN abs(element_value - median) > 200 THEN 'outlier'
+            ELSE 'passed' END AS outcome
+FROM days d
+LEFT JOIN spikes USING (station_id, obs_date, element)
+LEFT JOIN inverted USING (station_id, obs_date)
+LEFT JOIN medians m
+       ON m.station_id = d.station_id AND m.element = d.element AND m.month = month(d.obs_date)"""
