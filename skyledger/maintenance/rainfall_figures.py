@@ -1,6 +1,6 @@
 """Stored rainfall figures per year and country, refreshed only where updates fall."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import year_of
@@ -10,6 +10,7 @@ from skyledger.operators.rainfall import yearly_country_rainfall
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.sources.stored_table import StoredTable, snapshot_with_years
 from skyledger.sources.tables import gathered_by
+from skyledger.workspace import snapshot
 
 
 def figures_table(spark: SparkSession, path: str) -> StoredTable:
@@ -29,16 +30,19 @@ def refresh_figures(
     """Recompute the years that the feed touches, from ``daily`` with the feed applied.
 
     ``updates`` must hold every update that is not yet part of ``daily``. Years are recomputed
-    rather than adjusted by differences, so a repeated run gives the same figures.
+    rather than adjusted by differences, and only those that come out differently are written. A
+    repeated run therefore writes nothing.
     """
     latest, years = snapshot_with_years(with_year(latest_updates(_rain(updates))))
     if not years:
         return
-    known_years = [year for year in years if year is not None]
-    is_touched = F.nvl2(year_of(), year_of().isin(known_years), F.lit(None in years))
-    readings = _rain(daily).where(is_touched).select(*OBSERVATION_KEY, "element_value")
+    touched = _rain(daily).where(_is_among(year_of(), years))
+    readings = touched.select(*OBSERVATION_KEY, "element_value")
     updated = apply_updates(readings, latest)
-    figures.replace(gathered_by(yearly_country_rainfall(updated, stations), "year"), years)
+    fresh = snapshot(yearly_country_rainfall(updated, stations))
+    _, years = snapshot_with_years(_differences(figures.read(years), fresh))
+    if years:
+        figures.replace(gathered_by(fresh.where(_is_among(F.col("year"), years)), "year"), years)
 
 
 def compare_figures(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -57,5 +61,18 @@ def compare_figures(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The country-years that one version lacks, or that differ by more than the order of a sum."""
+    is_same = """count(*) = 2 AND min(num_values) = max(num_values)
+        AND coalesce(max(avg_rain) - min(avg_rain) <= 1e-12 * max(abs(avg_rain) + 1), true)"""
+    compared = old.unionByName(new).groupBy("year", "country_code")
+    return compared.agg(F.expr(is_same).alias("is_same")).where("NOT is_same")
+
+
+def _is_among(year: Column, years: list[int | None]) -> Column:
+    known_years = [known for known in years if known is not None]
+    return F.nvl2(year, year.isin(known_years), F.lit(None in years))
+
+
 def _rain(observations: DataFrame) -> DataFrame:
     return filter_elements(observations, ["PRCP"])

@@ -4,8 +4,9 @@ Run again on the same ``output_dir``, they carry on with the table that is store
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.maintenance import archive, rainfall_figures, station_list
+from skyledger.maintenance import archive, history, rainfall_figures, station_list
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import new_folder
 
@@ -40,9 +41,36 @@ def refresh_yearly_rainfall(
 ) -> DataFrame:
     """Refresh the stored country rainfall from the update feed, and show it before and after."""
     daily, updates, stations = read_tables(spark, data_dir, "daily", "daily_updates", "stations")
-    table = rainfall_figures.figures_table(spark, output_dir or new_folder(spark, "rainfall"))
+    output_dir = output_dir or new_folder(spark, "rainfall")
+    before = rainfall_figures.figures_table(spark, f"{output_dir}/before")
+    current = rainfall_figures.figures_table(spark, output_dir)
+    if not before.exists():
+        rainfall_figures.store_figures(before, daily, stations)
+    if not current.exists():
+        current.replace(before.read())
+    rainfall_figures.refresh_figures(current, daily, updates, stations)
+    return rainfall_figures.compare_figures(before.read(), current.read())
+
+
+def observation_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each observation with its period of validity, and return them."""
+    table = history.history_table(spark, output_dir or new_folder(spark, "history"))
+    daily, updates = read_tables(spark, data_dir, "daily", "daily_updates")
+    table.replace(history.observation_versions(daily, updates))
+    return table.read().drop("year")
+
+
+def archive_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    moment: str = "2018-01-05T00:00:00Z",
+) -> DataFrame:
+    """Read the archive as it stood at a moment from the history, which is stored if it is absent."""
+    table = history.history_table(spark, output_dir or new_folder(spark, "history"))
     if not table.exists():
-        rainfall_figures.store_figures(table, daily, stations)
-    before = table.read()
-    rainfall_figures.refresh_figures(table, daily, updates, stations)
-    return rainfall_figures.compare_figures(before, table.read())
+        observation_history(spark, data_dir, table.path)
+    versions = history.archive_as_of(table, F.lit(moment).cast("timestamp"))
+    return versions.drop("valid_from", "valid_to", "year")

@@ -1,5 +1,7 @@
 """Stored tables survive repeated, reordered and interrupted updates."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger.maintenance import archive, intake, rainfall_figures, station_list
@@ -46,15 +48,20 @@ def content(table):
     return rows_of(archive.current_observations(table).select("date", "element_value", "update_id"))
 
 
-def test_a_merge_rewrites_only_the_years_that_change(table):
-    untouched = table.current_paths([2015])
-    merge(table, FEED)
+def test_a_merge_adds_its_news_and_compaction_rewrites_only_their_years(table):
+    stored, untouched = table.current_paths(), table.current_paths([2015])
+    for _ in range(2):
+        merge(table, FEED)
+        assert content(table) == MERGED
+        assert (table.current_paths(), table.additions().count()) == (stored, 4)
+
+    archive.compact_archive(table)
     assert content(table) == MERGED
     assert table.current_paths([2015]) == untouched
 
     merged = table.current_paths()
     merge(table, FEED)
-    assert table.current_paths() == merged
+    assert (table.current_paths(), table.addition_paths()) == (merged, [])
 
 
 def test_an_older_update_in_a_later_feed_changes_nothing(table):
@@ -101,6 +108,17 @@ def test_a_refresh_can_empty_a_year_and_leaves_the_others_alone(spark, tmp_path)
     assert figures.current_paths([2015]) == untouched
 
 
+@pytest.mark.parametrize("job", [updates.refresh_yearly_rainfall, loading.run_full_analysis])
+def test_a_second_run_returns_the_same_rows_and_writes_nothing(spark, sample_dir, tmp_path, job):
+    def files():
+        shared = Path(spark.conf.get("spark.checkpoint.dir")).glob("sources-*")
+        return {path: path.stat().st_mtime_ns for path in [*tmp_path.rglob("*"), *shared]}
+
+    first, written = rows_of(job(spark, sample_dir, str(tmp_path))), files()
+    assert rows_of(job(spark, sample_dir, str(tmp_path))) == first
+    assert files() == written
+
+
 def test_an_edition_is_merged_once_and_conflicts_are_set_aside(spark, tmp_path):
     disputed = [station_line(name, lat) for name in ("new-torn", "torn") for lat in (7.0, 8.0)]
     lines = [station_line(name, 1.0) for name in ("same", "same", "moved", "new")] + disputed
