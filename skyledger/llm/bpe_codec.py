@@ -1,9 +1,9 @@
 """Byte-level BPE for a batch of texts, by forced-boundary splitting.
 
-If two bytes never stand side by side within any token of the vocabulary, no merge can join them, and
-every encoding has a boundary there. The fragments between such boundaries are encoded on their own
-and their tokens concatenated. Fragments are short and recur, so each distinct one is merged once,
-and all of them at the same time.
+If two bytes never stand side by side within any token of the vocabulary, no merge can join them,
+and every encoding has a boundary there. The fragments between such boundaries are encoded on their
+own and their tokens concatenated. Fragments are short and recur, so each distinct one is merged
+once, and all of them at the same time.
 """
 
 import json
@@ -35,7 +35,9 @@ _FIRST_ADDED = 0x100 + len(_UNPRINTABLE)
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
-    int.from_bytes(chr(point).encode()[-2:]) for point in range(0x80, 0x3001) if chr(point).isspace()
+    int.from_bytes(
+        chr(point).encode()[-2:]
+    ) for point in range(0x80, 0x3001) if chr(point).isspace()
 ]
 _NO_MERGE = np.iinfo(np.int32).max
 _PROBE = "It's a  probe,\n\n\t12 é  \r\n end. "
@@ -95,13 +97,13 @@ class Codec:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def forced_boundaries(self, letters: np.ndarray, is_last: np.ndarray) -> np.ndarray:
-        """Where fragments start: with each word, and between bytes that no token has side by side."""
+        """Where fragments start: with each word, and between bytes that no token joins."""
         letters = np.minimum(letters, _FIRST_ADDED)
         is_joinable = self._joinable[letters[:-1], letters[1:], is_last[1:].view(np.uint8)]
         return np.flatnonzero(np.append(len(letters) > 0, is_last[:-1] | ~is_joinable))
 
     def _spell(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The byte-level letters of all pieces, which of them end a word, and each piece's start."""
+        """The byte-level letters of all pieces, which end a word, and each piece's start."""
         words, counts = [], [0]
         for piece in pieces.to_pylist():
             for part in self._added_pattern.split(piece.decode(errors="replace")):
@@ -148,7 +150,9 @@ class Codec:
         exists = (at >= 0) & (rights > lefts) & (owners[lefts] == owners[rights])
         return np.where(exists, self._pair_ranks[at], _NO_MERGE)
 
-    def _index_letters(self, vocabulary: dict[str, int], suffix: str, added: dict[str, int]) -> None:
+    def _index_letters(
+        self, vocabulary: dict[str, int], suffix: str, added: dict[str, int]
+    ) -> None:
         """Tables by letter, each for a letter within a word and for one that ends it."""
         self._letter_ids = np.zeros((2, _FIRST_ADDED + len(added)), np.int32)
         self._letter_ids[:, _FIRST_ADDED:] = list(added.values())
@@ -176,7 +180,7 @@ class Codec:
     def _index_spellings(
         self, vocabulary: dict[str, int], added: dict[str, int], is_byte_level: bool
     ) -> None:
-        """Without a decoder, the format joins the tokens with spaces, spelled as they are listed."""
+        """Without a decoder, the format joins the tokens with spaces, spelled as listed."""
         spellings = [b""] * (max([*vocabulary.values(), *added.values()]) + 1)
         for token, token_id in (vocabulary | added).items():
             is_bytes = is_byte_level and all(ord(letter) in _BYTE_OF for letter in token)

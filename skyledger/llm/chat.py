@@ -85,7 +85,9 @@ def rotate_perspectives(
 def _in_parts(keyed: DataFrame, part_bytes: int) -> DataFrame:
     """Add ``part``. Only the turns of overlong conversations are sorted to find it."""
     least_weight = -(-part_bytes // TURNS_PER_PART)
-    weighed = keyed.withColumn("weight", F.greatest(F.octet_length("turn.text"), F.lit(least_weight)))
+    weighed = keyed.withColumn(
+        "weight", F.greatest(F.octet_length("turn.text"), F.lit(least_weight))
+    )
     sizes = weighed.groupBy("conversation").agg(F.sum("weight").alias("size"))
     overlong = Lookup(sizes.where(F.col("size") > part_bytes).drop("size"), ["conversation"])
     if overlong.rows.isEmpty():

@@ -71,7 +71,9 @@ def likeness(first: Column | str, second: Column | str, size: int = FINGERPRINT_
 def _fingerprints(columns: list[pa.Array], size: int) -> list[pa.Array]:
     """Fingerprint several text columns. A text that occurs again in any of them is parsed once."""
     texts = pa.concat_arrays(columns).fill_null("").cast(pa.binary()).dictionary_encode()
-    found = [_smallest_hashes(text.as_py().decode(errors="replace"), size) for text in texts.dictionary]
+    found = [
+        _smallest_hashes(text.as_py().decode(errors="replace"), size) for text in texts.dictionary
+    ]
     lists = to_lists(np.concatenate(found), offsets_of([len(hashes) for hashes in found]))
     return [lists.take(rows) for rows in np.split(texts.indices.to_numpy(), len(columns))]
 

@@ -2,9 +2,9 @@
 
 A source's target gives each of its documents an expected number of copies, such as 1.4. Rounding
 each fraction on its own would miss the target by a sum of random errors. The pivotal method
-(Deville and Tillé, 1998) lets two fractions duel instead: mass moves from one to the other until one
-is 0 or 1, in a random direction that keeps both expectations. The mass here is words, so every duel
-keeps the source's total, and only the very last fraction has to be rounded.
+(Deville and Tillé, 1998) lets two fractions duel instead: mass moves from one to the other until
+one is 0 or 1, in a random direction that keeps both expectations. The mass here is words, so every
+duel keeps the source's total, and only the very last fraction has to be rounded.
 
 The duels form a tree. Small groups of documents duel in parallel, and each passes its one
 remaining fraction up to the next level.
@@ -39,9 +39,9 @@ def plan_mix(
     ``source`` and ``source_rank``, its place from 0 by code point with null last. No target exceeds
     ``max_copies`` times its source; the excess goes to the others, by weight.
 
-    Returns per row ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``copies``
-    and ``mix_key``, which :func:`apply_mix` needs. A source misses its target by at most half of
-    one document. The plan depends only on the rows and the seed.
+    Returns per row ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
+    ``copies`` and ``mix_key``, which :func:`apply_mix` needs. A source misses its target by at most
+    half of one document. The plan depends only on the rows and the seed.
 
     Null is a source like any other. A source whose weight is null or not positive gets nothing. A
     text that is null or has no words has size 0 and no copies. Rows that share a source and an id
@@ -138,7 +138,8 @@ def _pivotal_rounding(documents: DataFrame, most_rows: int, seed: int) -> DataFr
         fractions = nodes.selectExpr("origin", f"node div {FAN_IN} AS node", "duels.fraction")
         if FAN_IN ** len(winners) >= most_rows:
             break
-    last = fractions.where("2 * fraction.mass >= fraction.size").select("origin", "fraction.mix_key")
+    nearer_to_one = fractions.where("2 * fraction.mass >= fraction.size")
+    last = nearer_to_one.select("origin", "fraction.mix_key")
     return reduce(DataFrame.union, winners, last).withColumn("extra", F.lit(1))
 
 

@@ -34,14 +34,15 @@ def word_ids(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
 def grams_of(texts: pa.Array, order: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One n-gram for each token of the texts, and the offsets of the texts among them.
 
-    A text's first n-gram starts with the boundary, and each further one with its next word. The last
-    ones are filled up with boundaries. So the second words of a text's n-grams are its tokens.
+    A text's first n-gram starts with the boundary, and each further one with its next word. The
+    last ones are filled up with boundaries. So the second words of a text's n-grams are its tokens.
     """
     words = split_words(texts)
     lengths = np.diff(words.offsets)
     starts = offsets_of(lengths + order)
     framed = np.full(starts[-1], BOUNDARY)
-    framed[ranges(starts[:-1] + 1, lengths)] = word_ids(words.distinct_hashes(), common)[words.indices]
+    ids = word_ids(words.distinct_hashes(), common)
+    framed[ranges(starts[:-1] + 1, lengths)] = ids[words.indices]
     firsts = ranges(starts[:-1], lengths + 1)
     return np.stack([framed[place:][firsts] for place in range(order)]), offsets_of(lengths + 1)
 
@@ -82,8 +83,8 @@ def extended(prefixes: np.ndarray | int, words: np.ndarray) -> np.ndarray:
 def route(grams: np.ndarray, hot: np.ndarray, num_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Each n-gram's shard, and where its proper prefixes stand in ``hot``; -1 for a cold one.
 
-    An n-gram goes by the hash of its shortest prefix that is not hot. A cold context thus lies in one
-    shard with all that follows it, and the successors of a hot one are spread over all shards.
+    An n-gram goes by the hash of its shortest prefix that is not hot. A cold context thus lies in
+    one shard with all that follows it, and the successors of a hot one are spread over all shards.
     """
     prefixes = extended(EMPTY_PREFIX, grams[0])
     places = np.full((len(grams) - 1, grams.shape[1]), -1, np.int32)

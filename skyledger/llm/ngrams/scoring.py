@@ -33,10 +33,10 @@ def score_texts(
 ) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each whole ``text``.
 
-    ``score`` is the text's decimal log probability. ``base_score`` is that by word counts alone, with
-    half a count added to each known token and to one unknown. ``n_known`` counts the tokens that
-    occur in the training texts. A null or empty text has one token, its end. Equal texts and repeated
-    rows score alike, and an empty table stays empty.
+    ``score`` is the text's decimal log probability. ``base_score`` is that by word counts alone,
+    with half a count added to each known token and to one unknown. ``n_known`` counts the tokens
+    that occur in the training texts. A null or empty text has one token, its end. Equal texts and
+    repeated rows score alike, and an empty table stays empty.
     """
     supply_executors(docs.sparkSession)
     is_mappable = model.uri.startswith("file:") and model.num_bytes <= max_mapped_bytes

@@ -53,8 +53,9 @@ def train_language_model(
     its end, and repeated rows each count. An empty table gives a model that knows no token.
 
     The model goes to ``path``, by default a new shared folder, and fails if that exists. Executors
-    write their shards there directly, so it must be a store that pyarrow can open. ``grams_per_shard``
-    bounds the memory of a task, at about 250 bytes each, and does not change any score.
+    write their shards there directly, so it must be a store that pyarrow can open.
+    ``grams_per_shard`` bounds the memory of a task, at about 250 bytes each, and does not change
+    any score.
     """
     if not 2 <= order <= 8:
         raise ValueError("The order must lie between 2 and 8")

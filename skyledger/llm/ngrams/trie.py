@@ -2,8 +2,8 @@
 
 The nodes of a level are sorted by parent and word. *Pointers* say where each node's children start
 in the next level. A child is stored as its word's number plus the last value of the previous
-parent's children, which makes the whole level one rising sequence. To find a word after a context is
-then a successor search for that context's base plus the word's number.
+parent's children, which makes the whole level one rising sequence. To find a word after a context
+is then a successor search for that context's base plus the word's number.
 
 Probabilities are stored as *steps*: whole multiples of 1/32 of their negative decimal logarithm.
 """
@@ -59,7 +59,7 @@ class Smoothing:
 
 
 class Findings(NamedTuple):
-    """What the model knows of n-grams. Row ``d`` is about the context of their first ``d + 1`` words."""
+    """What the model knows of n-grams. In row ``d``, the context is their first d + 1 words."""
 
     # How often the first word occurs.
     counts: np.ndarray
@@ -69,7 +69,9 @@ class Findings(NamedTuple):
     @classmethod
     def unknown(cls, order: int, size: int) -> "Findings":
         shape = (order - 1, size)
-        return cls(np.zeros(size, np.int64), np.full(shape, UNSEEN, np.int16), np.zeros(shape, np.int16))
+        return cls(
+            np.zeros(size, np.int64), np.full(shape, UNSEEN, np.int16), np.zeros(shape, np.int16)
+        )
 
 
 class Trie:
@@ -109,7 +111,8 @@ class Trie:
             cold = successors - np.bincount(parents[is_hot_child], minlength=len(totals))
             columns = prefixes.view(np.int64), elders.view(np.int64), totals, cold
             tally.append([column[is_hot] for column in columns])
-            elders, prefixes, totals, is_hot = prefixes[parents], children, child_totals, is_hot_child
+            elders, prefixes = prefixes[parents], children
+            totals, is_hot = child_totals, is_hot_child
         return trie, np.hstack(tally)
 
     def look_up(self, grams: np.ndarray) -> Findings:
@@ -209,7 +212,8 @@ class Trie:
     def _put_steps(self, name: str, steps: np.ndarray) -> None:
         """One byte each, unless they span over eight decades."""
         self.arrays[f"{name}.least"] = least = steps.min(initial=0, keepdims=True)
-        self.arrays[name] = (steps - least).astype(np.min_scalar_type((steps - least).max(initial=0)))
+        excess = steps - least
+        self.arrays[name] = excess.astype(np.min_scalar_type(excess.max(initial=0)))
 
 
 def _once_per_run(read, indices: np.ndarray) -> np.ndarray:

@@ -51,8 +51,8 @@ class QualityModel:
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``PASS_SCORE`` on, else 0.
 
-    A score depends on the whole text and on nothing else, so equal texts score alike. A text that is
-    null or has no words scores 0. An empty table stays empty. Nothing is shuffled.
+    A score depends on the whole text and on nothing else, so equal texts score alike. A text that
+    is null or has no words scores 0. An empty table stays empty. Nothing is shuffled.
     """
     scored = docs.withColumn("score", model.score(_statistics(docs, "text")))
     return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
@@ -83,15 +83,17 @@ def with_cut(model: QualityModel, docs: DataFrame, reject_share: float) -> Quali
 def fit_to_labels(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> QualityModel:
-    """Learn from ``labels`` (``doc_id``, ``quality``): a text labelled 1 is preferred to one with 0.
+    """Learn from ``labels`` (``doc_id``, ``quality``): quality 1 is preferred to quality 0.
 
     The weights are fitted on at most ``max_rows`` labelled rows, chosen by hash, half of each kind.
     The line is the exact quantile of the strengths of all labelled rows at the share of bad ones.
 
     Labels other than 0 and 1, and those of null or unknown ids, are ignored; of two labels for one
-    id the lower counts. Without both kinds nothing can be learned, and every text with words passes.
+    id the lower counts. Without both kinds nothing can be learned, and every text with words
+    passes.
     """
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    usable = labels.where("quality IN (0, 1)")
+    known = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     examples, seen = measured_snapshot(
         _labelled_statistics(docs, Lookup(known, ["doc_id"])),
         bad=F.count_if(F.col("quality") == 0),
@@ -118,7 +120,7 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _labelled_statistics(docs: DataFrame, labels: Lookup) -> DataFrame:
-    """Few labels pick their texts in place. Many are joined to statistics, so no text is shuffled."""
+    """Few labels pick their texts in place. Many meet the statistics, so no text is shuffled."""
     statistics = _statistics(docs, "text").alias("statistics")
     if labels.is_small:
         labelled = labels.join(docs.select("doc_id", "text"), "inner")

@@ -46,10 +46,10 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
-    Both tables have a long ``id`` and two arrays of one length: distinct integer ``terms`` and their
-    integer ``weights``, which may be negative. A term that a vector lacks weighs 0, so vectors may
-    differ in length, and an empty one scores 0. Ties go to the smaller id. With fewer than ``k``
-    candidates all are returned, and an empty table on either side gives no rows.
+    Both tables have a long ``id`` and two arrays of one length: distinct integer ``terms`` and
+    their integer ``weights``, which may be negative. A term that a vector lacks weighs 0, so
+    vectors may differ in length, and an empty one scores 0. Ties go to the smaller id. With fewer
+    than ``k`` candidates all are returned, and an empty table on either side gives no rows.
 
     A row with a null id or array takes no part. An id must name one vector, and a repeated row
     counts once. A score beyond 64 bits is returned as the nearest that fits.

@@ -71,7 +71,9 @@ class Permutation:
         return F.when(first < self.size, first).otherwise(walked)
 
 
-def assign_shards(rows: DataFrame, num_shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, num_shards: int, key: str = "doc_id", seed: int = 0
+) -> DataFrame:
     """Add ``row_number``, ``shard`` and ``slot``, a row's place in its shard.
 
     All three count from 0 without gaps, and shards differ by at most one row. The result depends

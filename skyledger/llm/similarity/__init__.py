@@ -1,5 +1,6 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-``join`` is the interface. ``shingles`` makes the sets and their size bands, ``neighbourhoods`` splits
-each band into groups between which no link can run, and ``tiles`` compares sets within a group.
+``join`` is the interface. ``shingles`` makes the sets and their size bands, ``neighbourhoods``
+splits each band into groups between which no link can run, and ``tiles`` compares sets within a
+group.
 """

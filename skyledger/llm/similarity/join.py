@@ -49,19 +49,19 @@ class JaccardJoin:
         supply_executors(docs.sparkSession)
         docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
         # Reading the keys back from a snapshot also makes a repeated task cut the same slices.
-        keys, issued = measured_snapshot(issue_tickets(docs, similarity), keys=F.sum(F.size("keys")))
+        keys, issued = measured_snapshot(
+            issue_tickets(docs, similarity), keys=F.sum(F.size("keys"))
+        )
         tickets = snapshot(keys.drop("keys"))
         self._rows = tickets.where("is_home")
         neighbourhoods = find_neighbourhoods(keys, issued["keys"] or 0, tickets)
         holders = tickets.groupBy("ticket", "digest", "size").agg(F.min("doc_id").alias("doc_id"))
         members = holders.where("doc_id IS NOT NULL").join(neighbourhoods, "ticket")
-        self._members, self._most = measured_snapshot(
-            self._dealt(snapshot(members.select("neighbourhood", "doc_id", "size")), "neighbourhood")
-            .where("members > 1")
-            .drop("members"),
-            blocks=F.max("blocks"),
-        )
-        wanted = join_lookup(docs, self._members.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        members = snapshot(members.select("neighbourhood", "doc_id", "size"))
+        dealt = self._dealt(members, "neighbourhood").where("members > 1").drop("members")
+        self._members, self._most = measured_snapshot(dealt, blocks=F.max("blocks"))
+        member_ids = self._members.select("doc_id").distinct()
+        wanted = join_lookup(docs, member_ids, ["doc_id"], "left_semi")
         self._texts = snapshot(wanted.groupBy("doc_id").agg(F.max("text").alias("text")))
 
     def membership(self) -> DataFrame:
@@ -122,11 +122,13 @@ class JaccardJoin:
         return dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
     def _around_cores(self, components: DataFrame) -> DataFrame:
-        """Deal large neighbourhoods anew: first the outer blocks, then those of the largest class."""
+        """Deal large neighbourhoods anew: outer blocks first, then those of the largest class."""
         members = snapshot(
             self._members.where("blocks > 2")
             .join(components.toDF("doc_id", "component"), "doc_id", "left")
-            .selectExpr("neighbourhood", "doc_id", "size", "coalesce(component, doc_id) AS class_id")
+            .selectExpr(
+                "neighbourhood", "doc_id", "size", "coalesce(component, doc_id) AS class_id"
+            )
         )
         cores = (
             members.groupBy("neighbourhood", "class_id")

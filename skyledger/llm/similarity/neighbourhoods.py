@@ -3,9 +3,9 @@
 Tiling a whole band would take time in proportion to the square of the corpus. Instead the hash
 range is cut into more parts than two linked sets of the band can have differences, so that they
 agree on a whole part (Arasu, Ganti and Kaushik, 2006). What a set holds of one part is a *key*. If
-linked sets differ in at most ``d`` shingles, they share one of their ``d + 1`` rarest keys. Sets that
-are chained by such rare keys form a neighbourhood. Most sets have so many keys of their own that
-they are in none, whatever boilerplate they share.
+linked sets differ in at most ``d`` shingles, they share one of their ``d + 1`` rarest keys. Sets
+that are chained by such rare keys form a neighbourhood. Most sets have so many keys of their own
+that they are in none, whatever boilerplate they share.
 
 A set's entry into one band is a *ticket*. Colliding keys or tickets can only enlarge a
 neighbourhood, so no link is lost.
@@ -147,7 +147,7 @@ def _shared_keys(keys: DataFrame, num_keys: int) -> DataFrame:
 
 
 def _post_keys(batch: pa.RecordBatch, num_tasks: int, crowd: int) -> pa.RecordBatch:
-    """Parcels of tickets and *marks*: 31 bits of a key, and a lowest bit that says it is crowded."""
+    """Parcels of tickets and *marks*: keys whose lowest bit says whether they are crowded."""
     tickets, first_rows = np.unique(batch["ticket"].to_numpy(), return_index=True)
     keys, offsets = arrays.from_lists(batch["keys"].take(first_rows))
     order = np.argsort(keys, kind="stable")

@@ -1,9 +1,9 @@
 """Comparing the sets of one size band in tiles, with bitmap signatures as a filter.
 
 A neighbourhood is dealt into blocks of bounded size, and a tile is a pair of blocks. Every shingle
-flips one bit of its set's bitmap. Two bitmaps differ in at most as many bits as their sets differ in
-shingles, so a bit count bounds the overlap from above (Sandes, Teodoro and Melo, 2020). Only the pairs
-that this bound lets through are intersected exactly.
+flips one bit of its set's bitmap. Two bitmaps differ in at most as many bits as their sets differ
+in shingles, so a bit count bounds the overlap from above (Sandes, Teodoro and Melo, 2020). Only the
+pairs that this bound lets through are intersected exactly.
 """
 
 from collections.abc import Iterator

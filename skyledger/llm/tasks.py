@@ -24,7 +24,7 @@ _supplied_contexts = WeakSet()
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, where it may not be installed."""
+    """Make this library importable in the session's Python workers, which may lack it."""
     context = spark.sparkContext
     if context in _supplied_contexts:
         return

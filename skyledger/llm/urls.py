@@ -110,7 +110,7 @@ def _url_part(group: int) -> Column:
 
 
 def _shape(path: Column, depth: int) -> Column:
-    """The path with wildcards for what is variable on sight: identifiers, numbers and deep tails."""
+    """The path with wildcards for what is variable on sight: ids, numbers and deep tails."""
     shallow = F.regexp_replace(path, f"(?s)^((?:/[^/]*+){{{depth}}})/.*", "$1/**")
     return F.regexp_replace(F.regexp_replace(shallow, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
 
@@ -130,7 +130,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """``template`` and ``purity`` of each host's shapes. All trees grow together, level by level."""
+    """``template`` and ``purity`` of each host's shapes. All trees grow level by level."""
     shapes, seen = measured_snapshot(
         shapes.groupBy("host", "shape").agg(
             F.expr("sum(count) AS pages"),
@@ -156,7 +156,9 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Move every shape from its template to the child that its next ``step`` leads to."""
     node = ["host", "template"]
     branches = _tally(shapes.where("step != ''"), *node, "purity", "step")
-    siblings = _tally(branches, *node).selectExpr(*node, "labelled AS all_labelled", "bad AS all_bad")
+    siblings = _tally(branches, *node).selectExpr(
+        *node, "labelled AS all_labelled", "bad AS all_bad"
+    )
     branches = join_lookup(branches, siblings, node).withColumn("band", _band(settings))
     first, last = F.min("step"), F.max("step")
     name = (
@@ -188,7 +190,9 @@ def _band(settings: TreeSettings) -> Column:
     others = F.col("all_labelled") - F.col("labelled")
     gap = share - F.try_divide(F.col("all_bad") - F.col("bad"), others)
     # The two-proportion z-test of a branch against all its siblings.
-    variance = pooled * (1 - pooled) * F.try_divide(F.try_divide("all_labelled", "labelled"), others)
+    variance = pooled * (1 - pooled) * F.try_divide(
+        F.try_divide("all_labelled", "labelled"), others
+    )
     stands_out = gap * gap > settings.min_z_score**2 * variance
     band = F.least(F.floor(share * settings.purity_bands), F.lit(settings.purity_bands - 1))
     return F.when(stands_out & (F.col("pages") >= settings.min_pages), band).otherwise(-1)

@@ -24,7 +24,9 @@ TRICKY_PARTS = [
     *" \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000\u180e\u200b\u0301\u0345'sΣİa1é!",
     *["  ", "'ll", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "the", "aaaaa", "😀"],
 ]
-TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=4), max_size=14).map("".join)
+TRICKY_TEXTS = st.lists(
+    st.sampled_from(TRICKY_PARTS) | st.text(max_size=4), max_size=14
+).map("".join)
 
 
 def path_of(name):
@@ -80,7 +82,9 @@ def test_a_byte_level_round_trip_returns_every_text(spark):
     texts = [*corpus.ODD_TEXTS, corpus.prose(1, 1000) * 1200]
     docs = corpus.with_clashing_columns(corpus.documents(spark, texts))
     result = bpe.decode(bpe.encode(docs.union(docs), path_of(BYTE_LEVEL)), path_of(BYTE_LEVEL))
-    assert [row.decoded for row in result.select("decoded").collect()] == [t or "" for t in texts] * 2
+    assert [
+        row.decoded for row in result.select("decoded").collect()
+    ] == [t or "" for t in texts] * 2
     assert "Exchange" not in physical_plan(result)
     corpus.assert_keeps_clashing_columns(result)
     assert bpe.round_trip(corpus.documents(spark, []), path_of(WORD_LEVEL)).collect() == []
@@ -88,7 +92,9 @@ def test_a_byte_level_round_trip_returns_every_text(spark):
 
 def test_null_and_unknown_ids_add_nothing(spark):
     encoded = spark.createDataFrame([(None,), ([0, None, -1, 10**6, 1],)], "token_ids array<int>")
-    assert [row.decoded for row in bpe.decode(encoded, path_of(WORD_LEVEL)).collect()] == ["", '! "']
+    assert [
+        row.decoded for row in bpe.decode(encoded, path_of(WORD_LEVEL)).collect()
+    ] == ["", '! "']
 
 
 def test_the_job_returns_the_checksums_of_the_library(spark, sample_dir):

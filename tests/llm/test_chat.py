@@ -60,6 +60,9 @@ def test_an_overlong_conversation_is_cut_between_turns_and_loses_none(spark, man
 def test_the_job_trains_on_every_spoken_turn_exactly_once(spark, sample_dir):
     result = jobs.rotate_conversations(spark, sample_dir)
     assert "Python" not in physical_plan(result)
-    turns = read_corpus_table(spark, sample_dir, "conversations").where("role != 'system'").collect()
-    found = [(row.conv_id, row.perspective, text) for row in result.collect() for text in learned(row)]
+    turns = read_corpus_table(spark, sample_dir, "conversations")
+    turns = turns.where("role != 'system'").collect()
+    found = [
+        (row.conv_id, row.perspective, text) for row in result.collect() for text in learned(row)
+    ]
     assert sorted(found) == sorted((t.conv_id, t.role, t.text + ChatTemplate.end) for t in turns)

@@ -26,7 +26,9 @@ TRAINING = [
     *corpus.ODD_TEXTS,
     *[f"{corpus.prose(seed % 150, 40)} of the {seed % 60} of the end" for seed in range(200)],
 ]
-SCORED = [*TRAINING[:40], *[corpus.prose(seed, 30) for seed in range(900, 920)], "of the unseen one"]
+SCORED = [
+    *TRAINING[:40], *[corpus.prose(seed, 30) for seed in range(900, 920)], "of the unseen one"
+]
 
 
 class CountingModel:
@@ -47,7 +49,8 @@ class CountingModel:
         return [tokens[max(end - self.order, 0) : end] for end in range(2, len(tokens) + 1)]
 
     def chance(self, gram):
-        count, total, successors = self.counts[gram], self.totals[gram[:-1]], self.successors[gram[:-1]]
+        count = self.counts[gram]
+        total, successors = self.totals[gram[:-1]], self.successors[gram[:-1]]
         if len(gram) == 1:
             return (count + 0.5) / (total + 0.5 * (successors + 1))
         direct = self.rounded(count - Smoothing.discount) if count else 0
@@ -99,7 +102,9 @@ def test_scores_are_those_of_plain_counting(spark, order, grams_per_shard):
     training, docs = corpus.documents(spark, TRAINING), corpus.documents(spark, SCORED)
     model = train_language_model(training, order=order, grams_per_shard=grams_per_shard)
     expected = CountingModel(TRAINING, order, to_steps)
-    assert (model.num_tokens, model.vocabulary_size) == (expected.totals[()], expected.successors[()])
+    assert (model.num_tokens, model.vocabulary_size) == (
+        expected.totals[()], expected.successors[()]
+    )
     in_place, by_shuffle = score_texts(docs, model), score_texts(docs, model, max_mapped_bytes=0)
     assert "Exchange" not in physical_plan(in_place)
     np.testing.assert_allclose(results(in_place), [expected.results(text) for text in SCORED])
@@ -127,7 +132,9 @@ def test_a_context_with_a_third_of_all_tokens_is_spread_over_the_shards(spark, t
 def test_a_model_is_loaded_again_and_never_overwritten(spark, model):
     docs = corpus.documents(spark, SCORED)
     loaded = LanguageModel.load(spark, model.uri)
-    np.testing.assert_array_equal(results(score_texts(docs, loaded)), results(score_texts(docs, model)))
+    np.testing.assert_array_equal(
+        results(score_texts(docs, loaded)), results(score_texts(docs, model))
+    )
     with pytest.raises(FileExistsError):
         train_language_model(docs, model.uri)
 

@@ -41,7 +41,9 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     long = corpus.prose(1, 100_000)
     rows = [(1, long, None, None, None)] * 2 + [(None, "Nameless words.", "en", None, 1)]
     rows += [(2, None, None, None, None), (3, "", "en", "web", 0)]
-    result = stage(spark, corpus.with_clashing_columns(corpus.table(spark, "documents", rows)), folder)
+    result = stage(
+        spark, corpus.with_clashing_columns(corpus.table(spark, "documents", rows)), folder
+    )
     ids = Counter(row.doc_id for row in result.collect())
     if name == "mix":
         assert ids.keys() == {1, None} and ids[1] in (2, 4)

@@ -12,7 +12,9 @@ from tests.plans import physical_plan
 
 
 def labelled(spark, seeds):
-    texts = [corpus.prose(seed, 20 + seed % 200) if seed % 5 else corpus.junk(seed) for seed in seeds]
+    texts = [
+        corpus.prose(seed, 20 + seed % 200) if seed % 5 else corpus.junk(seed) for seed in seeds
+    ]
     labels = [(n, int(seed % 5 > 0), None) for n, seed in enumerate(seeds)]
     return corpus.documents(spark, texts), corpus.table(spark, "labels", labels)
 
@@ -62,7 +64,9 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
 
 def test_odd_labels_and_the_kind_of_join_change_nothing(spark, settings, model):
     docs, labels = labelled(spark, range(200))
-    odd = corpus.table(spark, "labels", [(None, 0, 0), (1, None, 0), (2, 7, 0), (999, 0, 0), (0, 1, 0)])
+    odd = corpus.table(
+        spark, "labels", [(None, 0, 0), (1, None, 0), (2, 7, 0), (999, 0, 0), (0, 1, 0)]
+    )
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         refitted = quality.fit_to_labels(docs.repartition(3), labels.union(labels).union(odd), 60)
     assert refitted == model
@@ -89,6 +93,7 @@ def test_preferences_rank_and_a_quantile_draws_the_line(spark):
 
 def test_the_job_is_right_about_held_out_labels(spark, training_dir):
     labels = read_corpus_table(spark, training_dir, "labels")
-    rows = jobs.score_quality(spark, training_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = jobs.score_quality(spark, training_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     for kind in (0, 1):
         assert np.mean([row.predicted == kind for row in rows if row.quality == kind]) >= 0.9

@@ -66,13 +66,17 @@ def test_shards_and_blocks_are_merged_with_ties_to_the_smaller_id(spark):
     found = top_k(twice.where("id % 10 = 0"), twice, 4, rows_per_shard=90, queries_per_block=25)
     expected = []
     for query in range(0, 300, 10):
-        scored = sorted((-inner_product(vectors[query], v), n) for n, v in vectors.items() if n != query)
+        scored = sorted(
+            (-inner_product(vectors[query], v), n) for n, v in vectors.items() if n != query
+        )
         expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(scored[:4], 1)]
     assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_unusable_vectors_take_no_part(spark):
-    rows = [(0, [1.0, -0.0001]), (1, [0.5, 1.0, 7.0]), (2, []), (3, [3e38, 3e38]), (None, [1.0, 1.0])]
+    rows = [
+        (0, [1.0, -0.0001]), (1, [0.5, 1.0, 7.0]), (2, []), (3, [3e38, 3e38]), (None, [1.0, 1.0])
+    ]
     rows += [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [1.0, -math.inf])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     vectors = quantised_vectors(table, "vec_id", "embedding")
@@ -83,7 +87,8 @@ def test_unusable_vectors_take_no_part(spark):
 
 def test_empty_sides_and_a_lone_vector(spark):
     one, none = as_table(spark, {1: {0: 2}}), as_table(spark, {})
-    assert top_k(one, none).collect() == top_k(none, one).collect() == top_k(one, one).collect() == []
+    assert top_k(one, none).collect() == top_k(none, one).collect() == []
+    assert top_k(one, one).collect() == []
     assert top_k(one, one, skip_own_id=False).collect() == [(1, 1, 1, 4)]
 
 

@@ -52,7 +52,9 @@ def test_shards_are_even_gapless_and_independent_of_the_layout(spark, many_tasks
 def test_null_and_repeated_keys_get_a_slot_each(spark):
     rows = [(None, "a"), (None, "b"), (1, "c"), (1, "c"), (1, None), (2, "x" * 2_000_000)]
     found = [
-        Counter(assign_shards(spark.createDataFrame(order, "doc_id long, text string"), 4).collect())
+        Counter(
+            assign_shards(spark.createDataFrame(order, "doc_id long, text string"), 4).collect()
+        )
         for order in (rows, rows[::-1])
     ]
     assert found[0] == found[1]
@@ -70,7 +72,9 @@ def test_written_shards_hold_their_slots_in_order(spark, many_tasks, tmp_path):
     write_shards(sharded, str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
     assert len(files) > 1
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(150)]
+    assert [
+        slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()
+    ] == [*range(150)]
 
 
 def test_the_manifest_has_sizes_and_checksums(spark, tmp_path):

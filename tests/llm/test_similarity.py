@@ -50,7 +50,9 @@ def hard_texts():
     texts += [corpus.edited(crowd, n, rng.randint(1, 5)) for n in range(150)]
     chain = corpus.prose(51, 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 5)]
-    texts += [f"{corpus.prose(100 + n, rng.randint(1, 40))} {corpus.prose(52, 60)}" for n in range(60)]
+    texts += [
+        f"{corpus.prose(100 + n, rng.randint(1, 40))} {corpus.prose(52, 60)}" for n in range(60)
+    ]
     texts += [" ".join(rng.choices("ab", k=rng.randint(1, 12))) for _ in range(60)]
     rng.shuffle(texts)
     return texts
@@ -60,7 +62,9 @@ def hard_texts():
     "similarity, shingles_per_block, crowd",
     [(Similarity(3, 0.9), 1500, 16), (Similarity(5, 0.8), 900, 2), (Similarity(1, 0.5), 250_000, 16)],
 )
-def test_links_and_classes_match_brute_force(spark, monkeypatch, similarity, shingles_per_block, crowd):
+def test_links_and_classes_match_brute_force(
+    spark, monkeypatch, similarity, shingles_per_block, crowd
+):
     monkeypatch.setattr(neighbourhoods, "CROWD", crowd)
     texts = hard_texts()
     classes, links = brute_force(texts, similarity)
@@ -75,7 +79,9 @@ def test_links_and_classes_match_brute_force(spark, monkeypatch, similarity, shi
 def test_a_pair_exactly_on_the_threshold_is_linked_and_very_long_texts_count_whole(spark):
     letters, long = "a b c d e f g h i j", corpus.prose(7, 200_000)
     texts = [letters, letters[:-2], letters[:-4], long, f"{long} end", long[: len(long) * 8 // 10]]
-    found = sorted(JaccardJoin(corpus.documents(spark, texts), Similarity(1, 0.9)).classes().collect())
+    found = sorted(
+        JaccardJoin(corpus.documents(spark, texts), Similarity(1, 0.9)).classes().collect()
+    )
     assert [row.component_id for row in found[:3]] == [0, 0, 2]
     expected, _ = brute_force(texts, Similarity(1, 0.9))
     assert [(row.n_shingles, row.component_id) for row in found] == expected

@@ -16,7 +16,7 @@ def judged(spark, rows, rules=(), **settings):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
-        "https://WWW.Example.NET/en/A?b=/c#d": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "https://WWW.Example.NET/en/A?/#": ("www.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/a": ("example.net", "/EN/a", "net/", "block"),
         "http://badexample.net/en/a": ("badexample.net", "/en/a", "net/", "block"),
         "http://example.net?x=/en/": ("example.net", "", None, "allow"),
@@ -35,7 +35,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_templates_generalise_merge_and_cover_unlabelled_pages(spark):
     slugs = [first + second for first in "abcdefgh" for second in "stuvw"]
     rows = [(f"http://a.test/{part}/{slug}", False) for part in ("news", "blog") for slug in slugs]
-    rows += [(f"http://a.test/{part}/page-{n}", True) for part in ("tag", "find") for n in range(20)]
+    rows += [
+        (f"http://a.test/{part}/page-{n}", True) for part in ("tag", "find") for n in range(20)
+    ]
     rows += [(f"http://a.test/shop/{n:032x}/{end}", end == "ad") for n in range(20) for end in ("ad", "ok")]
     rows += [(f"http://b.test/tag/page-{n}", False) for n in range(20)]
     rows += [("http://b.test/once", True), ("http://a.test/tag/page-777", None)]
