@@ -18,8 +18,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the classifier rejects, which includes texts that are null or have no words.
 
-    It learns from the labels in ``data_dir``. Each row is judged by its text alone, so repeated rows
-    and rows with other nulls stay if their text is good.
+    It learns from the labels in ``data_dir``. Each row is judged by its text alone, so repeated
+    rows and rows with other nulls stay if their text is good.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return quality.keep_good(docs, jobs.standard_quality_model(spark, docs, data_dir))
