@@ -37,7 +37,8 @@ def merge_updates(archive: StoredTable, updates: DataFrame, batch_id: int | None
     """Apply a feed of upserts and deletes; per key, the highest ``update_id`` ever seen wins.
 
     What is new is stored as an addition, so the work follows the feed and not the archive, and
-    merging a feed again writes nothing at all. Years are rewritten only when additions have piled up.
+    merging a feed again writes nothing at all. Years are rewritten only when additions have piled
+    up.
     """
     latest, years = snapshot_with_years(with_year(latest_updates(updates)))
     # Parquet statistics let this filter skip all that no update has ever touched.

@@ -36,8 +36,8 @@ def validate_and_store(
 
 def screened_table(spark: SparkSession, path: str) -> StoredTable:
     """Daily values with the outcome of their screening, by year."""
-    schema = "station_id string, obs_date date, element string, element_value double, outcome string"
-    return StoredTable(spark, path, f"{schema}, year int", by_year=True)
+    schema = "station_id string, obs_date date, element string, element_value double"
+    return StoredTable(spark, path, f"{schema}, outcome string, year int", by_year=True)
 
 
 def screen_and_store(daily: DataFrame, passed: StoredTable, quarantine: StoredTable) -> None:

@@ -35,7 +35,9 @@ def screen_observations(daily: DataFrame) -> DataFrame:
         dated_readings(daily)
         .where(value != MISSING_VALUE)
         .groupBy("station_id", "obs_date", "element")
-        .agg(F.expr("if(element = 'TMIN', min(element_value), max(element_value)) AS element_value"))
+        .agg(
+            F.expr("if(element = 'TMIN', min(element_value), max(element_value)) AS element_value")
+        )
     )
     outcome = (
         F.when(is_impossible, "impossible")

@@ -38,8 +38,8 @@ def quartile_summary(
 ) -> DataFrame:
     """:func:`describe_column` with the exact quartiles, their range, and ``q3 + k * iqr``.
 
-    Set ``few_values`` for a table that cannot grow, such as one of country-years. One aggregate then
-    holds each group in memory, instead of sorting it across the cluster.
+    Set ``few_values`` for a table that cannot grow, such as one of country-years. One aggregate
+    then holds each group in memory, instead of sorting it across the cluster.
     """
     values = df.select(*by, column).where(F.col(column).isNotNull())
     if not few_values:

@@ -121,7 +121,8 @@ medians AS (
     FROM temps GROUP BY ALL HAVING count(*) >= 20),
 inverted AS (
     SELECT station_id, obs_date, true AS is_inverted FROM temps GROUP BY 1, 2
-    HAVING max(element_value) FILTER (element = 'TMIN') > max(element_value) FILTER (element = 'TMAX')),
+    HAVING max(element_value) FILTER (element = 'TMIN')
+           > max(element_value) FILTER (element = 'TMAX')),
 spikes AS (
     SELECT t.station_id, t.obs_date, t.element, true AS is_spike
     FROM temps t JOIN temps n USING (station_id, element)

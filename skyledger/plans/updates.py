@@ -68,7 +68,7 @@ def archive_as_of(
     output_dir: str | None = None,
     moment: str = "2018-01-05T00:00:00Z",
 ) -> DataFrame:
-    """Read the archive as it stood at a moment from the history, which is stored if it is absent."""
+    """Read the archive as it stood at a moment from the history, storing that if need be."""
     table = history.history_table(spark, output_dir or new_folder(spark, "history"))
     if not table.exists():
         observation_history(spark, data_dir, table.path)

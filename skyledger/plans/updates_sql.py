@@ -46,12 +46,14 @@ WITH keyed AS (
 effective AS (
     FROM keyed u ANTI JOIN keyed v
     ON u.key = v.key AND v.update_id > u.update_id AND v.received_at <= u.received_at),
-firsts AS (SELECT station_id, date, element, min(received_at) AS valid_to FROM effective GROUP BY ALL)
+firsts AS (
+    SELECT station_id, date, element, min(received_at) AS valid_to FROM effective GROUP BY ALL)
 SELECT {", ".join(OBSERVATION_COLUMNS)}, update_id, received_at AS valid_from,
        lead(received_at) OVER (PARTITION BY key ORDER BY update_id) AS valid_to
 FROM effective QUALIFY change_kind <> 'delete'
 UNION ALL
-SELECT daily.*, NULL, NULL, valid_to FROM daily LEFT JOIN firsts USING (station_id, date, element)"""
+SELECT daily.*, NULL, NULL, valid_to
+FROM daily LEFT JOIN firsts USING (station_id, date, element)"""
 
 # The history must agree with a merge of the updates that had been received by then.
 ARCHIVE_AS_OF = f"""

@@ -33,7 +33,7 @@ class IncompleteExportError(RuntimeError):
 
 
 def export_path(spark: SparkSession, output_dir: str | None, label: str) -> str:
-    """The given folder, or a new shared one. Fails as a write would, but before any work is done."""
+    """The given folder, or a new shared one. Fails as a write would, but before any work."""
     if output_dir and Folder(spark, output_dir).exists():
         raise AnalysisException(f"[PATH_ALREADY_EXISTS] Path {output_dir} already exists.")
     return output_dir or new_folder(spark, label)

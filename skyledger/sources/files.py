@@ -79,7 +79,7 @@ class Folder:
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     def complete_once(self, name: str, write: Callable[[str], object]) -> None:
-        """Have Spark ``write`` a folder at the path it is given, unless it has finished that before.
+        """Have Spark ``write`` a folder at the path it is given, unless it has done so before.
 
         What a stopped run left half done is renamed to ``_unfinished-...`` for inspection.
         """

@@ -62,7 +62,9 @@ class BreakTest:
     """Smaller steps are left alone."""
 
 
-def detect_breaks(daily: DataFrame, stations: DataFrame, test: BreakTest = BreakTest()) -> DataFrame:
+def detect_breaks(
+    daily: DataFrame, stations: DataFrame, test: BreakTest = BreakTest()
+) -> DataFrame:
     """One row per break: the first ``year`` and ``month`` at the new level, and the ``shift``."""
     breaks = _tested_months(_months(daily), stations, test).where("shift IS NOT NULL")
     return _with_year_and_month(breaks).select(
@@ -196,7 +198,9 @@ def _steps(comparisons: DataFrame, test: BreakTest) -> DataFrame:
         in_time.rangeBetween(-test.window_months, -1),
         in_time.rangeBetween(0, test.window_months - 1),
     )
-    sums = [F.sum(name).over(sides[side]).alias(f"{name}{side}") for name in _SUMS for side in (0, 1)]
+    sums = [
+        F.sum(name).over(sides[side]).alias(f"{name}{side}") for name in _SUMS for side in (0, 1)
+    ]
     # Two levels and the wave take four days. The noise is measured on the rest.
     around = comparisons.select(*keys, *sums).where("n0 + n1 > 6")
     centred = around.selectExpr(

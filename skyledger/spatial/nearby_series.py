@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.sphere import AXES
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.station_days import DAYS_PER_MONTH, day_slots, station_days, trusted_readings
+from skyledger.operators.station_days import (
+    DAYS_PER_MONTH,
+    day_slots,
+    station_days,
+    trusted_readings,
+)
 from skyledger.schemas import TEMPERATURE_ELEMENTS
 from skyledger.spatial.grid import pairs_within, station_points, suffixed
 from skyledger.workspace import snapshot
@@ -56,8 +61,8 @@ def pair_temperature_correlation(
 
     A pair needs ``min_days`` common days. The correlation is null if either series is constant.
 
-    A station with enough days travels as one row, which the calendar bounds, so each pair is matched
-    once. Bit masks count its common days, and only a pair with enough of them is unpacked.
+    A station with enough days travels as one row, which the calendar bounds, so each pair is
+    matched once. Bit masks count its common days, and only a pair with enough of them is unpacked.
     """
     series = snapshot(
         _series_of_maxima(daily, min_days).join(station_points(stations), "station_id")
@@ -70,7 +75,9 @@ def pair_temperature_correlation(
     common_days = (
         pairs_within(suffixed(series, "1"), suffixed(series, "2"), radius_km)
         .where("station_id1 < station_id2")
-        .selectExpr("station_id1", "station_id2", "distance", f"explode(array({common_months})) months")
+        .selectExpr(
+            "station_id1", "station_id2", "distance", f"explode(array({common_months})) months"
+        )
         .where(f"reduce(months.days, 0, (sum, days) -> sum + days) >= {min_days}")
         .selectExpr("* EXCEPT (months)", "inline(months)")
         .selectExpr("*", f"explode(sequence(0, {DAYS_PER_MONTH - 1})) AS day")
@@ -87,7 +94,7 @@ def pair_temperature_correlation(
 
 
 def _series_of_maxima(daily: DataFrame, min_days: int) -> DataFrame:
-    """The ``months`` of each station with enough days: their trusted maxima, and a mask of those."""
+    """The ``months`` of each station with enough days: trusted maxima, and a mask of those."""
     return (
         trusted_readings(daily, ["TMAX"])
         .groupBy("station_id", F.trunc("obs_date", "month").alias("month"))

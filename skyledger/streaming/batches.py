@@ -95,4 +95,5 @@ def accumulate_into(
 
 def accumulated(table: StoredTable, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The current rows of a table that :func:`accumulate_into` keeps."""
-    return combine(table.read().union(table.additions())) if table.addition_paths() else table.read()
+    stored = table.read()
+    return combine(stored.union(table.additions())) if table.addition_paths() else stored

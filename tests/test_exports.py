@@ -75,7 +75,9 @@ def test_a_short_export_is_noticed(spark, tmp_path):
         ("export_yearly_country_rainfall", True),
     ],
 )
-def test_job_exports_its_result_once(spark, sample_dir, tmp_path, snapshot_plans, name, single_file):
+def test_job_exports_its_result_once(
+    spark, sample_dir, tmp_path, snapshot_plans, name, single_file
+):
     output = f"{tmp_path}/out"
     result = JOBS[name](spark, sample_dir, output).drop("rain_rank")
     assert len(csv_rows(output, single_file)) == result.count() > 0

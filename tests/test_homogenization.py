@@ -94,7 +94,8 @@ def test_both_jobs_find_steps_that_are_planted_in_the_sample(spark, network_dir,
             FROM steps JOIN {LOCATED} a USING (station_id) JOIN days own USING (station_id)
             JOIN days theirs USING (obs_date) JOIN {LOCATED} b ON b.station_id = theirs.station_id
             WHERE a.station_id <> b.station_id AND {distance_km("a", "b")} < 100
-            GROUP BY ALL HAVING least(count_if(obs_date < start), count_if(obs_date >= start)) >= 10)
+            GROUP BY ALL
+            HAVING least(count_if(obs_date < start), count_if(obs_date >= start)) >= 10)
         SELECT station_id, strftime(start, '%Y%m%d'), count(witness)
         FROM steps LEFT JOIN witnesses USING (station_id) GROUP BY ALL""",
         network_dir,

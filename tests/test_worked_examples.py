@@ -110,7 +110,9 @@ def test_a_cell_weighs_stations_by_inverse_squared_distance(spark):
 
 def test_each_status_of_an_inventory_claim(spark):
     claims = {"PRCP": (2000, 2010), "TMAX": (2000, None), "SNOW": (1990, 1991)}
-    claims = frame(spark, "inventory", [("a", 0, 0, name, *years) for name, years in claims.items()])
+    claims = frame(
+        spark, "inventory", [("a", 0, 0, name, *years) for name, years in claims.items()]
+    )
     daily = [("a", "20110101", name) for name in ("PRCP", "TMAX", "TMIN")] + [("a", "?", "SNOW")]
     found = inventory.reconcile_inventory(frame(spark, "daily", daily), claims)
     assert rows_of(found.select("element", "num_rows", "status")) == [
@@ -171,7 +173,9 @@ def test_an_update_that_is_overtaken_never_takes_effect(spark):
     arrivals += [(5, 9, "upsert"), (6, 9, "upsert")]
     feed = frame(spark, "daily_updates", [update(*arrival, *key) for arrival in arrivals] * 2)
     versions = observation_versions(frame(spark, "daily", [key]), feed)
-    hours = [f"(unix_seconds(valid_{end}) - {FEED_START.timestamp()}D) / 3600" for end in ("from", "to")]
+    hours = [
+        f"(unix_seconds(valid_{end}) - {FEED_START.timestamp()}D) / 3600" for end in ("from", "to")
+    ]
     assert rows_of(versions.selectExpr("update_id", *hours)) == [
         (2, 0.25, 0.75),
         (6, 9, None),
