@@ -44,7 +44,7 @@ _PARTS_PER_DIFFERENCE = 1.25
 _EXTRA_PARTS = 8
 
 _CROWDED_HOLDERS = np.iinfo(np.int32).max
-_KEY_PARCELS = Parcels({"marks": np.int32, "tickets": np.int64})
+_KEY_PARCELS = Parcels({"marks": np.int64, "tickets": np.int64})
 
 
 def issue_tickets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,7 +155,7 @@ def _post_keys(batch: pa.RecordBatch, num_tasks: int, crowd: int) -> pa.RecordBa
     starts = arrays.run_starts(keys)
     holders = np.diff(starts, append=len(keys))
     is_surplus = arrays.ranges(np.zeros_like(holders), holders) >= crowd
-    marks = keys >> 33 << 1 | np.repeat(holders > crowd, holders)
+    marks = keys & ~1 | np.repeat(holders > crowd, holders)
     destinations = ((keys + tickets * is_surplus) & 0xFFFFFFFF) % num_tasks
     return _KEY_PARCELS.pack(destinations, marks, tickets)
 
@@ -163,11 +163,12 @@ def _post_keys(batch: pa.RecordBatch, num_tasks: int, crowd: int) -> pa.RecordBa
 def _count_holders(parcels: pa.Table) -> pa.Table:
     marks, tickets = _KEY_PARCELS.unpack(parcels)
     marks, tickets, _ = _distinct_rows(marks, tickets)
-    starts = arrays.run_starts(marks)
+    starts = arrays.run_starts(marks | 1)
     counts = np.diff(starts, append=len(marks))
-    is_crowded = marks & 1 == 1
+    # A key that is crowded in any slice is so for all its holders.
+    is_crowded = np.repeat(marks[starts + counts - 1] & 1 == 1, counts)
     holders = np.where(is_crowded, _CROWDED_HOLDERS, np.repeat(counts, counts)).astype(np.int32)
-    meetings = np.where(is_crowded, marks, np.repeat(tickets[starts], counts))
+    meetings = np.where(is_crowded, marks | 1, np.repeat(tickets[starts], counts))
     shared = holders > 1
     columns = _distinct_rows(tickets[shared], holders[shared], meetings[shared])
     return pa.table(columns, ["ticket", "holders", "meeting", "num_keys"])

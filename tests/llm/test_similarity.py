@@ -87,6 +87,13 @@ def test_a_pair_exactly_on_the_threshold_is_linked_and_very_long_texts_count_who
     assert [(row.n_shingles, row.component_id) for row in found] == expected
 
 
+def test_a_crowd_in_one_partition_meets_a_lone_near_copy_in_another(spark):
+    text = corpus.prose(1, 200)
+    docs = corpus.documents(spark, [f"{text} ending{n}" for n in range(41)])
+    apart = docs.where("doc_id < 40").coalesce(1).union(docs.where("doc_id = 40"))
+    assert {row.component_id for row in JaccardJoin(apart).classes().collect()} == {0}
+
+
 def test_bit_counts_never_overstate_a_difference():
     texts = [corpus.edited(corpus.prose(1), n, n) for n in range(40)]
     bitmaps = bitmaps_of(shingle_sets(pa.array(texts), 3))
