@@ -27,7 +27,8 @@ def shard_documents(spark: SparkSession, data_dir: str, num_shards: int = 24) ->
     """The manifest of a reproducible shuffle into shards with equally many rows.
 
     A document's size is the bytes of its text and of its id. Its checksum lets a loader verify it.
-    A null text has no bytes.
+    A null text has no bytes. ``law`` says that rows are what is balanced. ``grown_shard`` is null,
+    because one more shard would deal all rows anew.
     """
     manifest = read_corpus_table(spark, data_dir, "documents").selectExpr(
         "doc_id",
@@ -35,7 +36,12 @@ def shard_documents(spark: SparkSession, data_dir: str, num_shards: int = 24) ->
         "crc32(coalesce(text, '')) AS text_crc32",
     )
     return sharding.assign_shards(manifest, num_shards).selectExpr(
-        *manifest.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "row_number"
+        *manifest.columns,
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "row_number",
     )
 
 

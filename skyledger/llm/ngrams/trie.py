@@ -140,7 +140,7 @@ class Trie:
         return found
 
     def save(self, uri: str) -> int:
-        """Write the file whole or not at all, as a repeated task may do again; returns its bytes."""
+        """Write the file whole or not at all, so that a task can be repeated. Returns its size."""
         store, path = _locate(uri)
         draft = f"{path}.{uuid.uuid4().hex}"
         lists = {

@@ -134,7 +134,10 @@ class JaccardJoin:
             members.groupBy("neighbourhood", "class_id")
             .count()
             .groupBy("neighbourhood")
-            .agg(F.expr("max(struct(count, class_id)).class_id AS core"), F.expr("count(*) AS classes"))
+            .agg(
+                F.expr("max(struct(count, class_id)).class_id AS core"),
+                F.expr("count(*) AS classes"),
+            )
             .where("classes > 1")
         )
         unsettled = join_lookup(members, cores, ["neighbourhood"], "inner")

@@ -1,6 +1,7 @@
 """Running vectorised Python inside Spark tasks, in bounded memory."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 import skyledger
 from skyledger.llm.arrays import bounded_slices, from_byte_strings, run_starts, to_byte_strings
 from skyledger.sources.files import Folder
-from skyledger.workspace import new_folder
+from skyledger.workspace import shared_folder
 
 # A task works on about this much text at a time. A longer document is taken whole.
 SLICE_BYTES = 6 * 1024 * 1024
@@ -32,9 +33,9 @@ def supply_executors(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    folder = Folder(spark, new_folder(spark, "code"))
-    folder.write_bytes("skyledger-code.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri}/skyledger-code.zip")
+    folder, name = Folder(spark, shared_folder(spark)), f"skyledger-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
     _supplied_contexts.add(context)
 
 

@@ -22,7 +22,8 @@ from tests.plans import physical_plan
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 TRICKY_PARTS = [
     *" \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000\u180e\u200b\u0301\u0345'sΣİa1é!",
-    *["  ", "'ll", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "the", "aaaaa", "😀"],
+    *["  ", "'ll", "the", "aaaaa", "😀"],
+    *["</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 TRICKY_TEXTS = st.lists(
     st.sampled_from(TRICKY_PARTS) | st.text(max_size=4), max_size=14

@@ -60,7 +60,11 @@ def hard_texts():
 
 @pytest.mark.parametrize(
     "similarity, shingles_per_block, crowd",
-    [(Similarity(3, 0.9), 1500, 16), (Similarity(5, 0.8), 900, 2), (Similarity(1, 0.5), 250_000, 16)],
+    [
+        (Similarity(3, 0.9), 1500, 16),
+        (Similarity(5, 0.8), 900, 2),
+        (Similarity(1, 0.5), 250_000, 16),
+    ],
 )
 def test_links_and_classes_match_brute_force(
     spark, monkeypatch, similarity, shingles_per_block, crowd

@@ -38,7 +38,8 @@ def test_templates_generalise_merge_and_cover_unlabelled_pages(spark):
     rows += [
         (f"http://a.test/{part}/page-{n}", True) for part in ("tag", "find") for n in range(20)
     ]
-    rows += [(f"http://a.test/shop/{n:032x}/{end}", end == "ad") for n in range(20) for end in ("ad", "ok")]
+    for end in ("ad", "ok"):
+        rows += [(f"http://a.test/shop/{n:032x}/{end}", end == "ad") for n in range(20)]
     rows += [(f"http://b.test/tag/page-{n}", False) for n in range(20)]
     rows += [("http://b.test/once", True), ("http://a.test/tag/page-777", None)]
     found = judged(spark, rows, [Rule("allow", "a.test", "/find/page-1")])
