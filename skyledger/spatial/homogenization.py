@@ -211,7 +211,10 @@ def _steps(comparisons: DataFrame, test: BreakTest) -> DataFrame:
         "1 / n0 + 1 / n1 AS scarcity",
         "try_divide(jj0 + jj1, jumps0 + jumps1) AS jj",
         *[f"{term}1 / n1 - {term}0 / n0 AS {term}" for term in "dcs"],
-        *[f"{a}{b}0 - {a}0 * {b}0 / n0 + {a}{b}1 - {a}1 * {b}1 / n1 AS {a}{b}" for a, b in _PRODUCTS],
+        *[
+            f"{a}{b}0 - {a}0 * {b}0 / n0 + {a}{b}1 - {a}1 * {b}1 / n1 AS {a}{b}"
+            for a, b in _PRODUCTS
+        ],
     ).withColumns({name: F.col(name) + test.same_season_days for name in ("cc", "ss")})
     return centred.selectExpr(
         *keys,

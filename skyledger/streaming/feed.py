@@ -43,9 +43,8 @@ def start_overdue_watch(
     ``daily`` must stand still. The first start stores its days with a maximum in order of date, and
     each batch then reads only the dates that it spans.
     """
-    maxima = StoredTable(
-        table.spark, f"{table.path}/maxima", "station_id string, date string, year int", by_year=True
-    )
+    schema = "station_id string, date string, year int"
+    maxima = StoredTable(table.spark, f"{table.path}/maxima", schema, by_year=True)
     if not maxima.exists():
         days = with_year(filter_elements(daily, ["TMAX"]).select(*_DAY).dropna().distinct())
         maxima.replace(days.orderBy("year", "date", "station_id"))

@@ -26,8 +26,9 @@ UNPROVABLE = {"lonely0": {(2005, 1): 30}}
 def month_of_readings(station, year, month, mean, num_days):
     rng = random.Random(f"{station} {year} {month}")
     noise = [rng.gauss(0, 8) for _ in range(num_days)]
+    level = mean - sum(noise) / num_days
     return [
-        (station, f"{year}{month:02d}{day:02d}", element, mean + error - sum(noise) / num_days + side)
+        (station, f"{year}{month:02d}{day:02d}", element, level + error + side)
         for day, error in enumerate(noise, 1)
         for element, side in (("TMIN", -40), ("TMAX", 40))
     ]
