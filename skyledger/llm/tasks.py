@@ -19,7 +19,7 @@ from skyledger.sources.files import Folder
 from skyledger.workspace import shared_folder
 
 # A task works on about this much text at a time. A longer document is taken whole.
-SLICE_BYTES = 6 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
 
 _supplied_contexts = WeakSet()
 
@@ -42,7 +42,11 @@ def supply_executors(spark: SparkSession) -> None:
 def text_slices(*columns: pa.Array) -> Iterator[slice]:
     """Cut the rows of text columns into slices of about ``SLICE_BYTES``."""
     sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() + 1 for texts in columns)
-    return bounded_slices(sizes, SLICE_BYTES)
+    for rows in bounded_slices(sizes, SLICE_BYTES):
+        yield rows
+        # Workers outlive their tasks, and would otherwise hold on to all that they ever allocated.
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_function(
