@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import census, enrichment, inventory
 from skyledger.operators.columns import stacked, with_country_code
-from skyledger.sources.exports import write_csv
+from skyledger.sources.exports import export_path, write_csv
 from skyledger.sources.tables import read_table, read_tables
-from skyledger.workspace import new_folder, snapshot
+from skyledger.workspace import snapshot
 
 _PLACE_COLUMNS = ("station_id", "name", "latitude", "longitude", "country_code", "country_name")
 
@@ -27,9 +27,10 @@ def export_country_station_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the country list with the number of stations in each."""
+    output_dir = export_path(spark, output_dir, "country-counts")
     countries, stations = read_tables(spark, data_dir, "countries", "stations")
     counts = snapshot(census.country_station_counts(countries, stations))
-    write_csv(counts, output_dir or new_folder(spark, "country-counts"))
+    write_csv(counts, output_dir)
     return counts
 
 
@@ -37,9 +38,10 @@ def export_state_station_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the state list with the number of stations in each."""
+    output_dir = export_path(spark, output_dir, "state-counts")
     states, stations = read_tables(spark, data_dir, "states", "stations")
     counts = snapshot(census.state_station_counts(states, stations))
-    write_csv(counts, output_dir or new_folder(spark, "state-counts"))
+    write_csv(counts, output_dir)
     return counts
 
 
