@@ -11,13 +11,14 @@ dual-tree method of Gray and Moore (2001), done one level at a time with joins:
 3. Box pairs that cannot beat the best real pair are dropped. The boxes of the rest are split,
    and the search repeats on their parts. Small boxes split straight into single points.
 
-Ordinary station lists need one split. A dense cluster needs a few more.
+Ordinary station lists need one split. A dense cluster needs a few more. The same boxes break ties
+among the neighbours of a point, where so many are equally near that only their ids can decide.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.sphere import AXES, chord_sql, chord_to_km
@@ -45,6 +46,16 @@ _LEADS = chord_sql("a.lead.{}", "b.lead.{}")
 _IS_COARSE = "a.size > 1 OR b.size > 1"
 
 
+def whole_metres(km: Column) -> Column:
+    """A distance as it counts for the order of pairs."""
+    return F.floor(km * 1000 + 0.5)
+
+
+def rounds_to_zero(chord: str) -> Column:
+    """Whether a chord spans less than half a metre."""
+    return whole_metres(chord_to_km(chord)) == 0
+
+
 def distinct_sites(points: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per place, under the smallest id of the stations there."""
     return points.groupBy(*within, *AXES).agg(F.min("station_id").alias("station_id"))
@@ -113,14 +124,53 @@ def best_pairs(
         )
         if not remaining["count"]:
             return best
-        sites = snapshot(_split_boxes(sites, undecided))
+        sites = snapshot(_split_boxes(sites, undecided.selectExpr("inline(array(a, b))")))
         box_pairs = _pairs_of_parts(undecided, _boxes(sites, ["parent"]))
 
 
+def first_on_the_spot(
+    probes: DataFrame, stations: DataFrame, n: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """The ``n`` smallest ids less than half a metre from each probe, a distinct point.
+
+    Returns the probe's point with ``neighbour_id`` and ``distance``. A probe goes through its boxes
+    by the ids of their leads, and drops all that follow the ``n``-th lead on its spot. Only the
+    few boxes before that are split, however many stations the spot holds.
+    """
+    probe = [*within, *AXES]
+    grid = {"reach": F.lit(TIE_KM / 2), "side": F.lit(TIE_KM)}
+    visits = with_cells_in_reach(probes.select(*probe).withColumns(grid), "{}", "{}")
+    visits = visits.select(*probe, F.concat_ws(" ", *CELL, *within).alias("parent"))
+    visited = visits.selectExpr("parent AS box").distinct()
+    sites = with_box(stations.withColumns(grid), within)
+    sites = snapshot(join_lookup(sites, visited, ["box"], "left_semi"))
+    boxes = _boxes(sites, within).select(*within, "summary.*")
+
+    gap = _length("greatest({0} - b.high.{0}, b.low.{0} - {0}, 0)")
+    lead = chord_sql("{}", "b.lead.{}")
+    by_lead = Window.partitionBy(*probe).orderBy("b.lead.station_id")
+    earlier = by_lead.rowsBetween(Window.unboundedPreceding, -1)
+    tasks = shuffle_partitions(probes.sparkSession)
+    while True:
+        sites = snapshot(_split_boxes(sites, boxes, within))
+        parts = _boxes(sites, [*within, "parent"]).withColumnRenamed("summary", "b")
+        kept, coarse = measured_snapshot(
+            join_lookup(visits.repartition(tasks, *probe), parts, [*within, "parent"], "inner")
+            .where(rounds_to_zero(gap))
+            .select(*probe, "b", F.count_if(rounds_to_zero(lead)).over(earlier).alias("ahead"))
+            .where(F.col("ahead") < n),
+            count=F.count_if(F.col("b.size") > 1),
+        )
+        if not coarse["count"]:
+            neighbour = F.col("b.lead.station_id").alias("neighbour_id")
+            return kept.select(*probe, neighbour, chord_to_km(lead).alias("distance"))
+        visits, boxes = kept.selectExpr(*probe, "b.box AS parent"), kept.select(*within, "b.*")
+
+
 def _sort_key(chord: str) -> list[Column]:
     """The sort key of the two leads if they lay ``chord`` apart."""
     return [
-        F.floor(chord_to_km(chord) * 1000 + 0.5).alias("metres"),
+        whole_metres(chord_to_km(chord)).alias("metres"),
         F.expr("least(a.lead.station_id, b.lead.station_id) AS station_id1"),
         F.expr("greatest(a.lead.station_id, b.lead.station_id) AS station_id2"),
     ]
@@ -136,27 +186,24 @@ def _boxes(sites: DataFrame, carried: Sequence[str]) -> DataFrame:
     return sites.groupBy("box", *carried).agg(F.expr(summary)).drop("box")
 
 
-def _split_boxes(sites: DataFrame, box_pairs: DataFrame) -> DataFrame:
-    """The sites of the paired boxes, each in a smaller ``box`` inside its old one, ``parent``."""
+def _split_boxes(sites: DataFrame, boxes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The sites of the given boxes, each in a smaller ``box`` inside its old one, ``parent``."""
     extent = f"greatest({', '.join(f'high.{axis} - low.{axis}' for axis in AXES)})"
-    parents = (
-        box_pairs.selectExpr("inline(array(a, b))")
-        .selectExpr(
-            "box",
-            "size",
-            "lead.station_id AS lead_id",
-            f"{extent} AS extent",
-            *[f"low.{axis} AS low_{axis}" for axis in AXES],
-        )
-        .distinct()
-    )
+    parents = boxes.selectExpr(
+        *within,
+        "box",
+        "size",
+        "lead.station_id AS lead_id",
+        f"{extent} AS extent",
+        *[f"low.{axis} AS low_{axis}" for axis in AXES],
+    ).distinct()
     digits = [
         f"least(floor(({axis} - low_{axis}) / extent * {SPLITS_PER_AXIS}), {SPLITS_PER_AXIS - 1})"
         for axis in AXES
     ]
     part = f"if(size <= {SMALL_BOX}, '=' || station_id, concat({', '.join(digits)}, lead_id))"
-    return join_lookup(sites, parents, ["box"], "inner").selectExpr(
-        "station_id", *AXES, "box AS parent", f"{part} AS box"
+    return join_lookup(sites, parents, [*within, "box"], "inner").selectExpr(
+        *within, "station_id", *AXES, "box AS parent", f"{part} AS box"
     )
 
 

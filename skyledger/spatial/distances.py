@@ -16,21 +16,27 @@ from skyledger.functions.sphere import (
 )
 from skyledger.operators.census import stations_in_country
 from skyledger.operators.columns import with_country_code
-from skyledger.operators.joins import join_lookup, shuffle_partitions
+from skyledger.operators.joins import Lookup, join_lookup, shuffle_partitions
 from skyledger.spatial.box_search import (
     TIE_KM,
     best_pairs,
     distinct_sites,
+    first_on_the_spot,
     neighbouring_boxes,
+    rounds_to_zero,
+    whole_metres,
     with_box,
 )
 from skyledger.spatial.grid import (
+    CELL,
     WHOLE_GLOBE,
     grid_join,
     located,
     pairs_within,
     station_points,
     suffixed,
+    with_cell,
+    with_cells_in_reach,
     with_curve_chords,
 )
 from skyledger.workspace import measured_snapshot, snapshot
@@ -108,31 +114,29 @@ def nearest_stations(stations: DataFrame, k: int = 5, within: Sequence[str] = ()
 
     Each site gets a radius that surely holds ``k`` others, and searches a grid whose cubes suit
     that radius: fine ones in a city and coarse ones at sea. So a site has few candidates however
-    dense its surroundings. Stations that share a site share one search.
+    dense its surroundings. Stations that share a site share one search. Where the radius is under
+    half a metre, any number of stations may tie, and a search of boxes finds their smallest ids.
     """
     site = [*within, *AXES]
     points = snapshot(located(stations).select("station_id", *site))
     # A station is nearest to itself, so searches return k + 1, and no site can supply more.
     candidates = _first_per_group(points, site, ["station_id"], k + 1)
-    probes, grids = measured_snapshot(
-        with_curve_chords(points.select(*site).distinct(), each_way=k, within=within).selectExpr(
-            *within,
-            *[f"{axis} AS {axis}1" for axis in AXES],
-            f"coalesce(get(chords, {k}) + {TIE_KM}D, {WHOLE_GLOBE}D) AS reach",
-            "int(ceil(log(4, reach))) AS level",
+    radius = f"coalesce(get(chords, {k}), {WHOLE_GLOBE}D)"
+    probes, seen = measured_snapshot(
+        with_curve_chords(points.select(*site).distinct(), each_way=k, within=within).select(
+            *site,
+            rounds_to_zero(radius).alias("is_crowded"),
+            F.expr(f"{radius} + {TIE_KM}D AS reach"),
+            F.expr("int(ceil(log(4, reach))) AS level"),
         ),
         levels=F.collect_set("level"),
+        crowded=F.count_if("is_crowded"),
     )
-    every_level = F.explode(F.lit(list(grids["levels"])).cast("array<int>"))
-    members = suffixed(candidates.drop("place"), "2", within).withColumn("level", every_level)
-    probes, members = (df.withColumn("side", F.expr("pow(4, level)")) for df in (probes, members))
-    pairs = grid_join(probes, members, [*within, "level"]).selectExpr(
-        *within,
-        *[f"{axis}1 AS {axis}" for axis in AXES],
-        "station_id2 AS neighbour_id",
-        "distance",
-        "floor(distance * 1000 + 0.5D) AS metres",
-    )
+    pairs = _pairs_in_reach(probes.where("NOT is_crowded"), candidates, seen["levels"], within)
+    if seen["crowded"]:
+        tied = first_on_the_spot(probes.where("is_crowded"), candidates, k + 1, within)
+        pairs = pairs.unionByName(tied)
+    pairs = pairs.withColumn("metres", whole_metres(F.col("distance")))
     nearest = _first_per_group(pairs, site, ["metres", "neighbour_id"], k + 1)
     # Whoever comes after the station itself in its site's list moves up one place.
     rank = "place - int(metres > 0 OR neighbour_id > station_id) AS neighbour_rank"
@@ -143,6 +147,30 @@ def nearest_stations(stations: DataFrame, k: int = 5, within: Sequence[str] = ()
     )
 
 
+def _pairs_in_reach(
+    probes: DataFrame, stations: DataFrame, levels: Sequence[int], within: Sequence[str]
+) -> DataFrame:
+    """Each probe's point with every ``neighbour_id`` in its ``reach``, and their ``distance``.
+
+    Probes search the grid of their ``level``. If the cells that they visit are few enough to
+    broadcast, a station is shuffled only for those grids in which its cell has a visitor.
+    """
+    grid, side = [*within, "level"], F.expr("pow(4, level)")
+    probes = probes.withColumnsRenamed({axis: f"{axis}1" for axis in AXES}).withColumn("side", side)
+    members = (
+        suffixed(stations.select("station_id", *within, *AXES), "2", within)
+        .withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
+        .withColumn("side", side)
+    )
+    cells = with_cells_in_reach(probes, "{}1", "{}1").select(*grid, *CELL).distinct()
+    visited = Lookup(cells, cells.columns)
+    if visited.is_small:
+        members = visited.join(with_cell(members, "{}2"), "left_semi").drop(*CELL)
+    return grid_join(probes, members, grid).selectExpr(
+        *within, *[f"{axis}1 AS {axis}" for axis in AXES], "station_id2 AS neighbour_id", "distance"
+    )
+
+
 def _unordered_pairs(first: DataFrame, second: DataFrame) -> DataFrame:
     """Every two stations once, the smaller id first.
 

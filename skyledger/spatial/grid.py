@@ -105,11 +105,16 @@ def with_curve_chords(sites: DataFrame, each_way: int, within: Sequence[str] = (
 
 
 def _z_order(bits: int = 20) -> str:
-    """SQL that interleaves the bits of the three coordinates."""
-    scale = (2**bits - 1) / (2 * EARTH_RADIUS_KM)
-    # Reading binary digits as octal moves each bit to every third place.
-    spread = [
-        f"bigint(conv(bin(bigint(({axis} + {EARTH_RADIUS_KM}D) * {scale}D)), 8, 10))"
-        for axis in AXES
-    ]
-    return " + ".join(f"{2**place} * {digits}" for place, digits in enumerate(spread))
+    """SQL that interleaves the bits of the three coordinates, in a coarse number and a fine one.
+
+    The first alone cannot tell places within twelve metres apart.
+    """
+    scale = (4**bits - 1) / (2 * EARTH_RADIUS_KM)
+    steps = [f"bigint(({axis} + {EARTH_RADIUS_KM}D) * {scale}D)" for axis in AXES]
+
+    def interleaved(operator: str) -> str:
+        # Reading binary digits as octal moves each bit to every third place.
+        spread = [f"bigint(conv(bin({step} {operator} {2**bits}), 8, 10))" for step in steps]
+        return " + ".join(f"{2**place} * {digits}" for place, digits in enumerate(spread))
+
+    return f"struct({interleaved('div')} AS coarse, {interleaved('%')} AS fine)"

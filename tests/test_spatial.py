@@ -7,6 +7,7 @@ import pytest
 from skyledger.operators.components import connected_components
 from skyledger.plans.catalog import JOBS, statement_of
 from skyledger.spatial import box_search, distances
+from skyledger.spatial.grid import grid_join
 from skyledger.workspace import measured_snapshot
 from tests.comparison import assert_matches_sql
 from tests.made_up import frame, rows_of, write_tables
@@ -30,6 +31,7 @@ def crowded_places(rng):
         "DD": cloud(rng, 120, 0, 40, km=0.2) + cloud(rng, 120, 0, 40 + 10.19 * KM, km=0.2),
         "EE": cloud(rng, 120, 0, 50, km=0.2) + cloud(rng, 120, 0, 50 + 10.2 * KM, km=0.2),
         "FF": cloud(rng, 20, 5, 60, km=0.001),
+        "GG": cloud(rng, 250, 7, 80, km=0.002) + cloud(rng, 50, 7, 80, km=0.00001) * 3,
     }
 
 
@@ -78,6 +80,38 @@ def test_a_dense_cluster_costs_a_few_box_pairs_per_station(spark, monkeypatch):
     assert sum(examined) < 20 * len(places)
 
 
+def on_one_mast(spark, count, order):
+    places = order(cloud(random.Random(4), count, 10, 10, km=0.0009))
+    return frame(spark, "stations", [(f"AA{n:09d}", *place) for n, place in enumerate(places)])
+
+
+@pytest.mark.parametrize("order", [list, sorted])
+def test_ties_within_a_metre_cost_a_few_candidates_per_station(spark, monkeypatch, order):
+    examined = []
+
+    def counting_snapshot(df, **measures):
+        rows, measured = measured_snapshot(df, **measures)
+        examined.append(rows.count())
+        return rows, measured
+
+    def counting_join(*sides):
+        pairs = grid_join(*sides)
+        examined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(box_search, "measured_snapshot", counting_snapshot)
+    monkeypatch.setattr(distances, "grid_join", counting_join)
+    assert distances.nearest_stations(on_one_mast(spark, 4000, order)).count() == 5 * 4000
+    assert sum(examined) < 50 * 4000
+
+
+def test_ties_are_broken_within_each_group(spark):
+    stations = on_one_mast(spark, 300, sorted).selectExpr("*", "int(right(station_id, 3)) AS n")
+    grouped = stations.selectExpr("*", "explode(array(1, 2)) AS step").where("n % step = 0")
+    nearest = distances.nearest_stations(grouped, within=["step"]).where("step = 2").drop("step")
+    assert rows_of(nearest) == rows_of(distances.nearest_stations(stations.where("n % 2 = 0")))
+
+
 def on_the_equator(spark, *longitudes):
     rows = [(f"NZ{number}", 0.0, longitude) for number, longitude in enumerate(longitudes)]
     return frame(spark, "stations", rows)
