@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import quantile, with_position
-from skyledger.workspace import measured_snapshot
+from skyledger.workspace import measured_snapshot, snapshot
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -117,32 +117,28 @@ def histogram(df: DataFrame, column: str, bins: int = 15) -> DataFrame:
     )
 
 
-def repeated_trimming(df: DataFrame, column: str, k: float = 1.0) -> DataFrame:
+def repeated_trimming(
+    df: DataFrame, column: str, k: float = 1.0, few_values: bool = False
+) -> DataFrame:
     """Drop the values above the upper fence, recompute it, and repeat until none is dropped.
 
-    Returns one row per pass, describing the values that entered it. Only the largest values ever
-    go, so the rest keep their positions and the data is sorted just once.
+    Returns one row per pass, describing the values that entered it. A pass is one
+    :func:`quartile_summary`, which explains ``few_values``.
     """
-    values = with_position(df.select(F.col(column).alias("value")).dropna(), [], ["value"])
-    values, size = measured_snapshot(values, rows=F.count("*"))
-    passes, remaining = [], size["rows"]
-    while remaining:
-        entering = values.where(F.col("rows_before") < remaining)
-        summary = (
-            entering.withColumn("rows_in_group", F.lit(remaining))
-            .agg(
-                F.avg("value").alias("mean_value"),
-                quantile("value", 0.25).alias("q1"),
-                quantile("value", 0.75).alias("q3"),
-            )
-            .select("*", upper_fence(k))
-            .first()
-        )
-        removed = entering.where(F.col("value") > summary.upper_fence).count()
-        passes.append(F.struct(*map(F.lit, (len(passes) + 1, remaining, *summary, removed))))
+    values = snapshot(df.select(F.col(column).alias("value")))
+    summary = quartile_summary(values, "value", k=k, few_values=few_values).first()
+    passes = []
+    while summary.num_values:
+        entering = summary
+        if entering.max_value > entering.upper_fence:
+            staying = values.where(F.col("value") <= entering.upper_fence)
+            summary = quartile_summary(staying, "value", k=k, few_values=few_values).first()
+        removed = entering.num_values - summary.num_values
+        figures = [entering[name] for name in ("num_values", "mean_value", "q1", "q3")]
+        report = len(passes) + 1, *figures, entering.upper_fence, removed
+        passes.append(F.struct(*map(F.lit, report)))
         if not removed:
             break
-        remaining -= removed
     return df.sparkSession.tvf.inline(F.array(*passes).cast(_TRIMMING_REPORT))
 
 

@@ -98,7 +98,8 @@ def rainfall_outlier_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_rainfall_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the positive country-year means again and again until their fence holds them all."""
-    return stats.repeated_trimming(_yearly(spark, data_dir).where("avg_rain > 0"), "avg_rain")
+    positive = _yearly(spark, data_dir).where("avg_rain > 0")
+    return stats.repeated_trimming(positive, "avg_rain", few_values=True)
 
 
 def station_weighted_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
