@@ -5,6 +5,7 @@ import shutil
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 
 from skyledger.models.climate_zones import climate_zones
 from skyledger.plans import estimates
@@ -159,6 +160,18 @@ def test_few_distinct_profiles_get_a_zone_each(spark, levels):
     assert rows_of(zones) == [(pytest.approx(level), zone) for zone, level in enumerate(levels)]
 
 
+def test_zones_fail_if_every_start_leaves_one_empty(spark, monkeypatch):
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [2, 0])
+    daily = [
+        (f"S{level}", f"2016{month:02d}01", element, level)
+        for level in (5, 90)
+        for month in range(1, 13)
+        for element in ("TMIN", "TMAX")
+    ]
+    with pytest.raises(RuntimeError, match="empty"):
+        climate_zones(frame(spark, "daily", daily))
+
+
 def _sorted(result):
     key_columns = ("station_id", "obs_date", "element", "element_value")
     key = [name for name in result.columns if name in key_columns]
