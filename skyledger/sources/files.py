@@ -78,6 +78,10 @@ class Folder:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Remove a folder that the caller has named and written in this run."""
+        self._fs.delete(self._child(name), True)
+
     def complete_once(self, name: str, write: Callable[[str], object]) -> None:
         """Have Spark ``write`` a folder at the path it is given, unless it has done so before.
 

@@ -13,6 +13,9 @@ A small change need not rewrite a year. It can be stored as an *addition*, a dir
 the table's owner merges with the rest when it reads, and folds in for good now and then.
 
 A run that stops before its index file appears has changed nothing. One job writes at a time.
+
+A job that runs for long clears up after itself: it removes the revisions that it wrote, some time
+after they were wholly superseded. What earlier runs wrote is never removed.
 """
 
 import json
@@ -32,6 +35,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # With this many additions, it is time to fold them in.
 MAX_ADDITIONS = 50
 
+# A superseded revision stays for this many commits, so that queries which read it can finish.
+GRACE_COMMITS = 100
+
 
 class StoredTable:
     """The table at ``path``, organised by its column ``year`` if ``by_year`` is set.
@@ -45,13 +51,18 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema)
         self.by_year = by_year
         self._index_folder = Folder(spark, f"{self.path}/_index")
+        # The revisions written through this object, and the last commit that named each.
+        self._own_revisions: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
         return self._index()["number"] > 0
 
     def read(self, years: Iterable[int | None] | None = None) -> DataFrame:
-        """The rows of all years or some, without additions. Later updates do not change them."""
+        """The rows of all years or some, without additions.
+
+        Later updates do not change them, and they stay readable for ``GRACE_COMMITS`` commits.
+        """
         paths = self.current_paths(years)
         reader = self.spark.read.schema(self.schema)
         if paths:
@@ -79,14 +90,15 @@ class StoredTable:
             if stray := set(written) - replaced:
                 raise ValueError(f"Rows lie outside the years to replace: {sorted(stray)}")
             kept = {name: home for name, home in index["homes"].items() if name not in replaced}
-        self._commit(index, batch_id, homes=kept | dict.fromkeys(written, revision), additions=[])
+        homes = kept | dict.fromkeys(written, revision)
+        self._commit(index, revision, batch_id, homes=homes, additions=[])
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store ``rows`` as one more addition, and leave everything else as it is."""
         index = self._index()
         revision = _next_revision(index)
         rows.select(*self.schema.names).write.parquet(f"{self.path}/{revision}")
-        self._commit(index, batch_id, additions=[*index["additions"], revision])
+        self._commit(index, revision, batch_id, additions=[*index["additions"], revision])
 
     def additions(self) -> DataFrame:
         """The rows of all additions."""
@@ -125,11 +137,22 @@ class StoredTable:
         latest = self._index_folder.last_name("[0-9]*.json")
         return empty | json.loads(self._index_folder.read_text(latest)) if latest else empty
 
-    def _commit(self, index: dict, batch_id: int | None, **changes) -> None:
+    def _commit(self, index: dict, revision: str, batch_id: int | None, **changes) -> None:
         index = index | changes | {"number": index["number"] + 1}
         if batch_id is not None:
             index["batch_id"] = batch_id
         self._index_folder.publish_text(f"{index['number']:010d}.json", json.dumps(index))
+        self._own_revisions[revision] = index["number"]
+        self._remove_expired(index)
+
+    def _remove_expired(self, index: dict) -> None:
+        in_force = {*index["homes"].values(), *index["additions"]}
+        for revision, last_named in list(self._own_revisions.items()):
+            if revision in in_force:
+                self._own_revisions[revision] = index["number"]
+            elif index["number"] - last_named > GRACE_COMMITS:
+                Folder(self.spark, self.path).remove(revision)
+                del self._own_revisions[revision]
 
 
 def _next_revision(index: dict) -> str:

@@ -6,6 +6,7 @@ import pytest
 
 from skyledger.maintenance import archive, intake, rainfall_figures, station_list
 from skyledger.plans import loading, observations, temperature, updates
+from skyledger.sources import stored_table
 from skyledger.sources.stored_table import StoredTable
 from tests.made_up import frame, rows_of, station_line, update, write_tables
 
@@ -178,3 +179,20 @@ def test_the_day_table_has_a_folder_per_year(spark, tmp_path):
     temperature.station_day_table(spark, data_dir, f"{tmp_path}/out")
     folders = sorted(path.name for path in tmp_path.glob("out/year=*"))
     assert folders == ["year=2015", "year=2016", "year=2017"]
+
+
+def test_a_long_run_removes_only_its_own_superseded_revisions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "GRACE_COMMITS", 2)
+    schema = "value int, year int"
+    earlier, table = (StoredTable(spark, str(tmp_path), schema, by_year=True) for _ in range(2))
+    earlier.replace(frame(spark, schema, [(1, 2016)]))
+    table.replace(frame(spark, schema, [(2, 2015), (2, 2016)]))
+    readers = {}
+    for value in range(3, 9):
+        table.replace(frame(spark, schema, [(value, 2016)]), [2016])
+        readers[value] = table.read()
+
+    left = sorted(path.name.split("_")[0] for path in tmp_path.glob("revision=*"))
+    assert left == [f"revision={number}" for number in (1, 2, 6, 7, 8)]
+    assert rows_of(readers[6]) == [(2, 2015), (6, 2016)]
+    assert rows_of(table.read()) == [(2, 2015), (8, 2016)]
