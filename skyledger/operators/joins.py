@@ -160,7 +160,8 @@ def _with_slice(df: DataFrame, side: int, hot_keys: DataFrame, keys: list[str])
     """Deal the rows of a key that is hot on this side into slices, and copy others to them all."""
     # The salt must be the same when a lost task is repeated, so it cannot be random. The
     # partition id separates copies of one row, which hash alike.
-    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), "_slices")
+    content = [_hashable(name, kind) for name, kind in df.dtypes]
+    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *content), "_slices")
     return (
         df.withColumn("_key", F.xxhash64(*keys))
         .join(F.broadcast(hot_keys), "_key", "left")
@@ -169,3 +170,8 @@ def _with_slice(df: DataFrame, side: int, hot_keys: DataFrame, keys: list[str])
         .withColumn("_slice", F.expr("explode(sequence(nvl(_own, 0), nvl(_own, _slices - 1)))"))
         .select(*df.columns, "_slice")
     )
+
+
+def _hashable(name: str, kind: str) -> Column:
+    """Spark refuses to hash maps and variants, so a column that holds one is taken as text."""
+    return F.to_json(F.struct(name)) if "map<" in kind or "variant" in kind else F.col(name)

@@ -108,3 +108,11 @@ def test_a_hot_negative_zero_still_meets_zero(spark):
     facts = spark.range(100_000).selectExpr("-0.0D AS key", "id")
     lookup = frame(spark, "key double", [(0.0,)])
     assert joins.spread_join(facts, lookup, ["key"], "inner").count() == 100_000
+
+
+def test_rows_with_maps_and_variants_are_salted_too(spark, many_tasks, lookup):
+    facts = spark.range(200_000, numPartitions=1).selectExpr(
+        "'hot' AS key", "struct(map('id', id) AS tags) AS row", "parse_json('1') AS extra"
+    )
+    placed = joins.spread_join(facts, lookup, ["key"]).selectExpr("spark_partition_id() AS task")
+    assert placed.distinct().count() > 1
