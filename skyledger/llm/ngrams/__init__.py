@@ -2,4 +2,5 @@
 
 ``training`` builds a ``model`` and ``scoring`` applies it. ``grams`` cuts texts into n-grams and
 assigns them to shards, ``trie`` is the file of one shard, and ``elias_fano`` its encoding.
+``exchange`` takes n-grams to the shards of a large model, and their answers back.
 """

@@ -2,25 +2,29 @@
 
 A model that fits into a machine's page cache is memory-mapped from its folder by every task, and
 nothing is shuffled. For a larger one, or one in a store that is not mounted, the n-grams travel to
-their shards and the answers back to their texts. Both ways give the same scores.
+their shards and the answers back to their texts. That traffic is several times the size of the
+texts, so they go in waves, each of which frees its shuffle files before the next one starts. Both
+ways give the same scores.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import bounded_slices, list_sums, ranges, run_starts
+from skyledger.llm.arrays import list_sums, ranges
 from skyledger.llm.columns import packed, unpacked
-from skyledger.llm.ngrams.grams import grams_of, halved, parcel_columns, rejoined, route
+from skyledger.llm.ngrams.exchange import look_up_texts, text_digest
+from skyledger.llm.ngrams.grams import grams_of
 from skyledger.llm.ngrams.model import LanguageModel
 from skyledger.llm.ngrams.trie import STEPS_PER_DECADE, Findings
-from skyledger.llm.tasks import SLICE_BYTES, Parcels, delivered, supply_executors, text_slices
-from skyledger.workspace import measured_snapshot
+from skyledger.llm.tasks import releasing_shuffles, supply_executors, text_slices
+from skyledger.operators.joins import join_lookup
+from skyledger.workspace import snapshot
 
 MAX_MAPPED_BYTES = 4 * 1024**3
 
@@ -29,7 +33,7 @@ _RESULT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = MAX_MAPPED_BYTES
+    docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = MAX_MAPPED_BYTES, waves: int = 4
 ) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each whole ``text``.
 
@@ -37,10 +41,17 @@ def score_texts(
     with half a count added to each known token and to one unknown. ``n_known`` counts the tokens
     that occur in the training texts. A null or empty text has one token, its end. Equal texts and
     repeated rows score alike, and an empty table stays empty.
+
+    A model of over ``max_mapped_bytes`` is asked in ``waves``. Each reads the texts and the model
+    once, and needs its share of the shuffle space.
     """
+    if waves < 1:
+        raise ValueError("There must be at least one wave")
     supply_executors(docs.sparkSession)
-    is_mappable = model.uri.startswith("file:") and model.num_bytes <= max_mapped_bytes
-    scored = (_score_in_place if is_mappable else _score_by_shuffle)(packed(docs), model)
+    if model.uri.startswith("file:") and model.num_bytes <= max_mapped_bytes:
+        scored = _score_in_place(packed(docs), model)
+    else:
+        scored = _score_by_shuffle(packed(docs), model, waves)
     return unpacked(scored, **{name: F.col(name) for name in _RESULTS})
 
 
@@ -57,53 +68,17 @@ def _score_in_place(rows: DataFrame, model: LanguageModel) -> DataFrame:
     return rows.withColumn("scores", scores).select("row", "scores.*")
 
 
-def _score_by_shuffle(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    rows, seen = measured_snapshot(
-        rows.withColumn("owner", F.monotonically_increasing_id()),
-        size=F.sum(F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1),
-    )
-    num_returns = max(1, math.ceil((seen["size"] or 0) / SLICE_BYTES))
-    address = {"owners": np.int64, "places": np.int32}
-    steps = {f"steps{row}": np.int16 for row in range(2 * (model.order - 1))}
-    questions = Parcels(address | parcel_columns(model.order))
-    replies = Parcels(address | {"counts": np.int64} | steps)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                grams, offsets = grams_of(batch["text"][part], model.order, model.common)
-                lengths = np.diff(offsets)
-                owners = np.repeat(batch["owner"][part].to_numpy(), lengths)
-                places = ranges(np.zeros_like(lengths), lengths)
-                shards, _ = route(grams, model.hot.prefixes, model.num_shards)
-                yield questions.pack(shards, owners, places, *halved(grams))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_shard = lru_cache(maxsize=1)(model.open_shard)
-        for batch in batches:
-            for part in text_slices(batch["owners"]):
-                owners, places, *halves = questions.unpack(batch[part])
-                counts, direct, backoff = model.look_up(rejoined(halves), open_shard)
-                yield replies.pack(owners % num_returns, owners, places, counts, *direct, *backoff)
-
-    def total(parcels: pa.Table) -> pa.Table:
-        owners, places, counts, *found = replies.unpack(parcels)
-        order = np.lexsort([places, owners])
-        starts = run_starts(owners[order])
-        found = Findings(counts[order], *np.split(np.stack(found)[:, order], 2))
-        scores = _text_scores(found, np.append(starts, len(order)), model)
-        return pa.table(scores).append_column("owner", [owners[order[starts]]])
-
-    answered = (
-        rows.select("owner", "row.text")
-        .mapInArrow(ask, questions.schema)
-        # Any task can read any shard, so the questions to a busy one may be split.
-        .hint("rebalance", "destination")
-        .sortWithinPartitions("destination")
-        .mapInArrow(answer, replies.schema)
-    )
-    scores = delivered(answered, num_returns).applyInArrow(total, f"{_RESULT_SCHEMA}, owner long")
-    return rows.join(scores, "owner")
+def _score_by_shuffle(rows: DataFrame, model: LanguageModel, waves: int) -> DataFrame:
+    text = F.coalesce("row.text", F.lit(""))
+    texts = rows.select(text.alias("text"), F.pmod(F.xxhash64(text), waves).alias("wave"))
+    summarise = partial(_text_scores, model=model)
+    with releasing_shuffles(rows.sparkSession):
+        scores = [
+            snapshot(look_up_texts(texts.where(f"wave = {wave}"), model, summarise, _RESULT_SCHEMA))
+            for wave in range(waves)
+        ]
+    named = rows.withColumn("digest", text_digest(text))
+    return join_lookup(named, reduce(DataFrame.union, scores), ["digest"])
 
 
 def _text_scores(found: Findings, offsets: np.ndarray, model: LanguageModel) -> pa.RecordBatch:

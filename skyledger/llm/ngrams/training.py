@@ -24,7 +24,7 @@ from skyledger.llm.ngrams.grams import (
 )
 from skyledger.llm.ngrams.model import HotContexts, LanguageModel, shard_uri
 from skyledger.llm.ngrams.trie import PRESUMED_HOT_STEPS, Smoothing, Trie
-from skyledger.llm.tasks import Parcels, delivered, supply_executors, text_slices
+from skyledger.llm.tasks import Parcels, delivered, releasing_shuffles, supply_executors, text_slices
 from skyledger.sources.files import Folder
 from skyledger.workspace import measured_snapshot, new_folder
 
@@ -84,13 +84,14 @@ def train_language_model(
     # An empty parcel for every shard makes sure that each has a file.
     every_shard = spark.range(num_shards, numPartitions=1).selectExpr("int(id) AS destination")
     parcels = texts.mapInArrow(count, layout.schema)
-    tally = (
-        delivered(parcels.unionByName(every_shard, allowMissingColumns=True), num_shards)
-        .applyInArrow(build, "prefix long, parent long, count long, cold long, num_bytes long")
-        .groupBy("prefix", "parent")
-        .sum("count", "cold", "num_bytes")
-        .toArrow()
-    )
+    with releasing_shuffles(spark):
+        tally = (
+            delivered(parcels.unionByName(every_shard, allowMissingColumns=True), num_shards)
+            .applyInArrow(build, "prefix long, parent long, count long, cold long, num_bytes long")
+            .groupBy("prefix", "parent")
+            .sum("count", "cold", "num_bytes")
+            .toArrow()
+        )
     model = _described(tally, smoothing, uri=uri, order=order, num_shards=num_shards, common=common)
     model.publish(folder)
     return model

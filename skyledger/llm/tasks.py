@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -21,6 +22,11 @@ from skyledger.workspace import shared_folder
 # A task works on about this much text at a time. A longer document is taken whole.
 SLICE_BYTES = 4 * 1024 * 1024
 
+# With more destinations than this, a task takes several, one after the other.
+MAX_DELIVERY_TASKS = 100_000
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _supplied_contexts = WeakSet()
 
 
@@ -97,5 +103,20 @@ class Parcels:
 
 
 def delivered(parcels: DataFrame, num_destinations: int) -> GroupedData:
-    """The parcels by destination, with a task of its own for each."""
-    return parcels.repartitionById(num_destinations, "destination").groupBy("destination")
+    """The parcels by destination, dealt evenly to the tasks."""
+    tasks = min(num_destinations, MAX_DELIVERY_TASKS)
+    return parcels.repartitionById(tasks, "destination").groupBy("destination")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A query that is built and run in this block frees its shuffle files as soon as it ends.
+
+    Spark would otherwise keep them until some later garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

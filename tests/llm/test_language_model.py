@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm import jobs
+from skyledger.llm import jobs, tasks
 from skyledger.llm.ngrams.elias_fano import EliasFano
 from skyledger.llm.ngrams.model import LanguageModel
 from skyledger.llm.ngrams.scoring import score_texts
@@ -150,6 +150,26 @@ def test_odd_rows_and_tables(spark, model, max_mapped_bytes):
     assert score_texts(corpus.documents(spark, []), model, max_mapped_bytes).collect() == []
 
 
+@pytest.mark.parametrize("waves", [1, 3])
+def test_waves_score_a_large_group_of_copies_without_a_broadcast(spark, model, settings, waves):
+    docs = spark.range(90_000).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, 'of the ' || id, 'of the end') AS text", "map(1, id) tags"
+    )
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_shuffle = score_texts(docs, model, max_mapped_bytes=0, waves=waves)
+        np.testing.assert_array_equal(results(by_shuffle), results(score_texts(docs, model)))
+
+
+def test_a_model_is_the_same_if_a_task_builds_several_shards(spark, model, monkeypatch):
+    monkeypatch.setattr(tasks, "MAX_DELIVERY_TASKS", 2)
+    again = train_language_model(corpus.documents(spark, TRAINING), grams_per_shard=600)
+    docs = corpus.documents(spark, SCORED)
+    assert again.num_shards > 2
+    np.testing.assert_array_equal(
+        results(score_texts(docs, again)), results(score_texts(docs, model))
+    )
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = train_language_model(corpus.documents(spark, []))
     assert results(score_texts(corpus.documents(spark, ["a b"]), model)).tolist() == [[3, 0, 0, 0]]
