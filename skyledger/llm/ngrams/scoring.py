@@ -1,10 +1,9 @@
 """Scoring texts with a language model.
 
-A model that fits into a machine's page cache is memory-mapped from its folder by every task, and
-nothing is shuffled. For a larger one, or one in a store that is not mounted, the n-grams travel to
-their shards and the answers back to their texts. That traffic is several times the size of the
-texts, so they go in waves, each of which frees its shuffle files before the next one starts. Both
-ways give the same scores.
+A small model is memory-mapped from its folder by every task, and nothing is shuffled. For a larger
+one, or one in a store that is not mounted, the n-grams travel to their shards and the answers back
+to their texts. That traffic is several times the size of the texts, so they go in waves, each of
+which frees its shuffle files before the next one starts. Both ways give the same scores.
 """
 
 import math
@@ -26,7 +25,8 @@ from skyledger.llm.tasks import releasing_shuffles, supply_executors, text_slice
 from skyledger.operators.joins import join_lookup
 from skyledger.workspace import snapshot
 
-MAX_MAPPED_BYTES = 4 * 1024**3
+# In place, every slice of texts visits every shard. From about this size on, waves cost less.
+MAX_MAPPED_BYTES = 1024**3
 
 _RESULTS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _RESULT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
