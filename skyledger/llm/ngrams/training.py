@@ -24,7 +24,13 @@ from skyledger.llm.ngrams.grams import (
 )
 from skyledger.llm.ngrams.model import HotContexts, LanguageModel, shard_uri
 from skyledger.llm.ngrams.trie import PRESUMED_HOT_STEPS, Smoothing, Trie
-from skyledger.llm.tasks import Parcels, delivered, releasing_shuffles, supply_executors, text_slices
+from skyledger.llm.tasks import (
+    Parcels,
+    delivered,
+    releasing_shuffles,
+    supply_executors,
+    text_slices,
+)
 from skyledger.sources.files import Folder
 from skyledger.workspace import measured_snapshot, new_folder
 
