@@ -8,15 +8,15 @@ the longest chain, and the number of edges never grows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import ROWS_PER_SLICE, spread_join
+from skyledger.operators.joins import ROWS_PER_SLICE, join_lookup, spread_join
 from skyledger.workspace import measured_snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its component's smallest node, for all but those smallest.
 
-    ``edges`` has two columns, the ends of an undirected edge. Components may be of any size, but
-    a node should start with few enough neighbours for one task, as the cells of a grid do.
+    ``edges`` has two columns, the ends of an undirected edge. Components may be of any size, and
+    a node may have any number of neighbours.
     """
     edges = (
         edges.toDF("a", "b")
@@ -31,7 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not seen["moved"]:
             return edges.selectExpr("high AS node", "low AS component")
-        edges = _small_star(_large_star(edges, seen["edges"]))
+        edges = _small_star(_large_star(_with_slices(edges, seen["edges"]), seen["edges"]))
+
+
+def _with_slices(edges: DataFrame, num_edges: int) -> DataFrame:
+    """Add ``slice``, which divides the edges of a high end with too many for one task."""
+    if num_edges <= ROWS_PER_SLICE:
+        return edges.withColumn("slice", F.lit(0))
+    slices = edges.groupBy("high").agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices"))
+    marked = join_lookup(edges, slices.where("slices > 1"), ["high"]).fillna({"slices": 1})
+    return marked.withColumn("slice", F.pmod(F.xxhash64("low"), "slices"))
 
 
 def _large_star(edges: DataFrame, num_edges: int) -> DataFrame:
@@ -40,13 +49,14 @@ def _large_star(edges: DataFrame, num_edges: int) -> DataFrame:
     # The centre of a large component is the low end of most edges.
     join = spread_join if num_edges > ROWS_PER_SLICE else DataFrame.join
     return join(edges, smallest, ["low"], "left").selectExpr(
-        "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
+        "high", "slice", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node one smaller neighbour, the smallest, and tie the others to that one."""
-    return edges.withColumn("smallest", F.min("low").over(Window.partitionBy("high"))).selectExpr(
+    """Leave each node its smallest neighbour in each slice, and tie the others to that one."""
+    smallest = F.min("low").over(Window.partitionBy("high", "slice"))
+    return edges.withColumn("smallest", smallest).selectExpr(
         "if(low = smallest, high, low) AS high",
         "smallest AS low",
         "moved OR low != smallest AS moved",
