@@ -25,6 +25,8 @@ PASS_SCORE = 0.7
 
 MAX_TRAINING_ROWS = 50_000
 
+# Keeps the shortlist of a very small sample from running short by chance.
+_SPARE_LOTS = 64
 _PAIRS_PER_ROW = 4
 _RIDGE = 1e-4
 _NEWTON_STEPS = 50
@@ -66,11 +68,14 @@ def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
 def fit_to_preferences(pairs: DataFrame, max_pairs: int = MAX_TRAINING_ROWS) -> QualityModel:
     """Learn from rows with the texts ``better`` and ``worse``; :func:`with_cut` then sets the line.
 
-    At most ``max_pairs`` rows, chosen by their hashes, are used. A null text is an empty one.
+    At most ``max_pairs`` rows, chosen by their hashes, are used. A null text is an empty one, and
+    repeated pairs each count. An empty table gives a model to which all texts are alike.
     """
-    sample = pairs.select("better", "worse").orderBy(F.xxhash64("better", "worse")).limit(max_pairs)
-    found = sample.select(*[_statistics(pairs, side) for side in ("better", "worse")]).toArrow()
-    return _fitted(_matrix(found[0]) - _matrix(found[1]))
+    sides = ("better", "worse")
+    drawn = _shortlist(pairs.select(*sides), F.xxhash64(*sides), max_pairs, pairs.count())
+    measured = drawn.withColumns({side: _statistics(pairs, side) for side in sides})
+    sample = measured.orderBy("lot", *sides).limit(max_pairs).toArrow()
+    return _fitted(_matrix(sample["better"]) - _matrix(sample["worse"]))
 
 
 def with_cut(model: QualityModel, docs: DataFrame, reject_share: float) -> QualityModel:
@@ -101,7 +106,9 @@ def fit_to_labels(
     )
     if not seen["bad"] or not seen["good"]:
         return QualityModel((0.0,) * len(STATISTICS))
-    good, bad = (_sample(examples.where(f"quality = {kind}"), max_rows // 2) for kind in (1, 0))
+    per_kind = max(max_rows // 2, 1)
+    good = _sample(examples.where("quality = 1"), per_kind, seen["good"])
+    bad = _sample(examples.where("quality = 0"), per_kind, seen["bad"])
     model = _fitted(_pair_differences(good, bad))
     strengths = examples.select(model.strength(F.col("statistics")).alias("strength"))
     return replace(model, cut=_cut_after(strengths, seen["bad"]))
@@ -128,9 +135,18 @@ def _labelled_statistics(docs: DataFrame, labels: Lookup) -> DataFrame:
     return labels.join(docs.select("doc_id", statistics), "inner")
 
 
-def _sample(examples: DataFrame, size: int) -> np.ndarray:
-    chosen = examples.orderBy(F.xxhash64("doc_id"), "statistics").limit(max(size, 1))
-    return _matrix(chosen.select("statistics").toArrow()[0])
+def _sample(examples: DataFrame, size: int, num_rows: int) -> np.ndarray:
+    drawn = _shortlist(examples, F.xxhash64("doc_id"), size, num_rows)
+    return _matrix(drawn.orderBy("lot", "statistics").limit(size).toArrow()["statistics"])
+
+
+def _shortlist(rows: DataFrame, lot: Column, size: int, num_rows: int) -> DataFrame:
+    """Add ``lot``, a 64-bit hash, and keep the rows that may have one of the ``size`` lowest.
+
+    A sort with a limit would by itself gather that many rows from every task into a single one.
+    """
+    share = (2 * size + _SPARE_LOTS) / max(num_rows, 1)
+    return rows.withColumn("lot", lot).where(F.col("lot") / 2.0**64 + 0.5 <= share)
 
 
 def _pair_differences(good: np.ndarray, bad: np.ndarray) -> np.ndarray:

@@ -72,6 +72,23 @@ def test_odd_labels_and_the_kind_of_join_change_nothing(spark, settings, model):
     assert refitted == model
 
 
+def test_only_a_shortlist_reaches_the_sort_and_the_model_is_the_same(spark, monkeypatch):
+    docs, labels = labelled(spark, range(1500))
+    shortlist, sizes = quality._shortlist, []
+
+    def counted(*arguments):
+        rows = shortlist(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(quality, "_shortlist", counted)
+    from_shortlist = quality.fit_to_labels(docs, labels, max_rows=20)
+    assert len(sizes) == 2 and all(10 <= size <= 120 for size in sizes)
+    monkeypatch.setattr(quality, "_SPARE_LOTS", 1500)
+    assert quality.fit_to_labels(docs, labels, max_rows=20) == from_shortlist
+    assert sizes[2:] == [1200, 300]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1, 0)], [(0, 0, 0)]])
 def test_without_both_kinds_of_label_every_text_with_words_passes(spark, labels):
     docs = corpus.documents(spark, ["some words", "!!!", None])
@@ -91,6 +108,12 @@ def test_preferences_rank_and_a_quantile_draws_the_line(spark):
     assert kept[0.2] == corpus.by_id(labels.where("quality = 1")).keys()
 
 
+def test_preferences_without_a_difference_teach_nothing(spark):
+    for pairs in ([], [(None, ""), ("the same", "the same")] * 2):
+        table = spark.createDataFrame(pairs, "better string, worse string")
+        assert not any(quality.fit_to_preferences(table).weights)
+
+
 def test_the_job_is_right_about_held_out_labels(spark, training_dir):
     labels = read_corpus_table(spark, training_dir, "labels")
     held_out = jobs.score_quality(spark, training_dir).where("held_out")
