@@ -51,8 +51,9 @@ def top_k(
     vectors may differ in length, and an empty one scores 0. Ties go to the smaller id. With fewer
     than ``k`` candidates all are returned, and an empty table on either side gives no rows.
 
-    A row with a null id or array takes no part. An id must name one vector, and a repeated row
-    counts once. A score beyond 64 bits is returned as the nearest that fits.
+    A row takes no part if it has a null anywhere or its arrays differ in length. An id must name
+    one vector, and a repeated row counts once. A score beyond 64 bits is returned as the nearest
+    that fits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -133,9 +134,11 @@ class InvertedIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr(
-        "bigint(id) AS id", "terms", "CAST(weights AS array<long>) AS weights"
-    ).dropna()
+    return (
+        vectors.selectExpr("bigint(id) AS id", "terms", "CAST(weights AS array<long>) AS weights")
+        .where("id IS NOT NULL AND size(terms) = size(weights)")
+        .where(F.forall(F.concat("terms", "weights"), F.isnotnull))
+    )
 
 
 def _tiles(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):

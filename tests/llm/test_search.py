@@ -85,6 +85,13 @@ def test_unusable_vectors_take_no_part(spark):
     assert found[:3] == [(0, 1, 3, 2**63 - 1), (0, 2, 1, 1024 * 512 - 1024), (0, 3, 2, 0)]
 
 
+def test_a_malformed_sparse_vector_does_not_shift_the_weights_of_others(spark):
+    rows = [(1, [0, 1], [9]), (2, [0], [9, 9]), (3, [0, None], [9, 9]), (4, [0], [None])]
+    rows += [(5, None, None), (6, [0, 1], [1, 2]), (7, [1], [3])]
+    vectors = spark.createDataFrame(rows, "id long, terms array<int>, weights array<long>")
+    assert sorted(top_k(vectors, vectors).collect()) == [(6, 1, 7, 6), (7, 1, 6, 6)]
+
+
 def test_empty_sides_and_a_lone_vector(spark):
     one, none = as_table(spark, {1: {0: 2}}), as_table(spark, {})
     assert top_k(one, none).collect() == top_k(none, one).collect() == []
