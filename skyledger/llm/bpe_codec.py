@@ -35,9 +35,9 @@ _FIRST_ADDED = 0x100 + len(_UNPRINTABLE)
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
-    int.from_bytes(
-        chr(point).encode()[-2:]
-    ) for point in range(0x80, 0x3001) if chr(point).isspace()
+    int.from_bytes(character.encode()[-2:])
+    for character in map(chr, range(0x80, 0x3001))
+    if character.isspace()
 ]
 _NO_MERGE = np.iinfo(np.int32).max
 _PROBE = "It's a  probe,\n\n\t12 é  \r\n end. "
