@@ -64,9 +64,8 @@ def test_summaries_skip_nulls(values):
     assert tuple(stats.describe_column(values, "x").first()) == pytest.approx((*moments, 1, 100))
     summary = tuple(stats.quartile_summary(values, "x").first())
     assert summary == pytest.approx((*moments, 1, 2.5, 6, 14, 100, 11.5, 25.5))
-    assert tuple(
-        stats.quartile_summary(values, "x", few_values=True).first()
-    ) == pytest.approx(summary)
+    of_few_values = stats.quartile_summary(values, "x", few_values=True).first()
+    assert tuple(of_few_values) == pytest.approx(summary)
     assert stats.iqr_upper_fence(values, "x", k=1.5).first().upper_fence == 31.25
 
 
