@@ -20,10 +20,12 @@ from skyledger.llm.arrays import (
     from_lists,
     offsets_of,
     positions_in,
+    ranges,
     run_starts,
     to_byte_strings,
     to_lists,
 )
+from skyledger.llm.bpe_outlines import can_use_outlines, fill_in, outlines_of
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -62,6 +64,7 @@ class Codec:
         library = Tokenizer.from_str(definition)
         self._normalise = library.normalizer.normalize_str if library.normalizer else str
         self._find_words = library.pre_tokenizer.pre_tokenize_str
+        self._spell = self._spell_outlines if can_use_outlines(settings) else self._spell_each
 
         model = settings["model"]
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -102,7 +105,19 @@ class Codec:
         is_joinable = self._joinable[letters[:-1], letters[1:], is_last[1:].view(np.uint8)]
         return np.flatnonzero(np.append(len(letters) > 0, is_last[:-1] | ~is_joinable))
 
-    def _spell(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _spell_outlines(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The result of :meth:`_spell_each`, which has to read only the distinct outlines."""
+        outlines, hidden = outlines_of(pieces, self._added_letters)
+        outlines = outlines.dictionary_encode()
+        letters, is_last, starts = self._spell_each(outlines.dictionary)
+        chosen = outlines.indices.to_numpy()
+        lengths = np.diff(starts)[chosen]
+        places = ranges(starts[chosen], lengths)
+        letters = letters[places]
+        fill_in(letters, hidden)
+        return letters, is_last[places], offsets_of(lengths)
+
+    def _spell_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The byte-level letters of all pieces, which end a word, and each piece's start."""
         words, counts = [], [0]
         for piece in pieces.to_pylist():

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from skyledger.llm import bpe, jobs
 from skyledger.llm.bpe_codec import Codec
+from skyledger.llm.bpe_outlines import can_use_outlines, outlines_of
 from skyledger.llm.tables import read_corpus_table
 from tests.llm import corpus
 from tests.plans import physical_plan
@@ -22,7 +23,7 @@ from tests.plans import physical_plan
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 TRICKY_PARTS = [
     *" \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000\u180e\u200b\u0301\u0345'sΣİa1é!",
-    *["  ", "'ll", "the", "aaaaa", "😀"],
+    *["  ", "'ll", "'RE", "the", "aaaaa", "😀", "q", "Q", "\u212a", "\uff51", "\u05b0"],
     *["</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 TRICKY_TEXTS = st.lists(
@@ -69,6 +70,27 @@ def test_words_are_cut_where_no_token_joins_two_bytes():
     assert codec.forced_boundaries(letters, np.arange(8) == 7).tolist() == [0, 4]
 
 
+def test_outlines_keep_contractions_accents_and_added_tokens():
+    pieces = [" House,", " we'll", " cafe\u0301", " a<|end|>"]
+    outlines, hidden = outlines_of(pa.array([piece.encode() for piece in pieces]), ["<|end|>"])
+    expected = [" Qqqqq,", " qq'll", " qqqe\u0301", " a<|end|>"]
+    assert outlines.cast(pa.string()).to_pylist() == expected
+    assert hidden.tobytes() == b"Housewecaf"
+
+
+@pytest.mark.parametrize(
+    "step", [{"type": "NFKC"}, {"type": "Replace", "pattern": {"Regex": "ab"}, "content": " "}]
+)
+def test_a_tokenizer_that_tells_letters_apart_reads_every_piece(step):
+    definition = json.loads(Path(path_of(WORD_LEVEL)).read_text())
+    assert can_use_outlines(definition)
+    definition["normalizer"]["normalizers"].append(step)
+    assert not can_use_outlines(definition)
+    text, content = "a table, a \uff51uiet house", json.dumps(definition)
+    expected = Tokenizer.from_str(content).encode(text, add_special_tokens=False).ids
+    assert Codec(content).encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_a_tokenizer_that_cannot_be_followed_is_refused():
     definition = json.loads(Path(path_of(WORD_LEVEL)).read_text())
     definition["model"]["merges"].reverse()
@@ -83,9 +105,8 @@ def test_a_byte_level_round_trip_returns_every_text(spark):
     texts = [*corpus.ODD_TEXTS, corpus.prose(1, 1000) * 1200]
     docs = corpus.with_clashing_columns(corpus.documents(spark, texts))
     result = bpe.decode(bpe.encode(docs.union(docs), path_of(BYTE_LEVEL)), path_of(BYTE_LEVEL))
-    assert [
-        row.decoded for row in result.select("decoded").collect()
-    ] == [t or "" for t in texts] * 2
+    decoded = [row.decoded for row in result.select("decoded").collect()]
+    assert decoded == [text or "" for text in texts] * 2
     assert "Exchange" not in physical_plan(result)
     corpus.assert_keeps_clashing_columns(result)
     assert bpe.round_trip(corpus.documents(spark, []), path_of(WORD_LEVEL)).collect() == []
@@ -93,9 +114,8 @@ def test_a_byte_level_round_trip_returns_every_text(spark):
 
 def test_null_and_unknown_ids_add_nothing(spark):
     encoded = spark.createDataFrame([(None,), ([0, None, -1, 10**6, 1],)], "token_ids array<int>")
-    assert [
-        row.decoded for row in bpe.decode(encoded, path_of(WORD_LEVEL)).collect()
-    ] == ["", '! "']
+    rows = bpe.decode(encoded, path_of(WORD_LEVEL)).collect()
+    assert [row.decoded for row in rows] == ["", '! "']
 
 
 def test_the_job_returns_the_checksums_of_the_library(spark, sample_dir):
