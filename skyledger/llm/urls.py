@@ -7,14 +7,15 @@ instead of pages pools sparse labels, and covers URLs that nobody has fetched ye
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import WORD_PATTERN, packed, unpacked
-from skyledger.operators.joins import join_lookup
-from skyledger.workspace import measured_snapshot, snapshot
+from skyledger.operators.joins import Lookup, join_lookup
+from skyledger.workspace import measured_snapshot, without_size_estimate
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -49,8 +50,8 @@ class TreeSettings:
     smoothing: float = 5.0
     # A template is rejected from this smoothed share of bad pages on.
     reject_purity: float = 0.7
-    # Whatever follows this many segments is the single wildcard ``**``.
-    depth: int = 6
+    # Paths count in full. If this is set, what follows that many segments is the wildcard ``**``.
+    depth: int | None = None
 
 
 def judge_urls(
@@ -109,10 +110,11 @@ def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group)
 
 
-def _shape(path: Column, depth: int) -> Column:
-    """The path with wildcards for what is variable on sight: ids, numbers and deep tails."""
-    shallow = F.regexp_replace(path, f"(?s)^((?:/[^/]*+){{{depth}}})/.*", "$1/**")
-    return F.regexp_replace(F.regexp_replace(shallow, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
+def _shape(path: Column, depth: int | None) -> Column:
+    """The path with wildcards for ids and numbers, and for the tail if a ``depth`` is given."""
+    if depth is not None:
+        path = F.regexp_replace(path, f"(?s)^((?:/[^/]*+){{{depth}}})/.*", "$1/**")
+    return F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -130,59 +132,113 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """``template`` and ``purity`` of each host's shapes. All trees grow level by level."""
+    """``template`` and ``purity`` of each host's shapes. All trees grow fork by fork."""
     shapes, seen = measured_snapshot(
         shapes.groupBy("host", "shape").agg(
             F.expr("sum(count) AS pages"),
             F.expr("sum(if(is_bad IS NULL, 0, count)) AS labelled"),
             F.expr("sum(if(is_bad, count, 0)) AS bad"),
         ),
-        depth=F.expr("max(size(split(shape, '/'))) - 1"),
         purity=F.expr("try_divide(sum(bad), sum(labelled))"),
     )
+    prior = F.lit(seen["purity"] or 0.0)
     hosts = _tally(shapes, "host").select(
         "host",
         F.lit("").alias("template"),
-        _smoothed_purity(F.lit(seen["purity"] or 0.0), settings).alias("purity"),
+        _smoothed_purity(F.col("bad"), F.col("labelled"), prior, settings).alias("purity"),
     )
-    shapes = join_lookup(shapes, hosts, ["host"])
-    for level in range(1, (seen["depth"] or 0) + 1):
-        step = F.expr(f"coalesce('/' || get(split(shape, '/'), {level}), '')")
-        shapes = snapshot(_descend(shapes.withColumn("step", step), settings))
-    return shapes.select("host", "shape", "template", "purity")
+    # A digest names the node, as its template may be too long to repeat beside every segment.
+    growing = join_lookup(shapes, hosts, ["host"]).selectExpr(
+        "*", "sha2(host, 256) AS node", "size(split(shape, '/')) - 1 AS steps_left"
+    )
+    finished = []
+    while True:
+        moved, seen = measured_snapshot(_descend(growing, settings), left=F.max("steps_left"))
+        finished.append(moved.where("steps_left = 0").select("host", "shape", "template", "purity"))
+        if not seen["left"]:
+            return reduce(DataFrame.union, finished)
+        growing = without_size_estimate(moved.where("steps_left > 0"))
 
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Move every shape from its template to the child that its next ``step`` leads to."""
-    node = ["host", "template"]
-    branches = _tally(shapes.where("step != ''"), *node, "purity", "step")
-    siblings = _tally(branches, *node).selectExpr(
-        *node, "labelled AS all_labelled", "bad AS all_bad"
+    """Move every shape through the next fork below its node, or to its end if that comes first.
+
+    A fork is a level at which some branch stands out. Down to it the shapes of a node stay
+    together, so one pass counts all those levels, however many they are.
+    """
+    branches = _branches(shapes, settings)
+    stops = Lookup(_stops(branches, settings), ["node", "level", "band"])
+    forks = stops.rows.groupBy("node").agg(F.max("level").alias("fork"))
+    apart = branches.where("band >= 0").select("node", "level", "step", "band")
+    arrived = (
+        join_lookup(shapes, forks, ["node"])
+        .withColumn("level", F.least("fork", "steps_left"))
+        .withColumn("step", F.expr("'/' || element_at(split(shape, '/'), level - steps_left - 1)"))
+    )
+    banded = join_lookup(arrived, apart, ["node", "level", "step"]).fillna({"band": -1})
+    return stops.join(banded).selectExpr(
+        "host",
+        "shape",
+        "pages",
+        "labelled",
+        "bad",
+        "template || coalesce(names, '') AS template",
+        "coalesce(stop_purity, purity) AS purity",
+        "sha2(node || band, 256) AS node",
+        "steps_left - level AS steps_left",
     )
-    branches = join_lookup(branches, siblings, node).withColumn("band", _band(settings))
+
+
+def _branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Counts and ``band`` of every ``step`` at each ``level`` below a node, from level 1 on."""
+    steps = shapes.selectExpr(
+        "*", "posexplode(slice(split(shape, '/'), -greatest(steps_left, 1), steps_left))"
+    ).selectExpr("*", "pos + 1 AS level", "'/' || col AS step")
+    ends = F.expr("any(level = steps_left) AS ends")
+    branches = _tally(steps, "node", "purity", "level", "step", also=[ends])
+    siblings = _tally(steps, "node", "level").selectExpr(
+        "node", "level", "labelled AS all_labelled", "bad AS all_bad"
+    )
+    return join_lookup(branches, siblings, ["node", "level"]).withColumn("band", _band(settings))
+
+
+def _stops(branches: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The children at each node's next fork, and those above it at which a path ends.
+
+    Each has the ``names`` on the way from the node, and the purity smoothed along that way.
+    """
     first, last = F.min("step"), F.max("step")
     name = (
         F.when((first == last) & (F.sum("pages") >= settings.min_pages), first)
         .when(F.col("band") < 0, "/*")
         .otherwise(F.concat(first, F.lit("|...")))
     )
-    children = _tally(branches, *node, "purity", "band", also=[name.alias("name")]).select(
-        *node,
-        "band",
-        F.concat("template", "name").alias("child"),
-        _smoothed_purity(F.col("purity"), settings).alias("child_purity"),
-    )
-    moves = join_lookup(branches.select(*node, "band", "step"), children, [*node, "band"])
-    return join_lookup(shapes, moves, [*node, "step"]).selectExpr(
-        "host",
-        "shape",
-        "pages",
-        "labelled",
-        "bad",
-        "coalesce(child, template) AS template",
-        "coalesce(child_purity, purity) AS purity",
+    described = [name.alias("name"), F.expr("any(ends) AS ends")]
+    children = _tally(branches, "node", "purity", "level", "band", also=described)
+    child = F.struct("level", "band", "name", "ends", "labelled", "bad")
+    nodes = children.groupBy("node", "purity").agg(
+        F.sort_array(F.collect_list(child)).alias("children"),
+        F.expr("coalesce(min(level) FILTER (WHERE band >= 0), max(level)) AS fork"),
     )
 
+    def is_stop(child: Column) -> Column:
+        return (child.level == F.col("fork")) | (child.ends & (child.level < F.col("fork")))
+
+    def smoothed(prior: Column, child: Column) -> Column:
+        return _smoothed_purity(child.bad, child.labelled, prior, settings)
+
+    def stop(child: Column) -> Column:
+        # Above the fork, every level has exactly one child.
+        way = F.array_append(F.slice("children", 1, child.level - 1), child)
+        return F.struct(
+            child.level.alias("level"),
+            child.band.alias("band"),
+            F.array_join(way["name"], "").alias("names"),
+            F.aggregate(way, F.col("purity"), smoothed).alias("stop_purity"),
+        )
+
+    return nodes.select("node", F.inline(F.transform(F.filter("children", is_stop), stop)))
+
 
 def _band(settings: TreeSettings) -> Column:
     """Siblings of one band are merged. Band -1, the wildcard, takes all that do not stand out."""
@@ -203,5 +259,7 @@ def _tally(rows: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFram
     return rows.groupBy(*keys).agg(*also, *counts)
 
 
-def _smoothed_purity(prior: Column, settings: TreeSettings) -> Column:
-    return (F.col("bad") + settings.smoothing * prior) / (F.col("labelled") + settings.smoothing)
+def _smoothed_purity(
+    bad: Column, labelled: Column, prior: Column, settings: TreeSettings
+) -> Column:
+    return (bad + settings.smoothing * prior) / (labelled + settings.smoothing)

@@ -46,3 +46,13 @@ def measured_snapshot(df: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return snapshot(df.observe(observation, *named)), observation.get
+
+
+def without_size_estimate(df: DataFrame) -> DataFrame:
+    """The same rows, of a size unknown to the planner. They stay in the executors' JVMs.
+
+    A snapshot keeps its plan's estimate, and a join multiplies those of its sides. In a loop of
+    self-joins the number of digits thus grows exponentially, until planning takes all the time.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)

@@ -71,6 +71,32 @@ def test_deep_paths_clashing_columns_and_empty_tables(spark):
     assert judged(spark, []) == {}
 
 
+def test_a_junk_branch_is_found_at_any_depth(spark):
+    slugs = [first + second for first in "abcd" for second in "stuvw"]
+    stems = {
+        "a.test/en/blog/2020/05/17/%s": "/en/blog/{n}/{n}/{n}/*",
+        "b.test" + "/%s" * 300: "/*" * 300,
+        "c.test/%s" + "/x" * 100_000: "/*" + "/x" * 100_000,
+    }
+    expected = {
+        f"http://{stem.replace('%s', slug)}{end}": (template + end, verdict)
+        for stem, template in stems.items()
+        for end, verdict in [("/", "allow"), ("/feed", "block")]
+        for slug in slugs
+    }
+    found = judged(spark, [(url, url.endswith("/feed")) for url in expected])
+    assert [found[url].verdict for url in expected] == [verdict for _, verdict in expected.values()]
+    assert all(found[url].template == template for url, (template, _) in expected.items())
+
+
+def test_a_path_may_fork_many_times(spark):
+    ads = ["/x" * level + "/ad" for level in range(10)]
+    article = "/x" * 10 + "/ok"
+    rows = [(f"http://a.test{path}", path != article) for path in ads * 20 + [article] * 200]
+    found = {row.template: row.verdict for row in judged(spark, rows).values()}
+    assert found == {**dict.fromkeys(ads, "block"), article: "allow"}
+
+
 def test_junk_pages_are_told_by_their_visible_text(spark):
     script = "<script>var a = '</p>';" + " x += 1;" * 500 + "</script><!-- $$ ## -->"
     pages = [f"{script}<p class='a'>{corpus.prose(1)}</p>", f"{corpus.prose(2, 50_000)}<style>{{}}"]
