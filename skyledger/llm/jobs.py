@@ -26,17 +26,16 @@ URL_RULES = (
 def shard_documents(spark: SparkSession, data_dir: str, num_shards: int = 24) -> DataFrame:
     """The manifest of a reproducible shuffle into shards with equally many rows.
 
+    Whole documents are sharded, and the manifest describes them as they come out.
     A document's size is the bytes of its text and of its id. Its checksum lets a loader verify it.
     A null text has no bytes. ``law`` says that rows are what is balanced. ``grown_shard`` is null,
     because one more shard would deal all rows anew.
     """
-    manifest = read_corpus_table(spark, data_dir, "documents").selectExpr(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return sharding.assign_shards(docs, num_shards).selectExpr(
         "doc_id",
         "octet_length(coalesce(text, '')) + 8L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
-    )
-    return sharding.assign_shards(manifest, num_shards).selectExpr(
-        *manifest.columns,
         "'rows' AS law",
         "shard",
         "slot",

@@ -84,3 +84,14 @@ def test_the_manifest_has_sizes_and_checksums(spark, tmp_path):
         data, row = (text or "").encode(), found[doc_id]
         assert (row.size, row.text_crc32) == (len(data) + 8, zlib.crc32(data))
         assert (row.law, row.slot, row.grown_shard) == ("rows", 0, None)
+
+
+def test_the_manifest_describes_the_texts_that_come_out_of_sharding(spark, tmp_path, monkeypatch):
+    # The damage is made up for the test: sharding adds a character to every text.
+    def damaging(rows, num_shards):
+        return assign_shards(rows, num_shards).withColumn("text", F.expr("text || '!'"))
+
+    monkeypatch.setattr(jobs.sharding, "assign_shards", damaging)
+    corpus.documents(spark, ["abc"]).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = jobs.shard_documents(spark, str(tmp_path)).collect()
+    assert (row.size, row.text_crc32) == (12, zlib.crc32(b"abc!"))
