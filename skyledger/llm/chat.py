@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import Lookup
+from skyledger.operators.joins import Lookup, join_lookup
 from skyledger.operators.ranking import with_position
 
 SYSTEM = "system"
@@ -45,8 +45,11 @@ def rotate_perspectives(
       the text and the end marker of each assistant turn;
     - ``has_markers``, whether some text or name holds a marker, which would forge a turn.
 
-    A conversation of over ``part_bytes`` is cut between turns into parts 0, 1 and so on, each
-    rendered for those who speak in it. No turn is shortened or left out.
+    A conversation of over ``part_bytes`` is cut between turns into parts, with rising numbers
+    from 0. A turn counts as at least 1/1,024 of ``part_bytes``, so a part has at most 1,024 turns.
+    Every part is rendered for every participant of the conversation, without loss spans for those
+    who are silent in it. A participant's parts thus join up to the whole dialogue: no turn is
+    shortened, left out or repeated, and an opening system turn is in the first part only.
 
     Turns are ordered by number, null last, then by speaker and text. A repeated row counts once. A
     null text is empty, and a null speaker is the user "unknown", who gives no perspective. Rows
@@ -61,14 +64,7 @@ def rotate_perspectives(
             F.coalesce("text", F.lit("")).alias("text"),
         ).alias("turn"),
     )
-    dialogues = (
-        _in_parts(keyed, part_bytes)
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    )
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != SYSTEM)
-    rotated = dialogues.withColumn("perspective", F.explode(participants))
-    rendered = rotated.withColumn(
+    rendered = _rotated_parts(keyed, part_bytes).withColumn(
         "turns", F.transform("turns", lambda turn: _rendered(turn, template))
     )
     return rendered.select(
@@ -82,8 +78,11 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(keyed: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``. Only the turns of overlong conversations are sorted to find it."""
+def _rotated_parts(keyed: DataFrame, part_bytes: int) -> DataFrame:
+    """The ``turns`` of each ``part``, once for every ``perspective`` of its conversation.
+
+    Only overlong conversations are sorted to find their parts, and joined to their participants.
+    """
     least_weight = -(-part_bytes // TURNS_PER_PART)
     weighed = keyed.withColumn(
         "weight", F.greatest(F.octet_length("turn.text"), F.lit(least_weight))
@@ -91,12 +90,26 @@ def _in_parts(keyed: DataFrame, part_bytes: int) -> DataFrame:
     sizes = weighed.groupBy("conversation").agg(F.sum("weight").alias("size"))
     overlong = Lookup(sizes.where(F.col("size") > part_bytes).drop("size"), ["conversation"])
     if overlong.rows.isEmpty():
-        return keyed.withColumn("part", F.lit(0))
-    long_turns = overlong.join(weighed, "left_semi").distinct()
-    cut = with_position(long_turns, ["conversation"], ["turn"], copies="weight").selectExpr(
-        "conversation", "turn", f"int(rows_before div {part_bytes}) AS part"
-    )
-    return overlong.join(keyed, "left_anti").withColumn("part", F.lit(0)).unionByName(cut)
+        return _rotated_whole(keyed)
+    long_turns = overlong.join(weighed, "left_semi")
+    placed = with_position(long_turns.distinct(), ["conversation"], ["turn"], copies="weight")
+    parts = _dialogues(placed.withColumn("part", F.expr(f"int(rows_before div {part_bytes})")))
+    speakers = long_turns.select("conversation", F.col("turn.speaker").alias("perspective"))
+    participants = speakers.where(F.col("perspective") != SYSTEM).distinct()
+    rotated = join_lookup(parts, participants, ["conversation"], "inner")
+    return _rotated_whole(overlong.join(keyed, "left_anti")).unionByName(rotated)
+
+
+def _rotated_whole(keyed: DataFrame) -> DataFrame:
+    """Conversations of one part, which holds all their participants."""
+    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != SYSTEM)
+    dialogues = _dialogues(keyed.withColumn("part", F.lit(0)))
+    return dialogues.withColumn("perspective", F.explode(participants))
+
+
+def _dialogues(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set("turn"))
+    return turns.groupBy("conversation", "part").agg(in_order.alias("turns"))
 
 
 def _rendered(turn: Column, template: ChatTemplate) -> Column:

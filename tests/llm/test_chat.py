@@ -57,6 +57,26 @@ def test_an_overlong_conversation_is_cut_between_turns_and_loses_none(spark, man
         assert said == [f"{text}]" for _, _, speaker, text in rows if speaker == name]
 
 
+def test_the_parts_of_each_participant_join_up_to_the_whole_dialogue(spark):
+    speakers = ["system", "ann", "bo", None, "bo", "system"]
+    rows = [(conv, n, name, f"turn {n}") for conv in (1, None) for n, name in enumerate(speakers)]
+    rows += [(2, n, "system", "nobody here") for n in range(3)]
+    whole, cut = rotated(spark, rows), rotated(spark, rows, part_bytes=6)
+    assert cut.keys() == {(conv, part, name) for conv, _, name in whole for part in range(6)}
+    for (conv, _, name), row in whole.items():
+        parts = [cut[conv, part, name] for part in range(6)]
+        assert "".join(part.text for part in parts) == row.text
+        assert [flag for part in parts for flag in part.turn_mask] == row.turn_mask
+        assert [text for part in parts for text in learned(part)] == learned(row)
+
+
+def test_a_system_turn_after_a_full_part_is_kept(spark):
+    rows = [(1, n, "ann", "hi") for n in range(1024)] + [(1, 1024, "system", "Closed")]
+    found = rotated(spark, rows)
+    assert found.keys() == {(1, 0, "ann"), (1, 1, "ann")}
+    assert (found[1, 1, "ann"].text, found[1, 1, "ann"].loss_spans) == ("[system\nClosed]\n", [])
+
+
 def test_the_job_trains_on_every_spoken_turn_exactly_once(spark, sample_dir):
     result = jobs.rotate_conversations(spark, sample_dir)
     assert "Python" not in physical_plan(result)
