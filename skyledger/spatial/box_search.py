@@ -32,6 +32,9 @@ TIE_KM = 0.001
 SMALL_BOX = 32
 SPLITS_PER_AXIS = 4
 
+# A power of two, so that a point and its cube round to the same block.
+CUBES_PER_BLOCK_SIDE = 8
+
 
 def _length(step: str) -> str:
     return f"sqrt({' + '.join(f'{step} * {step}'.format(axis) for axis in AXES)})"
@@ -66,19 +69,37 @@ def with_box(points: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_cell(points).withColumn("box", F.concat_ws(" ", *CELL, *within))
 
 
-def neighbouring_boxes(sites: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def neighbouring_boxes(
+    sites: DataFrame, within: Sequence[str] = (), **details: Column
+) -> DataFrame:
     """Each unordered pair ``a``, ``b`` of first boxes that may lie within ``reach`` of each other.
 
-    A box pairs with itself too. Its partners are few, because they are cubes and not points.
+    A box pairs with itself too. Its partners are few, because they are cubes and not points. They
+    meet in blocks of cubes, so a box is shuffled about twice and not once per cube in its reach.
+
+    ``details`` are aggregates over a box's sites. They come back with the suffixes 1 and 2.
     """
-    boxes = _boxes(sites, [*within, "reach", "side", *CELL])
+    aggregates = [detail.alias(name) for name, detail in details.items()]
+    boxes = _boxes(sites, [*within, "reach", "side", *CELL], *aggregates)
     cell = f"struct({', '.join(CELL)})"
-    probes = boxes.selectExpr(*within, "reach", "side", f"{cell} AS home", "summary AS a")
+    block = [f"floor({axis} / {CUBES_PER_BLOCK_SIDE}) AS {axis}" for axis in CELL]
+    first, second = ([f"{name} AS {name}{suffix}" for name in details] for suffix in "12")
+    probes = boxes.selectExpr(
+        *within,
+        "reach",
+        f"side * {CUBES_PER_BLOCK_SIDE} AS side",
+        f"struct({', '.join(block)}) AS home",
+        f"{cell} AS cube_a",
+        "summary AS a",
+        *first,
+    )
+    members = boxes.selectExpr(*within, f"{cell} AS cube_b", *block, "summary AS b", *second)
     return (
         with_cells_in_reach(probes, "a.low.{}", "a.high.{}")
         .where(f"{cell} >= home")
-        .join(boxes.selectExpr(*within, *CELL, "summary AS b"), [*within, *CELL])
-        .select(*within, "reach", "a", "b")
+        .join(members, [*within, *CELL])
+        .where(f"{_GAP} <= reach AND ({cell} > home OR cube_a <= cube_b)")
+        .select(*within, "reach", "a", "b", *[name + suffix for name in details for suffix in "12"])
     )
 
 
@@ -176,14 +197,14 @@ def _sort_key(chord: str) -> list[Column]:
     ]
 
 
-def _boxes(sites: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _boxes(sites: DataFrame, carried: Sequence[str], *details: Column) -> DataFrame:
     def corner(extreme: str) -> str:
         return f"struct({', '.join(f'{extreme}({axis}) AS {axis}' for axis in AXES)})"
 
     summary = f"""struct(
         box, count(*) AS size, min(struct(station_id, x, y, z)) AS lead,
         {corner("min")} AS low, {corner("max")} AS high) AS summary"""
-    return sites.groupBy("box", *carried).agg(F.expr(summary)).drop("box")
+    return sites.groupBy("box", *carried).agg(F.expr(summary), *details).drop("box")
 
 
 def _split_boxes(sites: DataFrame, boxes: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,25 @@ def physical_plan(df):
     return text.getvalue()
 
 
+def shuffled_rows(df):
+    """Run ``df``, and count the rows that each of its shuffles writes."""
+
+    def shuffles(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return shuffles(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return shuffles(node.plan())
+        children = node.children()
+        counts = [count for n in range(children.size()) for count in shuffles(children.apply(n))]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return counts
+
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return shuffles(execution.executedPlan())
+
+
 def largest_task_share(df):
     """The share of the rows that the busiest task of the last stage produces."""
     counts = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
