@@ -40,9 +40,8 @@ def observation_versions(daily: DataFrame, updates: DataFrame) -> DataFrame:
     )
     first_changes = effective.groupBy(*OBSERVATION_KEY).agg(F.min("received_at").alias("valid_to"))
     ends = Lookup(first_changes, OBSERVATION_KEY)
-    originals = with_year(ends.join(daily))
-    # A broadcast join leaves the archive in its order of arrival, which is nearly by year.
-    originals = originals if ends.is_small else gathered_by(originals, "year")
+    # What no update touches stays in its order of arrival, which is nearly by year.
+    originals = ends.sparse_join(with_year(daily), gather_by="year")
     return gathered_by(with_year(revised), "year").unionByName(originals, allowMissingColumns=True)
 
 

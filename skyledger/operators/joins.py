@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.key_filter import sift
+from skyledger.sources.tables import gathered_by
 from skyledger.workspace import measured_snapshot
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
@@ -39,7 +41,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.rows, size = measured_snapshot(rows, bytes=F.sum(_row_bytes(rows)))
+        self.rows, size = measured_snapshot(rows, bytes=F.sum(_row_bytes(rows)), rows=F.count("*"))
+        self.num_rows = size["rows"]
         self.is_small = (size["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
@@ -48,6 +51,25 @@ class Lookup:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return spread_join(facts, self.rows, self.keys, how)
 
+    def sparse_join(
+        self, facts: DataFrame, how: str = "left", gather_by: str | None = None
+    ) -> DataFrame:
+        """A ``left`` or ``left_anti`` :meth:`join` in which few of the facts find a partner.
+
+        If the lookup is too large to broadcast, a filter of its keys is broadcast instead. Only the
+        facts that may match are shuffled, and afterwards gathered by the column ``gather_by``. The
+        others stay in place. ``facts`` is read more than once, so its rows must be repeatable.
+        """
+        if how not in ("left", "left_anti"):
+            raise ValueError(f"A sparse join cannot be a {how} join")
+        if self.is_small:
+            return self.join(facts, how)
+        candidates, strangers = sift(facts, self.rows.select(*self.keys), self.num_rows)
+        joined = self.join(candidates, how)
+        if gather_by is not None:
+            joined = gathered_by(joined, gather_by)
+        return joined.unionByName(strangers, allowMissingColumns=True)
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
