@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Folder
+from skyledger.sources.tables import write_partitioned
 from skyledger.workspace import measured_snapshot
 
 # How Spark names the directory of a null partition value.
@@ -124,7 +125,7 @@ class StoredTable:
         if not self.by_year:
             rows.write.parquet(path)
             return [""]
-        rows.write.partitionBy("year").parquet(path)
+        write_partitioned(rows, "year", path)
         return Folder(self.spark, path).names("year=*")
 
     def _partitions(self, years: Iterable[int | None]) -> set[str]:

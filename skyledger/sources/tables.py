@@ -8,6 +8,11 @@ from skyledger.schemas import TABLE_SCHEMAS
 # Bounds the work that a stream repeats after a failure while it catches up on a backlog.
 FILES_PER_BATCH = 10_000
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Each open file takes a few MB of heap. A task that meets more partitions sorts its remaining rows.
+OPEN_FILES_PER_TASK = 100
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
@@ -42,6 +47,23 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
     df.write.parquet(f"{folder}/{name}.parquet")
 
 
+def write_partitioned(df: DataFrame, column: str, path: str) -> None:
+    """Write a folder per value of ``column``; fails if ``path`` exists.
+
+    By default each task would sort all its rows by that column first, and spill them to do so. Here
+    it keeps a file open per value instead, unless the session has its own ``OPEN_FILES_SETTING``.
+    """
+    conf = df.sparkSession.conf
+    is_unset = conf.get(OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+    try:
+        df.write.partitionBy(column).parquet(path)
+    finally:
+        if is_unset:
+            conf.unset(OPEN_FILES_SETTING)
+
+
 def gathered_by(df: DataFrame, column: str) -> DataFrame:
     """Shuffle scattered rows so that a write partitioned by ``column`` makes well-sized files.
 
