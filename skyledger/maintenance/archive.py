@@ -53,10 +53,7 @@ def merge_updates(archive: StoredTable, updates: DataFrame, batch_id: int | None
 def compact_archive(archive: StoredTable) -> None:
     """Fold the additions into the years that they touch, which changes no observation."""
     news, years = snapshot_with_years(with_year(latest_versions(archive.additions())))
-    superseded = updated_keys(news)
-    untouched = superseded.join(archive.read(years), "left_anti")
-    # A broadcast join leaves the stored rows by year.
-    untouched = untouched if superseded.is_small else gathered_by(untouched, "year")
+    untouched = updated_keys(news).sparse_join(archive.read(years), "left_anti", gather_by="year")
     archive.replace(untouched.unionByName(gathered_by(news, "year")), years)
 
 
@@ -65,5 +62,5 @@ def current_observations(archive: StoredTable) -> DataFrame:
     rows = archive.read().drop("year")
     if archive.addition_paths():
         news = latest_versions(archive.additions())
-        rows = updated_keys(news).join(rows, "left_anti").unionByName(news)
+        rows = updated_keys(news).sparse_join(rows, "left_anti").unionByName(news)
     return rows.where(~F.col("is_deleted")).select(*OBSERVATION_COLUMNS, "update_id")

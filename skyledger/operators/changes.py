@@ -46,7 +46,7 @@ def updated_keys(latest: DataFrame) -> Lookup:
 
 def apply_updates(daily: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace all rows of each updated key by its one update, or by nothing after a delete."""
-    untouched = updated_keys(latest).join(daily, "left_anti")
+    untouched = updated_keys(latest).sparse_join(daily, "left_anti")
     return untouched.unionByName(latest.where("NOT is_deleted").select(*daily.columns))
 
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from skyledger.maintenance import history
-from skyledger.operators import joins, key_filter
+from skyledger.maintenance import archive, history
+from skyledger.operators import changes, joins, key_filter
 from tests.made_up import frame, rows_of, update
 from tests.plans import shuffled_rows
 
@@ -43,3 +43,24 @@ def test_a_sparse_join_equals_a_plain_join(spark, settings, monkeypatch, how, ma
 
 def test_the_history_leaves_untouched_observations_in_place(settings, tables):
     assert_shuffles_little(settings, lambda: history.observation_versions(*tables))
+
+
+def test_the_merged_archive_leaves_untouched_observations_in_place(
+    spark, settings, tables, tmp_path
+):
+    daily, feed = tables
+    table = archive.archive_table(spark, str(tmp_path))
+    archive.store_archive(table, daily)
+    archive.merge_updates(table, feed)
+    assert_shuffles_little(settings, lambda: archive.current_observations(table))
+
+    merged = rows_of(archive.current_observations(table))
+    with settings(NO_BROADCAST):
+        archive.compact_archive(table)
+    assert rows_of(archive.current_observations(table)) == merged
+
+
+def test_applied_updates_leave_untouched_observations_in_place(settings, tables):
+    daily, feed = tables
+    latest = changes.latest_updates(feed)
+    assert_shuffles_little(settings, lambda: changes.apply_updates(daily, latest))
