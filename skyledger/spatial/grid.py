@@ -15,6 +15,7 @@ from skyledger.functions.sphere import (
     point_in_space,
 )
 from skyledger.operators.joins import many_to_many_join
+from skyledger.workspace import snapshot
 
 CELL = tuple(f"cell_{axis}" for axis in AXES)
 
@@ -104,6 +105,15 @@ def with_curve_chords(sites: DataFrame, each_way: int, within: Sequence[str] = (
     )
 
 
+def with_region(points: DataFrame, num_regions: int) -> DataFrame:
+    """Add ``region``, which deals stations into compact parts of about equal size, from 0 on.
+
+    Stations without a point get one too. The borders are drawn from a sample, and then stored.
+    """
+    along_curve = points.repartitionByRange(num_regions, F.expr(_z_order()), "station_id")
+    return snapshot(along_curve.withColumn("region", F.spark_partition_id()))
+
+
 def _z_order(bits: int = 20) -> str:
     """SQL that interleaves the bits of the three coordinates, in a coarse number and a fine one.
 

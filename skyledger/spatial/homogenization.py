@@ -22,12 +22,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import many_to_many_join
+from skyledger.operators.sizing import tasks_for
 from skyledger.operators.station_days import DAYS_PER_MONTH, day_slots, station_days
 from skyledger.schemas import TEMPERATURE_ELEMENTS
 from skyledger.spatial.distances import nearest_stations
-from skyledger.workspace import snapshot
+from skyledger.spatial.grid import station_points, with_region
+from skyledger.workspace import measured_snapshot, snapshot
 
-_PAIR = ("station_id", "neighbour_id", "is_near")
+# One task compares the stations of a region, which have about this many months between them.
+MONTHS_PER_REGION = 15_000
+
+# Windows and groupings name the region too, so that they need no shuffle of their own.
+_STATION = ("region", "station_id")
+_PAIR = (*_STATION, "neighbour_id", "is_near")
 
 # What the fit needs to know of some days. d is the difference, and c and s are the yearly wave.
 _PRODUCTS = ("dd", "cc", "ss", "cs", "cd", "sd")
@@ -118,17 +125,17 @@ def _with_year_and_month(months: DataFrame) -> DataFrame:
 
 def _tested_months(months: DataFrame, stations: DataFrame, test: BreakTest) -> DataFrame:
     """The verdict on each month that can be tested; ``shift`` is set at breaks."""
-    month = Window.partitionBy("station_id", "time")
+    month = Window.partitionBy(*_STATION, "time")
 
     def mean_step(condition: str) -> str:
         weight = f"if({condition}, 1 / variance, NULL)"
         return f"sum({weight} * step) / sum({weight})"
 
     votes = (
-        _steps(_comparisons(months, _neighbours(months, stations, test)), test)
+        _steps(_comparisons(months, stations, _neighbours(months, stations, test)), test)
         .withColumn("t", F.col("t") * F.signum(F.sum("t").over(month)))
         .withColumn("best_t", F.max("t").over(month))
-        .groupBy("station_id", "time")
+        .groupBy(*_STATION, "time")
         .agg(
             F.expr("count_if(is_near) AS num_neighbours"),
             F.expr(f"count_if(t >= {test.min_supporting_t}) AS num_agreeing"),
@@ -142,7 +149,7 @@ def _tested_months(months: DataFrame, stations: DataFrame, test: BreakTest) -> D
         f"is_clear AND num_agreeing >= 2 AND abs(step) >= {test.min_shift}"
         " AND try_divide(others_step, step) > 0.5"
     )
-    in_time = Window.partitionBy("station_id").orderBy("time")
+    in_time = Window.partitionBy(*_STATION).orderBy("time")
     # The months beside a step see part of it, and must not get a chance of their own to be blamed.
     is_peak = F.col("strength") == F.max("strength").over(in_time.rowsBetween(-3, 3))
     surroundings = in_time.rangeBetween(-test.window_months, test.window_months)
@@ -163,18 +170,55 @@ def _neighbours(months: DataFrame, stations: DataFrame, test: BreakTest) -> Data
     return snapshot(nearest.select("station_id", "neighbour_id", is_near).distinct())
 
 
-def _comparisons(months: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The sums over the common days of each station, neighbour and month. Many may share one."""
-    theirs = months.selectExpr("station_id AS neighbour_id", "time", "temps AS theirs")
-    paired = many_to_many_join(theirs, neighbours, ["neighbour_id"]).join(
-        months, ["station_id", "time"]
+def _paired_months(months: DataFrame, stations: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """A station's ``temps`` beside ``theirs``: those of each neighbour, and zeros for no neighbour.
+
+    Stations that stand close together share most of their neighbours. So a series, which the
+    calendar bounds, travels once to each region that asks for it, and is paired only there.
+    """
+    by_station = months.groupBy("station_id")
+    spans, seen = measured_snapshot(
+        by_station.agg(F.expr("min(time) since"), F.expr("max(time) until"), F.expr("count(*) n")),
+        months=F.sum("n"),
+    )
+    regions = tasks_for(months.sparkSession, seen["months"] or 0, MONTHS_PER_REGION)
+    points = station_points(stations).dropDuplicates(["station_id"])
+    requests = (
+        neighbours.unionByName(spans.select("station_id"), allowMissingColumns=True)
+        .join(with_region(spans.join(points, "station_id", "left"), regions), "station_id")
+        .groupBy("region", F.coalesce("neighbour_id", "station_id").alias("source"))
+        .agg(F.expr("collect_list(struct(station_id, is_near, since, until)) AS askers"))
     )
-    alone = months.withColumn("theirs", F.array_repeat(F.lit(0.0), DAYS_PER_MONTH))
+    series = by_station.agg(F.collect_list(F.struct("time", "temps"))).toDF("source", "series")
+    own_temps = F.first(F.when(F.isnull("neighbour_id"), F.col("temps")), ignorenulls=True)
+    return (
+        many_to_many_join(series, requests, ["source"])
+        .repartitionById(regions, "region")
+        .selectExpr("region", "source", "askers", "inline(series)")
+        .selectExpr("* EXCEPT (askers)", "inline(askers)")
+        .where("time BETWEEN since AND until")
+        .withColumn("neighbour_id", F.nullif("source", "station_id"))
+        .select(
+            *_PAIR,
+            "time",
+            F.col("temps").alias("sent"),
+            own_temps.over(Window.partitionBy(*_STATION, "time")).alias("own"),
+        )
+        .where("own IS NOT NULL")
+        .selectExpr(
+            *_PAIR,
+            "time",
+            "own AS temps",
+            f"if(neighbour_id IS NULL, array_repeat(0D, {DAYS_PER_MONTH}), sent) AS theirs",
+        )
+    )
+
+
+def _comparisons(months: DataFrame, stations: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The sums over the common days of each station, neighbour and month. Many may share one."""
     angle = f"2 * pi() * (time % 12 + day / {DAYS_PER_MONTH}) / 12"
     return (
-        paired.unionByName(alone, allowMissingColumns=True)
-        # Every later window and grouping is by station too, so this one shuffle serves them all.
-        .repartition("station_id")
+        _paired_months(months, stations, neighbours)
         .selectExpr("*", f"explode(sequence(0, {DAYS_PER_MONTH - 1})) AS day")
         .selectExpr(
             *_PAIR,
