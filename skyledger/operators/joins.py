@@ -92,16 +92,18 @@ def spread_join(
     return facts.join(lookup.hint("merge"), keys, how).drop("_slice")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """An inner join whose output can dwarf its input, with a hot key's work shared among tasks.
 
     Whichever side has more rows of a hot key is dealt into small slices, and each slice meets its
-    own copy of the other side's. The number of tasks is fixed, because Spark would size them by
-    their small input.
+    own copy of the other side's. The number of ``tasks`` is fixed, by default at the session's,
+    because Spark would size them by their small input.
     """
     hot_keys = _hot_keys([left, right], keys, ROWS_PER_MANY_TO_MANY_SLICE)
     left, right, keys = _sliced(left, right, keys, hot_keys)
-    tasks = shuffle_partitions(left.sparkSession)
+    tasks = tasks or shuffle_partitions(left.sparkSession)
     left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return left.join(right.hint("merge"), keys).drop("_slice")
 

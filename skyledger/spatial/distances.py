@@ -17,6 +17,7 @@ from skyledger.functions.sphere import (
 from skyledger.operators.census import stations_in_country
 from skyledger.operators.columns import with_country_code
 from skyledger.operators.joins import Lookup, join_lookup, shuffle_partitions
+from skyledger.operators.sizing import tasks_for
 from skyledger.spatial.box_search import (
     TIE_KM,
     best_pairs,
@@ -44,6 +45,9 @@ from skyledger.workspace import measured_snapshot, snapshot
 # Stations up to this far apart count as sharing a site.
 SAME_SITE_KM = 1.0
 
+# A task sorts several candidates for each neighbour that it finds, and should not have to spill.
+NEIGHBOURS_PER_TASK = 200_000
+
 NEAREST_FIRST = ("distance", "station_id1", "station_id2")
 
 
@@ -131,8 +135,11 @@ def nearest_stations(stations: DataFrame, k: int = 5, within: Sequence[str] = ()
         ),
         levels=F.collect_set("level"),
         crowded=F.count_if("is_crowded"),
+        sites=F.count("*"),
     )
-    pairs = _pairs_in_reach(probes.where("NOT is_crowded"), candidates, seen["levels"], within)
+    tasks = tasks_for(stations.sparkSession, seen["sites"] * (k + 1), NEIGHBOURS_PER_TASK)
+    spacious = probes.where("NOT is_crowded")
+    pairs = _pairs_in_reach(spacious, candidates, seen["levels"], within, tasks)
     if seen["crowded"]:
         tied = first_on_the_spot(probes.where("is_crowded"), candidates, k + 1, within)
         pairs = pairs.unionByName(tied)
@@ -148,7 +155,7 @@ def nearest_stations(stations: DataFrame, k: int = 5, within: Sequence[str] = ()
 
 
 def _pairs_in_reach(
-    probes: DataFrame, stations: DataFrame, levels: Sequence[int], within: Sequence[str]
+    probes: DataFrame, stations: DataFrame, levels: Sequence[int], within: Sequence[str], tasks: int
 ) -> DataFrame:
     """Each probe's point with every ``neighbour_id`` in its ``reach``, and their ``distance``.
 
@@ -166,7 +173,7 @@ def _pairs_in_reach(
     visited = Lookup(cells, cells.columns)
     if visited.is_small:
         members = visited.join(with_cell(members, "{}2"), "left_semi").drop(*CELL)
-    return grid_join(probes, members, grid).selectExpr(
+    return grid_join(probes, members, grid, tasks).selectExpr(
         *within, *[f"{axis}1 AS {axis}" for axis in AXES], "station_id2 AS neighbour_id", "distance"
     )
 

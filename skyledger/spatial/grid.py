@@ -57,7 +57,9 @@ def with_cells_in_reach(df: DataFrame, low: str, high: str) -> DataFrame:
     return df.where(f"abs({centre} - {EARTH_RADIUS_KM}D) <= side * sqrt(3) / 2 + {SLACK_KM}")
 
 
-def grid_join(probes: DataFrame, members: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+def grid_join(
+    probes: DataFrame, members: DataFrame, on: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Pair each probe (``x1``, ...) with the members (``x2``, ...) within its chord ``reach``.
 
     A probe sees the members that have its values of ``on``; they must all have the same ``side``.
@@ -66,7 +68,7 @@ def grid_join(probes: DataFrame, members: DataFrame, on: Sequence[str] = ()) ->
     probes = with_cells_in_reach(probes, "{}1", "{}1").drop("side")
     members = with_cell(members, "{}2").drop("side")
     return (
-        many_to_many_join(probes, members, [*CELL, *on])
+        many_to_many_join(probes, members, [*CELL, *on], tasks)
         .where(f"{chord_sql()} <= reach")
         .withColumn("distance", chord_to_km(chord_sql()))
         .drop("reach", *CELL)

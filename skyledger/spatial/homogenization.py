@@ -114,6 +114,8 @@ def _months(daily: DataFrame) -> DataFrame:
         station_days(daily, TEMPERATURE_ELEMENTS)
         .selectExpr("station_id", "obs_date", "(tmax + tmin) / 2 AS temp")
         .dropna()
+        # A month's days lie in many tasks, each of which would send a row of mostly empty slots.
+        .repartition("station_id")
         .groupBy("station_id", F.expr("12 * year(obs_date) + month(obs_date) - 1 AS time"))
         .agg(day_slots("temp").alias("temps"), F.avg("temp").alias("mean_temp"))
     )

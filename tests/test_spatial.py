@@ -146,3 +146,19 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     star = spark.range(5000, 65_000).selectExpr("id AS a", "40000L AS b")
     sizes = connected_components(chain.union(star)).groupBy("component").count()
     assert rows_of(sizes) == [(0, 1999), (5000, 59_999)]
+
+
+def test_the_search_for_neighbours_takes_more_tasks_for_more_sites(spark, monkeypatch):
+    tasks = []
+
+    def counting_join(*sides):
+        pairs = grid_join(*sides)
+        tasks.append(pairs.rdd.getNumPartitions())
+        return pairs
+
+    monkeypatch.setattr(distances, "grid_join", counting_join)
+    stations = on_the_equator(spark, *range(60))
+    expected = rows_of(distances.nearest_stations(stations))
+    monkeypatch.setattr(distances, "NEIGHBOURS_PER_TASK", 30)
+    assert rows_of(distances.nearest_stations(stations)) == expected
+    assert tasks == [4, 12]
