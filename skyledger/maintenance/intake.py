@@ -8,7 +8,7 @@ from skyledger.operators.screening import PASSED, screen_observations
 from skyledger.operators.validation import ACCEPTED, with_outcome
 from skyledger.schemas import OBSERVATION_SCHEMA
 from skyledger.sources.stored_table import StoredTable
-from skyledger.sources.tables import gathered_by
+from skyledger.sources.tables import gathered_by, write_partitioned
 from skyledger.sources.year_files import parse_observations
 from skyledger.workspace import new_folder
 
@@ -52,5 +52,5 @@ def _staged(checked: DataFrame) -> DataFrame:
     """The rows, stored once with a folder per outcome, so that each reader opens only its own."""
     spark = checked.sparkSession
     path = new_folder(spark, "checked")
-    checked.write.partitionBy("outcome").parquet(path)
+    write_partitioned(checked, "outcome", path)
     return spark.read.schema(checked.schema).parquet(path)

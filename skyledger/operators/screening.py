@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import Lookup
+from skyledger.operators.sizing import tasks_for
 from skyledger.operators.station_days import dated_readings
 from skyledger.schemas import MISSING_VALUE, TEMPERATURE_ELEMENTS
+from skyledger.workspace import measured_snapshot
 
 PASSED = "passed"
 
@@ -13,6 +16,9 @@ MIN_SPIKE = 250
 MAX_DEPARTURE = 200
 MIN_VALUES_FOR_MEDIAN = 20
 
+# A task holds its readings several times over, once for each order that a check needs.
+READINGS_PER_TASK = 500_000
+
 
 def screen_observations(daily: DataFrame) -> DataFrame:
     """One value per station, day and core element, with the ``outcome`` of the first failed check.
@@ -26,19 +32,12 @@ def screen_observations(daily: DataFrame) -> DataFrame:
     - ``passed``, which includes values that a check lacks the data to judge.
 
     Readings are reduced to days first, so the calendar bounds a station's windows. They all share
-    one shuffle.
+    one shuffle, into as many tasks as the size of the archive calls for.
     """
     value = F.col("element_value")
     is_temperature = F.col("element").isin(*TEMPERATURE_ELEMENTS)
     is_impossible = F.when(is_temperature, ~value.between(COLDEST, HOTTEST)).otherwise(value < 0)
-    days = (
-        dated_readings(daily)
-        .where(value != MISSING_VALUE)
-        .groupBy("station_id", "obs_date", "element")
-        .agg(
-            F.expr("if(element = 'TMIN', min(element_value), max(element_value)) AS element_value")
-        )
-    )
+    days = _day_values(_readings_by_station(daily))
     outcome = (
         F.when(is_impossible, "impossible")
         .when(_is_spike(), "spike")
@@ -47,7 +46,23 @@ def screen_observations(daily: DataFrame) -> DataFrame:
         .otherwise(PASSED)
     )
     checked = days.withColumn("temp", F.when(is_temperature & ~is_impossible, value))
-    return checked.repartition("station_id").select(*days.columns, outcome.alias("outcome"))
+    return checked.select(*days.columns, outcome.alias("outcome"))
+
+
+def _readings_by_station(daily: DataFrame) -> DataFrame:
+    """Each station's readings in one task. A station with too many is reduced to days before."""
+    counts, seen = measured_snapshot(daily.groupBy("station_id").count(), rows=F.sum("count"))
+    busy = Lookup(counts.where(F.col("count") > READINGS_PER_TASK).drop("count"), ["station_id"])
+    readings = dated_readings(daily).where(F.col("element_value") != MISSING_VALUE)
+    ordinary = busy.join(readings, "left_anti").drop("quality_flag")
+    reduced = _day_values(busy.join(readings, "left_semi"))
+    tasks = tasks_for(daily.sparkSession, seen["rows"] or 0, READINGS_PER_TASK)
+    return ordinary.unionByName(reduced).repartition(tasks, "station_id")
+
+
+def _day_values(readings: DataFrame) -> DataFrame:
+    extreme = "if(element = 'TMIN', min(element_value), max(element_value)) AS element_value"
+    return readings.groupBy("station_id", "obs_date", "element").agg(F.expr(extreme))
 
 
 def _is_spike() -> Column:
